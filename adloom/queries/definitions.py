@@ -1,14 +1,15 @@
 """What the queries return, stated a second time in DuckDB SQL, independently of the Spark code.
 
 The tests compare every query with its definition. A definition reads the landed tables under their
-own names and is written for the default run day. `{{name}}` in it stands for another definition,
-or for a shared part from `sql/parts`.
+own names and is written for the default run day. `{{name}}` in it stands for another definition or
+for a shared part from `sql/parts`; `{{name: text}}` also puts the text in place of the part's `$1`.
 """
 
 import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
+_INCLUDE = re.compile(r"\{\{(\w+)(?:: (.*?))?\}\}")
 
 
 def defined_queries() -> list[str]:
@@ -16,8 +17,8 @@ def defined_queries() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.is_file())
 
 
-def sql_for(name: str) -> str:
+def sql_for(name: str, argument: str | None = None) -> str:
     """A definition as one self-contained statement."""
     file = _FOLDER / f"{name}.sql"
     text = (file if file.is_file() else _FOLDER / "parts" / f"{name}.sql").read_text("utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{sql_for(part[1])})", text)
+    return _INCLUDE.sub(lambda include: f"({sql_for(*include.groups())})", text.replace("$1", argument or "")).strip()
