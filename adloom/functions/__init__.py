@@ -1 +1,6 @@
-"""Column expressions: value formats, date ranges, code tables and report text."""
+"""Expressions for value formats, date ranges, code tables and report text.
+
+They take and return Spark SQL text, for `selectExpr`, `where` and `functions.expr`. A load applies
+them to every column of dozens of tables, and as text a whole projection reaches the JVM in one call
+where `Column` objects would need thousands.
+"""

@@ -2,9 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from adloom.functions.sql import look_up
 from adloom.functions.text import empty_to_null
 
 # Criterion ids of the advertising platform and their labels.
@@ -20,12 +18,11 @@ AGE_RANGES = {
 }
 
 
-def decode(code: Column, labels: Mapping[str, str]) -> Column:
+def decode(code: str, labels: Mapping[str, str]) -> str:
     """The code's label. An unknown code stays as it is, so that a new segment shows up in reports."""
-    table = F.create_map(*[F.lit(text) for pair in labels.items() for text in pair])
-    return F.coalesce(F.try_element_at(table, code), code)
+    return look_up(code, labels, otherwise=code)
 
 
-def criterion_id(resource_name: Column) -> Column:
+def criterion_id(resource_name: str) -> str:
     """The code that ends a resource name like 'customers/1/genderViews/5~10'; a bare code is its own id."""
-    return empty_to_null(F.substring_index(resource_name, "~", -1))
+    return empty_to_null(f"substring_index({resource_name}, '~', -1)")

@@ -4,41 +4,34 @@
 layouts share one table here and their width is what gets checked, so records become arrays.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from adloom.functions.sql import literal, one_of
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a cell is.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
 
 # How reports write a cell without a value. 'NA' is not among them: it is a country code.
-NO_VALUE = ("", "-")
+DASH = "-"
+NO_VALUE = ("", DASH)
 
 
-def csv_records(text: Column) -> Column:
+def csv_records(text: str) -> str:
     """LF-separated RFC 4180 text as an array of records, each an array of cells.
 
     Empty lines are skipped, quotes are removed and cells without a value are null.
     """
-    return F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _cells)
+    unquoted = """if(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    with_quotes = f"transform(regexp_extract_all(line || ',', {literal(f'({_CELL}),')}, 1), cell -> {unquoted})"
+    cells = f"""if(contains(line, '"'), {with_quotes}, split(line, ','))"""
+    values = f"transform({cells}, cell -> if({one_of('cell', NO_VALUE)}, NULL, cell))"
+    return f"transform(regexp_extract_all({text}, {literal(_RECORD)}, 0), line -> {values})"
 
 
-def header_of(records: Column) -> Column:
-    """The first record; null if there is none."""
-    return F.get(records, 0)
+def count_data_records(records: str) -> str:
+    """The number of records after the header; 0 if there is not even a header."""
+    return f"greatest(array_size({records}) - 1, 0L)"
 
 
-def rows_of(records: Column) -> Column:
-    """The records after the header."""
-    return F.filter(records, lambda _, position: position > 0)
-
-
-def _cells(record: Column) -> Column:
-    quoted_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    cells = F.when(record.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(record, ","))
-    return F.transform(cells, lambda cell: F.when(~cell.isin(*NO_VALUE), cell))
-
-
-def _unquote(cell: Column) -> Column:
-    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+def has_other_width(records: str, width: str) -> str:
+    """Whether the header has another number of cells, or any record has more. Short records can be padded."""
+    return f"(array_size(get({records}, 0)) <> {width} OR exists({records}, cells -> array_size(cells) > {width}))"

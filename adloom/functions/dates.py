@@ -1,11 +1,11 @@
 """Reporting periods. They are always derived from a run day, never from the clock."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from adloom.functions.sql import literal
 
 
 @dataclass(frozen=True)
@@ -33,13 +33,13 @@ class DateRange:
         """The range with `days` more at both ends."""
         return DateRange(self.first - timedelta(days), self.last + timedelta(days))
 
-    def holds_day(self, day: Column) -> Column:
-        """Whether a date column lies in the range."""
-        return day.between(F.lit(self.first), F.lit(self.last))
+    def holds_day(self, day: str) -> str:
+        """Whether a date lies in the range."""
+        return f"({day} BETWEEN {literal(self.first)} AND {literal(self.last)})"
 
-    def holds_time(self, time: Column) -> Column:
-        """Whether a timestamp column lies in the range. The column stays bare so the filter reaches the scan."""
-        return (time >= instant(self.first)) & (time < instant(self.last + timedelta(1)))
+    def holds_time(self, moment: str) -> str:
+        """Whether a timestamp lies in the range. It is not cast to a date, so the filter reaches the scan."""
+        return f"({moment} >= {midnight(self.first)} AND {moment} < {midnight(self.last + timedelta(1))})"
 
 
 def preset_days(preset: str) -> int:
@@ -50,22 +50,31 @@ def preset_days(preset: str) -> int:
     return int(match[1])
 
 
-def instant(moment: date | datetime) -> Column:
-    """A timestamp literal without zone, which the session's time zone can't shift."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+def midnight(day: date) -> str:
+    """The start of a day, as a timestamp without zone."""
+    return literal(datetime.combine(day, time.min))
 
 
-def day_of(time_column: str) -> Column:
-    """The calendar day of a timestamp column."""
-    return F.col(time_column).cast("date")
+def day_of(moment: str) -> str:
+    """The calendar day of a timestamp."""
+    return f"CAST({moment} AS DATE)"
 
 
-def week_of(day_column: str) -> Column:
-    """The Monday on or before a date column."""
-    return F.trunc(day_column, "week")
+def week_of(day: str) -> str:
+    """The Monday on or before a date."""
+    return f"trunc({day}, 'week')"
 
 
-def epoch_minute(time_column: str) -> Column:
-    """Whole minutes since 1970 of a timestamp without zone."""
-    days = F.unix_date(day_of(time_column)).cast("bigint")
-    return (days * 24 + F.hour(time_column)) * 60 + F.minute(time_column)
+def weeks_holding(days: Iterable[date]) -> set[date]:
+    """The values that `week_of` gives for these days."""
+    return {day - timedelta(day.weekday()) for day in days}
+
+
+def epoch_minute(moment: str) -> str:
+    """Whole minutes from 1970 to a timestamp without zone."""
+    return f"(({moment} - {midnight(date(1970, 1, 1))}) DIV INTERVAL 1 MINUTE)"
+
+
+def from_epoch_minute(minutes: str) -> str:
+    """The timestamp without zone at which a minute of `epoch_minute` starts."""
+    return f"({midnight(date(1970, 1, 1))} + {minutes} * INTERVAL 1 MINUTE)"

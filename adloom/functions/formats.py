@@ -4,12 +4,7 @@ Spark's own casts accept padded text, exponents, 'NaN' and partial dates. In a r
 signs of a shifted column, so here anything outside the declared format reads as null.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from adloom.functions.text import empty_to_null
+from adloom.functions.text import empty_to_null, matches
 
 _DAY = r"(?!0000)[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}"
 _WHOLE_NUMBER = r"\A-?[0-9]{1,18}(?:\.0+)?\z"
@@ -26,41 +21,37 @@ def spark_type(declared_type: str) -> str:
     return _SPARK_TYPES.get(declared_type, "string")
 
 
-def is_whole_number(text: Column) -> Column:
+def is_whole_number(text: str) -> str:
     """Whether the text is an integer of up to 18 digits; '12.0' is one, '2.9' is not."""
-    return text.rlike(_WHOLE_NUMBER)
+    return matches(text, _WHOLE_NUMBER)
 
 
-def is_decimal(text: Column) -> Column:
+def is_decimal(text: str) -> str:
     """Whether the text is a number in plain decimal notation."""
-    return text.rlike(_DECIMAL)
+    return matches(text, _DECIMAL)
 
 
-def read_whole_number(text: Column) -> Column:
+def read_whole_number(text: str) -> str:
     """The text as bigint. It never passes through a double, which would damage 17-digit ids."""
-    return F.when(is_whole_number(text), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return f"if({is_whole_number(text)}, try_cast(substring_index({text}, '.', 1) AS BIGINT), NULL)"
 
 
-def read_decimal(text: Column) -> Column:
+def read_decimal(text: str) -> str:
     """The text as double."""
-    return F.when(is_decimal(text), text.try_cast("double"))
+    return f"if({is_decimal(text)}, try_cast({text} AS DOUBLE), NULL)"
 
 
-def read_date(text: Column) -> Column:
+def read_date(text: str) -> str:
     """A real day written yyyy-MM-dd or yyyy/MM/dd, as date."""
-    return F.when(text.rlike(_DATE), _with_dashes(text).try_cast("date"))
+    return f"if({matches(text, _DATE)}, try_cast(replace({text}, '/', '-') AS DATE), NULL)"
 
 
-def read_time(text: Column) -> Column:
+def read_time(text: str) -> str:
     """A day, a space and HH:mm:ss, as a timestamp without zone."""
-    return F.when(text.rlike(_TIME), _with_dashes(text).try_cast("timestamp_ntz"))
-
+    return f"if({matches(text, _TIME)}, try_cast(replace({text}, '/', '-') AS TIMESTAMP_NTZ), NULL)"
 
-def _with_dashes(text: Column) -> Column:
-    return F.replace(text, F.lit("/"), F.lit("-"))
 
-
-_READERS: dict[str, Callable[[Column], Column]] = {
+_READERS = {
     "string": empty_to_null,
     "bigint": read_whole_number,
     "double": read_decimal,
@@ -69,29 +60,24 @@ _READERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def read_as(text: Column, data_type: str) -> Column:
+def read_as(text: str, data_type: str) -> str:
     """The text as a value of the Spark type `data_type`; null if it is empty or malformed."""
     return _READERS[data_type](text)
 
 
-def convert(value: Column, from_type: str, to_type: str) -> Column:
+def convert(value: str, from_type: str, to_type: str) -> str:
     """A value of any type as `to_type`; null where that would change it, as for a count with a fraction."""
     if from_type == "string":
         return read_as(value, to_type)
     if from_type == to_type:
         return value
     if (from_type, to_type) == ("double", "bigint"):
-        return F.when(value == F.rint(value), value.try_cast("bigint"))
-    return read_as(value.cast("string"), to_type)
+        return f"if({value} = rint({value}), try_cast({value} AS BIGINT), NULL)"
+    return read_as(f"CAST({value} AS STRING)", to_type)
 
 
-def has_malformed_cell(cells: Column, declared_types: Column) -> Column:
+def has_malformed_cell(cells: str, declared_types: str) -> str:
     """Whether any of a record's cells is present but unreadable as the type declared at its position."""
-
-    def is_malformed(text: Column, declared_type: Column) -> Column:
-        unreadable = F.lit(False)
-        for name, data_type in _SPARK_TYPES.items():
-            unreadable = F.when(declared_type == name, F.isnull(read_as(text, data_type))).otherwise(unreadable)
-        return F.isnotnull(text) & unreadable
-
-    return F.array_contains(F.zip_with(cells, declared_types, is_malformed), True)
+    checks = " ".join(f"WHEN '{name}' THEN {read_as('cell', kind)} IS NULL" for name, kind in _SPARK_TYPES.items())
+    is_malformed = f"(cell, declared) -> cell IS NOT NULL AND CASE declared {checks} ELSE false END"
+    return f"array_contains(zip_with({cells}, {declared_types}, {is_malformed}), true)"

@@ -9,63 +9,63 @@ Each way of delivery has its own cut, because they differ in what they make of a
 All cuts work on one text at a time and need no shuffle.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from adloom.functions.text import strip
+from adloom.functions.sql import literal
+from adloom.functions.text import LF, strip
 
 # Fixed wording of the reporting service.
 FIELDS_MARKER = "Report Fields"
 TOTAL_MARKER = "Grand Total:"
 NO_DATA_NOTICE = "No data returned by the reporting service"
 
+# Where the table ends in a mailed and in a linked display report, and where it starts in a downloaded one.
+_MAILED_TRAILER = r"\n(?:\n|,,,|,[^\n]*+\n\n)"
+_LINKED_TRAILER = r"(?d)\n,.+\n\n.+"
+_FIELDS_LINE = FIELDS_MARKER + r"[^\n]*+\n"
+
 
-def says_no_data(text: Column) -> Column:
+def says_no_data(text: str) -> str:
     """Whether the service sent its notice in place of rows."""
-    return text.contains(NO_DATA_NOTICE)
+    return f"contains({text}, '{NO_DATA_NOTICE}')"
 
 
-def unix_lines(text: Column) -> Column:
+def unix_lines(text: str) -> str:
     """The text with LF in place of CRLF."""
-    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    return rf"replace({text}, '\r\n', {LF})"
 
 
-def mailed_cm_table(text: Column) -> Column:
+def mailed_cm_table(text: str) -> str:
     """What lies between the last field marker and the total after it; null without a field marker."""
-    after_marker = F.substring_index(unix_lines(text), FIELDS_MARKER, -1)
-    table = strip(F.substring_index(after_marker, TOTAL_MARKER, 1))
-    return F.when(text.contains(FIELDS_MARKER) & ~says_no_data(text), table)
+    after_marker = f"substring_index({unix_lines(text)}, '{FIELDS_MARKER}', -1)"
+    table = strip(f"substring_index({after_marker}, '{TOTAL_MARKER}', 1)")
+    return f"if(contains({text}, '{FIELDS_MARKER}') AND NOT {says_no_data(text)}, {table}, NULL)"
 
 
-def mailed_dv_table(text: Column) -> Column:
+def mailed_dv_table(text: str) -> str:
     """The lines before the first empty line or total row; null for a text in the other layout.
 
     A total row starts with three commas, or with one if an empty line follows. Only line starts
     count, so three empty cells inside a data row cut nothing.
     """
-    lines = F.concat(F.lit("\n"), unix_lines(text))
-    table = strip(F.get(F.split(lines, r"\n(?:\n|,,,|,[^\n]*+\n\n)", 2), 0))
-    return F.when(~text.contains(FIELDS_MARKER) & ~says_no_data(text), table)
+    table = strip(f"get(split({LF} || {unix_lines(text)}, {literal(_MAILED_TRAILER)}, 2), 0)")
+    return f"if(contains({text}, '{FIELDS_MARKER}') OR {says_no_data(text)}, NULL, {table})"
 
 
-def linked_table(text: Column) -> Column:
+def linked_table(text: str) -> str:
     """The text before a total row that an empty line and a note follow; all of it without one."""
-    return F.when(~says_no_data(text), F.get(F.split(unix_lines(text), r"(?d)\n,.+\n\n.+", 2), 0))
+    return f"if({says_no_data(text)}, NULL, get(split({unix_lines(text)}, {literal(_LINKED_TRAILER)}, 2), 0))"
 
 
-def leading_lines(text: Column) -> Column:
+def leading_lines(text: str) -> str:
     """The first line and those that follow it up to the first empty one, as an array."""
-    padded = F.concat(unix_lines(text), F.lit("\n\n"))
-    return F.split(F.substring_index(padded, "\n\n", 1), "\n")
+    return rf"split(substring_index({unix_lines(text)} || '\n\n', '\n\n', 1), {LF})"
 
 
-def lines_after_fields_marker(text: Column) -> Column:
+def lines_after_fields_marker(text: str) -> str:
     """The lines below the first one with the field marker, less empty ones at the end; null if there are none."""
-    trimmed = F.rtrim(unix_lines(text), F.lit("\n"))
-    return F.split(F.get(F.split(trimmed, FIELDS_MARKER + r"[^\n]*+\n", 2), 1), "\n")
+    trimmed = f"trim(TRAILING {LF} FROM {unix_lines(text)})"
+    return f"split(get(split({trimmed}, {literal(_FIELDS_LINE)}, 2), 1), {LF})"
 
 
-def trailer_length(lines: Column) -> Column:
+def trailer_length(lines: str) -> str:
     """How many lines there are from the last one with the total marker to the end; 0 without one."""
-    is_total = F.transform(lines, lambda line: line.contains(TOTAL_MARKER))
-    return F.array_position(F.reverse(is_total), True).cast("int")
+    return f"int(array_position(reverse(transform({lines}, line -> contains(line, '{TOTAL_MARKER}'))), true))"

@@ -1,51 +1,42 @@
 """Small text expressions shared by all sources."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from adloom.functions.sql import literal
 
 WHITE_SPACE = " \t\r\n"
+LF = r"'\n'"
 
 
-def column_named(*path: str) -> Column:
-    """A column, or a field inside one, whose name may hold dots or backticks."""
-    return F.col(".".join("`" + name.replace("`", "``") + "`" for name in path))
-
-
-def empty_to_null(text: Column) -> Column:
+def empty_to_null(text: str) -> str:
     """Null in place of ''."""
-    return F.nullif(text, F.lit(""))
+    return f"nullif({text}, '')"
 
 
-def strip(text: Column) -> Column:
+def strip(text: str) -> str:
     """The text without spaces, tabs and line breaks at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def remove(text: Column, part: str) -> Column:
-    """The text without any occurrence of `part`."""
-    return F.replace(text, F.lit(part), F.lit(""))
+def matches(text: str, pattern: str) -> str:
+    """Whether a regular expression matches anywhere in the text."""
+    return f"({text} RLIKE {literal(pattern)})"
 
 
-def has_cyrillic(text: Column) -> Column:
-    """Whether the text holds a Cyrillic character; false for null."""
-    return F.coalesce(text.rlike(r"\p{InCyrillic}"), F.lit(False))
+def extract(text: str, pattern: str, group: int = 1) -> str:
+    """A group of the pattern's first match; null without a match."""
+    return empty_to_null(f"regexp_extract({text}, {literal(pattern)}, {group})")
 
 
-def normalise_keyword(keyword: Column) -> Column:
-    """A search keyword in lower case with single spaces between its words; null if it has none."""
-    return empty_to_null(F.trim(F.regexp_replace(F.lower(keyword), f"[{WHITE_SPACE}]+", " ")))
+def has_cyrillic(text: str) -> str:
+    """Whether the text holds a character from U+0400 to U+04FF; false for null."""
+    found = matches(text, r"\p{InCyrillic}")
+    return f"coalesce({found}, false)"
 
 
-def join_key(*parts: Column, separator: str = "_") -> Column:
-    """The parts as one text key. Unlike `concat_ws` it is null if a part is, so keys can't collide."""
-    pieces = [piece for part in parts for piece in (F.lit(separator), part.cast("string"))]
-    return F.concat(*pieces[1:])
+def normalise_keyword(keyword: str) -> str:
+    """A search keyword in lower case with single spaces between its words; null if it has none."""
+    return empty_to_null(f"trim(regexp_replace(lower({keyword}), {literal(f'[{WHITE_SPACE}]+')}, ' '))")
 
 
-def first_that_applies(rules: dict[str, Column], otherwise: str | None = None) -> Column:
-    """The label of the first rule whose condition holds."""
-    (label, condition), *later_rules = rules.items()
-    chosen = F.when(condition, label)
-    for label, condition in later_rules:
-        chosen = chosen.when(condition, label)
-    return chosen.otherwise(otherwise)
+def join_key(*parts: str, separator: str = "_") -> str:
+    """The parts as one text key. Unlike `concat_ws` it is null if a part is, so keys can't collide."""
+    return "(" + f" || {literal(separator)} || ".join(f"CAST({part} AS STRING)" for part in parts) + ")"

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adloom.functions.dates import instant
+from adloom.functions.sql import literal
 from adloom.plans import ads, ads_tokens
 from adloom.plans.accounts import active_accounts, of_active_accounts
 from adloom.plans.ads import DAILY_REPORTS, AdsReport
@@ -74,33 +73,32 @@ def run(
     items = ads.work_items(active_accounts(landing["ad_accounts"]), run_day, reports)
     if tokens is None:
         tokens = warehouse.read(TOKENS_TABLE, if_absent=SCHEMAS["resume_tokens"])
-    stopped_at = _last_stop(tokens) if resume else None
+    last_stop = _last_stop(tokens) if resume else None
 
     with Scratch(landing.spark) as scratch:
-        if stopped_at:
+        if last_stop:
             starts = scratch.stage(ads_tokens.start_from_tokens(items, tokens, pages))
         else:
             starts = ads_tokens.start_from_scratch(items)
-        in_time = F.col("fetched_at") <= instant(deadline) if deadline else F.lit(True)
+        in_time = f"fetched_at <= {literal(deadline)}" if deadline else "true"
         owed = ads_tokens.owed_pages(pages, starts)
-        stopped = deadline is not None and not owed.where(~in_time).isEmpty()
+        pending = owed.where(f"NOT {in_time}")
+        stopped = deadline is not None and not pending.isEmpty()
         tokens_left = ads_tokens.foreign_tokens(tokens)
         if stopped:
-            tokens_left = tokens_left.unionByName(ads_tokens.tokens_for(owed.where(~in_time), items, deadline))
+            tokens_left = tokens_left.unionByName(ads_tokens.tokens_for(pending, items, deadline))
 
         progress = ads_tokens.item_progress(pages.where(in_time), starts)
         writes = [
-            *report_writes(owed.where(in_time), run_day, Mode.APPEND if stopped_at else Mode.REPLACE, reports),
-            Write(PROGRESS_TABLE, progress, counts={"expired_tokens": F.col("token_expired")}),
+            *report_writes(owed.where(in_time), run_day, Mode.APPEND if last_stop else Mode.REPLACE, reports),
+            Write(PROGRESS_TABLE, progress, counts={"expired_tokens": "token_expired"}),
             Write(TOKENS_TABLE, tokens_left),
         ]
-        # A restart from the same stop has the same load id, and so takes the place of its first try.
-        load_id = f"{run_day} after {stopped_at}" if stopped_at else f"{run_day} until {deadline}" if stopped else run_day
-        loaded = warehouse.load(JOB, load_id, writes)
+        loaded = warehouse.load(JOB, _load_id(run_day, last_stop, stopped), writes)
 
     if stopped:
         log.warning("%s stopped at %s with pages pending; run it again to resume", JOB, deadline)
-    return Unload(resumed=bool(stopped_at), stopped=stopped, loaded=loaded)
+    return Unload(resumed=bool(last_stop), stopped=stopped, loaded=loaded)
 
 
 def run_keywords(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
@@ -111,5 +109,11 @@ def run_keywords(landing: Landing, warehouse: Warehouse, run_day: date) -> list[
 
 def _last_stop(tokens: DataFrame) -> str | None:
     """When this unload last saved a token; None if it has none."""
-    latest = ads_tokens.own_tokens(tokens).orderBy(F.desc("saved_at")).selectExpr("CAST(saved_at AS STRING)").first()
-    return latest[0] if latest else None
+    return ads_tokens.own_tokens(tokens).selectExpr("string(max(saved_at))").first()[0]
+
+
+def _load_id(run_day: date, last_stop: str | None, stopped: bool) -> str:
+    """Only a whole run goes by its day alone. A second restart from one stop takes the first one's place."""
+    if last_stop:
+        return f"{run_day} resumed from {last_stop}"
+    return f"{run_day} stopped" if stopped else str(run_day)

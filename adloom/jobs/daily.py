@@ -4,14 +4,15 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from adloom.functions.sql import literal
 from adloom.jobs import ads_unload, insights_refresh, link_reports, mail_morning
-from adloom.operators.frames import empty_frame, union_by_name
+from adloom.operators.frames import aggregate, empty_frame, union_by_name, with_columns
 from adloom.plans import mail
-from adloom.session import map_concurrently
+from adloom.session import run_concurrently
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.sources.landing import Landing
 
@@ -58,22 +59,23 @@ def run(landing: Landing, warehouse: Warehouse, run_day: date, jobs: Sequence[st
             return error
         return None
 
-    failures = [error for error in map_concurrently(landing.spark, attempt, jobs) if error]
+    failures = [error for error in run_concurrently(landing.spark, *[partial(attempt, job) for job in jobs]) if error]
     finished = [job for job in LOADS if warehouse.has_finished(job, run_day)]
-    audit = _table_sizes(warehouse, finished).withColumn("run_day", F.lit(run_day))
+    audit = with_columns(_table_sizes(warehouse, finished), run_day=literal(run_day))
     warehouse.load("daily_audit", run_day, [Write(AUDIT_TABLE, audit, Mode.APPEND)])
     if failures:
         raise ExceptionGroup(f"{len(failures)} of the loads for {run_day} failed", failures)
-    return warehouse.read(AUDIT_TABLE).where(F.col("run_day") == run_day).drop("run_day")
+    return warehouse.read(AUDIT_TABLE).where(f"run_day = {literal(run_day)}").drop("run_day")
 
 
 def _table_sizes(warehouse: Warehouse, jobs: Sequence[str]) -> DataFrame:
     """The size of each of the jobs' tables that holds rows, as read back."""
-    labelled = [empty_frame(warehouse.spark, _AUDITED_ROW)]
+    no_rows = empty_frame(warehouse.spark, _AUDITED_ROW)
+    labelled = [no_rows]
     for job in jobs:
         for name in warehouse.tables(*LOADS[job].datasets):
             table = warehouse.read(name)
             labels = [job, *name.split(".", 1), len(table.columns)]
-            labelled.append(table.select(*map(F.lit, labels)).toDF(*labelled[0].columns))
-    sizes = union_by_name(labelled).groupBy(*labelled[0].columns).agg(F.count("*").alias("row_count"))
+            labelled.append(table.selectExpr(*map(literal, labels)).toDF(*no_rows.columns))
+    sizes = aggregate(union_by_name(labelled), no_rows.columns, row_count="count(*)")
     return sizes.select("job", "dataset", "table_name", "row_count", "column_count")

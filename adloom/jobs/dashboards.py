@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from adloom.plans import channels, declared, sketches
 from adloom.plans.declared import Declaration
-from adloom.session import map_concurrently
+from adloom.session import run_concurrently
 from adloom.sinks.csv_files import write_csv
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Loaded, Warehouse, Write
@@ -19,7 +20,9 @@ SKETCHES_TABLE = "dashboards.daily_reach_sketches"
 REPORTS_DATASET = "reports"
 
 
-def combine_channels(warehouse: Warehouse, run_day: date, tables: Mapping[str, DataFrame] | None = None) -> list[Loaded]:
+def combine_channels(
+    warehouse: Warehouse, run_day: date, tables: Mapping[str, DataFrame] | None = None
+) -> list[Loaded]:
     """Replace the daily campaign table of all channels, from the warehouse's tables or the given ones."""
     if tables is None:
         names = [channel.table for channel in channels.CHANNELS.values()]
@@ -39,15 +42,13 @@ def run_declared_reports(
     events = landing["ad_events"]
     writes = [Write(f"{REPORTS_DATASET}.{item.title}", declared.run_report(events, item, run_day)) for item in reports]
     warehouse.load("declared_reports_job", run_day, writes)
-
-    def export(report: Declaration) -> DataFrame:
-        table = warehouse.read(f"{REPORTS_DATASET}.{report.title}")
-        write_csv(table, f"{csv_folder}/{report.title}")
-        return table
-
-    return map_concurrently(landing.spark, export, reports)
+    tables = [warehouse.read(write.table) for write in writes]
+    exports = [partial(write_csv, table, f"{csv_folder}/{item.title}") for table, item in zip(tables, reports)]
+    run_concurrently(landing.spark, *exports)
+    return tables
 
 
 def store_reach_sketches(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
     """Replace the daily reach sketches, from which reach over any range of days can be answered."""
-    return warehouse.load("reach_sketches_job", run_day, [Write(SKETCHES_TABLE, sketches.daily_sketches(landing["ad_events"]))])
+    daily = sketches.daily_sketches(landing["ad_events"])
+    return warehouse.load("reach_sketches_job", run_day, [Write(SKETCHES_TABLE, daily)])

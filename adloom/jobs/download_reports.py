@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from adloom.functions.csv_text import NO_VALUE
+from adloom.functions.csv_text import DASH
 from adloom.plans import downloads
 from adloom.plans.registry import TargetTable, typed_targets
-from adloom.sinks.csv_files import write_report_files
+from adloom.session import run_concurrently
+from adloom.sinks.csv_files import read_report_files, write_report_files
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Loaded, Mode, Warehouse, Write
-from adloom.sources.files import read_report_texts
 from adloom.sources.landing import Landing
 
 JOB = "download_csv_load_job"
@@ -23,14 +23,16 @@ def run(landing: Landing, warehouse: Warehouse, run_day: date, *, csv_folder: st
     record that doesn't fit its table is quarantined; the rest of its file still loads.
     """
     registry, target_tables = landing["report_registry"], landing["target_tables"]
-    tables = typed_targets(registry, target_tables, [downloads.ROUTE])
+    files = downloads.files_to_load(landing["report_files"], registry, target_tables)
     with Scratch(landing.spark) as scratch:
         folder = csv_folder or f"{scratch.path}/csv"
-        cleaned = downloads.latest_clean_csv(landing["report_files"], registry, target_tables)
-        write_report_files(cleaned, folder, ["target", "file_id"])
-
-        csv_files = read_report_texts(landing.spark, folder, "target STRING, file_id BIGINT")
-        records = scratch.stage(downloads.check_records(csv_files, target_tables), partition_by=["target"])
+        tables, _ = run_concurrently(
+            landing.spark,
+            lambda: typed_targets(registry, target_tables, [downloads.ROUTE]),
+            lambda: write_report_files(downloads.clean_csv(files, keep=["target"]), folder, group_by="target"),
+        )
+        checks = downloads.check_records(read_report_files(landing.spark, folder), files)
+        records = scratch.stage(checks, partition_by=["target"])
         writes = [Write(f"{DATASET}.{table.name}", downloads.table_rows(records, table)) for table in tables]
         warehouse.load(JOB, run_day, [*writes, Write(REJECTS_TABLE, records.where("reason IS NOT NULL"), Mode.APPEND)])
     return tables
@@ -51,7 +53,7 @@ def load_csv_files(
         header=True,
         multiLine=True,
         escape='"',
-        nullValue=NO_VALUE[-1],
+        nullValue=DASH,
         mode="FAILFAST",
         recursiveFileLookup=True,
     )

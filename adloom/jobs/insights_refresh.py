@@ -4,10 +4,10 @@ from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adloom.functions.dates import DateRange
-from adloom.operators.frames import list_partitions, list_settings
+from adloom.functions.sql import literal
+from adloom.operators.frames import aggregate, collect_bounded, partition_values, union_by_name
 from adloom.operators.inference import apply_types
 from adloom.operators.keys import INSERTED, KEPT, UPDATED
 from adloom.plans import insights, insights_checks
@@ -37,11 +37,11 @@ def run(landing: Landing, warehouse: Warehouse, run_day: date, *, placeholder: b
     """
     lines = insights.plain_lines(landing["insight_lines"], run_day)
     with Scratch(landing.spark) as scratch:
-        records = scratch.stage(insights.read_records(lines), partition_by=["report_level", "grain"])
-        rows = insights.refresh_rows(records)
-        writes = [Write(REJECTS_TABLE, insights.rejected_lines(insights.mark_superseded(records)), Mode.APPEND)]
+        current, rejects = _sift(lines, scratch)
+        rows = insights.refresh_rows(current)
+        writes = [Write(REJECTS_TABLE, rejects, Mode.APPEND)]
         for name in insights.REFRESH_TABLES:
-            table = insights.plain_lines(rows, table=name).select("record_key", *insights.TABLE_COLUMNS)
+            table = insights.plain_lines(rows, table=name).selectExpr("record_key", *insights.TABLE_COLUMNS)
             writes.append(Write(f"{DATASET}.{name}", insights.with_placeholder(table, name) if placeholder else table))
         return warehouse.load(JOB, run_day, writes)
 
@@ -56,32 +56,33 @@ def merge_into_history(landing: Landing, warehouse: Warehouse, run_day: date) ->
     """Merge the day's daily ad set pull into the history table, and log how many rows each action took."""
     lines = insights.plain_lines(landing["insight_lines"], run_day, "adset_daily")
     with Scratch(landing.spark) as scratch:
-        records = scratch.stage(insights.read_records(lines))
-        merged = insights.merge_into_stored(warehouse.read(HISTORY_TABLE), insights.current_records(records))
-        counts = {action: F.col("merge_action") == action for action in (KEPT, UPDATED, INSERTED)}
+        current, rejects = _sift(lines, scratch)
+        merged = insights.merge_into_stored(warehouse.read(HISTORY_TABLE), current)
+        counts = {action: f"merge_action = '{action}'" for action in (KEPT, UPDATED, INSERTED)}
         writes = [
             Write(HISTORY_TABLE, merged, partition_by=warehouse.partition_column(HISTORY_TABLE), counts=counts),
-            Write(MERGE_REJECTS_TABLE, insights.rejected_lines(insights.mark_superseded(records)), Mode.APPEND),
+            Write(MERGE_REJECTS_TABLE, rejects, Mode.APPEND),
         ]
         return warehouse.load("insights_upsert_job", run_day, writes)
 
 
-def replace_recent_days(landing: Landing, warehouse: Warehouse, run_day: date, preset: str = RECENT_DAYS) -> list[Loaded]:
+def replace_recent_days(
+    landing: Landing, warehouse: Warehouse, run_day: date, *, preset: str = RECENT_DAYS
+) -> list[Loaded]:
     """Put the day's pull in place of the history table's recent days; older days are not rewritten.
 
     The rows deleted and added on each day are recorded in `REPLACED_DAYS_TABLE`.
     """
+    if warehouse.partition_column(HISTORY_TABLE) != "date_start":
+        raise ValueError(f"{HISTORY_TABLE} must be partitioned by day to have some of its days replaced")
     period = DateRange.from_preset(preset, run_day)
     deleted = warehouse.read(HISTORY_TABLE, period.days())
-    pull = insights.pull(landing["insight_lines"], run_day, "adset_daily")
+    pull = insights.pull(landing["insight_lines"], run_day, "adset_daily", insights.TABLE_COLUMNS)
     with Scratch(landing.spark) as scratch:
-        added = scratch.stage(pull.where(period.holds_day(F.col("date_start"))).to(deleted.schema))
-        changes = deleted.selectExpr("date_start", "1 AS deleted_rows", "0 AS added_rows").unionByName(
-            added.selectExpr("date_start", "0 AS deleted_rows", "1 AS added_rows")
-        )
-        days = changes.groupBy(F.lit(run_day).alias("run_day"), "date_start").agg(
-            F.sum("deleted_rows").alias("deleted_rows"), F.sum("added_rows").alias("added_rows")
-        )
+        added = scratch.stage(pull.where(period.holds_day("date_start")).to(deleted.schema))
+        sides = {"deleted_rows": deleted, "added_rows": added}
+        changes = union_by_name(rows.selectExpr("date_start", f"1 AS {side}") for side, rows in sides.items())
+        days = aggregate(changes, ["date_start"], **{side: f"count({side})" for side in sides}, run_day=literal(run_day))
         writes = [
             Write(HISTORY_TABLE, added, Mode.REPLACE_PARTITIONS, "date_start", period.days()),
             Write(REPLACED_DAYS_TABLE, days, Mode.APPEND),
@@ -94,8 +95,8 @@ def load_breakdowns(landing: Landing, warehouse: Warehouse, run_day: date) -> li
     with Scratch(landing.spark) as scratch:
         rows = scratch.stage(insights.breakdown_rows(landing["insight_lines"], run_day), partition_by=["breakdown"])
         writes = []
-        for breakdown in list_partitions(rows, "breakdown"):
-            table = rows.where(F.col("breakdown") == breakdown).withColumnsRenamed(insights.segment_names(breakdown))
+        for breakdown in partition_values(rows, "breakdown"):
+            table = rows.where(f"breakdown = '{breakdown}'").withColumnsRenamed(insights.segment_names(breakdown))
             writes.append(Write(f"{BREAKDOWN_DATASET}.{breakdown}", table.drop("breakdown", "segment_2")))
         return warehouse.load("insights_breakdown_job", run_day, writes)
 
@@ -106,12 +107,23 @@ def load_with_inferred_types(landing: Landing, warehouse: Warehouse, run_day: da
         texts = scratch.stage(insights.scalar_texts(landing["insight_lines"]), partition_by=["report_level", "grain"])
         profile = scratch.stage(insights_checks.column_types(texts))
         types = defaultdict(dict)
-        for column in list_settings(profile, "inferred columns"):
+        for column in collect_bounded(profile, "inferred columns"):
             types[column.report_level, column.grain][column.column_name] = column.inferred_type
 
         writes = [Write(COLUMN_TYPES_TABLE, profile)]
         for (level, grain), table_types in types.items():
-            table = texts.where((F.col("report_level") == level) & (F.col("grain") == grain))
-            typed = apply_types(table, table_types).select(*insights.SCALAR_TYPES)
+            table = texts.where(f"report_level = {literal(level)} AND grain = {literal(grain)}")
+            typed = apply_types(table, table_types).drop("report_level", "grain")
             writes.append(Write(f"{INFERRED_DATASET}.{level}_{grain}", typed))
         return warehouse.load("insights_inference_job", run_day, writes)
+
+
+def _sift(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Parse the lines once, and split them into current records and quarantine rows.
+
+    Only keys and line ids are shuffled to find the rejects. There are usually few, and then Spark
+    removes them from the wide records without a shuffle.
+    """
+    records = scratch.stage(insights.read_records(lines), partition_by=["report_level", "grain"])
+    rejects = scratch.stage(insights.rejected_lines(insights.mark_superseded(records)))
+    return records.join(rejects, "line_id", "left_anti"), rejects

@@ -4,6 +4,7 @@ from datetime import date
 
 from adloom.plans import links
 from adloom.plans.registry import TargetTable, typed_targets
+from adloom.session import run_concurrently
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.sources.landing import Landing
@@ -20,10 +21,13 @@ def run(landing: Landing, warehouse: Warehouse, run_day: date) -> list[TargetTab
     files of route link_append are added; repeating a day's run doesn't add them twice.
     """
     registry, target_tables = landing["report_registry"], landing["target_tables"]
-    tables = typed_targets(registry, target_tables, links.ROUTES)
+    checks = links.check_latest_files(landing["report_files"], registry, target_tables)
     with Scratch(landing.spark) as scratch:
-        checks = links.check_latest_files(landing["report_files"], registry, target_tables)
-        checked = scratch.stage(checks, partition_by=["target"])
+        tables, checked = run_concurrently(
+            landing.spark,
+            lambda: typed_targets(registry, target_tables, links.ROUTES),
+            lambda: scratch.stage(checks, partition_by=["target"]),
+        )
         fit_files = links.files_to_load(checked)
         writes = [Write(REJECTS_TABLE, links.unfit_files(checked), Mode.APPEND)]
         for table in tables:

@@ -5,13 +5,14 @@ from datetime import date
 from itertools import groupby
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adloom.operators.frames import list_settings, union_by_name
+from adloom.functions.sql import literal
+from adloom.operators.frames import collect_bounded, union_by_name, with_columns
 from adloom.operators.inference import applied_types, apply_types_reversibly, restore_text, widest
 from adloom.plans import mail, mail_checks, mail_ledger
 from adloom.plans.mail import REPORT_LABELS, TABLE_KEY
 from adloom.plans.registry import TargetTable
+from adloom.session import run_concurrently
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.sources.landing import Landing
@@ -24,14 +25,18 @@ LEDGER_TABLE = "ops.mail_threads"
 InferredTable = tuple[TargetTable, dict[str, str]]
 
 
-def run(landing: Landing, warehouse: Warehouse, run_day: date, *, labels: Sequence[str] = REPORT_LABELS) -> list[TargetTable]:
+def run(
+    landing: Landing, warehouse: Warehouse, run_day: date, *, labels: Sequence[str] = REPORT_LABELS
+) -> list[TargetTable]:
     """Load the fresh reports of the messages that no earlier run consumed, and return the tables that got rows.
 
     Each table is replaced, except that the geo tables keep their history. A message that can't be
     loaded becomes an alert and doesn't stop the run. Repeating a run changes nothing.
     """
-    ledger = warehouse.read(LEDGER_TABLE, if_absent=mail_ledger.LEDGER_SCHEMA).where(F.col("consumed_on") < run_day)
-    routed = mail_ledger.still_in_inbox(routed_messages(landing, run_day, labels), ledger)
+    routed = routed_messages(landing, run_day, labels)
+    if LEDGER_TABLE in warehouse:
+        earlier_runs = warehouse.read(LEDGER_TABLE).where(f"consumed_on < {literal(run_day)}")
+        routed = mail_ledger.still_in_inbox(routed, earlier_runs)
     return _load(routed, landing, warehouse, run_day)
 
 
@@ -40,7 +45,7 @@ def backfill(
 ) -> None:
     """Make up for missed mornings: one run per day, in order, each seeing the files made on its day."""
     for day in sorted(days):
-        routed = routed_messages(landing, day, labels).where(F.col("file_date") == day)
+        routed = routed_messages(landing, day, labels).where(f"file_date = {literal(day)}")
         _load(routed, landing, warehouse, day)
 
 
@@ -57,13 +62,13 @@ def sorted_inbox(routed: DataFrame, landing: Landing) -> DataFrame:
 
 def alerts_write(inbox: DataFrame, run_day: date) -> Write:
     """The run's alerts, time-stamped, for the alert table."""
-    alerts = mail.alerts(inbox).withColumns({"run_day": F.lit(run_day), "raised_at": F.current_timestamp()})
+    alerts = with_columns(mail.alerts(inbox), run_day=literal(run_day), raised_at="current_timestamp()")
     return Write(ALERTS_TABLE, alerts, Mode.APPEND)
 
 
 def inferred_tables(reports: DataFrame) -> list[InferredTable]:
     """The tables that the reports feed, each with the types that its columns' cells fit."""
-    columns = sorted(list_settings(mail.column_types(reports), "registered columns"))
+    columns = sorted(collect_bounded(mail.column_types(reports), "registered columns"))
     tables = []
     for name, group in groupby(columns, lambda column: f"{column.dataset}.{column.table_name}"):
         own_columns = list(group)
@@ -77,44 +82,43 @@ def inferred_tables(reports: DataFrame) -> list[InferredTable]:
 def _load(routed: DataFrame, landing: Landing, warehouse: Warehouse, run_day: date) -> list[TargetTable]:
     with Scratch(landing.spark) as scratch:
         inbox = scratch.stage(sorted_inbox(routed, landing), partition_by=TABLE_KEY)
-        tables = inferred_tables(mail.reports_to_load(inbox))
-        threads = mail_ledger.sortable(inbox).select("thread_id", F.lit(run_day).alias("consumed_on")).distinct()
-        summary = mail_checks.run_summary(mail.loadable(inbox)).withColumn("run_day", F.lit(run_day))
+        reports = mail.reports_to_load(inbox)
+        tables, emptied = run_concurrently(landing.spark, lambda: inferred_tables(reports), lambda: _emptied(inbox))
+        threads = mail_ledger.sortable(inbox).selectExpr("thread_id", f"{literal(run_day)} AS consumed_on").distinct()
+        summary = with_columns(mail_checks.run_summary(mail.loadable(inbox)), run_day=literal(run_day))
         writes = [
             alerts_write(inbox, run_day),
             Write(SUMMARY_TABLE, summary, Mode.APPEND),
             Write(LEDGER_TABLE, threads, Mode.APPEND),
-            *_report_writes(inbox, tables, warehouse, run_day),
         ]
+        for table, types in tables:
+            replaced = table.name in emptied or table.name.startswith(f"{mail.SNAPSHOT_DATASET}.")
+            days_kept = set() if replaced else warehouse.partitions(table.name) - {str(run_day)}
+            history = warehouse.read(table.name, days_kept) if days_kept else None
+            writes.append(_day_write(table.name, mail.table_rows(reports, table), types, run_day, history))
+        for name in sorted(emptied - {table.name for table, _ in tables}):
+            if name in warehouse:
+                writes.append(Write(name, warehouse.read(name).limit(0), partition_by="file_date"))
         warehouse.load(JOB, run_day, writes)
     return [table for table, _ in tables]
 
 
-def _report_writes(inbox: DataFrame, tables: Sequence[InferredTable], warehouse: Warehouse, run_day: date) -> list[Write]:
-    named = list_settings(mail.tables_to_empty(inbox).where("emptied").select(*TABLE_KEY), "tables to empty")
-    emptied = {".".join(table) for table in named}
-    reports = mail.reports_to_load(inbox)
-
-    writes = {}
-    for table, types in tables:
-        rows = mail.table_rows(reports, table)
-        replaced = table.name in emptied or table.name.startswith(f"{mail.SNAPSHOT_DATASET}.")
-        earlier_days = set() if replaced else warehouse.partitions(table.name) - {str(run_day)}
-        if earlier_days:
-            writes[table.name] = _add_day(table.name, warehouse.read(table.name, earlier_days), rows, types)
-        else:
-            writes[table.name] = Write(table.name, apply_types_reversibly(rows, types), partition_by="file_date")
-    for name in emptied - writes.keys():
-        if name in warehouse:
-            writes[name] = Write(name, warehouse.read(name).limit(0), partition_by="file_date")
-    return list(writes.values())
-
-
-def _add_day(table: str, history: DataFrame, text_rows: DataFrame, types: dict[str, str]) -> Write:
-    """Add a day to a table that keeps history. Earlier days are rewritten only if a column must widen."""
+def _emptied(inbox: DataFrame) -> set[str]:
+    named = mail.tables_to_empty(inbox).where("emptied").select(*TABLE_KEY)
+    return {".".join(table) for table in collect_bounded(named, "tables to empty")}
+
+
+def _day_write(table: str, texts: DataFrame, types: dict[str, str], day: date, history: DataFrame | None) -> Write:
+    """One day's rows for a table, beside its history if it keeps any.
+
+    Types are those that fit the whole table, so earlier days are rewritten if a column must widen.
+    """
+    if history is None:
+        return Write(table, apply_types_reversibly(texts, types), Mode.REPLACE, "file_date", [day])
     stored_types = applied_types(history)
-    final_types = stored_types | {name: widest(kind, stored_types.get(name, kind)) for name, kind in types.items()}
-    unchanged = final_types == stored_types
-    earlier_rows = restore_text(history.limit(0) if unchanged else history)
-    rows = apply_types_reversibly(union_by_name([earlier_rows, text_rows]), final_types)
-    return Write(table, rows, Mode.REPLACE_PARTITIONS if unchanged else Mode.REPLACE, "file_date")
+    types = stored_types | {name: widest(kind, stored_types.get(name, kind)) for name, kind in types.items()}
+    if types == stored_types:
+        rows = apply_types_reversibly(union_by_name([restore_text(history.limit(0)), texts]), types)
+        return Write(table, rows, Mode.REPLACE_PARTITIONS, "file_date", [day])
+    rows = apply_types_reversibly(union_by_name([restore_text(history), texts]), types)
+    return Write(table, rows, Mode.REPLACE, "file_date")

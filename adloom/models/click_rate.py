@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import instant
+from adloom.functions.dates import midnight
 from adloom.operators.frames import union_by_name
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Warehouse, Write
@@ -32,13 +32,12 @@ COMBINATIONS_PER_TASK = 1_000_000
 LEAST_PROBABILITY = 1e-6
 
 
-def labelled_impressions(events: DataFrame) -> DataFrame:
-    """Each impression once, with its features as text and whether it was `clicked`."""
+def labelled_impressions(events: DataFrame, condition: str) -> DataFrame:
+    """Each impression that meets the condition once, with its features as text and whether it was `clicked`."""
     clicks = events.where("event_type = 'click'").selectExpr("impression_id AS event_id", "true AS clicked").distinct()
-    impressions = events.where("event_type = 'impression'").select(
-        "event_id", "event_time", *[F.col(name).cast("string") for name in FEATURES]
-    )
-    return impressions.distinct().join(clicks, "event_id", "left").fillna(False, ["clicked"])
+    features = [f"string({name}) AS {name}" for name in FEATURES]
+    impressions = events.where(f"event_type = 'impression' AND {condition}").selectExpr("event_id", *features)
+    return impressions.dropDuplicates(["event_id"]).join(clicks, "event_id", "left").fillna(False, ["clicked"])
 
 
 def combinations(impressions: DataFrame) -> DataFrame:
@@ -91,12 +90,11 @@ def run(events: DataFrame, warehouse: Warehouse, first_scored_day: date, model_f
 
     The model is saved to the new folder `model_folder` and scoring uses that copy, as later runs would.
     """
-    impressions = labelled_impressions(events)
-    is_scored = F.col("event_time") >= instant(first_scored_day)
+    is_scored = f"event_time >= {midnight(first_scored_day)}"
     with Scratch(warehouse.spark) as scratch:
-        counted = scratch.stage(combinations(impressions.where(~is_scored)))
+        counted = scratch.stage(combinations(labelled_impressions(events, f"NOT {is_scored}")))
         fit(counted).save(model_folder)
-        scores = score(PipelineModel.load(model_folder), impressions.where(is_scored))
+        scores = score(PipelineModel.load(model_folder), labelled_impressions(events, is_scored))
         warehouse.load("click_scores_job", first_scored_day, [Write(SCORES_TABLE, scores)])
         losses = log_losses(warehouse.read(SCORES_TABLE), counted)
         warehouse.load("click_losses_job", first_scored_day, [Write(LOSSES_TABLE, losses)])

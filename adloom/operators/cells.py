@@ -2,11 +2,10 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from adloom.functions.formats import read_as
-from adloom.functions.text import column_named
+from adloom.functions.sql import literal, quoted
 
 VALUE_COLUMNS = {
     "bigint": "long_value",
@@ -17,10 +16,14 @@ VALUE_COLUMNS = {
 }
 
 
-def explode_rows(reports: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per element of a report's `rows`: the columns in `keep`, `row_no` from 1, and `cells`."""
-    exploded = reports.select(*keep, F.posexplode("rows").alias("row_no", "cells"))
-    return exploded.withColumn("row_no", F.expr("row_no + 1"))
+def explode_records(reports: DataFrame, keep: Sequence[str], records: str = "records") -> DataFrame:
+    """One row per record of a report: the columns in `keep`, `row_no` with 0 for the header, and `cells`."""
+    return reports.selectExpr(*keep, f"posexplode({records}) AS (row_no, cells)")
+
+
+def data_rows(reports: DataFrame, keep: Sequence[str], records: str = "records") -> DataFrame:
+    """Like `explode_records`, without the headers."""
+    return explode_records(reports, keep, records).where("row_no > 0")
 
 
 def storable_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
@@ -38,31 +41,31 @@ def storable_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
 def cells_to_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Replace `cells` by the named, typed columns, by position. Short rows are padded with nulls."""
     columns = [
-        read_as(F.get("cells", position), data_type).alias(name)
+        f"{read_as(f'get(cells, {position})', data_type)} AS {quoted(name)}"
         for position, (name, data_type) in enumerate(types.items())
     ]
-    return rows.select(*[name for name in rows.columns if name != "cells"], *columns)
+    return rows.selectExpr("* EXCEPT (cells)", *columns)
 
 
 def columns_to_cells(table: DataFrame, keep: Sequence[str], labels: Mapping[str, str]) -> DataFrame:
     """One row per cell of the columns in `labels`, so that tables of any shape can be listed together.
 
-    A row has `col_no` from 1, the column's label as `column_name`, and the value in the one of
-    `VALUE_COLUMNS` that fits its type.
+    After the expressions in `keep`, a row has `col_no` from 1, the column's label as `column_name`,
+    and the value in the one of `VALUE_COLUMNS` that fits its type.
     """
     types = dict(table.dtypes)
-    cells = table.select("*", F.posexplode(F.lit(list(labels.values()))).alias("_position", "_label"))
-    values = []
-    for data_type, value_column in VALUE_COLUMNS.items():
-        candidates = [
-            F.when(F.expr(f"_position = {position}"), column_named(name))
-            for position, name in enumerate(labels)
-            if types[name] == data_type
+
+    def cell(col_no: int, name: str) -> str:
+        values = [
+            f"{quoted(name) if types[name] == data_type else f'CAST(NULL AS {data_type})'} AS {value_column}"
+            for data_type, value_column in VALUE_COLUMNS.items()
         ]
-        values.append(F.coalesce(*candidates, F.expr(f"CAST(NULL AS {data_type})")).alias(value_column))
-    return cells.select(*keep, F.expr("_position + 1 AS col_no"), F.expr("_label AS column_name"), *values)
+        return f"struct({col_no} AS col_no, {literal(labels[name])} AS column_name, {', '.join(values)})"
+
+    cells = [cell(col_no, name) for col_no, name in enumerate(labels, start=1)]
+    return table.selectExpr(*keep, f"inline(array({', '.join(cells)}))")
 
 
-def null_cells(columns: Iterable[str]) -> Column:
+def count_nulls(columns: Iterable[str]) -> str:
     """How many of the columns are null in a row."""
-    return sum((F.isnull(column_named(name)).cast("int") for name in columns), F.lit(0))
+    return " + ".join(f"int({quoted(name)} IS NULL)" for name in columns)

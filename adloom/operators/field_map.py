@@ -1,17 +1,16 @@
 """Shaping a table by a declared list of (source, type, target) fields."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from adloom.functions.formats import convert, spark_type
-from adloom.functions.text import column_named
+from adloom.functions.sql import quoted
 
 FieldMap = Sequence[tuple[str, str, str]]
 
 
-def apply_field_map(rows: DataFrame, field_map: FieldMap, keep: Iterable[str] = ()) -> DataFrame:
+def apply_field_map(rows: DataFrame, field_map: FieldMap, keep: Sequence[str] = ()) -> DataFrame:
     """Select, type and rename the mapped columns, in order, after the columns in `keep`.
 
     A source column that is absent gives nulls, as do empty and malformed values. The result thus
@@ -19,9 +18,10 @@ def apply_field_map(rows: DataFrame, field_map: FieldMap, keep: Iterable[str] =
     """
     present = dict(rows.dtypes)
 
-    def typed(source: str, declared_type: str) -> Column:
+    def typed(source: str, data_type: str) -> str:
         if source not in present:
-            return F.lit(None).cast(spark_type(declared_type))
-        return convert(column_named(source), present[source], spark_type(declared_type))
+            return f"CAST(NULL AS {data_type})"
+        return convert(quoted(source), present[source], data_type)
 
-    return rows.select(*keep, *[typed(source, declared).alias(target) for source, declared, target in field_map])
+    values = [typed(source, spark_type(declared_type)) for source, declared_type, _ in field_map]
+    return rows.selectExpr(*keep, *values).toDF(*keep, *[target for _, _, target in field_map])

@@ -1,19 +1,21 @@
-"""Small DataFrame helpers."""
+"""Small DataFrame helpers. Column values are given as SQL text."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MAX_LISTED = 100_000
+from adloom.functions.sql import quoted
+
+MAX_COLLECTED = 100_000
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows, which the optimiser removes from joins and unions."""
-    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    return spark.range(0).limit(0).select(F.lit(None).cast(struct).alias("row")).select("row.*")
+    struct = schema if isinstance(schema, StructType) else f"STRUCT<{schema}>"
+    return spark.range(0).limit(0).select(F.lit(None).cast(struct).alias("row")).selectExpr("row.*")
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,32 +23,43 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def with_columns(rows: DataFrame, /, **values: str) -> DataFrame:
+    """Add or replace columns."""
+    return rows.withColumns({name: F.expr(value) for name, value in values.items()})
+
+
+def aggregate(rows: DataFrame, keys: Iterable[str], /, **values: str) -> DataFrame:
+    """One row per key, with the given aggregates."""
+    return rows.groupBy(*keys).agg(*[F.expr(f"{value} AS {quoted(name)}") for name, value in values.items()])
+
+
+def with_costly_column(rows: DataFrame, name: str, value: str) -> DataFrame:
     """Add a column that is computed exactly once per row.
 
     The optimiser copies a plain column's expression into every filter that mentions it, which would
     parse the same text several times. It does not look through a generator.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.selectExpr("*", f"explode(array({value})) AS {name}")
 
 
-def stack(rows: DataFrame, variants: Sequence[dict[str, Column]]) -> DataFrame:
+def stack(rows: DataFrame, variants: Sequence[Mapping[str, str]]) -> DataFrame:
     """Repeat each row once per variant, with that variant's columns set, in a single scan."""
-    structs = [F.struct(*[value.alias(name) for name, value in variant.items()]) for variant in variants]
-    return rows.select(*[name for name in rows.columns if name not in variants[0]], F.inline(F.array(*structs)))
+    structs = [", ".join(f"{value} AS {name}" for name, value in variant.items()) for variant in variants]
+    others = [quoted(name) for name in rows.columns if name not in variants[0]]
+    return rows.selectExpr(*others, f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))")
 
 
-def list_settings(rows: DataFrame, what: str) -> list[Row]:
+def collect_bounded(rows: DataFrame, what: str) -> list[Row]:
     """Collect rows that steer a job, such as table names or partition days; never business rows.
 
-    More than `MAX_LISTED` of them means that the input is wrong, and is an error.
+    More than `MAX_COLLECTED` of them means that the input is wrong, and is an error.
     """
-    listed = rows.limit(MAX_LISTED + 1).collect()
-    if len(listed) > MAX_LISTED:
-        raise ValueError(f"more than {MAX_LISTED} {what}")
-    return listed
+    collected = rows.limit(MAX_COLLECTED + 1).collect()
+    if len(collected) > MAX_COLLECTED:
+        raise ValueError(f"more than {MAX_COLLECTED} {what}")
+    return collected
 
 
-def list_partitions(rows: DataFrame, column: str) -> list:
-    """The sorted values of a partition column, such as the days that a batch touches."""
-    return sorted(row[0] for row in list_settings(rows.select(column).distinct(), f"values of {column}"))
+def partition_values(rows: DataFrame, column: str) -> list:
+    """The sorted values of a column that partitions tables, such as the days that a batch touches."""
+    return sorted(row[0] for row in collect_bounded(rows.select(column).distinct(), f"values of {column}"))

@@ -7,10 +7,12 @@ shared folder, which keeps plans short and survives the loss of executors.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from adloom.operators.frames import aggregate
+from adloom.session import run_concurrently
 from adloom.sinks.scratch import Scratch
 
 
@@ -29,7 +31,7 @@ def climb(links: DataFrame, scratch: Scratch) -> DataFrame:
     )
     open_before = None
     while True:
-        paths, still_open = scratch.stage_and_count(_doubled(paths), ~F.col("ends"))
+        paths, still_open = scratch.stage_and_count(_doubled(paths), "NOT ends")
         # Depths have no gaps, so a pass that ends no chain shows that no further one would.
         if still_open in (0, open_before):
             return paths
@@ -39,7 +41,7 @@ def climb(links: DataFrame, scratch: Scratch) -> DataFrame:
 def loop_members(paths: DataFrame, scratch: Scratch) -> DataFrame:
     """From the result of `climb`: each `node` that lies on a loop, with the loop's least node as `loop_id`."""
     endless = paths.where("NOT ends")
-    nodes, steps = endless.agg(F.count("*"), F.min("steps")).first()
+    nodes, steps = endless.selectExpr("count(*)", "min(steps)").first()
     while nodes and steps < nodes:
         endless, steps = scratch.stage(_doubled(endless)), steps * 2
     # Every path is now longer than any lead-in and any loop, so the nodes reached are the loops.
@@ -52,22 +54,27 @@ def subtree_totals(links: DataFrame, amounts: DataFrame, groups: Sequence[str],
 
     `amounts` has `node`, the group columns and the columns to sum.
     """
-    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in ("node", *groups)]
-    loops = loop_members(climb(links, scratch), scratch)
+    keys = ["node", *groups]
+    sums = {name: f"sum({name})" for name in amounts.columns if name not in keys}
+    totals, loops = run_concurrently(
+        scratch.spark,
+        partial(scratch.stage, aggregate(amounts, keys, **sums)),
+        lambda: loop_members(climb(links, scratch), scratch),
+    )
 
     # All members of a loop reach each other and have the same total. It is gathered at the least
     # one, which becomes the parent of the others, and handed back to them at the end.
     parent = "if(loop_id IS NULL, parent, nullif(loop_id, node)) AS ancestor"
-    jumps = links.join(loops, "node", "left").selectExpr("node", parent).where("ancestor IS NOT NULL")
-    totals = scratch.stage(amounts.groupBy("node", *groups).agg(*sums))
-    while True:
-        jumps, jump_count = scratch.stage_and_count(jumps, F.lit(True))
-        if not jump_count:
-            break
+    forest = links.join(loops, "node", "left").selectExpr("node", parent)
+    jumps, jump_count = scratch.stage_and_count(forest.where("ancestor IS NOT NULL"))
+    while jump_count:
         lifted = totals.join(jumps, "node").drop("node").withColumnRenamed("ancestor", "node")
-        totals = scratch.stage(totals.unionByName(lifted).groupBy("node", *groups).agg(*sums))
-        onward = jumps.toDF("ancestor", "beyond")
-        jumps = jumps.join(onward, "ancestor").selectExpr("node", "beyond AS ancestor")
+        longer = jumps.join(jumps.toDF("ancestor", "beyond"), "ancestor").selectExpr("node", "beyond AS ancestor")
+        totals, (jumps, jump_count) = run_concurrently(
+            scratch.spark,
+            partial(scratch.stage, aggregate(totals.unionByName(lifted), keys, **sums)),
+            partial(scratch.stage_and_count, longer),
+        )
 
     shared = loops.join(totals.withColumnRenamed("node", "loop_id"), "loop_id").drop("loop_id")
     return totals.join(loops, "node", "left_anti").unionByName(shared)
@@ -75,7 +82,7 @@ def subtree_totals(links: DataFrame, amounts: DataFrame, groups: Sequence[str],
 
 def _doubled(paths: DataFrame) -> DataFrame:
     """Extend every open path by the path of the ancestor it has reached."""
-    onward = paths.select(F.col("node").alias("ancestor"), F.struct("*").alias("onward"))
+    onward = paths.selectExpr("node AS ancestor", "struct(*) AS onward")
     extended = (
         paths.where("NOT ends")
         .join(onward, "ancestor")

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from adloom.functions.formats import is_decimal, is_whole_number, read_as
-from adloom.functions.text import column_named
+from adloom.functions.sql import first_that_applies, quoted
+from adloom.operators.frames import aggregate, with_columns
 
 NARROW_TO_WIDE = ("bigint", "double", "string")
 SPELLINGS = "spellings"
@@ -14,19 +14,15 @@ SPELLINGS = "spellings"
 
 def profile_values(values: DataFrame, keys: Sequence[str], type_if_empty: str) -> DataFrame:
     """For each group of the text column `value`, count its whole and decimal numbers and infer its type."""
-    value = F.col("value")
-    counts = values.groupBy(*keys).agg(
-        F.count(value).alias("present"),
-        F.count_if(is_whole_number(value)).alias("whole_values"),
-        F.count_if(is_decimal(value)).alias("decimal_values"),
+    counts = aggregate(
+        values,
+        keys,
+        present="count(value)",
+        whole_values=f"count_if({is_whole_number('value')})",
+        decimal_values=f"count_if({is_decimal('value')})",
     )
-    inferred = (
-        F.when(F.expr("present = 0"), type_if_empty)
-        .when(F.expr("whole_values = present"), "bigint")
-        .when(F.expr("decimal_values = present"), "double")
-        .otherwise("string")
-    )
-    return counts.withColumn("inferred_type", inferred)
+    fitting = first_that_applies({"bigint": "whole_values = present", "double": "decimal_values = present"}, "string")
+    return with_columns(counts, inferred_type=f"if(present = 0, '{type_if_empty}', {fitting})")
 
 
 def widest(*types: str) -> str:
@@ -36,7 +32,7 @@ def widest(*types: str) -> str:
 
 def apply_types(text_rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their inferred types."""
-    return text_rows.withColumns({name: _typed(name, data_type) for name, data_type in types.items()})
+    return with_columns(text_rows, **{name: _typed(name, data_type) for name, data_type in types.items()})
 
 
 def apply_types_reversibly(text_rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -45,11 +41,11 @@ def apply_types_reversibly(text_rows: DataFrame, types: Mapping[str, str]) -> Da
     A table that keeps history needs this: once a column turns out to be text after all, an earlier
     '007' must become '007' again, not '7'. Most spellings are null and take no room.
     """
-    spellings = [
-        F.nullif(column_named(name), _typed(name, data_type).cast("string")).alias(name)
+    spellings = ", ".join(
+        f"nullif({quoted(name)}, string({_typed(name, data_type)})) AS {quoted(name)}"
         for name, data_type in types.items()
-    ]
-    return apply_types(text_rows.withColumn(SPELLINGS, F.struct(*spellings)), types)
+    )
+    return apply_types(text_rows.selectExpr("*", f"struct({spellings}) AS {SPELLINGS}"), types)
 
 
 def applied_types(typed_rows: DataFrame) -> dict[str, str]:
@@ -60,12 +56,9 @@ def applied_types(typed_rows: DataFrame) -> dict[str, str]:
 
 def restore_text(typed_rows: DataFrame) -> DataFrame:
     """Undo `apply_types_reversibly`."""
-    texts = {
-        name: F.coalesce(column_named(SPELLINGS, name), column_named(name).cast("string"))
-        for name in applied_types(typed_rows)
-    }
-    return typed_rows.withColumns(texts).drop(SPELLINGS)
+    texts = {name: f"coalesce({quoted(SPELLINGS, name)}, string({quoted(name)}))" for name in applied_types(typed_rows)}
+    return with_columns(typed_rows, **texts).drop(SPELLINGS)
 
 
-def _typed(name: str, data_type: str) -> Column:
-    return column_named(name) if data_type == "string" else read_as(column_named(name), data_type)
+def _typed(name: str, data_type: str) -> str:
+    return quoted(name) if data_type == "string" else read_as(quoted(name), data_type)

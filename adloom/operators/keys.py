@@ -2,30 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from adloom.functions.sql import quoted
+from adloom.operators.frames import union_by_name, with_columns
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """The first row of each key in the given order.
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The first row of each key, ordered by expressions such as 'saved_at' or 'token NULLS LAST'.
 
     Spark plans this filter as a group limit on both sides of the shuffle: each task sends one row
     per key, so a key that holds most of the rows costs no more than any other.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return with_columns(rows, _place=place).where("_place = 1").drop("_place")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The row of each key with the greatest values in the `order` columns."""
-    return first_per_key(rows, keys, *map(F.desc, order))
+    return first_per_key(rows, keys, *[f"{name} DESC" for name in order])
 
 
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `other` lacks. Its keys are made distinct first, so copies can't pile up in one task."""
-    return rows.join(other.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
+    return rows.join(other.select(*keys).distinct(), list(keys), "left_anti").selectExpr(*map(quoted, rows.columns))
+
+
+def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key `other` has; the counterpart of `absent_from`."""
+    return rows.join(other.select(*keys).distinct(), list(keys), "left_semi").selectExpr(*map(quoted, rows.columns))
 
 
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str], fill_new_columns: bool = False) -> DataFrame:
@@ -38,13 +45,9 @@ def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str], fill_new_colu
     full outer join.
     """
     values = [name for name in new.columns if name not in keys]
-    shared = [name for name in values if name in stored.columns]
-    added = [name for name in values if name not in shared and fill_new_columns]
-    changes = new.select(*keys, F.struct(F.lit(True).alias("_matched"), *shared, *added).alias("_new"))
-    merged = stored.join(changes, list(keys), "left").withColumns(
-        {name: F.coalesce(f"_new.{name}", name) for name in shared}
-        | {name: F.col(f"_new.{name}") for name in added}
-        | {"merge_action": F.when(F.col("_new._matched"), UPDATED).otherwise(KEPT)}
-    )
-    inserted = absent_from(new, stored, keys).withColumn("merge_action", F.lit(INSERTED))
-    return merged.drop("_new").unionByName(inserted, allowMissingColumns=True)
+    updates = {name: f"coalesce(_new.{quoted(name)}, {quoted(name)})" for name in values if name in stored.columns}
+    additions = {name: f"_new.{quoted(name)}" for name in values if name not in updates and fill_new_columns}
+    matched = stored.join(new.selectExpr(*keys, "struct(*) AS _new"), list(keys), "left")
+    merged = with_columns(matched, **updates, **additions, merge_action=f"if(_new IS NULL, '{KEPT}', '{UPDATED}')")
+    inserted = with_columns(absent_from(new, stored, keys), merge_action=f"'{INSERTED}'")
+    return union_by_name([merged.drop("_new"), inserted])

@@ -3,11 +3,11 @@
 import re
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adloom.functions.text import column_named
+from adloom.functions.sql import quoted
 
 SEPARATOR = "__"
 
@@ -32,14 +32,18 @@ def flatten_struct(rows: DataFrame, column: str, nested_only: bool = False) -> D
     With `nested_only`, scalars at the struct's top level are dropped.
     """
     paths = [path for path in leaf_paths(rows.schema[column].dataType) if len(path) > 1 or not nested_only]
-    others = [column_named(name) for name in rows.columns if name != column]
-    return rows.select(*others, *[column_named(column, *path).alias(SEPARATOR.join(path)) for path in paths])
+    others = [quoted(name) for name in rows.columns if name != column]
+    return rows.selectExpr(*others, *[_flat_leaf(column, path) for path in paths])
 
 
-def flat_elements(rows: DataFrame, column: str, names: Collection[str]) -> Column:
-    """An array of nested records as an array of flat ones that have only the leaves in `names`.
+def flatten_elements(rows: DataFrame, column: str, names: Collection[str]) -> DataFrame:
+    """Replace an array of nested records by an array of flat ones that have only the leaves in `names`.
 
     Selecting leaves before exploding lets the Parquet reader skip all the others.
     """
-    paths = {SEPARATOR.join(path): path for path in leaf_paths(rows.schema[column].dataType.elementType)}
-    return F.arrays_zip(*[column_named(column, *path).alias(name) for name, path in paths.items() if name in names])
+    paths = [path for path in leaf_paths(rows.schema[column].dataType.elementType) if SEPARATOR.join(path) in names]
+    return rows.withColumn(column, F.arrays_zip(*[F.expr(_flat_leaf(column, path)) for path in paths]))
+
+
+def _flat_leaf(column: str, path: tuple[str, ...]) -> str:
+    return f"{quoted(column, *path)} AS {quoted(SEPARATOR.join(path))}"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.operators.frames import list_settings
+from adloom.operators.frames import collect_bounded, with_columns
 from adloom.sinks.scratch import materialise
 
 
@@ -16,12 +16,13 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFram
     it. Spark samples the range bounds, so the ranges are written down before they are measured.
     """
     in_ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = materialise(in_ranges.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    ranges = sorted(list_settings(placed.groupBy("_range").agg(F.min(name), F.count("*")), "sorted ranges"))
+    serials = {"_range": "spark_partition_id()", name: "monotonically_increasing_id()"}
+    placed = materialise(with_columns(in_ranges, **serials))
+    ranges = sorted(collect_bounded(placed.groupBy("_range").agg(F.min(name), F.count("*")), "sorted ranges"))
 
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     rows_before = 0
-    for index, first_number, size in ranges:
-        shifts[index] = rows_before - first_number
+    for index, first_serial, size in ranges:
+        shifts[index] = rows_before - first_serial
         rows_before += size
     return placed.withColumn(name, F.col(name) + F.get(F.lit(shifts), "_range")).drop("_range")

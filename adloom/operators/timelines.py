@@ -1,8 +1,8 @@
-"""Looking back along each key's timeline, however many rows one key has.
+"""Looking along each key's timeline, however many rows one key has.
 
 A window partitioned by user alone would sort a robot's whole history in one task. These operators
 cut every timeline into minutes. Rows are only ever sorted within their minute; between minutes
-just one summary row per minute is carried, and the calendar bounds the number of those.
+just a summary or the two outer rows of each minute are carried, and the calendar bounds those.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import epoch_minute
-from adloom.operators.frames import union_by_name
+from adloom.operators.frames import aggregate, union_by_name, with_columns
 
 
 def as_of_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -21,10 +21,9 @@ def as_of_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: s
     time yields the latest one, with ties going to its next field. Null marks are skipped.
     """
     values = [name for name in marks.columns if name not in (*keys, time)]
-    timeline = union_by_name([probes.withColumn("_is_probe", F.lit(True)), marks])
-    timeline = timeline.withColumn("_minute", epoch_minute(time))
+    timeline = with_columns(union_by_name([with_columns(probes, _is_probe="true"), marks]), _minute=epoch_minute(time))
 
-    minutes = timeline.groupBy(*keys, "_minute").agg(*[F.max(name).alias(name) for name in ("_is_probe", *values)])
+    minutes = aggregate(timeline, [*keys, "_minute"], **{name: f"max({name})" for name in ("_is_probe", *values)})
     earlier_minutes = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     carried = minutes.withColumns({name: F.max(name).over(earlier_minutes) for name in values})
 
@@ -39,25 +38,16 @@ def as_of_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: s
     )
 
 
-def transitions(steps: DataFrame, keys: Sequence[str], time: str, tie_break: str, state: str) -> DataFrame:
-    """One row of keys, `source` and `destination` per move between consecutive steps of a key.
+def with_neighbours(steps: DataFrame, keys: Sequence[str], time: str, tie_break: str, state: str) -> DataFrame:
+    """Add the `previous` and the `following` step's state, null at the ends of a key's timeline.
 
-    `state` must not be null: a null source stands for the start of a timeline and a null
-    destination for its end.
+    `state` itself must never be null.
     """
     minute = Window.partitionBy(*keys, "_minute").orderBy(time, tie_break)
-    linked = steps.withColumn("_minute", epoch_minute(time)).select(
-        *keys, "_minute", state, F.lag(state).over(minute).alias("_before"), F.lead(state).over(minute).alias("_after")
+    linked = with_columns(steps, _minute=epoch_minute(time)).withColumns(
+        {"previous": F.lag(state).over(minute), "following": F.lead(state).over(minute)}
     )
-    inside = linked.where("_before IS NOT NULL").selectExpr(*keys, "_before AS source", f"{state} AS destination")
-
-    minutes = linked.groupBy(*keys, "_minute").agg(
-        F.max(F.when(F.isnull("_before"), F.col(state))).alias("_first"),
-        F.max(F.when(F.isnull("_after"), F.col(state))).alias("_last"),
-    )
-    timeline = Window.partitionBy(*keys).orderBy("_minute")
-    arrival = F.struct(F.lag("_last").over(timeline).alias("source"), F.col("_first").alias("destination"))
-    ending = F.struct(F.col("_last").alias("source"), F.lit(None).alias("destination"))
-    moves = F.when(F.isnull(F.lead("_minute").over(timeline)), F.array(arrival, ending)).otherwise(F.array(arrival))
-    between = minutes.select(*keys, moves.alias("_moves")).select(*keys, F.inline("_moves"))
-    return inside.unionByName(between)
+    # The rows that still lack a neighbour meet per key; the others stay apart in their minutes.
+    linked = with_columns(linked, _minute="if(previous IS NULL OR following IS NULL, NULL, _minute)")
+    across = {"previous": F.lag(state).over(minute), "following": F.lead(state).over(minute)}
+    return linked.withColumns({name: F.coalesce(name, value) for name, value in across.items()}).drop("_minute")

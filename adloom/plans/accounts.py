@@ -1,10 +1,10 @@
 """Advertising accounts: which ones are active, and how they hang together under managers."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adloom.functions.text import first_that_applies
+from adloom.functions.sql import first_that_applies, one_of
 from adloom.operators.hierarchy import climb, subtree_totals
+from adloom.operators.keys import present_in
 from adloom.sinks.scratch import Scratch
 
 # Account states in which the platform serves no reports.
@@ -14,11 +14,10 @@ RESOURCE_PREFIX = "customers/"
 
 def active_accounts(accounts: DataFrame) -> DataFrame:
     """The accounts that run ads themselves and are known not to be shut."""
-    client_id = F.substr("client_customer", F.lit(len(RESOURCE_PREFIX) + 1))
-    return accounts.where(~F.col("manager") & ~F.col("status").isin(*INACTIVE_STATUSES)).select(
+    return accounts.where(f"NOT manager AND NOT {one_of('status', INACTIVE_STATUSES)}").selectExpr(
         "account_id",
-        F.coalesce(client_id, F.lit("")).alias("client_id"),
-        F.col("descriptive_name").alias("client_name"),
+        f"coalesce(substr(client_customer, {len(RESOURCE_PREFIX) + 1}), '') AS client_id",
+        "descriptive_name AS client_name",
         "currency_code",
         "status",
     )
@@ -43,11 +42,12 @@ def resolve_tree(accounts: DataFrame, scratch: Scratch) -> DataFrame:
     """
     tops = accounts.where("manager_id IS NULL").selectExpr("account_id AS ancestor", "true AS is_root")
     paths = climb(manager_links(accounts), scratch).join(tops, "ancestor", "left")
-    return paths.select(
-        F.col("node").alias("account_id"),
-        first_that_applies({"cycle": ~F.col("ends"), "rooted": F.col("is_root")}, otherwise="orphan").alias("state"),
-        F.expr("if(ends, ancestor, NULL) AS top_id"),
-        F.expr("CAST(if(ends, steps, NULL) AS INT) AS depth"),
+    state = first_that_applies({"cycle": "NOT ends", "rooted": "is_root"}, otherwise="orphan")
+    return paths.selectExpr(
+        "node AS account_id",
+        f"{state} AS state",
+        "if(ends, ancestor, NULL) AS top_id",
+        "int(if(ends, steps, NULL)) AS depth",
     )
 
 
@@ -64,7 +64,7 @@ def roll_up_to_managers(accounts: DataFrame, account_totals: DataFrame, scratch:
         .fillna(0, totals)
     )
     # Amounts start at the direct manager, so accounts that manage nobody need not be walked.
-    links = manager_links(accounts).join(accounts.selectExpr("manager_id AS node").distinct(), "node", "left_semi")
+    links = present_in(manager_links(accounts), accounts.selectExpr("manager_id AS node"), ["node"])
     rolled_up = subtree_totals(scratch.stage(links), amounts, ["currency_code"], scratch)
     managers = accounts.where("manager").selectExpr("account_id AS node")
     return rolled_up.join(managers, "node", "left_semi").withColumnRenamed("node", "manager_id")

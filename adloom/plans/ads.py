@@ -1,18 +1,18 @@
 """The paged source: from pages of nested records to typed report tables."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adloom.functions.codes import AGE_RANGES, GENDERS, criterion_id, decode
 from adloom.functions.dates import DateRange
 from adloom.functions.formats import read_date
+from adloom.functions.sql import literal, one_of
 from adloom.operators.field_map import FieldMap, apply_field_map
-from adloom.operators.frames import stack
-from adloom.operators.nested import flat_elements, flat_name, flatten_struct
+from adloom.operators.frames import aggregate, stack, with_columns
+from adloom.operators.nested import flat_name, flatten_elements, flatten_struct
 from adloom.operators.numbering import number_rows
 from adloom.plans.accounts import active_accounts
 
@@ -125,53 +125,55 @@ def each_page_once(pages: DataFrame) -> DataFrame:
 
 def flatten_records(pages: DataFrame) -> DataFrame:
     """A staging table with one row per record and one column per nested field; absent text is ''."""
-    records = each_page_once(pages.select("page_id", "report", "results")).select(
-        "page_id", F.posexplode("results").alias("record_no", "record"), "report"
-    )
+    records = each_page_once(pages).selectExpr("page_id", "posexplode(results) AS (record_no, record)", "report")
     return flatten_struct(records, "record", nested_only=True).fillna("")
 
 
-def report_rows(pages: DataFrame, report: AdsReport, run_day: date, keep: Collection[str] = ()) -> DataFrame:
+def report_rows(pages: DataFrame, report: AdsReport, run_day: date, keep: Sequence[str] = ()) -> DataFrame:
     """The typed rows of one report within its period, after the page columns in `keep`.
 
     Only the mapped leaves are read from the pages and shuffled.
     """
-    sources = {source for source, _, _ in report.fields}
-    own_pages = pages.where(F.col("report") == report.name).select(
-        "page_id", "account_id", flat_elements(pages, "results", sources).alias("records")
-    )
-    records = each_page_once(own_pages).select(*keep, F.inline("records"))
-    rows = apply_field_map(records, report.fields, keep).where(report.period(run_day).holds_day(F.col("date")))
-    return rows.withColumns({name: decode(criterion_id(F.col(name)), labels) for name, labels in report.decoded.items()})
+    own_pages = flatten_elements(of_reports(pages, [report]), "results", {source for source, _, _ in report.fields})
+    records = each_page_once(own_pages).selectExpr(*keep, "inline(results)")
+    rows = apply_field_map(records, report.fields, keep).where(report.period(run_day).holds_day("date"))
+    codes = with_columns(rows, **{name: criterion_id(name) for name in report.decoded})
+    return with_columns(codes, **{name: decode(name, labels) for name, labels in report.decoded.items()})
+
+
+def of_reports(pages: DataFrame, reports: Sequence[AdsReport]) -> DataFrame:
+    """The pages that belong to any of the reports."""
+    return pages.where(one_of("report", [report.name for report in reports]))
 
 
 def keyword_totals(pages: DataFrame, run_day: date) -> DataFrame:
     """Each keyword's totals over the report's period, for the keywords that cost money in it."""
     rows = report_rows(pages, KEYWORDS, run_day, keep=["account_id"]).where("keyword_resource IS NOT NULL")
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _KEYWORD_METRICS]
-    totals = rows.groupBy("account_id", "keyword_resource").agg(F.max("display_name").alias("display_name"), *sums)
+    sums = {name: f"coalesce(sum({name}), 0)" for name in _KEYWORD_METRICS}
+    totals = aggregate(rows, ["account_id", "keyword_resource"], display_name="max(display_name)", **sums)
     return totals.where("cost_micros > 0")
 
 
 def undated_records(pages: DataFrame, reports: Sequence[AdsReport] = DAILY_REPORTS) -> DataFrame:
     """The records that no report can place in time, as JSON, for the quarantine."""
-    records = pages.where(F.col("report").isin([report.name for report in reports])).select(
-        "page_id", "account_id", "report", F.posexplode("results").alias("record_no", "record")
+    page = ["page_id", "account_id", "report"]
+    records = of_reports(pages, reports).selectExpr(*page, "posexplode(results) AS (record_no, record)")
+    undated = with_columns(
+        records.where(f"{read_date('record.segments.date')} IS NULL"),
+        record="to_json(record)",
+        reason="if(record.segments.date <> '', 'malformed_date', 'missing_date')",
     )
-    day = F.col("record.segments.date")
-    reason = F.when(F.length(day) > 0, "malformed_date").otherwise("missing_date")
-    undated = records.where(F.isnull(read_date(day)))
-    return undated.withColumns({"reason": reason, "record": F.to_json("record")}).distinct()
+    return undated.dropDuplicates(["page_id", "record_no"])
 
 
 def work_items(active: DataFrame, run_day: date, reports: Sequence[AdsReport] = DAILY_REPORTS) -> DataFrame:
     """Every given account with every report and its period."""
     variants = [
         {
-            "report": F.lit(report.name),
-            "report_no": F.lit(report_no),
-            "date_from": F.lit(report.period(run_day).first),
-            "date_to": F.lit(report.period(run_day).last),
+            "report": literal(report.name),
+            "report_no": literal(report_no),
+            "date_from": literal(report.period(run_day).first),
+            "date_to": literal(report.period(run_day).last),
         }
         for report_no, report in enumerate(reports)
     ]
@@ -182,9 +184,7 @@ def work_list(
     accounts: DataFrame, run_day: date, reports: Sequence[AdsReport] = DAILY_REPORTS, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """The requests of an unload, numbered by account and report and cut into batches for the fetcher."""
-    numbered = number_rows(active_accounts(accounts), ["account_id"], "account_no")
-    items = work_items(numbered, run_day, reports).withColumn(
-        "item_no", F.col("account_no") * len(reports) + F.col("report_no")
-    )
-    columns = ["account_id", "report", "client_id", "client_name", "date_from", "date_to", "item_no"]
-    return items.selectExpr(*columns, f"item_no DIV {batch_size:d} AS batch_no")
+    items = work_items(number_rows(active_accounts(accounts), ["account_id"], "account_no"), run_day, reports)
+    item_no = f"(account_no * {len(reports)} + report_no)"
+    request = ["account_id", "report", "client_id", "client_name", "date_from", "date_to"]
+    return items.selectExpr(*request, f"{item_no} AS item_no", f"{item_no} DIV {batch_size:d} AS batch_no")

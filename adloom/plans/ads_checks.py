@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from adloom.functions.formats import read_as, spark_type
-from adloom.functions.text import first_that_applies
-from adloom.operators.frames import stack, union_by_name
+from adloom.functions.sql import first_that_applies, literal
+from adloom.operators.frames import aggregate, stack, union_by_name, with_columns
 from adloom.operators.nested import SEPARATOR, flat_name
-from adloom.plans.ads import GENDER, MAIN
+from adloom.plans.ads import GENDER, MAIN, of_reports
 from adloom.plans.ads_tokens import ITEM
 
 # The fields that the main report asks the source for.
@@ -39,23 +40,20 @@ REQUESTED_FIELDS = (
 
 def audit_pages(pages: DataFrame) -> DataFrame:
     """Per account and report, whether the chain of pages has a first page, a last page and no gap."""
+    page = [*ITEM, "page_id", "page_no", "page_token", "next_page_token", "records"]
     # One leaf is enough to learn the length of a page.
-    links = ["page_no", "page_token", "next_page_token"]
-    sized = pages.select(*ITEM, "page_id", *links, F.array_size("results.segments.date").alias("records"))
-    distinct_pages = sized.groupBy(*sized.columns).agg(F.count("*").alias("deliveries"))
+    sized = with_columns(pages, records="array_size(results.segments.date)")
     arrived = pages.selectExpr(*ITEM, "page_token AS next_page_token", "true AS next_arrived").distinct()
-    broken_links = F.count_if(F.expr("next_page_token <> '' AND next_arrived IS NULL"))
-    return (
-        distinct_pages.join(arrived, [*ITEM, "next_page_token"], "left")
-        .groupBy(*ITEM)
-        .agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.count("*").alias("pages"),
-            F.expr("coalesce(sum(records), 0) AS records"),
-            F.max("page_no").alias("last_page"),
-            broken_links.alias("broken_links"),
-            ((broken_links == 0) & F.expr("bool_or(page_no = 1) AND bool_or(next_page_token = '')")).alias("complete"),
-        )
+    is_broken = "next_page_token <> '' AND next_arrived IS NULL"
+    return aggregate(
+        aggregate(sized, page, deliveries="count(*)").join(arrived, [*ITEM, "next_page_token"], "left"),
+        ITEM,
+        deliveries="sum(deliveries)",
+        pages="count(*)",
+        records="coalesce(sum(records), 0)",
+        last_page="max(page_no)",
+        broken_links=f"count_if({is_broken})",
+        complete=f"NOT bool_or({is_broken}) AND bool_or(page_no = 1) AND bool_or(next_page_token = '')",
     )
 
 
@@ -64,52 +62,45 @@ def field_coverage(pages: DataFrame) -> DataFrame:
 
     Values are counted inside their page, so only one row of counts per page is shuffled.
     """
-    counts = {"records": F.array_size("results.segments.date")}
+    counts, variants = {"records": "array_size(results.segments.date)"}, []
     for field in REQUESTED_FIELDS:
         name = flat_name(field)
-        counts[f"missing_{name}"], counts[f"malformed_{name}"] = _faults_in_page(pages, name)
-    per_page = pages.where(F.col("report") == MAIN.name).withColumns(counts).select("page_id", *counts).distinct()
-    totals = per_page.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in counts])
-    variants = [
-        {
-            "field": F.lit(field),
-            "flat_name": F.lit(flat_name(field)),
-            "missing": F.expr(f"missing_{flat_name(field)}"),
-            "malformed": F.expr(f"malformed_{flat_name(field)}"),
-        }
-        for field in REQUESTED_FIELDS
-    ]
+        faults = _faults_in_page(pages.schema["results"].dataType.elementType, name)
+        counts |= {f"{fault}_{name}": count for fault, count in faults.items()}
+        labels = {"field": literal(field), "flat_name": literal(name)}
+        variants.append(labels | {fault: f"{fault}_{name}" for fault in faults})
+    per_page = of_reports(pages, [MAIN]).selectExpr("page_id", *counts.values()).toDF("page_id", *counts).distinct()
+    totals = aggregate(per_page, [], **{name: f"coalesce(sum({name}), 0)" for name in counts})
     return stack(totals, variants).select("field", "flat_name", "records", "missing", "malformed")
 
 
-def _faults_in_page(pages: DataFrame, name: str) -> tuple[Column, Column]:
+def _faults_in_page(record: StructType, name: str) -> dict[str, str]:
     """How many of a page's values of one flat column are missing, and how many are malformed."""
     struct, leaf = name.split(SEPARATOR)
-    values = f"results.{struct}.{leaf}"
-    if pages.schema["results"].dataType.elementType[struct].dataType[leaf].dataType.typeName() != "string":
-        return F.expr(f"array_size(filter({values}, value -> value IS NULL))"), F.lit(0)
-    missing = F.expr(f"array_size(filter({values}, value -> value IS NULL OR value = ''))")
+
+    def count(condition: str) -> str:
+        return f"array_size(filter(results.{struct}.{leaf}, value -> {condition}))"
+
+    if not isinstance(record[struct].dataType[leaf].dataType, StringType):
+        return {"missing": count("value IS NULL"), "malformed": "0"}
     data_type = next(spark_type(declared) for source, declared, _ in MAIN.fields if source == name)
-    if data_type == "string":
-        return missing, F.lit(0)
-    return missing, F.array_size(F.filter(values, lambda text: (text != "") & F.isnull(read_as(text, data_type))))
+    malformed = "0" if data_type == "string" else count(f"value <> '' AND {read_as('value', data_type)} IS NULL")
+    return {"missing": count("value IS NULL OR value = ''"), "malformed": malformed}
 
 
 def reconcile_demographics(main: DataFrame, gender: DataFrame, age: DataFrame, run_day: date) -> DataFrame:
     """Per ad group and day that all three reports cover, whether their impressions agree."""
+    keys = ["ad_group_id", "date"]
     tables = {"main_impressions": main, "gender_impressions": gender, "age_impressions": age}
-    rows = union_by_name(table.selectExpr("ad_group_id", "date", f"impressions AS {name}") for name, table in tables.items())
-    sums = (
-        rows.where(F.isnotnull("ad_group_id") & GENDER.period(run_day).holds_day(F.col("date")))
-        .groupBy("ad_group_id", "date")
-        .agg(*[F.sum(name).alias(name) for name in tables])
-    )
+    rows = union_by_name(table.selectExpr(*keys, f"impressions AS {name}") for name, table in tables.items())
+    covered = rows.where(f"ad_group_id IS NOT NULL AND {GENDER.period(run_day).holds_day('date')}")
     rules = {
-        "no_main": F.isnull("main_impressions"),
-        "no_breakdown": F.isnull("gender_impressions") | F.isnull("age_impressions"),
-        "mismatch": F.greatest(*tables) != F.least(*tables),
+        "no_main": "main_impressions IS NULL",
+        "no_breakdown": "gender_impressions IS NULL OR age_impressions IS NULL",
+        "mismatch": "gender_impressions <> main_impressions OR age_impressions <> main_impressions",
     }
-    return sums.withColumn("status", first_that_applies(rules, otherwise="match"))
+    sums = aggregate(covered, keys, **{name: f"sum({name})" for name in tables})
+    return with_columns(sums, status=first_that_applies(rules, otherwise="match"))
 
 
 def campaign_trends(main: DataFrame) -> DataFrame:
@@ -117,12 +108,9 @@ def campaign_trends(main: DataFrame) -> DataFrame:
 
     The windows run over daily sums, so they hold one row per day however large the campaign is.
     """
-    daily = (
-        main.where("campaign_id IS NOT NULL")
-        .groupBy("campaign_id", "date")
-        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("impressions", "clicks")])
-    )
-    calendar = Window.partitionBy("campaign_id").orderBy(F.unix_date("date"))
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("impressions", "clicks")}
+    daily = aggregate(main.where("campaign_id IS NOT NULL"), ["campaign_id", "date"], **sums, day_no="unix_date(date)")
+    calendar = Window.partitionBy("campaign_id").orderBy("day_no")
     week, week_before = calendar.rangeBetween(-6, 0), calendar.rangeBetween(-13, -7)
     weekly = daily.withColumns(
         {
@@ -131,9 +119,8 @@ def campaign_trends(main: DataFrame) -> DataFrame:
             "impressions_prior_7d": F.coalesce(F.sum("impressions").over(week_before), F.lit(0)),
         }
     )
-    return weekly.withColumns(
-        {
-            "ctr_7d": F.try_divide("clicks_7d", "impressions_7d"),
-            "week_ratio": F.try_divide("impressions_7d", "impressions_prior_7d"),
-        }
+    return with_columns(
+        weekly.drop("day_no"),
+        ctr_7d="try_divide(clicks_7d, impressions_7d)",
+        week_ratio="try_divide(impressions_7d, impressions_prior_7d)",
     )

@@ -7,11 +7,12 @@ owes. The token table is shared with other scripts, whose rows must be left alon
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adloom.functions.dates import instant
 from adloom.functions.formats import read_date
+from adloom.functions.sql import literal
+from adloom.operators.frames import aggregate, with_columns
 from adloom.operators.keys import first_per_key
+from adloom.plans.ads import each_page_once
 
 SCRIPT = "ads_unload"
 DATASET = "ads"
@@ -21,33 +22,32 @@ ITEM = ["account_id", "report"]
 
 def own_tokens(tokens: DataFrame) -> DataFrame:
     """The rows that this unload saved."""
-    return tokens.where(F.col("script") == SCRIPT)
+    return tokens.where(f"script = '{SCRIPT}'")
 
 
 def foreign_tokens(tokens: DataFrame) -> DataFrame:
     """The rows of other scripts."""
-    return tokens.where(F.col("script") != SCRIPT)
+    return tokens.where(f"script <> '{SCRIPT}'")
 
 
 def tokens_for(pending_pages: DataFrame, items: DataFrame, saved_at: datetime) -> DataFrame:
     """A token for each work item with pending pages, unless its first pending page can't be asked for."""
-    pending = pending_pages.select(*ITEM, "page_no", "page_id", "page_token")
-    next_pages = first_per_key(pending, ITEM, "page_no", "page_id")
-    tokens = items.join(next_pages, ITEM).select(
-        F.lit(SCRIPT).alias("script"),
-        F.lit(DATASET).alias("dataset"),
-        F.col("report").alias("table_name"),
-        F.when(F.col("page_no") == 1, START_TOKEN).otherwise(F.col("page_token")).alias("token"),
+    next_pages = first_per_key(each_page_once(pending_pages), ITEM, "page_no", "page_id")
+    tokens = items.join(next_pages.select(*ITEM, "page_no", "page_token"), ITEM).selectExpr(
+        f"'{SCRIPT}' AS script",
+        f"'{DATASET}' AS dataset",
+        "report AS table_name",
+        f"if(page_no = 1, '{START_TOKEN}', page_token) AS token",
         "client_name",
         "client_id",
-        instant(saved_at).alias("saved_at"),
+        f"{literal(saved_at)} AS saved_at",
     )
     return tokens.where("token <> ''")
 
 
 def start_from_scratch(items: DataFrame) -> DataFrame:
     """The starting points of a full run: every item loads all of its pages."""
-    return items.selectExpr("*", "CAST(NULL AS STRING) AS token", "true AS from_start", "CAST(NULL AS INT) AS from_page")
+    return with_columns(items, token="string(NULL)", from_start="true", from_page="int(NULL)")
 
 
 def start_from_tokens(items: DataFrame, tokens: DataFrame, pages: DataFrame) -> DataFrame:
@@ -56,14 +56,12 @@ def start_from_tokens(items: DataFrame, tokens: DataFrame, pages: DataFrame) ->
     An item starts over (`from_start`), goes on at `from_page`, or has neither because its token has
     expired, and then loads nothing.
     """
-    saved = own_tokens(tokens).where(F.col("dataset") == DATASET).withColumnRenamed("table_name", "report")
-    winners = first_per_key(saved, ["client_id", "report"], "saved_at", F.asc_nulls_last("token"))
-    asked_pages = pages.groupBy(*ITEM, F.col("page_token").alias("token")).agg(F.min("page_no").alias("from_page"))
-    return (
-        items.join(winners.select("client_id", "report", "token"), ["client_id", "report"])
-        .join(asked_pages, [*ITEM, "token"], "left")
-        .withColumn("from_start", F.coalesce(F.col("token").isin(START_TOKEN, ""), F.lit(False)))
-    )
+    saved = own_tokens(tokens).where(f"dataset = '{DATASET}'").withColumnRenamed("table_name", "report")
+    winners = first_per_key(saved, ["client_id", "report"], "saved_at", "token NULLS LAST")
+    asked_pages = aggregate(pages.withColumnRenamed("page_token", "token"), [*ITEM, "token"], from_page="min(page_no)")
+    running = items.join(winners.select("client_id", "report", "token"), ["client_id", "report"])
+    starts = running.join(asked_pages, [*ITEM, "token"], "left")
+    return with_columns(starts, from_start=f"coalesce(token IN ('{START_TOKEN}', ''), false)")
 
 
 def owed_pages(pages: DataFrame, starts: DataFrame) -> DataFrame:
@@ -74,14 +72,8 @@ def owed_pages(pages: DataFrame, starts: DataFrame) -> DataFrame:
 
 def item_progress(pages: DataFrame, starts: DataFrame) -> DataFrame:
     """For each item of a run, the pages and rows it takes from `pages`, and whether its token had expired."""
-    in_period = F.filter(
-        "results.segments.date", lambda day: read_date(day).between(F.col("date_from"), F.col("date_to"))
-    )
-    page_sizes = owed_pages(pages, starts).select(*ITEM, "page_id", "page_no", F.array_size(in_period).alias("size"))
-    totals = (
-        page_sizes.distinct()
-        .groupBy(*ITEM)
-        .agg(F.min("page_no").alias("first_page"), F.count("*").alias("pages"), F.sum("size").alias("rows_appended"))
-    )
+    in_period = f"filter(results.segments.date, day -> {read_date('day')} BETWEEN date_from AND date_to)"
+    sized = each_page_once(with_columns(owed_pages(pages, starts), size=f"array_size({in_period})"))
+    totals = aggregate(sized, ITEM, first_page="min(page_no)", pages="count(*)", rows_appended="sum(size)")
     items = starts.selectExpr(*ITEM, "token", "NOT from_start AND from_page IS NULL AS token_expired")
     return items.join(totals, ITEM, "left").fillna(0, ["pages", "rows_appended"])

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.text import first_that_applies
-from adloom.operators.timelines import as_of_join, transitions
+from adloom.functions.sql import first_that_applies
+from adloom.operators.frames import aggregate, stack, with_columns
+from adloom.operators.keys import present_in
+from adloom.operators.timelines import as_of_join, with_neighbours
 
 LOOKBACK_HOURS = 24
 PERSON = ("account_id", "user_id")
@@ -18,33 +20,25 @@ def last_touch(events: DataFrame) -> DataFrame:
     Touches of people who never convert are dropped first; the rest meet the conversions in an as-of
     join, so no conversion is ever paired with all of a person's touches.
     """
-    conversions = (
-        events.where(IS_CONVERSION)
-        .selectExpr("event_id AS conversion_id", *PERSON, "event_time", "action_type", "action_value")
-        .distinct()
+    conversions = events.where(IS_CONVERSION).selectExpr(
+        "event_id AS conversion_id", *PERSON, "event_time", "action_type", "action_value"
     )
-    touch = "struct(event_time, event_id AS touch_id, campaign_id, ad_group_id)"
-    touches = (
-        events.where(IS_TOUCH)
-        .join(events.where(IS_CONVERSION).select(*PERSON).distinct(), list(PERSON), "left_semi")
-        .select(*PERSON, "event_time", "event_id", "event_type", "campaign_id", "ad_group_id")
-        .distinct()
-        .selectExpr(
-            *PERSON,
-            "event_time",
-            f"if(event_type = 'click', {touch}, NULL) AS click",
-            f"if(event_type = 'impression', {touch}, NULL) AS view",
-        )
+    touches = events.where(IS_TOUCH).selectExpr(
+        *PERSON, "event_time", "event_id", "campaign_id", "ad_group_id", "event_type = 'click' AS is_click"
     )
-    credited = as_of_join(conversions, touches, PERSON, "event_time").withColumns(
-        {
-            kind: F.expr(f"if(event_time - {kind}.event_time <= INTERVAL {LOOKBACK_HOURS} HOURS, {kind}, NULL)")
-            for kind in ("click", "view")
-        }
+    touch = "struct(event_time, event_id AS touch_id, campaign_id, ad_group_id)"
+    marks = _each_event_once(present_in(touches, conversions, PERSON)).selectExpr(
+        *PERSON, "event_time", f"if(is_click, {touch}, NULL) AS click", f"if(is_click, NULL, {touch}) AS view"
     )
-    kinds = {"1d_click": F.isnotnull("click"), "1d_view": F.isnotnull("view")}
-    winner = [F.coalesce("click", "view")[name].alias(name) for name in ("touch_id", "campaign_id", "ad_group_id")]
-    return credited.select(*conversions.columns, first_that_applies(kinds, otherwise="none").alias("attribution"), *winner)
+
+    def if_recent(mark: str) -> str:
+        return f"if(event_time - {mark}.event_time <= INTERVAL {LOOKBACK_HOURS} HOURS, {mark}, NULL)"
+
+    latest = as_of_join(conversions.distinct(), marks, PERSON, "event_time")
+    kind = first_that_applies({"1d_click": "click IS NOT NULL", "1d_view": "view IS NOT NULL"}, otherwise="none")
+    winner = [f"coalesce(click, view).{name} AS {name}" for name in ("touch_id", "campaign_id", "ad_group_id")]
+    credited = with_columns(latest, click=if_recent("click"), view=if_recent("view"))
+    return credited.selectExpr(*conversions.columns, f"{kind} AS attribution", *winner)
 
 
 def network_moves(events: DataFrame) -> DataFrame:
@@ -52,18 +46,19 @@ def network_moves(events: DataFrame) -> DataFrame:
 
     A null `source` is the start of a path. A null `destination` is its end, `converted` or not.
     """
-    moment = F.struct("event_time", "event_id")
+    moment = "struct(event_time, event_id)"
     conversions = events.where(f"{IS_CONVERSION} AND user_id IS NOT NULL")
-    first_conversions = conversions.groupBy(*PERSON).agg(F.min(moment).alias("converted_at"))
     steps = (
         events.where(f"{IS_TOUCH} AND network IS NOT NULL")
-        .join(first_conversions, list(PERSON), "left")
-        .where(F.isnull("converted_at") | (moment < F.col("converted_at")))
+        .join(aggregate(conversions, PERSON, converted_at=f"min({moment})"), list(PERSON), "left")
+        .where(f"converted_at IS NULL OR {moment} < converted_at")
         .selectExpr(*PERSON, "converted_at IS NOT NULL AS converted", "event_time", "event_id", "network")
-        .distinct()
     )
-    moves = transitions(steps, [*PERSON, "converted"], "event_time", "event_id", "network")
-    return moves.groupBy("account_id", "source", "destination", "converted").agg(F.count("*").alias("moves"))
+    linked = with_neighbours(_each_event_once(steps), PERSON, "event_time", "event_id", "network")
+    into_step = {"source": "previous", "destination": "network"}
+    out_of_path = {"source": "network", "destination": "NULL"}
+    moves = stack(linked, [into_step, out_of_path]).where("destination IS NOT NULL OR following IS NULL")
+    return aggregate(moves, ["account_id", "source", "destination", "converted"], moves="count(*)")
 
 
 def removal_effects(events: DataFrame) -> DataFrame:
@@ -72,19 +67,22 @@ def removal_effects(events: DataFrame) -> DataFrame:
     The moves define a Markov chain per account. Its size depends on the number of networks alone,
     so each chain is solved exactly inside a task.
     """
-    chains = (
-        network_moves(events)
-        .groupBy("account_id")
-        .agg(
-            F.expr("sum(moves) FILTER (WHERE source IS NULL) AS paths"),
-            F.collect_list(F.struct("source", "destination", "converted", "moves")).alias("chain"),
-        )
+    chains = aggregate(
+        network_moves(events),
+        ["account_id"],
+        paths="sum(moves) FILTER (WHERE source IS NULL)",
+        chain="collect_list(struct(source, destination, converted, moves))",
     )
     chances = chains.select("account_id", "paths", F.inline(_conversion_chances(F.col("chain"))))
     effect = "1 - try_divide(p_without, p_convert) AS removal_effect"
     return chances.selectExpr("account_id", "network", "paths", "p_convert", "p_without", effect)
 
 
+def _each_event_once(events: DataFrame) -> DataFrame:
+    """Drop redeliveries. After a join by person this also spreads a robot's events over all tasks again."""
+    return events.dropDuplicates(["event_id"])
+
+
 def _conversion_chances(chain: Column) -> Column:
     """For each network of a chain, the chance to convert at all and the chance to convert without it."""
 

@@ -4,10 +4,9 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adloom.operators.field_map import apply_field_map
-from adloom.operators.frames import union_by_name
+from adloom.operators.frames import aggregate, union_by_name, with_columns
 
 FIGURES = ("impressions", "clicks", "spend")
 _PLACED = "campaign_id IS NOT NULL AND date IS NOT NULL"
@@ -38,8 +37,8 @@ def channel_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     rows = union_by_name(
         _common_rows(name, tables[channel.table]) for name, channel in CHANNELS.items() if channel.table in tables
     )
-    sums = [F.sum(name).alias(name) for name in FIGURES]
-    return rows.groupBy("channel", "campaign_id", "date").agg(F.count("*").alias("source_rows"), *sums)
+    sums = {name: f"sum({name})" for name in FIGURES}
+    return aggregate(rows, ["channel", "campaign_id", "date"], source_rows="count(*)", **sums)
 
 
 def placed(totals: DataFrame) -> DataFrame:
@@ -49,13 +48,13 @@ def placed(totals: DataFrame) -> DataFrame:
 
 def rows_left_out(totals: DataFrame) -> DataFrame:
     """Per channel, how many source rows `placed` leaves out."""
-    return totals.groupBy("channel").agg(F.expr(f"sum(if({_PLACED}, 0, source_rows)) AS rows_left_out"))
+    return aggregate(totals, ["channel"], rows_left_out=f"sum(if({_PLACED}, 0, source_rows))")
 
 
 def _common_rows(name: str, table: DataFrame) -> DataFrame:
     if name == "paged":
         # This source reports no cost, only the price of a thousand impressions in millionths.
-        table = table.withColumn("spend", F.expr("average_cpm * impressions / 1e9"))
+        table = with_columns(table, spend="average_cpm * impressions / 1e9")
     field_map = [
         ("campaign_id", "INTEGER", "campaign_id"),
         (CHANNELS[name].date_column, "DATE", "date"),
@@ -63,4 +62,4 @@ def _common_rows(name: str, table: DataFrame) -> DataFrame:
         ("clicks", "INTEGER", "clicks"),
         (CHANNELS[name].spend_column, "FLOAT", "spend"),
     ]
-    return apply_field_map(table, field_map).withColumn("channel", F.lit(name))
+    return with_columns(apply_field_map(table, field_map), channel=f"'{name}'")

@@ -8,9 +8,9 @@ from datetime import date
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adloom.functions.dates import DateRange, preset_days
+from adloom.functions.sql import literal, one_of
 from adloom.plans.delivery import during
 from adloom.plans.metrics import DIMENSIONS, METRICS, measure
 
@@ -36,6 +36,8 @@ class Declaration:
         columns = [*self.dimensions, *self.metrics]
         if not self.metrics or len(set(columns)) < len(columns):
             raise ValueError(f"report {self.title} needs at least one metric, and no column twice")
+        if not all(isinstance(values, list | tuple) for values in self.filters.values()):
+            raise ValueError(f"each filter of report {self.title} must be a list of values")
         preset_days(self.date_range)
 
     def _require_known(self, kind: str, names: Sequence[str], known: Sequence[str]) -> None:
@@ -57,16 +59,16 @@ def run_report(events: DataFrame, report: Declaration, run_day: date) -> DataFra
     """One row per group with any event, with the declared dimensions and metrics as columns."""
     events = during(events, DateRange.from_preset(report.date_range, run_day))
     for dimension, values in report.filters.items():
-        events = events.where(F.expr(DIMENSIONS[dimension]).isin(values))
+        events = events.where(one_of(DIMENSIONS[dimension], values))
     return measure(events, report.dimensions, report.metrics)
 
 
 def long_form(rows: DataFrame, report: Declaration) -> DataFrame:
     """A report with one row per group and metric, so that reports of any shape can be listed together."""
     groups = {f"group_{number}": name for number, name in enumerate(report.dimensions, start=1)}
-    uniform = rows.select(
-        F.lit(report.title).alias("title"),
-        *[F.col(name).cast("string").alias(group) for group, name in groups.items()],
-        *[F.col(name).cast("double") for name in report.metrics],
+    uniform = rows.selectExpr(
+        f"{literal(report.title)} AS title",
+        *[f"string({name}) AS {group}" for group, name in groups.items()],
+        *[f"double({name}) AS {name}" for name in report.metrics],
     )
     return uniform.unpivot(["title", *groups], list(report.metrics), "metric", "value")

@@ -3,19 +3,26 @@
 import zoneinfo
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from adloom.functions.codes import AGE_RANGES, GENDERS, decode
-from adloom.functions.dates import DateRange
+from adloom.functions.dates import DateRange, epoch_minute, from_epoch_minute
+from adloom.functions.sql import literal, one_of
 from adloom.functions.text import normalise_keyword
-from adloom.operators.frames import stack
+from adloom.operators.frames import stack, with_columns, with_costly_column
 from adloom.plans.accounts import active_accounts, of_active_accounts
 from adloom.plans.metrics import QUARTILES, event_facts, measure, summarise
 
 MAIN_METRICS = (
-    *("impressions", "clicks", "video_views", "conversions", "cost_micros", "active_view_impressions"),
-    *("conversions_value", "average_cpm", "active_view_viewability"),
+    "impressions",
+    "clicks",
+    "video_views",
+    "conversions",
+    "cost_micros",
+    "active_view_impressions",
+    "conversions_value",
+    "average_cpm",
+    "active_view_viewability",
     *[f"video_quartile_{part}_rate" for part in QUARTILES],
 )
 INSIGHT_METRICS = ("impressions", "reach", "frequency", "clicks", "unique_clicks", "inline_link_clicks", "spend")
@@ -24,23 +31,20 @@ AD_GROUP_DAY = ("account_id", "campaign_id", "ad_group_id", "date")
 # What each level adds to account and campaign, and the segments of each breakdown.
 LEVELS = {
     "adset_daily": ("ad_group_id", "date"),
-    "adset_total": ("ad_group_id", None),
-    "campaign_daily": (None, "date"),
-    "campaign_total": (None, None),
+    "adset_total": ("ad_group_id", "NULL"),
+    "campaign_daily": ("NULL", "date"),
+    "campaign_total": ("NULL", "NULL"),
 }
 BREAKDOWNS = {
     "demography": ("gender_code", "age_code"),
-    "device": ("device_platform", None),
+    "device": ("device_platform", "NULL"),
     "geo": ("country", "region_name"),
 }
 
 
 def during(events: DataFrame, period: DateRange, *required: str) -> DataFrame:
     """The events of a period in which the `required` columns are not null."""
-    events = events.where(period.holds_time(F.col("event_time")))
-    for name in required:
-        events = events.where(F.isnotnull(name))
-    return events
+    return events.where(" AND ".join([period.holds_time("event_time"), *[f"{name} IS NOT NULL" for name in required]]))
 
 
 def main_daily(events: DataFrame, accounts: DataFrame, period: DateRange) -> DataFrame:
@@ -53,10 +57,7 @@ def main_daily(events: DataFrame, accounts: DataFrame, period: DateRange) -> Dat
 def insights_levels(events: DataFrame, period: DateRange) -> DataFrame:
     """Reach, frequency, clicks and spend at all four levels. Reach doesn't add up, so each counts its own."""
     facts = event_facts(during(events, period, "campaign_id"), AD_GROUP_DAY, INSIGHT_METRICS)
-    levels = [
-        {"target": F.lit(level), "ad_group_id": _column_or_null(ad_group), "date": _column_or_null(day)}
-        for level, (ad_group, day) in LEVELS.items()
-    ]
+    levels = [{"target": literal(level), "ad_group_id": group, "date": day} for level, (group, day) in LEVELS.items()]
     stacked = stack(facts, levels).where("ad_group_id IS NOT NULL OR startswith(target, 'campaign')")
     return summarise(stacked, ["target", *AD_GROUP_DAY], INSIGHT_METRICS)
 
@@ -67,7 +68,7 @@ def breakdowns(events: DataFrame, period: DateRange) -> DataFrame:
     segments = [name for pair in BREAKDOWNS.values() for name in pair if name]
     facts = event_facts(during(events, period, "campaign_id"), ["campaign_id", *segments], metrics)
     variants = [
-        {"breakdown": F.lit(breakdown), "segment_1": _column_or_null(first), "segment_2": _column_or_null(second)}
+        {"breakdown": literal(breakdown), "segment_1": first, "segment_2": second}
         for breakdown, (first, second) in BREAKDOWNS.items()
     ]
     return summarise(stack(facts, variants), ["breakdown", "campaign_id", "segment_1", "segment_2"], metrics)
@@ -78,8 +79,8 @@ def demographics(events: DataFrame, accounts: DataFrame, period: DateRange) -> D
     impressions = during(events, period, "campaign_id", "ad_group_id").where("event_type = 'impression'")
     facts = event_facts(impressions, [*AD_GROUP_DAY, "gender_code", "age_code"], ["impressions"])
     variants = [
-        {"dimension": F.lit("gender"), "segment": decode(F.col("gender_code"), GENDERS)},
-        {"dimension": F.lit("age_range"), "segment": decode(F.col("age_code"), AGE_RANGES)},
+        {"dimension": "'gender'", "segment": decode("gender_code", GENDERS)},
+        {"dimension": "'age_range'", "segment": decode("age_code", AGE_RANGES)},
     ]
     report = summarise(stack(facts, variants), ["dimension", *AD_GROUP_DAY, "segment"], ["impressions"])
     return of_active_accounts(report, accounts).select(*report.columns)
@@ -87,7 +88,7 @@ def demographics(events: DataFrame, accounts: DataFrame, period: DateRange) -> D
 
 def keywords(events: DataFrame, accounts: DataFrame, period: DateRange) -> DataFrame:
     """Totals of the keywords that cost an active account money, whatever their case and spacing."""
-    searches = during(events, period, "keyword").withColumn("keyword", normalise_keyword(F.col("keyword")))
+    searches = with_columns(during(events, period, "keyword"), keyword=normalise_keyword("keyword"))
     metrics = ("cost_micros", "impressions", "clicks", "conversions", "average_cpc")
     report = measure(searches.where("keyword IS NOT NULL"), ["account_id", "keyword"], metrics)
     return of_active_accounts(report.where("cost_micros > 0"), accounts)
@@ -115,29 +116,21 @@ def local_hours(events: DataFrame, accounts: DataFrame, period: DateRange) -> Da
     Every zone is a whole number of quarter hours from UTC, so events are added up per quarter hour
     first. That bounds what the largest account sends into the join.
     """
-    quarter_hour = F.expr(
-        """make_timestamp_ntz(year(CAST(event_time AS DATE)), month(CAST(event_time AS DATE)),
-               day(CAST(event_time AS DATE)), hour(event_time), minute(event_time) - minute(event_time) % 15, 0)"""
-    )
-    nearby = during(events, period.widened(1)).withColumn("quarter_hour", quarter_hour)
     counts = ("impressions", "clicks", "conversions")
+    nearby = with_columns(during(events, period.widened(1)), quarter_hour=f"{epoch_minute('event_time')} DIV 15")
     quarters = measure(nearby, ["account_id", "quarter_hour"], [*counts, "cost_micros"])
 
     zones = accounts.where(_is_zone_name("time_zone")).selectExpr("account_id", "time_zone AS zone_used")
-    local_time = F.convert_timezone(F.lit("UTC"), F.col("zone_used"), "quarter_hour")
-    local = quarters.join(zones, "account_id", "left").fillna("UTC", ["zone_used"])
-    local = local.where(period.holds_time(local_time)).withColumn("local_hour", F.hour(local_time))
-    return summarise(local, ["account_id", "local_hour", "zone_used"], [*counts, "spend"])
-
-
-def _column_or_null(name: str | None) -> Column:
-    return F.col(name) if name else F.lit(None)
+    zoned = quarters.join(zones, "account_id", "left").fillna("UTC", ["zone_used"])
+    local_time = f"convert_timezone('UTC', zone_used, {from_epoch_minute('quarter_hour * 15')})"
+    local = with_costly_column(zoned, "local_time", local_time).where(period.holds_time("local_time"))
+    hours = with_columns(local, local_hour="hour(local_time)")
+    return summarise(hours, ["account_id", "local_hour", "zone_used"], [*counts, "spend"])
 
 
-def _is_zone_name(column: str) -> Column:
+def _is_zone_name(text: str) -> str:
     """Whether the text is an IANA name that Spark knows; Spark alone also takes offsets and 'PST'."""
-    names = ", ".join(f"'{name}'" for name in _iana_names())
-    return F.expr(f"{column} IN ({names}) AND try_make_timestamp(2000, 1, 1, 0, 0, 0, {column}) IS NOT NULL")
+    return f"{one_of(text, _iana_names())} AND try_make_timestamp(2000, 1, 1, 0, 0, 0, {text}) IS NOT NULL"
 
 
 @cache

@@ -1,17 +1,19 @@
 """Campaign-manager reports downloaded from a login's listing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adloom.functions.csv_text import csv_records, rows_of
+from adloom.functions.csv_text import csv_records
 from adloom.functions.formats import has_malformed_cell
-from adloom.functions.report_text import lines_after_fields_marker, says_no_data, trailer_length, unix_lines
-from adloom.functions.text import first_that_applies
-from adloom.operators.cells import cells_to_columns, explode_rows
-from adloom.operators.frames import with_costly_column
+from adloom.functions.report_text import lines_after_fields_marker, says_no_data, trailer_length
+from adloom.functions.sql import first_that_applies, literal
+from adloom.functions.text import LF
+from adloom.operators.cells import cells_to_columns, data_rows
+from adloom.operators.frames import aggregate, with_columns, with_costly_column
 from adloom.operators.keys import latest_per_key
-from adloom.plans.links import RECENCY, registered_entries
-from adloom.plans.registry import TargetTable, target_columns
+from adloom.plans.links import RECENCY
+from adloom.plans.registry import TargetTable, entries_of
 
 LAYOUT = "cm"
 ROUTE = "download"
@@ -22,69 +24,61 @@ LOOKUP_PAGES = 4
 
 def look_up_reports(files: DataFrame, pages: int = LOOKUP_PAGES) -> DataFrame:
     """Per login and report name, the report and file that a lookup finds, and how ambiguous the name is."""
-    place = F.struct("list_page", "list_pos", "file_id")
-    firsts = files.groupBy("profile_id", "report_name", "report_id").agg(F.min(place).alias("place"))
-    names = (
-        firsts.where("report_name IS NOT NULL")
-        .groupBy("profile_id", "report_name")
-        .agg(
-            F.min_by("report_id", F.when(F.col("place.list_page") <= pages, F.col("place"))).alias("report_id"),
-            F.count("*").alias("candidates"),
-        )
+    firsts = aggregate(
+        files, ["profile_id", "report_name", "report_id"], place="min(struct(list_page, list_pos, file_id))"
+    )
+    names = aggregate(
+        firsts.where("report_name IS NOT NULL"),
+        ["profile_id", "report_name"],
+        report_id=f"min_by(report_id, place) FILTER (WHERE place.list_page <= {pages:d})",
+        candidates="count(*)",
     )
-    first_files = firsts.groupBy("profile_id", "report_id").agg(F.min("place")["file_id"].alias("file_id"))
+    first_files = aggregate(firsts, ["profile_id", "report_id"], file_id="min(place).file_id")
     found = names.join(first_files, ["profile_id", "report_id"], "left")
     return found.select("profile_id", "report_name", "report_id", "file_id", "candidates")
 
 
-def downloaded_files(files: DataFrame) -> DataFrame:
-    """The files in the campaign-manager layout."""
-    return files.where(F.col("layout") == LAYOUT)
+def downloaded_files(files: DataFrame, registry: DataFrame, target_tables: DataFrame) -> DataFrame:
+    """Every file in the campaign-manager layout, with its report's target and columns if it is registered."""
+    return files.where(f"layout = '{LAYOUT}'").join(entries_of(registry, target_tables, [ROUTE]), "report_id", "left")
+
 
+def files_to_load(files: DataFrame, registry: DataFrame, target_tables: DataFrame) -> DataFrame:
+    """Of `downloaded_files`, the latest of each report whose target declares its columns and types."""
+    latest = latest_per_key(files.where(f"layout = '{LAYOUT}'"), ["report_id"], *RECENCY)
+    return downloaded_files(latest, registry, target_tables).where("column_types IS NOT NULL")
 
-def clean_csv(files: DataFrame, registry: DataFrame, target_tables: DataFrame) -> DataFrame:
-    """Each downloaded file's table as `csv_text` under its registered header, with a `status`.
+
+def clean_csv(downloaded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each file's table as `csv_text` under its registered header, with a `status` and the columns in `keep`.
 
     A table without its total row is kept whole, and flagged 'no_total'.
     """
-    entries = registered_entries(registry, target_tables, [ROUTE])
-    reports = downloaded_files(files).join(entries, "report_id", "left")
-    reports = with_costly_column(reports, "lines", lines_after_fields_marker(F.col("body")))
-    reports = with_costly_column(reports, "table_lines", F.array_size("lines") - trailer_length(F.col("lines")))
+    reports = with_costly_column(downloaded, "lines", lines_after_fields_marker("body"))
+    reports = with_costly_column(reports, "table_lines", f"array_size(lines) - {trailer_length('lines')}")
     rules = {
-        "no_data": says_no_data(F.col("body")),
-        "no_section": F.expr("coalesce(table_lines, 0) = 0"),
-        "no_total": F.expr("table_lines = array_size(lines)"),
+        "no_data": says_no_data("body"),
+        "no_section": "coalesce(table_lines, 0) = 0",
+        "no_total": "table_lines = array_size(lines)",
     }
-    text = "concat_ws(char(10), coalesce(column_list, get(lines, 0)), slice(lines, 2, table_lines - 1))"
-    return reports.withColumn("status", first_that_applies(rules, otherwise="ok")).selectExpr(
-        "file_id",
-        "status",
-        f"if(status IN ('ok', 'no_total'), {text}, NULL) AS csv_text",
-        "if(column_types IS NULL, NULL, target) AS typed_target",
+    text = f"concat_ws({LF}, coalesce(column_list, get(lines, 0)), slice(lines, 2, table_lines - 1))"
+    return with_columns(reports, status=first_that_applies(rules, otherwise="ok")).selectExpr(
+        "file_id", "status", f"if(status IN ('ok', 'no_total'), {text}, NULL) AS csv_text", *keep
     )
 
 
-def latest_clean_csv(files: DataFrame, registry: DataFrame, target_tables: DataFrame) -> DataFrame:
-    """The cleaned latest file of each report whose `target` declares its columns and types."""
-    latest = latest_per_key(downloaded_files(files), ["report_id"], *RECENCY)
-    cleaned = clean_csv(latest, registry, target_tables).where("typed_target IS NOT NULL")
-    return cleaned.withColumnRenamed("typed_target", "target")
-
-
-def check_records(csv_files: DataFrame, target_tables: DataFrame) -> DataFrame:
+def check_records(csv_files: DataFrame, downloaded: DataFrame) -> DataFrame:
     """One row per data record of cleaned CSV files, with the `reason` why it doesn't fit its target, if any."""
-    texts = csv_files.join(target_columns(target_tables), "target")
-    parsed = with_costly_column(texts, "rows", rows_of(csv_records(unix_lines(F.col("body")))))
-    records = explode_rows(parsed, ["target", "file_id", "column_types"])
+    texts = csv_files.join(downloaded.select("file_id", "target", "column_types"), "file_id")
     rules = {
-        "column_count": F.expr("array_size(cells) <> array_size(column_types)"),
-        "bad_value": has_malformed_cell(F.col("cells"), F.col("column_types")),
+        "column_count": "array_size(cells) <> array_size(column_types)",
+        "bad_value": has_malformed_cell("cells", "column_types"),
     }
-    return records.withColumn("reason", first_that_applies(rules)).drop("column_types")
+    records = data_rows(texts, ["target", "file_id", "column_types"], csv_records("csv_text"))
+    return with_columns(records, reason=first_that_applies(rules)).drop("column_types")
 
 
 def table_rows(records: DataFrame, table: TargetTable) -> DataFrame:
     """The fit records of one table, named and typed by position."""
-    fit = records.where((F.col("target") == table.name) & F.isnull("reason"))
+    fit = records.where(f"target = {literal(table.name)} AND reason IS NULL")
     return cells_to_columns(fit.select("file_id", "row_no", "cells"), table.types)

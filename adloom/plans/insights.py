@@ -9,13 +9,13 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from adloom.functions.formats import read_as, read_decimal, read_whole_number
-from adloom.functions.text import first_that_applies, join_key
-from adloom.operators.frames import with_costly_column
-from adloom.operators.keys import latest_per_key, upsert
+from adloom.functions.formats import read_as, read_decimal
+from adloom.functions.sql import first_that_applies, literal, one_of, quoted
+from adloom.functions.text import join_key
+from adloom.operators.frames import aggregate, with_columns, with_costly_column
+from adloom.operators.keys import latest_per_key, present_in, upsert
 
 LINE_COLUMNS = ("line_id", "pull_date", "report_level", "grain", "breakdown")
 PULL_KEY = ("pull_date", "report_level", "grain", "record_key")
@@ -79,29 +79,28 @@ class _Field(NamedTuple):
 
     key: str
     json_type: str = "STRING"
-    read: Callable[[Column], Column] = lambda value: value
+    read: Callable[[str], str] = str
 
 
-def _first_value(entries: Column) -> Column:
-    return read_decimal(F.get(entries, 0)["value"])
+def _first_value(entries: str) -> str:
+    return read_decimal(f"get({entries}, 0).value")
 
 
-def _asset_text(asset: Column) -> Column:
-    return F.when(F.isnotnull(asset), F.coalesce(asset["text"], F.lit(MISSING_TEXT)))
+def _asset_text(asset: str) -> str:
+    return f"if({asset} IS NULL, NULL, coalesce({asset}.text, '{MISSING_TEXT}'))"
 
 
-def _normalised_actions(actions: Column) -> Column:
+def _normalised_actions(actions: str) -> str:
     """Absent figures are 0, malformed ones null. PC counts actions after a click and PV after a view."""
 
-    def normalised(action: Column) -> Column:
-        return F.struct(
-            F.coalesce(action["action_type"], F.lit(UNNAMED_ACTION)).alias("action_type"),
-            read_whole_number(F.coalesce(action["value"], F.lit("0"))).alias("value"),
-            read_decimal(F.coalesce(action["1d_click"], F.lit("0"))).alias("PC"),
-            read_decimal(F.coalesce(action["1d_view"], F.lit("0"))).alias("PV"),
-        )
+    def figure(key: str, data_type: str) -> str:
+        return read_as(f"coalesce(action.`{key}`, '0')", data_type)
 
-    return F.transform(actions, normalised)
+    return f"""transform({actions}, action -> struct(
+        coalesce(action.action_type, '{UNNAMED_ACTION}') AS action_type,
+        {figure("value", "bigint")} AS value,
+        {figure("1d_click", "double")} AS PC,
+        {figure("1d_view", "double")} AS PV))"""
 
 
 _ACTIONS = "ARRAY<STRUCT<action_type: STRING, value: STRING, `1d_click`: STRING, `1d_view`: STRING>>"
@@ -116,21 +115,21 @@ _FIELDS = {
     "actions": _Field("actions", _ACTIONS, _normalised_actions),
     "title": _Field("title_asset", "STRUCT<text: STRING>", _asset_text),
     "body": _Field("body_asset", "STRUCT<text: STRING>", _asset_text),
-    "link_url": _Field("link_url_asset", "STRUCT<website_url: STRING>", lambda asset: asset["website_url"]),
-    "img_url": _Field("image_asset", _IMAGE, lambda asset: asset["url"]),
-    "img_name": _Field("image_asset", _IMAGE, lambda asset: asset["name"]),
+    "link_url": _Field("link_url_asset", "STRUCT<website_url: STRING>", "{}.website_url".format),
+    "img_url": _Field("image_asset", _IMAGE, "{}.url".format),
+    "img_name": _Field("image_asset", _IMAGE, "{}.name".format),
 }
 
 
 def plain_lines(lines: DataFrame, pull_date: date | None = None, table: str | None = None) -> DataFrame:
     """The lines without breakdown, of one day or of all, for one table such as 'adset_daily' or for all."""
-    wanted = F.isnull("breakdown")
+    conditions = ["breakdown IS NULL"]
     if pull_date:
-        wanted &= F.col("pull_date") == pull_date
+        conditions.append(f"pull_date = {literal(pull_date)}")
     if table:
         level, grain = table.split("_")
-        wanted &= (F.col("report_level") == level) & (F.col("grain") == grain)
-    return lines.where(wanted)
+        conditions.append(f"report_level = {literal(level)} AND grain = {literal(grain)}")
+    return lines.where(" AND ".join(conditions))
 
 
 def parse_payloads(lines: DataFrame, json_types: Mapping[str, str]) -> DataFrame:
@@ -139,23 +138,22 @@ def parse_payloads(lines: DataFrame, json_types: Mapping[str, str]) -> DataFrame
     Spark stops reading after the first JSON value and fills in what it can of a cut-off one. So the
     payload is wrapped in an envelope whose closing field is only reached if it ends where it should.
     """
-    fields = ", ".join(f"`{key}`: {json_type}" for key, json_type in json_types.items())
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), "payload", F.lit('],"closed":true}')),
-        f"`values` ARRAY<STRUCT<{fields}>>, closed BOOLEAN, fault STRING",
-        {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
-    )
-    is_complete = F.expr("envelope.closed AND envelope.fault IS NULL AND array_size(envelope.`values`) = 1")
+    fields = ", ".join(f"{quoted(key)}: {json_type}" for key, json_type in json_types.items())
+    envelope = f"""from_json(
+        '{{"content":[' || payload || '],"closed":true}}',
+        'content ARRAY<STRUCT<{fields}>>, closed BOOLEAN, fault STRING',
+        map('columnNameOfCorruptRecord', 'fault', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    is_complete = "envelope.closed AND envelope.fault IS NULL AND array_size(envelope.content) = 1"
     parsed = with_costly_column(lines, "envelope", envelope)
-    return parsed.withColumn("record", F.when(is_complete, F.get("envelope.values", 0))).drop("envelope")
+    return with_costly_column(parsed, "record", f"if({is_complete}, get(envelope.content, 0), NULL)").drop("envelope")
 
 
 def read_fields(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Add `readable` and the named typed columns to the lines. Other keys of the payload are skipped."""
     fields = {name: _FIELDS[name] for name in columns}
     parsed = parse_payloads(lines, {field.key: field.json_type for field in fields.values()})
-    values = [field.read(F.expr(f"record.{field.key}")).alias(name) for name, field in fields.items()]
-    return parsed.select(*lines.columns, F.isnotnull("record").alias("readable"), *values)
+    values = [f"{field.read(f'record.{field.key}')} AS {name}" for name, field in fields.items()]
+    return parsed.selectExpr("* EXCEPT (record)", "record IS NOT NULL AS readable", *values)
 
 
 def read_records(lines: DataFrame, columns: Iterable[str] = TABLE_COLUMNS) -> DataFrame:
@@ -164,13 +162,11 @@ def read_records(lines: DataFrame, columns: Iterable[str] = TABLE_COLUMNS) -> Da
     The status is 'unreadable', 'no_key' or 'ok'. Only lines that are not ok keep their `payload`.
     """
     columns = dict.fromkeys([*columns, "account_id", *ADSET_DAY])
-    campaign, day = F.col("campaign_id"), F.replace(F.col("date_start").cast("string"), F.lit("-"), F.lit("_"))
-    record_key = F.when(F.col("report_level") == "adset", join_key(campaign, F.col("adset_id"), day)).otherwise(
-        join_key(campaign, day)
-    )
-    rules = {"unreadable": F.expr("NOT readable"), "no_key": F.expr("record_key IS NULL OR account_id IS NULL")}
-    keyed = with_costly_column(read_fields(lines, columns), "record_key", record_key)
-    return keyed.withColumn("status", first_that_applies(rules, otherwise="ok")).selectExpr(
+    day = "replace(string(date_start), '-', '_')"
+    key = f"if(report_level = 'adset', {join_key('campaign_id', 'adset_id', day)}, {join_key('campaign_id', day)})"
+    rules = {"unreadable": "NOT readable", "no_key": "record_key IS NULL OR account_id IS NULL"}
+    keyed = with_costly_column(read_fields(lines, columns), "record_key", key)
+    return with_columns(keyed, status=first_that_applies(rules, otherwise="ok")).selectExpr(
         *LINE_COLUMNS, "if(status = 'ok', NULL, payload) AS payload", "status", "record_key", *columns
     )
 
@@ -188,12 +184,12 @@ def current_records(records: DataFrame) -> DataFrame:
 def mark_superseded(records: DataFrame) -> DataFrame:
     """All records, with the status 'superseded' for those that `current_records` drops.
 
-    The verdict is joined back by line id, which is unique, so no key gathers its lines in one task.
+    The winners are joined back by line id, which is unique, so no key gathers its lines in one task.
     """
-    winners = usable(plain_lines(records)).groupBy(*PULL_KEY).agg(F.max("line_id").alias("line_id"))
+    winners = aggregate(usable(plain_lines(records)), PULL_KEY, line_id="max(line_id)")
     marked = records.join(winners.selectExpr("line_id", "true AS is_last"), "line_id", "left")
-    status = F.expr("if(status = 'ok' AND breakdown IS NULL AND is_last IS NULL, 'superseded', status)")
-    return marked.withColumn("status", status).drop("is_last")
+    status = "if(status = 'ok' AND breakdown IS NULL AND is_last IS NULL, 'superseded', status)"
+    return with_columns(marked, status=status).drop("is_last")
 
 
 def rejected_lines(records: DataFrame) -> DataFrame:
@@ -201,77 +197,71 @@ def rejected_lines(records: DataFrame) -> DataFrame:
     return records.where("status <> 'ok'").selectExpr(*LINE_COLUMNS, "status AS reason", "payload")
 
 
-def pull(lines: DataFrame, pull_date: date | None, table: str, columns: Iterable[str] = TABLE_COLUMNS) -> DataFrame:
-    """The current records for one table, of one day's pull or of every pull."""
+def pull(lines: DataFrame, pull_date: date | None, table: str | None, columns: Iterable[str]) -> DataFrame:
+    """The current records with the named columns, of one day or of all, for one table or for all."""
     return current_records(read_records(plain_lines(lines, pull_date, table), columns))
 
 
-def fill_omitted_zeros(rows: DataFrame) -> DataFrame:
-    """Write 0 for the counts that the source leaves out when they are zero."""
-    return rows.fillna(0, [name for name in OMITTED_WHEN_ZERO if name in rows.columns])
-
-
-def refresh_rows(records: DataFrame) -> DataFrame:
-    """The rows of the four refreshed tables, told apart by `target`, from one day's records.
+def refresh_rows(current: DataFrame) -> DataFrame:
+    """The rows of the four refreshed tables, told apart by `target`, from one day's current records.
 
     An account that didn't answer the daily ad set pull counts as idle and is left out of all four.
     """
-    answered = current_records(plain_lines(records, table="adset_daily")).select("account_id").distinct()
-    rows = current_records(records).withColumn("target", F.concat_ws("_", "report_level", "grain"))
-    rows = rows.where(F.col("target").isin(*REFRESH_TABLES)).join(answered, "account_id", "left_semi")
-    adset_columns = [name for name in ("adset_id", "adset_name") if name in rows.columns]
-    return fill_omitted_zeros(
-        rows.withColumns({name: F.expr(f"if(report_level = 'adset', {name}, NULL)") for name in adset_columns})
+    rows = with_columns(
+        present_in(current, plain_lines(current, table="adset_daily"), ["account_id"]),
+        target="report_level || '_' || grain",
+        **{name: f"if(report_level = 'adset', {name}, NULL)" for name in current.columns if name.startswith("adset_")},
     )
+    return fill_omitted_zeros(rows.where(one_of("target", REFRESH_TABLES)))
 
 
 def with_placeholder(table: DataFrame, name: str) -> DataFrame:
     """A refreshed table plus one row of zeros, for dashboards that can't cope with an empty source."""
     owners = ["account", "campaign", "adset"] if name.startswith("adset") else ["account", "campaign"]
-    figures = ["frequency", "unique_clicks", *CORE_FIGURES, *VIDEO_COUNTS]
-    actions = [F.struct(F.lit(action), F.lit(0), F.lit(0), F.lit(0)) for action in PLACEHOLDER_ACTIONS]
+    actions = ", ".join(f"struct('{action}', 0, 0, 0)" for action in PLACEHOLDER_ACTIONS)
     values = {
-        "record_key": F.lit(f"{PLACEHOLDER_ID}_" * (len(owners) - 1) + f"{PLACEHOLDER_DAY:%Y_%m_%d}"),
-        **{f"{owner}_id": F.lit(PLACEHOLDER_ID) for owner in owners},
-        **{f"{owner}_name": F.lit("placeholder") for owner in owners},
-        **dict.fromkeys(["date_start", "date_stop"], F.lit(PLACEHOLDER_DAY)),
-        **dict.fromkeys(figures, F.lit(0)),
-        "actions": F.array(*actions),
+        "record_key": literal(f"{PLACEHOLDER_ID}_" * (len(owners) - 1) + f"{PLACEHOLDER_DAY:%Y_%m_%d}"),
+        **{f"{owner}_id": literal(PLACEHOLDER_ID) for owner in owners},
+        **{f"{owner}_name": "'placeholder'" for owner in owners},
+        **dict.fromkeys(["date_start", "date_stop"], literal(PLACEHOLDER_DAY)),
+        **dict.fromkeys(["frequency", "unique_clicks", *CORE_FIGURES, *VIDEO_COUNTS], "0"),
+        "actions": f"array({actions})",
     }
-    row = [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in table.schema]
-    return table.unionByName(table.sparkSession.range(1).select(*row))
+    row = [f"CAST({values.get(column, 'NULL')} AS {data_type}) AS {column}" for column, data_type in table.dtypes]
+    return table.unionByName(table.sparkSession.range(1, numPartitions=1).selectExpr(*row))
 
 
-def merge_into_stored(stored: DataFrame, new_records: DataFrame) -> DataFrame:
+def merge_into_stored(stored: DataFrame, current: DataFrame) -> DataFrame:
     """The daily ad set table after a pull: new values win, nulls never erase, history stays."""
-    merged = upsert(stored.drop("merge_action"), new_records.select(*TABLE_COLUMNS), ADSET_DAY)
-    return fill_omitted_zeros(merged).select(*TABLE_COLUMNS, "merge_action")
+    merged = upsert(stored.drop("merge_action"), current.selectExpr(*TABLE_COLUMNS), ADSET_DAY)
+    return fill_omitted_zeros(merged).selectExpr(*TABLE_COLUMNS, "merge_action")
 
 
 def action_rows(lines: DataFrame) -> DataFrame:
     """One row per element of each readable line's list of actions."""
-    actions = read_fields(lines, ["actions"]).select("line_id", F.posexplode("actions").alias("action_no", "action"))
-    return actions.select("line_id", "action_no", "action.*").withColumnsRenamed({"PC": "pc", "PV": "pv"})
+    actions = read_fields(lines, ["actions"]).selectExpr("line_id", "posexplode(coalesce(actions, array()))")
+    return actions.select("line_id", "pos", "col.*").toDF("line_id", "action_no", "action_type", "value", "pc", "pv")
 
 
 def creative_assets(lines: DataFrame) -> DataFrame:
     """Title, body, link, image and site click rate of each readable line of an asset breakdown."""
-    assets = read_fields(lines.where(F.col("breakdown").isin(*ASSET_BREAKDOWNS)), ASSET_COLUMNS)
+    assets = read_fields(lines.where(one_of("breakdown", ASSET_BREAKDOWNS)), ASSET_COLUMNS)
     return assets.where("readable").select("line_id", "breakdown", *ASSET_COLUMNS)
 
 
 def breakdown_rows(lines: DataFrame, pull_date: date) -> DataFrame:
     """The last record of each key and segment in the day's breakdown pulls, segments in two common columns."""
-    wanted = lines.where((F.col("pull_date") == pull_date) & F.col("breakdown").isin(*BREAKDOWNS))
+    wanted = lines.where(f"pull_date = {literal(pull_date)} AND {one_of('breakdown', BREAKDOWNS)}")
     records = usable(read_records(wanted, [*CORE_FIGURES, *[name for names in BREAKDOWNS.values() for name in names]]))
 
-    def segment(position: int) -> Column:
-        sources = {breakdown: names[position] for breakdown, names in BREAKDOWNS.items() if position < len(names)}
-        return F.coalesce(*[F.expr(f"if(breakdown = '{breakdown}', {name}, NULL)") for breakdown, name in sources.items()])
+    def segment(common: str) -> str:
+        cases = [f"WHEN '{breakdown}' THEN {segment_names(breakdown).get(common, 'NULL')}" for breakdown in BREAKDOWNS]
+        return f"CASE breakdown {' '.join(cases)} END"
 
     keys = ["breakdown", "grain", "record_key", "segment_1", "segment_2"]
-    rows = records.withColumns({"segment_1": segment(0), "segment_2": segment(1)})
-    return fill_omitted_zeros(latest_per_key(rows.select(*keys, "line_id", "account_id", *CORE_FIGURES), keys, "line_id"))
+    rows = with_columns(records, segment_1=segment("segment_1"), segment_2=segment("segment_2"))
+    latest = latest_per_key(rows, keys, "line_id")
+    return fill_omitted_zeros(latest.select(*keys, "line_id", "account_id", *CORE_FIGURES))
 
 
 def segment_names(breakdown: str) -> dict[str, str]:

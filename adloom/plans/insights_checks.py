@@ -1,11 +1,12 @@
 """Questions about the social pulls: duplicates, revisions, types, consistency and cost per action."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from adloom.functions.text import first_that_applies, join_key
-from adloom.operators.frames import union_by_name
+from adloom.functions.sql import first_that_applies
+from adloom.functions.text import join_key
+from adloom.operators.frames import aggregate, union_by_name, with_columns
 from adloom.operators.inference import profile_values
+from adloom.operators.keys import present_in
 from adloom.plans.insights import ADSET_DAY, PULL_KEY, REFRESH_TABLES, SCALAR_TYPES, plain_lines, usable
 
 COMPARED_FIGURES = ("impressions", "reach", "clicks", "spend")
@@ -14,66 +15,61 @@ REQUEST_PREFIX = "act_"
 
 def answering_accounts(accounts: DataFrame, records: DataFrame) -> DataFrame:
     """The listed accounts that occur in the records, with the id under which the source is asked."""
-    return accounts.join(records.select("account_id").distinct(), "account_id", "left_semi").select(
-        "account_id",
-        F.concat(F.lit(REQUEST_PREFIX), F.col("account_id").cast("string")).alias("request_id"),
-        "descriptive_name",
-    )
+    answering = present_in(accounts, records, ["account_id"])
+    return answering.selectExpr("account_id", f"'{REQUEST_PREFIX}' || account_id AS request_id", "descriptive_name")
 
 
 def duplicate_keys(records: DataFrame) -> DataFrame:
     """Keys that occur more than once in a pull, and whether their copies disagree."""
     # A figure differs if it has two values, or has a value on some lines and none on others.
-    disagreement = " OR ".join(
-        f"NOT min({name}) <=> max({name}) OR count({name}) NOT IN (0, count(*))" for name in COMPARED_FIGURES
+    differences = [f"NOT min({name}) <=> max({name}) OR count({name}) NOT IN (0, count(*))" for name in COMPARED_FIGURES]
+    keys = aggregate(
+        usable(plain_lines(records)),
+        PULL_KEY,
+        copies="count(*)",
+        first_line="min(line_id)",
+        last_line="max(line_id)",
+        conflicting=f"({' OR '.join(differences)})",
     )
-    keys = usable(plain_lines(records)).groupBy(*PULL_KEY)
-    return keys.agg(
-        F.count("*").alias("copies"),
-        F.min("line_id").alias("first_line"),
-        F.max("line_id").alias("last_line"),
-        F.expr(disagreement).alias("conflicting"),
-    ).where("copies > 1")
+    return keys.where("copies > 1")
 
 
-def key_changes(stored: DataFrame, new_records: DataFrame) -> DataFrame:
+def key_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
     """What a merge would do to each ad set and day: which side has it, and how far impressions move."""
     sides = union_by_name(
-        rows.selectExpr(*ADSET_DAY, f"1 AS {side}_row", f"account_id AS {side}_account", f"impressions AS {side}_value")
-        for side, rows in {"stored": stored, "new": new_records}.items()
-    )
-    keys = sides.groupBy(*ADSET_DAY).agg(
-        F.count("stored_row").alias("stored_rows"),
-        F.count("new_row").alias("new_rows"),
-        F.coalesce(F.min("new_account"), F.min("stored_account")).alias("account_id"),
-        F.max("stored_value").alias("stored_impressions"),
-        F.max("new_value").alias("new_impressions"),
+        rows.selectExpr(*ADSET_DAY, "account_id", "impressions", f"{is_new} AS is_new")
+        for rows, is_new in [(stored, "false"), (current, "true")]
     )
-    rules = {"new_only": F.expr("stored_rows = 0"), "stored_only": F.expr("new_rows = 0")}
-    return keys.select(
-        *ADSET_DAY,
-        first_that_applies(rules, otherwise="both").alias("presence"),
-        join_key(*map(F.col, ("account_id", *ADSET_DAY)), separator="").alias("plain_key"),
-        "stored_rows",
-        "stored_impressions",
-        "new_impressions",
-        F.expr("new_impressions - stored_impressions AS impressions_change"),
+    keys = aggregate(
+        sides,
+        ADSET_DAY,
+        presence=first_that_applies({"new_only": "bool_and(is_new)", "both": "bool_or(is_new)"}, "stored_only"),
+        plain_key=join_key("coalesce(min(if(is_new, account_id, NULL)), min(account_id))", *ADSET_DAY, separator=""),
+        stored_rows="count_if(NOT is_new)",
+        stored_impressions="max(impressions) FILTER (WHERE NOT is_new)",
+        new_impressions="max(impressions) FILTER (WHERE is_new)",
     )
+    return with_columns(keys, impressions_change="new_impressions - stored_impressions")
 
 
-def restatements(records: DataFrame) -> DataFrame:
+def restatements(current: DataFrame) -> DataFrame:
     """By the age of a day at one pull, how much the next pull changed its impressions.
 
-    `records` are current ones, so a key's window holds at most one row per pull day.
+    A key has one current record per pull day, which bounds the window.
     """
-    later = F.lead("impressions").over(Window.partitionBy("record_key").orderBy("pull_date"))
-    pairs = records.where("impressions IS NOT NULL").withColumn("later", later).where("later IS NOT NULL")
-    return pairs.groupBy(F.datediff("pull_date", "date_start").alias("age_days")).agg(
-        F.count("*").alias("pairs"),
-        F.expr("count_if(later <> impressions) AS changed"),
-        F.sum("impressions").alias("earlier_impressions"),
-        F.sum("later").alias("later_impressions"),
-        F.try_divide(F.sum("later"), F.sum("impressions")).alias("growth"),
+    pairs = with_columns(
+        current.where("impressions IS NOT NULL"),
+        later="lead(impressions) OVER (PARTITION BY record_key ORDER BY pull_date)",
+        age_days="datediff(pull_date, date_start)",
+    )
+    return aggregate(
+        pairs.where("later IS NOT NULL"),
+        ["age_days"],
+        pairs="count(*)",
+        changed="count_if(later <> impressions)",
+        earlier_impressions="sum(impressions)",
+        later_impressions="sum(later)",
+        growth="try_divide(sum(later), sum(impressions))",
     )
 
 
@@ -89,28 +85,30 @@ def reconcile_levels(refresh_rows: DataFrame) -> DataFrame:
     def total(figure: str, table: str) -> str:
         return f"sum({figure}) FILTER (WHERE target = '{table}')"
 
-    sums = refresh_rows.groupBy("campaign_id").agg(
-        *[F.expr(total("impressions", table)).alias(table) for table in REFRESH_TABLES],
-        F.expr(f"try_divide({total('reach', 'campaign_daily')}, {total('reach', 'campaign_total')}) AS reach_overcount"),
+    sums = aggregate(
+        refresh_rows,
+        ["campaign_id"],
+        **{table: total("impressions", table) for table in REFRESH_TABLES},
+        reach_overcount=f"try_divide({total('reach', 'campaign_daily')}, {total('reach', 'campaign_total')})",
     )
-    spread = F.greatest(*REFRESH_TABLES) - F.least(*REFRESH_TABLES)
-    rules = {"incomplete": F.exists(F.array(*REFRESH_TABLES), F.isnull), "mismatch": spread > 0}
-    status = first_that_applies(rules, otherwise="match")
-    return sums.select("campaign_id", *REFRESH_TABLES, spread.alias("spread"), status.alias("status"), "reach_overcount")
+    tables = ", ".join(REFRESH_TABLES)
+    spread = f"greatest({tables}) - least({tables})"
+    rules = {"incomplete": " OR ".join(f"{table} IS NULL" for table in REFRESH_TABLES), "mismatch": f"{spread} > 0"}
+    compared = with_columns(sums, spread=spread, status=first_that_applies(rules, otherwise="match"))
+    return compared.select("campaign_id", *REFRESH_TABLES, "spread", "status", "reach_overcount")
 
 
-def action_costs(records: DataFrame) -> DataFrame:
+def action_costs(current: DataFrame) -> DataFrame:
     """Each campaign's actions by type, with the campaign's whole spend per action of that type."""
     # A record's spend rides on its first action, or on a row without type if it has none.
-    actions = records.select("campaign_id", "spend", F.posexplode_outer("actions").alias("position", "action"))
-    by_type = actions.groupBy("campaign_id", "action.action_type").agg(
-        F.expr("coalesce(sum(action.value), 0) AS actions"),
-        F.expr("coalesce(sum(action.PC), 0) AS post_click"),
-        F.expr("coalesce(sum(action.PV), 0) AS post_view"),
-        F.expr("coalesce(sum(spend) FILTER (WHERE coalesce(position, 0) = 0), 0) AS campaign_spend"),
-    )
-    return (
-        by_type.withColumn("campaign_spend", F.sum("campaign_spend").over(Window.partitionBy("campaign_id")))
-        .where("action_type IS NOT NULL")
-        .withColumn("cost_per_action", F.try_divide("campaign_spend", "actions"))
+    actions = current.selectExpr("campaign_id", "spend", "posexplode_outer(actions) AS (position, action)")
+    by_type = aggregate(
+        actions,
+        ["campaign_id", "action.action_type"],
+        actions="coalesce(sum(action.value), 0)",
+        post_click="coalesce(sum(action.PC), 0)",
+        post_view="coalesce(sum(action.PV), 0)",
+        campaign_spend="coalesce(sum(spend) FILTER (WHERE coalesce(position, 0) = 0), 0)",
     )
+    costed = with_columns(by_type, campaign_spend="sum(campaign_spend) OVER (PARTITION BY campaign_id)")
+    return with_columns(costed.where("action_type IS NOT NULL"), cost_per_action="try_divide(campaign_spend, actions)")

@@ -1,18 +1,16 @@
 """Display reports fetched by link: parsing, checking and conforming them to their typed tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adloom.functions.csv_text import csv_records, rows_of
+from adloom.functions.csv_text import count_data_records, csv_records, has_other_width
 from adloom.functions.formats import has_malformed_cell
 from adloom.functions.report_text import leading_lines, linked_table, says_no_data
-from adloom.functions.text import first_that_applies
-from adloom.operators.cells import cells_to_columns, explode_rows
-from adloom.operators.frames import with_costly_column
+from adloom.functions.sql import first_that_applies, literal
+from adloom.functions.text import LF
+from adloom.operators.cells import cells_to_columns, data_rows, explode_records
+from adloom.operators.frames import with_columns, with_costly_column
 from adloom.operators.keys import first_per_key, latest_per_key
-from adloom.plans.registry import TargetTable, target_columns
+from adloom.plans.registry import TargetTable, entries_of
 
 LAYOUT = "dv"
 REPLACING_ROUTE = "link"
@@ -23,45 +21,34 @@ RECENCY = ("fetched_at", "file_id")
 
 def linked_files(files: DataFrame) -> DataFrame:
     """The files in the display layout."""
-    return files.where(F.col("layout") == LAYOUT).select("report_id", *RECENCY, "body")
+    return files.where(f"layout = '{LAYOUT}'").select("report_id", *RECENCY, "body")
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """One row per record of every linked file; the header has `row_no` 0."""
-    records = csv_records(linked_table(F.col("body")))
-    return linked_files(files).select("file_id", F.posexplode(records).alias("row_no", "cells"))
-
-
-def registered_entries(registry: DataFrame, target_tables: DataFrame, routes: Sequence[str] = ROUTES) -> DataFrame:
-    """The registry entries of the given routes, with their target's columns and types."""
-    return registry.where(F.col("route").isin(*routes)).join(target_columns(target_tables), "target", "left")
+    return explode_records(linked_files(files), ["file_id"], csv_records(linked_table("body")))
 
 
 def check_files(entries_with_files: DataFrame) -> DataFrame:
-    """Parse each entry's file into `rows` and give the `outcome` of fitting them to the entry's table."""
-    parsed = with_costly_column(entries_with_files, "records", csv_records(linked_table(F.col("body"))))
-    parsed = parsed.withColumns(
-        {"rows": rows_of(F.col("records")), "data_rows": F.expr("greatest(array_size(records) - 1, 0L)")}
-    )
+    """Parse each entry's file into `records` and give the `outcome` of fitting them to the entry's table."""
+    parsed = with_costly_column(entries_with_files, "records", csv_records(linked_table("body")))
     rules = {
-        "no_file": F.isnull("file_id"),
-        "no_data": says_no_data(F.col("body")),
-        "no_rows": F.expr("data_rows = 0"),
-        "no_columns": F.isnull("column_types"),
-        "column_count": F.expr(
-            """array_size(get(records, 0)) <> array_size(column_types)
-               OR exists(records, cells -> array_size(cells) > array_size(column_types))"""
-        ),
-        "bad_value": F.exists("rows", lambda cells: has_malformed_cell(cells, F.col("column_types"))),
+        "no_file": "file_id IS NULL",
+        "no_data": says_no_data("body"),
+        "no_rows": "data_rows = 0",
+        "no_columns": "column_types IS NULL",
+        "column_count": has_other_width("records", "array_size(column_types)"),
+        "bad_value": f"exists(slice(records, 2, data_rows), row -> {has_malformed_cell('row', 'column_types')})",
     }
-    checked = with_costly_column(parsed, "outcome", first_that_applies(rules, otherwise="ok"))
-    return checked.select("report_id", "route", "target", "file_id", "data_rows", "outcome", "fetched_at", "rows")
+    counted = with_columns(parsed, data_rows=count_data_records("records"))
+    checked = with_costly_column(counted, "outcome", first_that_applies(rules, otherwise="ok"))
+    return checked.select("report_id", "route", "target", "file_id", "data_rows", "outcome", "fetched_at", "records")
 
 
 def check_latest_files(files: DataFrame, registry: DataFrame, target_tables: DataFrame) -> DataFrame:
     """Check every linked entry against its report's latest file. An older file never stands in."""
     latest = latest_per_key(linked_files(files), ["report_id"], *RECENCY)
-    return check_files(registered_entries(registry, target_tables).join(latest, "report_id", "left"))
+    return check_files(entries_of(registry, target_tables, ROUTES).join(latest, "report_id", "left"))
 
 
 def unfit_files(checked: DataFrame) -> DataFrame:
@@ -72,14 +59,14 @@ def unfit_files(checked: DataFrame) -> DataFrame:
 def files_to_load(checked: DataFrame) -> DataFrame:
     """All fit files of the appending route, and per table the latest fit one of the replacing route."""
     fit = checked.where("outcome = 'ok'")
-    replacing = latest_per_key(fit.where(F.col("route") == REPLACING_ROUTE), ["target"], *RECENCY)
-    return replacing.unionByName(fit.where(F.col("route") == APPENDING_ROUTE))
+    replacing = latest_per_key(fit.where(f"route = '{REPLACING_ROUTE}'"), ["target"], *RECENCY)
+    return replacing.unionByName(fit.where(f"route = '{APPENDING_ROUTE}'"))
 
 
 def table_rows(fit_files: DataFrame, table: TargetTable) -> DataFrame:
     """The rows that fit files give one table, named and typed by position whatever their header says."""
-    own_files = fit_files.where(F.col("target") == table.name)
-    return cells_to_columns(explode_rows(own_files, ["route", "report_id", "file_id"]), table.types)
+    own_files = fit_files.where(f"target = {literal(table.name)}")
+    return cells_to_columns(data_rows(own_files, ["route", "report_id", "file_id"]), table.types)
 
 
 def clean_csv(files: DataFrame, registry: DataFrame, target_tables: DataFrame) -> DataFrame:
@@ -87,15 +74,13 @@ def clean_csv(files: DataFrame, registry: DataFrame, target_tables: DataFrame) -
 
     The last of several data lines is taken for the total; a single one stays.
     """
-    entries = registered_entries(registry, target_tables)
-    headers = first_per_key(entries, ["report_id"], F.col("route") != REPLACING_ROUTE).select("report_id", "column_list")
-    body = F.col("body")
-    with_content = linked_files(files).where((body != "") & ~says_no_data(body)).join(headers, "report_id", "left")
-    header = "coalesce(column_list, get(lines, 0))"
-    data = "slice(lines, 2, greatest(array_size(lines) - 2, 1))"
-    return with_costly_column(with_content, "lines", leading_lines(body)).selectExpr(
+    headers = first_per_key(entries_of(registry, target_tables, ROUTES), ["report_id"], f"route <> '{REPLACING_ROUTE}'")
+    with_content = linked_files(files).where(f"body <> '' AND NOT {says_no_data('body')}")
+    header, data = "coalesce(column_list, get(lines, 0))", "slice(lines, 2, greatest(array_size(lines) - 2, 1))"
+    reports = with_costly_column(with_content.join(headers, "report_id", "left"), "lines", leading_lines("body"))
+    return reports.selectExpr(
         "file_id",
         "array_size(lines) - 1L AS data_lines",
         "column_list IS NOT NULL AS header_replaced",
-        f"concat_ws(char(10), {header}, {data}) AS csv_text",
+        f"concat_ws({LF}, {header}, {data}) AS csv_text",
     )

@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.csv_text import csv_records, header_of, rows_of
+from adloom.functions.csv_text import count_data_records, csv_records, has_other_width
 from adloom.functions.dates import day_of
-from adloom.functions.formats import read_date
 from adloom.functions.report_text import mailed_cm_table, mailed_dv_table, says_no_data
-from adloom.functions.text import empty_to_null, first_that_applies, has_cyrillic
-from adloom.operators.cells import cells_to_columns, explode_rows
-from adloom.operators.frames import union_by_name, with_costly_column
+from adloom.functions.sql import first_that_applies, literal, look_up, one_of
+from adloom.functions.text import extract, has_cyrillic
+from adloom.operators.cells import cells_to_columns, data_rows, explode_records
+from adloom.operators.frames import aggregate, with_columns, with_costly_column
 from adloom.operators.inference import NARROW_TO_WIDE, profile_values
 from adloom.operators.keys import latest_per_key
 from adloom.plans.registry import MAIL_ROUTES, TargetTable, mail_routes, table_name, target_columns
@@ -40,131 +40,121 @@ _FILE_TIME = r"(20\d\d[01]\d[0-3]\d)_([0-2]\d)[0-5]\d[0-5]\d"
 
 
 def message_metadata(messages: DataFrame, labels: Sequence[str] = REPORT_LABELS) -> DataFrame:
-    """One flat row per message with any of the labels; whatever a message lacks is null."""
-    snippet = F.col("snippet")
-    in_russian = snippet.contains(SNIPPET_FIELDS["report_id"][1])
+    """One flat row per listing of a message with any of the labels; whatever a message lacks is null."""
+    in_russian = f"contains(snippet, '{SNIPPET_FIELDS['report_id'][1]}')"
     stated = [
-        F.when(in_russian, _group(snippet, russian + pattern)).otherwise(_group(snippet, english + pattern)).alias(name)
+        f"if({in_russian}, {extract('snippet', russian + pattern)}, {extract('snippet', english + pattern)}) AS {name}"
         for name, (english, russian, pattern) in SNIPPET_FIELDS.items()
     ]
-    report_part = F.get("payload.mimeParts", 1)
-    return_paths = F.filter("payload.headers", lambda header: header["name"] == "Return-Path")
-    flat = messages.where(F.arrays_overlap("label_ids", F.lit(list(labels)))).select(
+    report_part = "get(payload.mimeParts, 1)"
+    flat = messages.where(f"arrays_overlap(label_ids, array({', '.join(map(literal, labels))}))").selectExpr(
         "message_id",
         "thread_id",
-        day_of("received_at").alias("received_on"),
-        report_part["body"]["attachmentId"].alias("attachment_id"),
-        report_part["mimeType"].alias("file_type"),
-        F.get(return_paths, 0)["value"].alias("sender"),
-        _group(report_part["filename"], _FILE_STEM).alias("file_stem"),
+        f"{day_of('received_at')} AS received_on",
+        f"{report_part}.body.attachmentId AS attachment_id",
+        f"{report_part}.mimeType AS file_type",
+        "get(filter(payload.headers, header -> header.name = 'Return-Path'), 0).value AS sender",
+        f"{extract(f'{report_part}.filename', _FILE_STEM)} AS file_stem",
         *stated,
-        has_cyrillic(snippet).alias("has_cyrillic"),
+        "snippet",
     )
-    stem = F.col("file_stem")
-    file_date = read_date(F.regexp_replace(_group(stem, _FILE_TIME), "(....)(..)(..)", "$1-$2-$3"))
-    file_hour = F.when(F.isnotnull(file_date), _group(stem, _FILE_TIME, 2).cast("int"))
-    dated = flat.select(*flat.columns[:-1], file_date.alias("file_date"), file_hour.alias("file_hour"), "has_cyrillic")
-    return dated.dropDuplicates(["message_id"])
+    file_date = f"try_cast(regexp_replace({extract('file_stem', _FILE_TIME)}, '(....)(..)(..)', '$1-$2-$3') AS DATE)"
+    file_hour = f"if({file_date} IS NULL, NULL, int({extract('file_stem', _FILE_TIME, group=2)}))"
+    dated = with_columns(flat, file_date=file_date, file_hour=file_hour, has_cyrillic=has_cyrillic("snippet"))
+    return dated.drop("snippet")
 
 
-def _group(text: Column, pattern: str, group: int = 1) -> Column:
-    return empty_to_null(F.regexp_extract(text, pattern, group))
+def each_message_once(messages: DataFrame) -> DataFrame:
+    """The mailbox is listed label by label, so a message with two labels comes twice."""
+    return messages.dropDuplicates(["message_id"])
 
 
-def route_messages(metadata: DataFrame, registry: DataFrame, run_day: date | Column) -> DataFrame:
-    """Add each message's `status` and, if it is valid and registered, where it goes.
+def route_messages(metadata: DataFrame, registry: DataFrame, run_day: date | None) -> DataFrame:
+    """Each message once, with its `status` and, if it is valid and registered, where it goes.
 
-    Such a message is 'fresh' if its file was made on `run_day` before the evening, 'late' if later
-    that day, and 'stale' if on another day. Streams pass each message's own day as `run_day`.
+    Such a message is 'fresh' if its file was made on the run day before the evening, 'late' if later
+    that day, and 'stale' if on another day. Without a `run_day`, the day it was received counts.
     """
     faults = {
-        "no_file": F.isnull("file_stem"),
-        "bad_filename_time": F.isnull("file_date"),
-        "bad_report_name": F.isnull("report_name"),
-        "no_report_id": F.isnull("report_id"),
-        "name_mismatch": F.expr("body_stem <> file_stem"),
-        "unknown_report": F.isnull("route"),
+        "no_file": "file_stem IS NULL",
+        "bad_filename_time": "file_date IS NULL",
+        "bad_report_name": "report_name IS NULL",
+        "no_report_id": "report_id IS NULL",
+        "name_mismatch": "body_stem <> file_stem",
+        "unknown_report": "route IS NULL",
+    }
+    timing = {
+        "stale": f"file_date <> {literal(run_day) if run_day else 'received_on'}",
+        "late": f"file_hour > {LAST_HOUR_ON_TIME}",
     }
-    timing = {"stale": F.col("file_date") != run_day, "late": F.col("file_hour") > LAST_HOUR_ON_TIME}
     destination = {
-        "route": F.col("route"),
-        "target": F.col("target"),
-        "table_name": table_name(F.col("target")),
-        "dataset": F.coalesce(*[F.when(F.col("route") == route, name) for route, name in MAIL_ROUTES.items()]),
-        "named_table": table_name(F.col("named_target")),
+        "route": "route",
+        "target": "target",
+        "table_name": table_name("target"),
+        "dataset": look_up("route", MAIL_ROUTES),
+        "named_table": table_name("named_target"),
     }
-    judged = metadata.join(mail_routes(registry), "report_id", "left").withColumn("fault", first_that_applies(faults))
-    return judged.withColumns(
-        {"status": F.coalesce("fault", first_that_applies(timing, otherwise="fresh"))}
-        | {name: F.when(F.isnull("fault"), value) for name, value in destination.items()}
-    ).drop("fault", "named_target")
+    routed = with_columns(
+        with_columns(metadata.join(mail_routes(registry), "report_id", "left"), fault=first_that_applies(faults)),
+        status=f"coalesce(fault, {first_that_applies(timing, otherwise='fresh')})",
+        **{name: f"if(fault IS NULL, {value}, NULL)" for name, value in destination.items()},
+    )
+    # Coming last, this also spreads the messages of a much-sent report over all tasks again.
+    return each_message_once(routed.drop("fault", "named_target"))
 
 
 def tables_to_empty(routed: DataFrame) -> DataFrame:
     """The morning tables that the messages name, and whether a run empties each one before loading."""
-    tables = (
-        routed.where(F.col("dataset").isin(*HISTORY_TABLES))
-        .groupBy("dataset", F.col("named_table").alias("table_name"))
-        .agg(F.count("*").alias("messages"), F.count_distinct("report_id").alias("reports"))
-    )
-    history_tables = [f"{dataset}.{name}" for dataset, name in HISTORY_TABLES.items()]
-    return tables.withColumn("emptied", ~F.concat_ws(".", "dataset", "table_name").isin(history_tables))
+    named = with_columns(routed.where(one_of("dataset", HISTORY_TABLES)), table_name="named_table")
+    emptied = f"(table_name <> {look_up('dataset', HISTORY_TABLES)})"
+    return aggregate(named, TABLE_KEY, messages="count(*)", reports="count(DISTINCT report_id)", emptied=emptied)
 
 
 def attachment_records(attachments: DataFrame, layout: str) -> DataFrame:
     """One row per record of the attachments in layout 'cm' or 'dv'; the header has `row_no` 0."""
-    table = {"cm": mailed_cm_table, "dv": mailed_dv_table}[layout](F.col("report_text"))
-    decoded = decode_attachments(attachments)
-    return decoded.select("attachment_id", F.posexplode(csv_records(table)).alias("row_no", "cells"))
+    table = {"cm": mailed_cm_table, "dv": mailed_dv_table}[layout]("report_text")
+    return explode_records(decode_attachments(attachments), ["attachment_id"], csv_records(table))
 
 
 def read_reports(routed: DataFrame, attachments: DataFrame, target_tables: DataFrame) -> DataFrame:
-    """The messages that have a route, with their report's `header`, `rows` and `outcome`.
+    """The messages that have a route, with their report's `records` and the `outcome` of checking them.
 
-    Only an 'ok' report can be loaded under its target's `column_names`. Attachments are decoded
-    after the join, so those that no given message points to cost nothing.
+    Only an 'ok' report can be loaded under its target's `column_names`.
     """
-    files = attachments.selectExpr("attachment_id", "file_type", "data_b64", "true AS has_attachment")
+    return _open_reports(routed.where("route IS NOT NULL"), attachments, target_tables, wanted="true")
+
+
+def sort_inbox(routed: DataFrame, attachments: DataFrame, target_tables: DataFrame) -> DataFrame:
+    """Every message with the `reason` why a run can't load it, null if it can. Only fresh ones are opened."""
+    opened = _open_reports(routed, attachments, target_tables, wanted="status = 'fresh'")
+    return with_columns(opened, reason="if(status = 'fresh', nullif(outcome, 'ok'), status)").drop("outcome")
+
+
+def _open_reports(routed: DataFrame, attachments: DataFrame, target_tables: DataFrame, wanted: str) -> DataFrame:
+    """Attachments are decoded after the join, so those that no wanted message points to cost nothing."""
+    files = attachments.selectExpr("attachment_id AS found_id", "file_type", "data_b64")
     joined = (
-        routed.where("route IS NOT NULL")
-        .drop("file_type")
+        routed.drop("file_type")
         .join(target_columns(target_tables).select("target", "column_names"), "target", "left")
-        .join(files, "attachment_id", "left")
-    )
-    text = F.col("report_text")
-    table = F.when(F.col("route").isin(*DISPLAY_ROUTES), mailed_dv_table(text)).otherwise(mailed_cm_table(text))
-    records = F.col("records")
-    parsed = with_costly_column(decode_attachments(joined), "records", csv_records(table)).withColumns(
-        {
-            "header": header_of(records),
-            "rows": rows_of(records),
-            "header_width": F.array_size(header_of(records)),
-            "data_rows": F.expr("greatest(array_size(records) - 1, 0L)"),
-        }
+        .join(files, F.expr(f"attachment_id = found_id AND {wanted}"), "left")
     )
+    table = f"if({one_of('route', DISPLAY_ROUTES)}, {mailed_dv_table('report_text')}, {mailed_cm_table('report_text')})"
     rules = {
-        "no_attachment": F.isnull("has_attachment"),
-        "bad_type": F.expr("decode_status = 'bad_type'"),
-        "undecodable": F.expr("decode_status = 'undecodable'"),
-        "no_data": says_no_data(text),
-        "no_rows": F.expr("data_rows = 0"),
-        "no_columns": F.isnull("column_names"),
-        "column_count": F.expr(
-            "header_width <> array_size(column_names) OR exists(records, cells -> array_size(cells) > header_width)"
-        ),
+        "no_attachment": "found_id IS NULL",
+        "bad_type": "decode_status = 'bad_type'",
+        "undecodable": "decode_status = 'undecodable'",
+        "no_data": says_no_data("report_text"),
+        "no_rows": f"{count_data_records('records')} = 0",
+        "no_columns": "column_names IS NULL",
+        "column_count": has_other_width("records", "array_size(column_names)"),
     }
-    checked = parsed.withColumn("outcome", first_that_applies(rules, otherwise="ok"))
-    return checked.drop("has_attachment", "decode_status", "report_text", "records")
-
-
-def sort_inbox(routed: DataFrame, attachments: DataFrame, target_tables: DataFrame) -> DataFrame:
-    """Every message with the `reason` why a run can't load it; null for those it can.
-
-    Only the attachments of fresh messages are opened.
-    """
-    fresh = read_reports(routed.where("status = 'fresh'"), attachments, target_tables)
-    others = routed.where("status <> 'fresh'")
-    return union_by_name([fresh, others]).withColumn("reason", F.expr("nullif(coalesce(outcome, status), 'ok')"))
+    checked = with_columns(
+        with_costly_column(decode_attachments(joined), "records", csv_records(table)),
+        outcome=first_that_applies(rules, otherwise="ok"),
+        header_width="array_size(get(records, 0))",
+        data_rows=count_data_records("records"),
+    )
+    return checked.drop("found_id", "decode_status", "report_text")
 
 
 def loadable(inbox: DataFrame) -> DataFrame:
@@ -174,36 +164,35 @@ def loadable(inbox: DataFrame) -> DataFrame:
 
 def reports_to_load(inbox: DataFrame) -> DataFrame:
     """The loadable reports; floodlight reports are snapshots, so of those only each table's latest."""
-    is_snapshot = F.col("dataset") == SNAPSHOT_DATASET
+    is_snapshot = f"dataset = '{SNAPSHOT_DATASET}'"
     latest = latest_per_key(loadable(inbox).where(is_snapshot), TABLE_KEY, "file_hour", "message_id")
-    return latest.unionByName(loadable(inbox).where(~is_snapshot))
+    return latest.unionByName(loadable(inbox).where(f"NOT {is_snapshot}"))
 
 
 def table_rows(reports: DataFrame, table: TargetTable) -> DataFrame:
     """The rows that the reports give the table 'dataset.name', as text under its registered columns."""
     dataset, _, name = table.name.partition(".")
-    own_reports = reports.where((F.col("dataset") == dataset) & (F.col("table_name") == name))
-    return cells_to_columns(explode_rows(own_reports, ["message_id", "file_date"]), table.types)
+    own_reports = reports.where(f"dataset = {literal(dataset)} AND table_name = {literal(name)}")
+    return cells_to_columns(data_rows(own_reports, ["message_id", "file_date"]), table.types)
 
 
 def column_types(reports: DataFrame) -> DataFrame:
     """Per table and column `position`, the narrowest type that all the reports' cells fit, in one pass."""
-    rows = explode_rows(reports, [*TABLE_KEY, "column_names"])
-    cells = rows.select("*", F.posexplode("column_names").alias("position", "column_name"))
-    values = cells.withColumn("value", F.get("cells", "position"))
+    rows = data_rows(reports, [*TABLE_KEY, "column_names"])
+    cells = rows.selectExpr(*TABLE_KEY, "cells", "posexplode(column_names) AS (position, column_name)")
+    values = with_columns(cells, value="get(cells, position)")
     return profile_values(values, [*TABLE_KEY, "position", "column_name"], type_if_empty=NARROW_TO_WIDE[0])
 
 
 def alerts(inbox: DataFrame) -> DataFrame:
     """One readable alert per message of a sorted inbox that can't be loaded, with the stage that stopped it."""
-    stages = {
-        "report": F.expr("status = 'fresh'"),
-        "freshness": F.expr("status IN ('stale', 'late')"),
-        "routing": F.expr("status = 'unknown_report'"),
-    }
-    problems = inbox.where("reason IS NOT NULL").select(
-        "message_id", "report_id", first_that_applies(stages, otherwise="message").alias("stage"), "reason"
+    stages = {"fresh": "report", "stale": "freshness", "late": "freshness", "unknown_report": "routing"}
+    stage = look_up("status", stages, otherwise="'message'")
+    wording = "Message %s (report %s) failed the %s check: %s"
+    return inbox.where("reason IS NOT NULL").selectExpr(
+        "message_id",
+        "report_id",
+        f"{stage} AS stage",
+        "reason",
+        f"format_string('{wording}', message_id, coalesce(report_id, 'unknown'), {stage}, reason) AS alert_text",
     )
-    report = F.coalesce("report_id", F.lit("unknown"))
-    text = F.format_string("Message %s (report %s) failed the %s check: %s", "message_id", report, "stage", "reason")
-    return problems.withColumn("alert_text", text)

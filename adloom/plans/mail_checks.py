@@ -1,18 +1,17 @@
 """What the operators of the morning run want to know: what loaded, what is missing, what changed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.text import first_that_applies
+from adloom.functions.sql import first_that_applies, one_of
+from adloom.operators.frames import aggregate, with_columns
 from adloom.plans.mail import LAST_HOUR_ON_TIME
 from adloom.plans.registry import MAIL_ROUTES
 
 
 def run_summary(loaded_reports: DataFrame) -> DataFrame:
     """Per route, its numbered tables with their reports and rows. The windows see one row per table."""
-    tables = loaded_reports.groupBy("route", "table_name").agg(
-        F.count("*").alias("reports"), F.sum("data_rows").alias("row_count")
-    )
+    tables = aggregate(loaded_reports, ["route", "table_name"], reports="count(*)", row_count="sum(data_rows)")
     in_order = Window.partitionBy("route").orderBy("table_name")
     whole_route = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return tables.select(
@@ -28,17 +27,21 @@ def run_summary(loaded_reports: DataFrame) -> DataFrame:
 
 def missing_reports(reports: DataFrame, registry: DataFrame) -> DataFrame:
     """The registered mail reports without a fresh, loadable message, and when each last came in order."""
-    expected = registry.where(F.col("route").isin(*MAIL_ROUTES)).select("report_id").distinct()
-    received = reports.groupBy("report_id").agg(
-        F.count("*").alias("messages"),
-        F.expr("bool_or(status = 'fresh' AND outcome = 'ok') AS loaded"),
-        F.expr("bool_or(status = 'fresh') AS has_fresh"),
-        F.expr("bool_or(status = 'late') AS has_late"),
-        F.expr(f"max(file_date) FILTER (WHERE outcome = 'ok' AND file_hour <= {LAST_HOUR_ON_TIME}) AS last_good_date"),
+    expected = registry.where(one_of("route", MAIL_ROUTES)).select("report_id").distinct()
+    states = {
+        "loaded": "bool_or(status = 'fresh' AND outcome = 'ok')",
+        "failed": "bool_or(status = 'fresh')",
+        "late": "bool_or(status = 'late')",
+    }
+    received = aggregate(
+        reports,
+        ["report_id"],
+        state=first_that_applies(states),
+        messages="count(*)",
+        last_good_date=f"max(file_date) FILTER (WHERE outcome = 'ok' AND file_hour <= {LAST_HOUR_ON_TIME})",
     )
-    state = first_that_applies({"failed": F.col("has_fresh"), "late": F.col("has_late")}, otherwise="not_received")
-    missing = expected.join(received, "report_id", "left").where("loaded IS NOT TRUE").fillna(0, ["messages"])
-    return missing.select("report_id", state.alias("state"), "messages", "last_good_date")
+    known = expected.join(received, "report_id", "left").fillna({"state": "not_received", "messages": 0})
+    return known.where("state <> 'loaded'")
 
 
 def header_drift(reports: DataFrame) -> DataFrame:
@@ -47,34 +50,32 @@ def header_drift(reports: DataFrame) -> DataFrame:
     Columns are loaded by position, so such a report would put its values under the wrong name.
     """
 
-    def comparable(name: Column) -> Column:
-        return F.translate(F.lower(F.coalesce(name, F.lit(""))), " _", "")
+    def comparable(name: str) -> str:
+        return f"translate(lower(coalesce({name}, '')), ' _', '')"
 
-    headers = (
-        reports.where("outcome = 'ok'")
-        .groupBy("target", "column_names", "header", "file_date")
-        .agg(F.count("*").alias("messages"))
-    )
-    names = headers.select("*", F.posexplode("header").alias("position", "name")).withColumns(
-        {
-            "col_no": F.expr("position + 1"),
-            "delivered": comparable(F.col("name")),
-            "expected": comparable(F.get("column_names", "position")),
-        }
+    fit = with_columns(reports.where("outcome = 'ok'"), header="get(records, 0)")
+    headers = aggregate(fit, ["target", "column_names", "header", "file_date"], messages="count(*)")
+    names = with_columns(
+        headers.selectExpr("*", "posexplode(header) AS (position, name)"),
+        col_no="position + 1",
+        delivered=comparable("name"),
+        expected=comparable("get(column_names, position)"),
     )
-    return (
-        names.where("delivered <> expected")
-        .groupBy("target", "col_no", "delivered", "expected")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.min("file_date").alias("first_seen"),
-            F.max("file_date").alias("last_seen"),
-        )
+    return aggregate(
+        names.where("delivered <> expected"),
+        ["target", "col_no", "delivered", "expected"],
+        messages="sum(messages)",
+        first_seen="min(file_date)",
+        last_seen="max(file_date)",
     )
 
 
 def timeliness(routed: DataFrame) -> DataFrame:
     """Per day of arrival and route, how many reports came on time, after hours or for another day."""
-    kinds = {"on_time": "fresh", "after_hours": "late", "other_day": "stale"}
-    counts = [F.count_if(F.col("status") == status).alias(kind) for kind, status in kinds.items()]
-    return routed.where("route IS NOT NULL").groupBy("received_on", "route").agg(*counts)
+    return aggregate(
+        routed.where("route IS NOT NULL"),
+        ["received_on", "route"],
+        on_time="count_if(status = 'fresh')",
+        after_hours="count_if(status = 'late')",
+        other_day="count_if(status = 'stale')",
+    )

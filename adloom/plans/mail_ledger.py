@@ -4,18 +4,17 @@ A run consumes every thread in which it could sort a message, and with it all of
 messages so far. A thread with only faulty messages stays, for someone to look at.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from adloom.operators.frames import union_by_name
+from adloom.functions.sql import one_of
+from adloom.operators.frames import aggregate, union_by_name, with_columns
 
 SORTABLE_STATUSES = ("fresh", "late", "stale", "unknown_report")
-LEDGER_SCHEMA = "thread_id STRING, consumed_on DATE"
 
 
 def sortable(routed: DataFrame) -> DataFrame:
     """The messages that are well-formed, whether or not they were loaded."""
-    return routed.where(F.col("status").isin(*SORTABLE_STATUSES))
+    return routed.where(one_of("status", SORTABLE_STATUSES))
 
 
 def daily_ledger(routed: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def daily_ledger(routed: DataFrame) -> DataFrame:
 
 def still_in_inbox(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """The messages received after their thread was last consumed, or whose thread never was."""
-    latest = ledger.groupBy("thread_id").agg(F.max("consumed_on").alias("consumed_on"))
+    latest = aggregate(ledger, ["thread_id"], consumed_on="max(consumed_on)")
     known = messages.join(latest, "thread_id", "left")
     return known.where("consumed_on IS NULL OR received_on > consumed_on").select(*messages.columns)
 
@@ -34,8 +33,7 @@ def removal_days(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each message, the first day from its arrival on that its thread was consumed; null if never."""
     arrivals = messages.select("thread_id", "received_on")
     runs = ledger.selectExpr("thread_id", "consumed_on AS received_on", "consumed_on")
-    days = union_by_name([arrivals, runs]).groupBy("thread_id", "received_on").agg(F.max("consumed_on").alias("run"))
-    from_that_day_on = Window.partitionBy("thread_id").orderBy(F.desc("received_on"))
-    removals = days.withColumn("removed_on", F.min("run").over(from_that_day_on))
+    days = aggregate(union_by_name([arrivals, runs]), ["thread_id", "received_on"], run="max(consumed_on)")
+    removals = with_columns(days, removed_on="min(run) OVER (PARTITION BY thread_id ORDER BY received_on DESC)")
     removed = messages.join(removals, ["thread_id", "received_on"])
     return removed.select("message_id", "thread_id", "received_on", "removed_on")

@@ -3,9 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adloom.functions.dates import DateRange
+from adloom.functions.sql import literal, one_of
+from adloom.operators.frames import aggregate, with_columns
 
 SOCIAL_VENDORS = ("social", "social_reseller")
 RECENT_DAYS = 90
@@ -13,32 +14,30 @@ RECENT_DAYS = 90
 
 def social_bookings(plan: DataFrame) -> DataFrame:
     """The bookings with the social source, direct or resold, that name a campaign."""
-    return plan.where(F.col("vendor").isin(*SOCIAL_VENDORS) & F.isnotnull("campaign_id"))
+    return plan.where(f"{one_of('vendor', SOCIAL_VENDORS)} AND campaign_id IS NOT NULL")
 
 
 def delivering_campaigns(plan: DataFrame, insights: DataFrame, run_day: date) -> DataFrame:
     """Per recent plan line and account, the ids of its campaigns that delivered, one per booking."""
-    recent = social_bookings(plan).where(F.col("end_date") > DateRange.trailing(RECENT_DAYS, run_day).first)
-    booked = recent.groupBy("campaign_name", "campaign_cm", "campaign_id").agg(F.count("*").alias("bookings"))
+    recent = social_bookings(plan).where(f"end_date > {literal(DateRange.trailing(RECENT_DAYS, run_day).first)}")
+    booked = aggregate(recent, ["campaign_name", "campaign_cm", "campaign_id"], bookings="int(count(*))")
     delivered = booked.join(insights.select("campaign_id", "account_id").distinct(), "campaign_id")
-    ids = "listagg(repeat(concat(',', campaign_id), CAST(bookings AS INT))) WITHIN GROUP (ORDER BY campaign_id)"
-    return delivered.groupBy("campaign_name", "account_id", "campaign_cm").agg(F.expr(f"substr({ids}, 2) AS campaign_ids"))
+    ids = "substr(listagg(repeat(',' || campaign_id, bookings)) WITHIN GROUP (ORDER BY campaign_id), 2)"
+    return aggregate(delivered, ["campaign_name", "account_id", "campaign_cm"], campaign_ids=ids)
 
 
 def pacing(plan: DataFrame, campaign_days: DataFrame, run_day: date) -> DataFrame:
     """Each planned campaign's recent spend against the part of its budget that falls on the same days."""
     period = DateRange.trailing(RECENT_DAYS, run_day)
-    bookings = social_bookings(plan).where("start_date <= end_date").distinct()
-    budget = F.coalesce("budget", F.lit(0.0))
-    booked_days = F.datediff("end_date", "start_date") + 1
-    overlap = F.datediff(F.least("end_date", F.lit(period.last)), F.greatest("start_date", F.lit(period.first))) + 1
-    planned = bookings.groupBy("campaign_id").agg(
-        F.min("start_date").alias("start_date"),
-        F.max("end_date").alias("end_date"),
-        F.sum(budget).alias("budget"),
-        F.sum(budget * F.greatest(overlap, F.lit(0)) / booked_days).alias("due"),
+    overlap = f"datediff(least(end_date, {literal(period.last)}), greatest(start_date, {literal(period.first)})) + 1"
+    planned = aggregate(
+        social_bookings(plan).where("start_date <= end_date").distinct(),
+        ["campaign_id"],
+        start_date="min(start_date)",
+        end_date="max(end_date)",
+        budget="coalesce(sum(budget), 0)",
+        due=f"coalesce(sum(budget * greatest({overlap}, 0) / (datediff(end_date, start_date) + 1)), 0)",
     )
-    recent_days = campaign_days.where(period.holds_day(F.col("date_start")))
-    spent = recent_days.groupBy("campaign_id").agg(F.sum("spend").alias("spend"))
-    paced = planned.join(spent, "campaign_id", "left").fillna(0, ["spend"])
-    return paced.withColumn("pace", F.try_divide("spend", "due"))
+    spent = aggregate(campaign_days.where(period.holds_day("date_start")), ["campaign_id"], spend="sum(spend)")
+    paced = planned.join(spent, "campaign_id", "left")
+    return with_columns(paced, spend="coalesce(spend, 0)", pace="try_divide(coalesce(spend, 0), due)")

@@ -9,12 +9,14 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from adloom.functions.dates import day_of
+from adloom.operators.frames import aggregate
 
 QUARTILES = (25, 50, 75, 100)
 
 DIMENSIONS = {
-    "date": "CAST(event_time AS DATE)",
+    "date": day_of("event_time"),
     "hour": "hour(event_time)",
     **{name: name for name in ("account_id", "campaign_id", "ad_group_id", "network", "device_platform")},
     **{name: name for name in ("country", "region_name", "gender_code", "age_code", "keyword", "action_type")},
@@ -86,10 +88,12 @@ def summarise(facts: DataFrame, keys: Sequence[str], metrics: Sequence[str]) ->
     """The metrics per key, from `event_facts` or, if no people are counted, from finer totals."""
     totals, audiences = _ingredients(metrics)
     if audiences:
-        facts = facts.groupBy(*keys, "user_id").agg(*[F.expr(f"sum({name}) AS {name}") for name in totals])
-    groups = facts.groupBy(*keys).agg(
-        *[F.expr(f"count_if(user_id IS NOT NULL AND {AUDIENCES[name]} > 0) AS {name}") for name in audiences],
-        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals],
+        facts = aggregate(facts, [*keys, "user_id"], **{name: f"sum({name})" for name in totals})
+    groups = aggregate(
+        facts,
+        keys,
+        **{name: f"count_if(user_id IS NOT NULL AND {AUDIENCES[name]} > 0)" for name in audiences},
+        **{name: f"coalesce(sum({name}), 0)" for name in totals},
     )
     return groups.selectExpr(*keys, *[f"{FORMULAS.get(name, name)} AS {name}" for name in metrics])
 

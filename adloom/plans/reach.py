@@ -1,9 +1,9 @@
 """Exact reach: how many people a campaign reached, how often, and how that grew."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from adloom.functions.dates import day_of
+from adloom.operators.frames import aggregate, with_columns
+from adloom.plans.metrics import measure
 
 TOP_FREQUENCY = 10
 
@@ -21,26 +21,22 @@ def by_frequency(events: DataFrame, top_frequency: int = TOP_FREQUENCY) -> DataF
     relevant = events.where(
         "event_type IN ('impression', 'conversion') AND user_id IS NOT NULL AND campaign_id IS NOT NULL"
     ).selectExpr("event_id", "campaign_id", "user_id", "event_time", "event_type = 'impression' AS seen")
-    people = (
-        relevant.distinct()
-        .groupBy("campaign_id", "user_id")
-        .agg(
-            F.count_if("seen").alias("impressions"),
-            F.expr("max(event_time) FILTER (WHERE NOT seen) > min(event_time) FILTER (WHERE seen) AS converted"),
-        )
+    people = aggregate(
+        relevant.distinct(),
+        ["campaign_id", "user_id"],
+        impressions="count_if(seen)",
+        frequency=f"int(least(count_if(seen), {top_frequency:d}))",
+        converted="(max(event_time) FILTER (WHERE NOT seen) > min(event_time) FILTER (WHERE seen))",
     )
-    frequency = F.least("impressions", F.lit(top_frequency)).cast("int").alias("frequency")
-    groups = (
-        people.where("impressions > 0")
-        .groupBy("campaign_id", frequency)
-        .agg(
-            F.count("*").alias("reach"),
-            F.sum("impressions").alias("impressions"),
-            F.count_if("converted").alias("converters"),
-        )
+    groups = aggregate(
+        people.where("impressions > 0"),
+        ["campaign_id", "frequency"],
+        reach="count(*)",
+        impressions="sum(impressions)",
+        converters="count_if(converted)",
     )
-    at_least = F.sum("reach").over(Window.partitionBy("campaign_id").orderBy(F.desc("frequency")))
-    return groups.select("campaign_id", "frequency", "reach", "impressions", at_least.alias("reach_at_least"), "converters")
+    at_least = "sum(reach) OVER (PARTITION BY campaign_id ORDER BY frequency DESC) AS reach_at_least"
+    return groups.selectExpr("campaign_id", "frequency", "reach", "impressions", at_least, "converters")
 
 
 def build_up(events: DataFrame) -> DataFrame:
@@ -49,19 +45,14 @@ def build_up(events: DataFrame) -> DataFrame:
     Both windows run over daily aggregates, so the calendar bounds them.
     """
     impressions = known_impressions(events).where("campaign_id IS NOT NULL")
-    person_days = (
-        impressions.select("event_id", "campaign_id", "user_id", day_of("event_time").alias("date"))
-        .distinct()
-        .groupBy("campaign_id", "user_id", "date")
-        .agg(F.count("*").alias("impressions"))
-        .withColumn("first_date", F.min("date").over(Window.partitionBy("campaign_id", "user_id")))
+    person_days = measure(impressions, ["campaign_id", "user_id", "date"], ["impressions"])
+    days = aggregate(
+        with_columns(person_days, first_date="min(date) OVER (PARTITION BY campaign_id, user_id)"),
+        ["campaign_id", "date"],
+        daily_reach="count(*)",
+        new_reach="count_if(date = first_date)",
+        impressions="sum(impressions)",
     )
-    days = person_days.groupBy("campaign_id", "date").agg(
-        F.count("*").alias("daily_reach"),
-        F.expr("count_if(date = first_date) AS new_reach"),
-        F.sum("impressions").alias("impressions"),
-    )
-    so_far = Window.partitionBy("campaign_id").orderBy("date")
-    total_reach = F.sum("new_reach").over(so_far)
-    totals = {"total_reach": total_reach, "total_frequency": F.sum("impressions").over(so_far) / total_reach}
-    return days.withColumns(totals).drop("impressions")
+    so_far = "OVER (PARTITION BY campaign_id ORDER BY date)"
+    reach, shown = f"sum(new_reach) {so_far}", f"sum(impressions) {so_far}"
+    return with_columns(days, total_reach=reach, total_frequency=f"{shown} / {reach}").drop("impressions")

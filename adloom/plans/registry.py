@@ -1,15 +1,14 @@
 """The registry: which table each scheduled report goes to, and that table's columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from adloom.functions.formats import spark_type
-from adloom.functions.text import first_that_applies, remove
+from adloom.functions.sql import first_that_applies, look_up, one_of
 from adloom.operators.cells import storable_names
-from adloom.operators.frames import list_settings
+from adloom.operators.frames import aggregate, collect_bounded, with_columns
 from adloom.operators.inference import SPELLINGS
 
 # The routes of mailed reports in order of priority, with the dataset that each one loads.
@@ -23,10 +22,7 @@ MAIL_ROUTES = {
 MAILED_TARGET_MARK = "!_"
 
 # Columns that say where a loaded row came from; a registered column can't take their names.
-RESERVED_NAMES = (
-    *("dataset", "table_name", "target", "route", "report_id", "load_no"),
-    *("file_id", "message_id", "file_date", "row_no", SPELLINGS),
-)
+RESERVED_NAMES = ("route", "report_id", "load_no", "file_id", "message_id", "file_date", "row_no", SPELLINGS)
 
 
 @dataclass(frozen=True)
@@ -50,24 +46,32 @@ class TargetTable:
         return dict(zip(self.labels, map(spark_type, declared), strict=True))
 
 
-def table_name(target: Column) -> Column:
+def table_name(target: str) -> str:
     """The name under which a target is stored."""
-    return remove(target, MAILED_TARGET_MARK)
+    return f"replace({target}, '{MAILED_TARGET_MARK}', '')"
 
 
 def target_columns(target_tables: DataFrame) -> DataFrame:
     """Each target's `column_names`, normalised, and its `column_types` if there is one for every name."""
-    names = F.split(F.lower(remove(F.col("column_list"), " ")), ",")
-    types = F.split("type_list", ",")
-    matching_types = F.when(F.array_size(names) == F.array_size(types), types)
-    return target_tables.select("target", "column_list", names.alias("column_names"), matching_types.alias("column_types"))
+    names, types = "split(lower(replace(column_list, ' ', '')), ',')", "split(type_list, ',')"
+    return target_tables.selectExpr(
+        "target",
+        "column_list",
+        f"{names} AS column_names",
+        f"if(array_size({names}) = array_size({types}), {types}, NULL) AS column_types",
+    )
+
+
+def entries_of(registry: DataFrame, target_tables: DataFrame, routes: Iterable[str]) -> DataFrame:
+    """The entries of the given routes, with their target's columns and types."""
+    return registry.where(one_of("route", routes)).join(target_columns(target_tables), "target", "left")
 
 
-def typed_targets(registry: DataFrame, target_tables: DataFrame, routes: Sequence[str]) -> list[TargetTable]:
+def typed_targets(registry: DataFrame, target_tables: DataFrame, routes: Iterable[str]) -> list[TargetTable]:
     """The tables that the given routes load, as far as they declare both columns and types."""
-    used = registry.where(F.col("route").isin(*routes)).groupBy("target").agg(F.collect_set("route").alias("routes"))
+    used = aggregate(registry.where(one_of("route", routes)), ["target"], routes="collect_set(route)")
     tables = used.join(target_columns(target_tables).where("column_types IS NOT NULL"), "target")
-    listed = list_settings(tables.select("target", "column_names", "column_types", "routes"), "target tables")
+    listed = collect_bounded(tables.select("target", "column_names", "column_types", "routes"), "target tables")
     return [TargetTable(*row) for row in sorted(listed)]
 
 
@@ -77,28 +81,28 @@ def mail_routes(registry: DataFrame) -> DataFrame:
     The named target is the one whose table a message of the report causes to be emptied. It differs
     from `target` only for a report under both cm and top, where top decides.
     """
-    entries = registry.where(F.col("route").isin(*MAIL_ROUTES))
-    targets = entries.groupBy("report_id").pivot("route", list(MAIL_ROUTES)).agg(F.max("target"))
-    return targets.select(
+    by_route = {route: f"max(target) FILTER (WHERE route = '{route}')" for route in MAIL_ROUTES}
+    first_route = first_that_applies({route: f"{route} IS NOT NULL" for route in MAIL_ROUTES})
+    return aggregate(registry.where(one_of("route", MAIL_ROUTES)), ["report_id"], **by_route).selectExpr(
         "report_id",
-        first_that_applies({route: F.isnotnull(route) for route in MAIL_ROUTES}).alias("route"),
-        F.coalesce(*MAIL_ROUTES).alias("target"),
-        F.coalesce("top", *MAIL_ROUTES).alias("named_target"),
+        f"{first_route} AS route",
+        f"coalesce({', '.join(MAIL_ROUTES)}) AS target",
+        f"coalesce(top, {', '.join(MAIL_ROUTES)}) AS named_target",
     )
 
 
 def catalog(registry: DataFrame, target_tables: DataFrame) -> DataFrame:
     """Every entry with its table, columns and priority, and whether another entry takes all its mail."""
-    priority = F.nullif(F.array_position(F.lit(list(MAIL_ROUTES)), F.col("route")), F.lit(0)).cast("int")
-    entries = registry.withColumn("priority", priority)
-    best = entries.groupBy("report_id").agg(F.min("priority").alias("best_priority"))
+    priorities = {route: priority for priority, route in enumerate(MAIL_ROUTES, start=1)}
+    entries = with_columns(registry, priority=look_up("route", priorities))
+    best = aggregate(entries, ["report_id"], best_priority="min(priority)")
     resolved = entries.join(best, "report_id").join(target_columns(target_tables), "target", "left")
-    return resolved.select(
+    return resolved.selectExpr(
         "report_id",
         "route",
-        table_name(F.col("target")).alias("table_name"),
+        f"{table_name('target')} AS table_name",
         "priority",
-        F.expr("coalesce(priority > best_priority, false) AS shadowed"),
-        F.array_join("column_names", ",").alias("column_names"),
-        F.array_size("column_names").alias("column_count"),
+        "coalesce(priority > best_priority, false) AS shadowed",
+        "array_join(column_names, ',') AS column_names",
+        "array_size(column_names) AS column_count",
     )

@@ -6,11 +6,11 @@ nothing, so redelivered events need no separate pass.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import day_of
-from adloom.operators.frames import stack
+from adloom.operators.frames import aggregate, stack, with_columns
 from adloom.plans.reach import known_impressions
 
 # 2^13 registers give a standard error of about 1.2%, and 2^14 sampled users one of about 0.8%.
@@ -21,10 +21,7 @@ QUANTILE_ACCURACY = 10_000
 TRAILING_DAYS = (1, 14, 90)
 PRICE_QUANTILES = (50, 90, 99)
 
-
-def audience_sketch() -> Column:
-    """The aggregate that summarises a group's users."""
-    return F.hll_sketch_agg("user_id", REACH_PRECISION)
+AUDIENCE_SKETCH = f"hll_sketch_agg(user_id, {REACH_PRECISION})"
 
 
 def reach_levels(events: DataFrame) -> DataFrame:
@@ -32,27 +29,25 @@ def reach_levels(events: DataFrame) -> DataFrame:
 
     The log is sketched once at the finest level; the others are unions of those sketches.
     """
-    scopes = ("account", "campaign", "ad_group")
-    finest = known_impressions(events).groupBy(*[f"{scope}_id" for scope in scopes]).agg(audience_sketch().alias("users"))
-    variants = [{"scope": F.lit(scope), "scope_id": F.col(f"{scope}_id")} for scope in scopes]
-    levels = stack(finest, [*variants, {"scope": F.lit("all"), "scope_id": F.lit(0)}]).where("scope_id IS NOT NULL")
-    return levels.groupBy("scope", "scope_id").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("reach"))
+    ids = {"account": "account_id", "campaign": "campaign_id", "ad_group": "ad_group_id"}
+    finest = aggregate(known_impressions(events), ids.values(), users=AUDIENCE_SKETCH)
+    scopes = [{"scope": f"'{scope}'", "scope_id": scope_id} for scope, scope_id in (ids | {"all": "0L"}).items()]
+    levels = stack(finest, scopes).where("scope_id IS NOT NULL")
+    return aggregate(levels, ["scope", "scope_id"], reach="hll_sketch_estimate(hll_union_agg(users))")
 
 
 def daily_sketches(events: DataFrame) -> DataFrame:
     """One sketch of the users reached per account and day."""
-    days = known_impressions(events).groupBy("account_id", day_of("event_time").alias("date"))
-    return days.agg(audience_sketch().alias("users"))
+    impressions = with_columns(known_impressions(events), date=day_of("event_time"))
+    return aggregate(impressions, ["account_id", "date"], users=AUDIENCE_SKETCH)
 
 
 def trailing_reach(sketches: DataFrame, spans: Sequence[int] = TRAILING_DAYS) -> DataFrame:
     """From `daily_sketches` alone, each account's reach over the calendar days that end with each day."""
-    calendar = Window.partitionBy("account_id").orderBy(F.unix_date("date"))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg("users").over(calendar.rangeBetween(1 - days, 0))).alias(f"reach_{days}d")
-        for days in spans
-    ]
-    return sketches.select("account_id", "date", *estimates)
+    calendar = Window.partitionBy("account_id").orderBy("day_no")
+    unions = {days: F.hll_union_agg("users").over(calendar.rangeBetween(1 - days, 0)) for days in spans}
+    estimates = [F.hll_sketch_estimate(users).alias(f"reach_{days}d") for days, users in unions.items()]
+    return with_columns(sketches, day_no="unix_date(date)").select("account_id", "date", *estimates)
 
 
 def audience_overlap(events: DataFrame) -> DataFrame:
@@ -60,12 +55,8 @@ def audience_overlap(events: DataFrame) -> DataFrame:
 
     What is paired is one sketch per network, never users or events.
     """
-    audiences = (
-        known_impressions(events)
-        .where("network IS NOT NULL")
-        .groupBy("account_id", "network")
-        .agg(F.theta_sketch_agg("user_id", OVERLAP_PRECISION))
-    )
+    impressions = known_impressions(events).where("network IS NOT NULL")
+    audiences = impressions.groupBy("account_id", "network").agg(F.theta_sketch_agg("user_id", OVERLAP_PRECISION))
     first = audiences.toDF("account_id", "network_a", "users_a")
     second = audiences.toDF("account_id", "network_b", "users_b")
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", OVERLAP_PRECISION))

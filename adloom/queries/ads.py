@@ -3,11 +3,10 @@
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adloom.functions.dates import epoch_minute
 from adloom.jobs import ads_unload
-from adloom.operators.frames import union_by_name
+from adloom.operators.frames import aggregate, union_by_name
 from adloom.plans import ads, ads_checks
 from adloom.plans.accounts import of_active_accounts
 from adloom.queries import DEFAULT_RUN_DAY
@@ -56,12 +55,13 @@ def ads_unload_job(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_R
     """Run a full unload, and show what each of the three tables holds per client."""
     warehouse = Warehouse.scratch(spark)
     ads_unload.run(Landing(spark, data_dir), warehouse, run_day)
-    clients = _loaded_rows(warehouse).groupBy("target", "client_id")
-    return clients.agg(
-        F.count("*").alias("row_count"),
-        F.sum("impressions").alias("impressions"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+    return aggregate(
+        _loaded_rows(warehouse),
+        ["target", "client_id"],
+        row_count="count(*)",
+        impressions="sum(impressions)",
+        first_date="min(date)",
+        last_date="max(date)",
     )
 
 
@@ -83,13 +83,14 @@ def ads_unload_resume(spark: SparkSession, data_dir: str, run_day: date = DEFAUL
 def ads_stream_unload(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Stream the pages into the three tables across restarts, and show what each holds per day."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
-    arrival = epoch_minute("fetched_at") * 60 + F.second("fetched_at")
+    arrival = f"{epoch_minute('fetched_at')} * 60 + second(fetched_at)"
     replay(landing["ads_pages"], arrival, lambda pages: unload_pages(pages, landing["ad_accounts"], warehouse, run_day))
-    days = _loaded_rows(warehouse).groupBy("target", "date")
-    return days.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("client_id").alias("clients"),
-        F.sum("impressions").alias("impressions"),
+    return aggregate(
+        _loaded_rows(warehouse),
+        ["target", "date"],
+        row_count="count(*)",
+        clients="count(DISTINCT client_id)",
+        impressions="sum(impressions)",
     )
 
 
@@ -126,7 +127,9 @@ def _active_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _loaded_rows(warehouse: Warehouse) -> DataFrame:
     """The columns that the three report tables share, with the table's name as `target`."""
     shared = "client_id STRING, date DATE, impressions BIGINT"
-    tables = {report.name: warehouse.read(ads_unload.table_of(report), if_absent=shared) for report in ads.DAILY_REPORTS}
     return union_by_name(
-        table.select(F.lit(name).alias("target"), "client_id", "date", "impressions") for name, table in tables.items()
+        warehouse.read(ads_unload.table_of(report), if_absent=shared).selectExpr(
+            f"'{report.name}' AS target", "client_id", "date", "impressions"
+        )
+        for report in ads.DAILY_REPORTS
     )

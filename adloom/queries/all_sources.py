@@ -1,10 +1,11 @@
 """Queries that span the four sources."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from adloom.functions.sql import one_of
 from adloom.jobs import daily, dashboards, link_reports, mail_morning
 from adloom.operators.inference import apply_types
 from adloom.plans import ads, insights, links, mail
@@ -12,7 +13,7 @@ from adloom.plans.accounts import of_active_accounts
 from adloom.plans.channels import CHANNELS, FIGURES
 from adloom.plans.registry import typed_targets
 from adloom.queries import DEFAULT_RUN_DAY
-from adloom.session import map_concurrently
+from adloom.session import run_concurrently
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
@@ -27,27 +28,24 @@ def cross_channel_daily(spark: SparkSession, data_dir: str, run_day: date = DEFA
     """One daily campaign table over all sources, computing only the five loaded tables that feed it."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
     with Scratch(spark) as scratch:
-        sources = [
-            lambda: _mailed_tables(landing, run_day, scratch),
-            lambda: _linked_tables(landing, run_day) | _fetched_tables(landing, run_day),
-        ]
-        mailed, others = map_concurrently(spark, lambda tables: tables(), sources)
-        dashboards.combine_channels(warehouse, run_day, mailed | others)
+        sources = [partial(tables, landing, run_day, scratch) for tables in (_mailed_tables, _fetched_tables)]
+        mailed, fetched, linked = run_concurrently(spark, *sources, partial(_linked_tables, landing, run_day))
+        dashboards.combine_channels(warehouse, run_day, mailed | fetched | linked)
     return warehouse.read(dashboards.CHANNELS_TABLE)
 
 
-def _fetched_tables(landing: Landing, run_day: date) -> dict[str, DataFrame]:
+def _fetched_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[str, DataFrame]:
     pages = of_active_accounts(landing["ads_pages"], landing["ad_accounts"])
     main_report = ads.MAIN.only("campaign_id", "average_cpm", *FIGURES)
-    records = insights.read_records(insights.plain_lines(landing["insight_lines"], run_day), FIGURES)
+    pull = scratch.stage(insights.pull(landing["insight_lines"], run_day, None, FIGURES))
     return {
         CHANNELS["paged"].table: ads.report_rows(pages, main_report, run_day),
-        CHANNELS["social"].table: insights.plain_lines(insights.refresh_rows(records), table="campaign_daily"),
+        CHANNELS["social"].table: insights.plain_lines(insights.refresh_rows(pull), table="campaign_daily"),
     }
 
 
 def _mailed_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[str, DataFrame]:
-    feeds_channel = F.concat_ws(".", *mail.TABLE_KEY).isin([channel.table for channel in CHANNELS.values()])
+    feeds_channel = one_of("dataset || '.' || table_name", [channel.table for channel in CHANNELS.values()])
     routed = mail_morning.routed_messages(landing, run_day).where(feeds_channel)
     reports = scratch.stage(mail.loadable(mail_morning.sorted_inbox(routed, landing)), partition_by=mail.TABLE_KEY)
     return {

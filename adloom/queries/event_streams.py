@@ -1,13 +1,12 @@
 """The streams over the delivery log, each replayed in order of arrival across restarts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adloom.functions.dates import epoch_minute
-from adloom.operators.frames import union_by_name
+from adloom.operators.frames import aggregate, union_by_name
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
 from adloom.streaming import events
@@ -16,37 +15,39 @@ from adloom.streaming.replay import replay
 
 def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each event once, and count those on time and those late per day and type."""
-    warehouse = _replayed(spark, data_dir, events.land_events)
+    warehouse = _replayed(spark, data_dir, events.land_events, ["*"])
     tables = {"on_time": events.ON_TIME_TABLE, "late": events.LATE_TABLE}
     landed = union_by_name(
         warehouse.read(table, if_absent="date DATE, event_type STRING").selectExpr("date", "event_type", f"1 AS {kind}")
         for kind, table in tables.items()
     )
-    return landed.groupBy("date", "event_type").agg(*[F.count(kind).alias(kind) for kind in tables])
+    return aggregate(landed, ["date", "event_type"], on_time="count(on_time)", late="count(late)")
 
 
 def stream_daily_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each campaign's daily impressions, reach, clicks and spend current, and show the final table."""
-    warehouse = _replayed(spark, data_dir, events.keep_daily_insights)
+    warehouse = _replayed(spark, data_dir, events.keep_daily_insights, events.DAILY_INPUT)
     return warehouse.read(events.DAILY_TABLE, if_absent=events.DAILY_SCHEMA).drop("week")
 
 
 def stream_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit conversions as events arrive, and total the final credits per account, day and campaign."""
-    warehouse = _replayed(spark, data_dir, events.keep_attribution)
+    warehouse = _replayed(spark, data_dir, events.keep_attribution, events.ATTRIBUTION_INPUT)
     credits = warehouse.read(events.CREDITS_TABLE, if_absent=events.CREDITS_SCHEMA)
-    return credits.groupBy("account_id", "date", "attribution", "campaign_id").agg(
-        F.count("*").alias("conversions"), F.expr("coalesce(sum(action_value), 0) AS conversions_value")
-    )
+    keys = ["account_id", "date", "attribution", "campaign_id"]
+    return aggregate(credits, keys, conversions="count(*)", conversions_value="coalesce(sum(action_value), 0)")
 
 
 def stream_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running estimate of each campaign's total reach, and show the final estimates."""
-    warehouse = _replayed(spark, data_dir, events.keep_campaign_reach)
+    warehouse = _replayed(spark, data_dir, events.keep_campaign_reach, events.REACH_INPUT)
     return warehouse.read(events.REACH_TABLE, if_absent=events.REACH_SCHEMA)
 
 
-def _replayed(spark: SparkSession, data_dir: str, load: Callable[[DataFrame, Warehouse], DataStreamWriter]) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    replay(Landing(spark, data_dir)["ad_events"], epoch_minute("received_at"), lambda stream: load(stream, warehouse))
+def _replayed(
+    spark: SparkSession, data_dir: str, load: Callable[[DataFrame, Warehouse], DataStreamWriter], columns: Sequence[str]
+) -> Warehouse:
+    """A new warehouse after every event, with the columns that the stream reads, has gone through it."""
+    log, warehouse = Landing(spark, data_dir)["ad_events"].select(*columns), Warehouse.scratch(spark)
+    replay(log, epoch_minute("received_at"), lambda stream: load(stream, warehouse))
     return warehouse

@@ -3,11 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adloom.functions.dates import DateRange
 from adloom.jobs import insights_refresh
-from adloom.operators.frames import empty_frame, union_by_name
+from adloom.operators.frames import aggregate, empty_frame, union_by_name, with_columns
 from adloom.plans import insights, insights_checks, media_plan
 from adloom.queries import DEFAULT_RUN_DAY
 from adloom.sinks.scratch import materialise
@@ -31,7 +30,7 @@ def insights_read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insights_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per action of each record; the load log counts the rows with a malformed figure."""
-    malformed = {f"malformed_{name}": F.isnull(name) for name in ("value", "pc", "pv")}
+    malformed = {f"malformed_{name}": f"{name} IS NULL" for name in ("value", "pc", "pv")}
     actions = Write("insights_actions.actions", insights.action_rows(_lines(spark, data_dir)), counts=malformed)
     warehouse = Warehouse.scratch(spark)
     warehouse.load("insights_actions", "all pulls", [actions])
@@ -48,7 +47,7 @@ def insights_refresh_job(spark: SparkSession, data_dir: str, run_day: date = DEF
     warehouse = Warehouse.scratch(spark)
     insights_refresh.run(Landing(spark, data_dir), warehouse, run_day)
     return union_by_name(
-        warehouse.read(f"{insights_refresh.DATASET}.{name}").select(F.lit(name).alias("target"), "*")
+        warehouse.read(f"{insights_refresh.DATASET}.{name}").selectExpr(f"'{name}' AS target", "*")
         for name in insights.REFRESH_TABLES
     )
 
@@ -66,13 +65,13 @@ def insights_window_replace(spark: SparkSession, data_dir: str, run_day: date =
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
     insights_refresh.import_history(landing["stored_insights"], warehouse)
     insights_refresh.replace_recent_days(landing, warehouse, run_day)
-    refreshed = DateRange.from_preset(insights_refresh.RECENT_DAYS, run_day).holds_day(F.col("date_start"))
-    days = warehouse.read(insights_refresh.HISTORY_TABLE).groupBy("account_id", "date_start")
-    return days.agg(
-        F.count("*").alias("row_count"),
-        F.sum("impressions").alias("impressions"),
-        F.sum("spend").alias("spend"),
-        refreshed.alias("refreshed"),
+    return aggregate(
+        warehouse.read(insights_refresh.HISTORY_TABLE),
+        ["account_id", "date_start"],
+        row_count="count(*)",
+        impressions="sum(impressions)",
+        spend="sum(spend)",
+        refreshed=DateRange.from_preset(insights_refresh.RECENT_DAYS, run_day).holds_day("date_start"),
     )
 
 
@@ -83,7 +82,8 @@ def insights_breakdown_job(spark: SparkSession, data_dir: str, run_day: date = D
     for loaded in insights_refresh.load_breakdowns(Landing(spark, data_dir), warehouse, run_day):
         breakdown = loaded.table.partition(".")[2]
         common_names = {name: common for common, name in insights.segment_names(breakdown).items()}
-        tables.append(warehouse.read(loaded.table).withColumnsRenamed(common_names).withColumn("breakdown", F.lit(breakdown)))
+        table = warehouse.read(loaded.table).withColumnsRenamed(common_names)
+        tables.append(with_columns(table, breakdown=f"'{breakdown}'"))
     return union_by_name(tables)
 
 
@@ -97,15 +97,15 @@ def insights_infer_types(spark: SparkSession, data_dir: str, run_day: date = DEF
 def insights_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all pulls into the daily ad set table across restarts, and show that table."""
     warehouse = Warehouse.scratch(spark)
-    replay(_lines(spark, data_dir), F.col("line_id"), lambda lines: insights_stream.upsert_lines(lines, warehouse))
+    replay(_lines(spark, data_dir), "line_id", lambda lines: insights_stream.upsert_lines(lines, warehouse))
     return insights_stream.current_table(warehouse)
 
 
 def insights_active_accounts(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """The accounts that answered the day's first pull, so that later pulls can skip idle ones."""
     landing = Landing(spark, data_dir)
-    records = insights.read_records(insights.plain_lines(landing["insight_lines"], run_day, "adset_daily"), columns=[])
-    return insights_checks.answering_accounts(landing["ad_accounts"], insights.current_records(records))
+    pull = insights.pull(landing["insight_lines"], run_day, "adset_daily", columns=[])
+    return insights_checks.answering_accounts(landing["ad_accounts"], pull)
 
 
 def insights_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +128,8 @@ def insights_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insights_level_reconciliation(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Whether the four refreshed tables tell the same story for each campaign."""
-    records = insights.read_records(insights.plain_lines(_lines(spark, data_dir), run_day), ["impressions", "reach"])
-    return insights_checks.reconcile_levels(insights.refresh_rows(records))
+    pull = insights.pull(_lines(spark, data_dir), run_day, None, ["impressions", "reach"])
+    return insights_checks.reconcile_levels(insights.refresh_rows(materialise(pull)))
 
 
 def campaign_action_costs(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:

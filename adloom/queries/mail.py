@@ -3,13 +3,13 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adloom.functions.dates import epoch_minute
+from adloom.functions.sql import literal
 from adloom.jobs import mail_morning
 from adloom.jobs.mail_morning import routed_messages
-from adloom.operators.cells import columns_to_cells, null_cells
-from adloom.operators.frames import empty_frame, union_by_name
+from adloom.operators.cells import columns_to_cells, count_nulls
+from adloom.operators.frames import aggregate, empty_frame, union_by_name
 from adloom.plans import mail, mail_checks, mail_ledger
 from adloom.plans.registry import RESERVED_NAMES
 from adloom.queries import DEFAULT_RUN_DAY
@@ -27,7 +27,8 @@ _LOADED_ROW = "dataset STRING, table_name STRING, file_date DATE, message_id STR
 
 def mail_message_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report id, name, file and time stamp of each labelled message, in English or Russian."""
-    return mail.message_metadata(Landing(spark, data_dir)["mail_messages"]).drop("received_on")
+    metadata = mail.message_metadata(Landing(spark, data_dir)["mail_messages"])
+    return mail.each_message_once(metadata).drop("received_on")
 
 
 def mail_routing(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
@@ -73,7 +74,7 @@ def mail_morning_job(spark: SparkSession, data_dir: str, run_day: date = DEFAULT
     warehouse = Warehouse.scratch(spark)
     no_cells = empty_frame(spark, _CELL)
     cells = [
-        columns_to_cells(_labelled(warehouse, table.name), no_cells.columns[:4], table.labels)
+        columns_to_cells(warehouse.read(table.name), [*_naming(table.name), "message_id", "row_no"], table.labels)
         for table in mail_morning.run(Landing(spark, data_dir), warehouse, run_day)
     ]
     return union_by_name([no_cells, *cells]).select(*no_cells.columns)
@@ -117,8 +118,7 @@ def mail_alerts(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_
 
 def mail_run_summary(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Per route, the numbered tables that the morning run loads, with their reports and rows."""
-    landing = Landing(spark, data_dir)
-    return mail_checks.run_summary(_reports(landing, run_day).where("status = 'fresh' AND outcome = 'ok'"))
+    return mail_checks.run_summary(mail.loadable(_inbox(spark, data_dir, run_day)))
 
 
 def mail_missing_reports(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
@@ -148,22 +148,22 @@ def _inbox(spark: SparkSession, data_dir: str, run_day: date) -> DataFrame:
     return mail_morning.sorted_inbox(routed_messages(landing, run_day), landing)
 
 
-def _labelled(warehouse: Warehouse, table: str) -> DataFrame:
-    """A report table with its own name in two more columns."""
-    dataset, _, name = table.partition(".")
-    return warehouse.read(table).withColumns({"dataset": F.lit(dataset), "table_name": F.lit(name)})
+def _naming(table: str) -> list[str]:
+    """A table's dataset and name as two constant columns."""
+    return [f"{literal(part)} AS {column}" for part, column in zip(table.split(".", 1), mail.TABLE_KEY)]
 
 
 def _contents_by_day(warehouse: Warehouse) -> DataFrame:
     """The reports, rows and null cells of each report table, per day of the files they came from."""
     rows = [empty_frame(warehouse.spark, _LOADED_ROW)]
     for name in warehouse.tables(*mail.DATASETS):
-        table = _labelled(warehouse, name)
-        nulls = null_cells(column for column in table.columns if column not in RESERVED_NAMES)
-        rows.append(table.select(*rows[0].columns[:-1], nulls.alias("null_cells")))
-    days = union_by_name(rows).groupBy(*mail.TABLE_KEY, "file_date")
-    return days.agg(
-        F.count_distinct("message_id").alias("reports"),
-        F.count("*").alias("row_count"),
-        F.sum("null_cells").alias("null_cells"),
+        table = warehouse.read(name)
+        nulls = count_nulls(column for column in table.columns if column not in RESERVED_NAMES)
+        rows.append(table.selectExpr(*_naming(name), "file_date", "message_id", f"{nulls} AS null_cells"))
+    return aggregate(
+        union_by_name(rows),
+        [*mail.TABLE_KEY, "file_date"],
+        reports="count(DISTINCT message_id)",
+        row_count="count(*)",
+        null_cells="sum(null_cells)",
     )

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from adloom.functions.sql import literal
 from adloom.jobs import download_reports, link_reports
-from adloom.operators.cells import VALUE_COLUMNS, columns_to_cells, null_cells
-from adloom.operators.frames import empty_frame, union_by_name
+from adloom.operators.cells import VALUE_COLUMNS, columns_to_cells, count_nulls
+from adloom.operators.frames import aggregate, empty_frame, union_by_name
 from adloom.plans import downloads, links, registry
 from adloom.plans.registry import RESERVED_NAMES, TargetTable
 from adloom.queries import DEFAULT_RUN_DAY
@@ -24,7 +24,7 @@ def registry_catalog(spark: SparkSession, data_dir: str, run_day: date = DEFAULT
     """Each registry entry with its table, columns and priority; the load log counts those without columns."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
     entries = registry.catalog(landing["report_registry"], landing["target_tables"])
-    catalog = Write("ops.registry_catalog", entries, counts={"without_columns": F.isnull("column_names")})
+    catalog = Write("ops.registry_catalog", entries, counts={"without_columns": "column_names IS NULL"})
     warehouse.load("registry_catalog", run_day, [catalog])
     return warehouse.read(catalog.table)
 
@@ -41,7 +41,7 @@ def link_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each linked report's latest file fits its table in width and types."""
-    return links.check_latest_files(*_files_and_registry(spark, data_dir)).drop("fetched_at", "rows")
+    return links.check_latest_files(*_files_and_registry(spark, data_dir)).drop("fetched_at", "records")
 
 
 def link_reports_job(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
@@ -65,22 +65,22 @@ def link_clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def download_clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each downloaded report as a clean CSV file, and show its text or why it has none."""
-    return _exported(downloads.clean_csv(*_files_and_registry(spark, data_dir)).drop("typed_target"))
+    return _exported(downloads.clean_csv(downloads.downloaded_files(*_files_and_registry(spark, data_dir))))
 
 
 def link_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream linked files into their tables across restarts, and show which file each report ends up with."""
     files, entries, target_tables = _files_and_registry(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    replay(files, F.col("file_id"), lambda stream: link_stream.keep_current(stream, entries, target_tables, warehouse))
+    replay(files, "file_id", lambda stream: link_stream.keep_current(stream, entries, target_tables, warehouse))
 
     rows = [empty_frame(spark, "report_id STRING, target STRING, file_id BIGINT, null_cells INT")]
     for name in warehouse.tables(link_stream.DATASET):
-        table, target = warehouse.read(name), F.lit(name.partition(".")[2])
-        nulls = null_cells(column for column in table.columns if column not in RESERVED_NAMES)
-        rows.append(table.select("report_id", target.alias("target"), "file_id", nulls.alias("null_cells")))
-    reports = union_by_name(rows).groupBy("report_id", "target", "file_id")
-    return reports.agg(F.count("*").alias("row_count"), F.sum("null_cells").alias("null_cells"))
+        table, target = warehouse.read(name), literal(name.partition(".")[2])
+        nulls = count_nulls(column for column in table.columns if column not in RESERVED_NAMES)
+        rows.append(table.selectExpr("report_id", f"{target} AS target", "file_id", f"{nulls} AS null_cells"))
+    report = ["report_id", "target", "file_id"]
+    return aggregate(union_by_name(rows), report, row_count="count(*)", null_cells="sum(null_cells)")
 
 
 def _files_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -97,10 +97,10 @@ def _exported(cleaned: DataFrame) -> DataFrame:
 
 def _cells(warehouse: Warehouse, dataset: str, tables: Sequence[TargetTable], origin: dict[str, str]) -> DataFrame:
     """Every cell of the tables, with its target, the `origin` columns of the given types, and its place."""
-    kept = {"target": "STRING", **origin, "row_no": "INT"}
-    columns = kept | {"col_no": "INT", "column_name": "STRING"} | {name: kind for kind, name in VALUE_COLUMNS.items()}
-    cells = [empty_frame(warehouse.spark, ", ".join(f"{name} {kind}" for name, kind in columns.items()))]
+    place = {"target": "STRING", **origin, "row_no": "INT", "col_no": "INT", "column_name": "STRING"}
+    columns = place | {name: data_type for data_type, name in VALUE_COLUMNS.items()}
+    cells = [empty_frame(warehouse.spark, ", ".join(f"{name} {data_type}" for name, data_type in columns.items()))]
     for table in tables:
-        rows = warehouse.read(f"{dataset}.{table.name}").withColumn("target", F.lit(table.name))
-        cells.append(columns_to_cells(rows, list(kept), table.labels))
+        keep = [f"{literal(table.name)} AS target", *origin, "row_no"]
+        cells.append(columns_to_cells(warehouse.read(f"{dataset}.{table.name}"), keep, table.labels))
     return union_by_name(cells)

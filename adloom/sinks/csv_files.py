@@ -1,9 +1,15 @@
 """CSV files for people and tools outside the warehouse. Each export needs a folder that doesn't exist yet."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+from adloom.functions.text import extract
+from adloom.sinks.folder import Folder
+
+_FILE_ID_IN_PATH = r"(-?\d+)(?:\.csv|/part-[^/]*)$"
 
 
 def write_csv(rows: DataFrame, folder: str, header: Sequence[str] | None = None) -> None:
@@ -12,11 +18,43 @@ def write_csv(rows: DataFrame, folder: str, header: Sequence[str] | None = None)
     named.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def write_report_files(reports: DataFrame, folder: str, keys: Sequence[str] = ("file_id",)) -> None:
-    """Write each non-null `csv_text` as a UTF-8 file of its own, in a sub-folder such as `file_id=17`.
+def write_report_files(reports: DataFrame, folder: str, group_by: str | None = None) -> None:
+    """Write each non-null `csv_text` as the UTF-8 file `<file_id>.csv`, in a sub-folder per `group_by` value.
 
-    Creating a file costs more than filling it, so the reports are first spread over all tasks.
+    Spark's writer can't name its files, and a folder per report is slow to commit and to list. So the
+    tasks write the files themselves; one that is retried writes the same bytes to the same names.
+    Only on a file system that Arrow can't open does each report get a folder `file_id=<id>` instead.
+    Either way `_SUCCESS` appears last.
     """
-    texts = reports.where(F.isnotnull("csv_text")).select(*keys, "csv_text")
-    tasks = reports.sparkSession.sparkContext.defaultParallelism
-    texts.repartition(tasks, *keys).write.partitionBy(*keys).text(folder)
+    destination = Folder(reports.sparkSession, folder)
+    if destination.exists("."):
+        raise FileExistsError(destination.path)
+    sub_folder = [f"regexp_replace({group_by}, '[^A-Za-z0-9_]', '-') AS {group_by}"] if group_by else []
+    texts = reports.where("csv_text IS NOT NULL").selectExpr(*sub_folder, "file_id", "csv_text")
+    try:
+        files, root = FileSystem.from_uri(destination.path)
+    except (ValueError, OSError, NotImplementedError):
+        texts.write.partitionBy(*texts.columns[:-1]).text(destination.path)
+        return
+
+    # The function is self-contained, so executors can run it without having this package installed.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = set()
+        for report in (report for batch in batches for report in batch.to_pylist()):
+            parent = f"{root}/{group_by}={report[group_by]}" if group_by else root
+            if parent not in made:
+                files.create_dir(parent)
+                made.add(parent)
+            with files.open_output_stream(f"{parent}/{report['file_id']}.csv") as stream:
+                stream.write(report["csv_text"].encode())
+        return iter(())
+
+    texts.mapInArrow(write, "file_id BIGINT").write.format("noop").mode("append").save()
+    destination.create_marker("_SUCCESS")
+
+
+def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_id` and `csv_text` of each file that `write_report_files` wrote."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    file_id = extract("_metadata.file_path", _FILE_ID_IN_PATH)
+    return files.selectExpr(f"bigint({file_id}) AS file_id", "value AS csv_text")

@@ -42,6 +42,10 @@ class Folder:
             stream.close()
         return self.move(draft, name)
 
+    def create_marker(self, name: str) -> None:
+        """Make an empty file."""
+        self._files.create(self._at(name), False).close()
+
     def move(self, name: str, new_name: str) -> bool:
         """Rename a file or sub-folder. False if the new name is taken."""
         destination = self._at(new_name)

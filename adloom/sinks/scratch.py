@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.sinks.folder import Folder
@@ -44,10 +44,10 @@ class Scratch(Folder):
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def stage_and_count(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    def stage_and_count(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
         """Like `stage`, and count the rows that meet `condition` in the same pass."""
         observation = Observation()
-        staged = self.stage(rows.observe(observation, F.count_if(condition).alias("matches")))
+        staged = self.stage(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
         return staged, observation.get["matches"]
 
     def __enter__(self) -> "Scratch":

@@ -15,13 +15,14 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from enum import StrEnum
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.operators.frames import empty_frame
-from adloom.session import map_concurrently
+from adloom.session import run_concurrently
 from adloom.sinks.folder import Folder
 from adloom.sinks.scratch import Scratch
 
@@ -48,8 +49,8 @@ class Mode(StrEnum):
 class Write:
     """Rows for the table 'dataset.name'.
 
-    `partition_by` names a date or integer column. `partitions` are replaced even if they get no
-    rows. `counts` are named conditions whose matches are counted while writing, for the load log.
+    `partition_by` names a date or integer column, and `partitions` the values of it that the rows are
+    for, if known. `counts` are named conditions whose matches are counted while writing, for the load log.
     """
 
     table: str
@@ -57,7 +58,7 @@ class Write:
     mode: Mode = Mode.REPLACE
     partition_by: str | None = None
     partitions: Collection = ()
-    counts: Mapping[str, Column] = field(default_factory=dict)
+    counts: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -158,7 +159,7 @@ class Warehouse:
         """Write all tables side by side and publish them together. If one write fails, no table changes."""
         if len({write.table for write in writes}) < len(writes):
             raise ValueError(f"{job} writes a table twice: {sorted(write.table for write in writes)}")
-        written = map_concurrently(self.spark, self._write_files, writes)
+        written = run_concurrently(self.spark, *[partial(self._write_files, write) for write in writes])
         self._publish(job, str(load_id), written)
         for item in written:
             log.info("%s %s: %s", job, load_id, json.dumps(asdict(item.loaded)))
@@ -181,11 +182,13 @@ class Warehouse:
 
     def _write_files(self, write: Write) -> _Written:
         folder = f"{_table_folder(write.table)}/write_id=w{uuid.uuid4().hex}"
-        # Rebalancing gathers a small partition into one file and spreads a hot one over many tasks.
-        rows = write.rows.hint("rebalance", write.partition_by) if write.partition_by else write.rows
+        rows = write.rows
+        if write.partition_by and len(write.partitions) != 1:
+            # This gathers a small partition into one file and spreads a hot one over many tasks.
+            rows = rows.hint("rebalance", write.partition_by)
         observation = Observation()
-        tallies = [F.count_if(condition).alias(name) for name, condition in write.counts.items()]
-        observed = rows.observe(observation, F.count("*").alias("row_count"), *tallies)
+        tallies = [F.expr(f"count_if({condition}) AS {name}") for name, condition in write.counts.items()]
+        observed = rows.observe(observation, F.expr("count(*) AS row_count"), *tallies)
         observed.write.parquet(f"{self.root}/{folder}", partitionBy=write.partition_by)
         counts = dict(observation.get)
         loaded = Loaded(write.table, write.mode, counts.pop("row_count"), len(write.rows.columns), counts)

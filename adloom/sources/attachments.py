@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.text import first_that_applies, strip
-from adloom.operators.frames import with_costly_column
+from adloom.functions.sql import first_that_applies
+from adloom.functions.text import matches, strip
+from adloom.operators.frames import with_columns, with_costly_column
 
 CSV_TYPE = "text/csv"
 ZIP_TYPE = "application/zip"
+_URL_SAFE_BASE64 = r"\A[A-Za-z0-9_-]*+={0,2}\z"
 
 
 def decode_attachments(attachments: DataFrame) -> DataFrame:
@@ -16,20 +18,17 @@ def decode_attachments(attachments: DataFrame) -> DataFrame:
     The status is 'bad_type' for anything but CSV and ZIP, 'undecodable' for broken base64, ZIP or
     UTF-8, and otherwise 'ok'. Only the bytes of archives are handed to Python.
     """
-    file_type = F.col("file_type")
-    data = _from_url_safe_base64(F.col("data_b64"))
-    content = F.when(file_type == CSV_TYPE, data).otherwise(_first_zip_entry(F.when(file_type == ZIP_TYPE, data)))
-    decoded = with_costly_column(attachments, "report_text", strip(F.try_validate_utf8(content.cast("string"))))
-    status = first_that_applies(
-        {"bad_type": ~file_type.isin(CSV_TYPE, ZIP_TYPE), "undecodable": F.isnull("report_text")}, otherwise="ok"
-    )
-    return decoded.withColumn("decode_status", status).drop("file_type", "data_b64")
-
-
-def _from_url_safe_base64(text: Column) -> Column:
-    digits = F.rtrim(text, F.lit("="))
-    standard = F.replace(F.replace(digits, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
-    return F.when(text.rlike(r"\A[A-Za-z0-9_-]*+={0,2}\z"), F.try_to_binary(standard, F.lit("base64")))
+    data = _from_url_safe_base64("data_b64")
+    unzipped = _first_zip_entry(F.expr(f"if(file_type = '{ZIP_TYPE}', {data}, NULL)"))
+    text = strip(f"try_validate_utf8(string(if(file_type = '{CSV_TYPE}', {data}, unzipped)))")
+    decoded = with_costly_column(attachments.withColumn("unzipped", unzipped), "report_text", text)
+    rules = {"bad_type": f"file_type NOT IN ('{CSV_TYPE}', '{ZIP_TYPE}')", "undecodable": "report_text IS NULL"}
+    return with_columns(decoded, decode_status=first_that_applies(rules, "ok")).drop("file_type", "data_b64", "unzipped")
+
+
+def _from_url_safe_base64(text: str) -> str:
+    standard = f"replace(replace(trim(TRAILING '=' FROM {text}), '-', '+'), '_', '/')"
+    return f"if({matches(text, _URL_SAFE_BASE64)}, try_to_binary({standard}, 'base64'), NULL)"
 
 
 def _first_zip_entry(archive: Column) -> Column:

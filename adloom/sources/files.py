@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 from adloom.operators.numbering import number_rows
 
 
-def read_report_texts(spark: SparkSession, folder: str, folder_columns: str | None = None) -> DataFrame:
-    """One row per file below `folder`: its `path` and its whole text as `body`.
-
-    Sub-folders named `column=value` become columns; `folder_columns` declares their types as DDL.
-    """
-    schema = ", ".join(filter(None, ["value STRING", folder_columns]))
-    files = spark.read.schema(schema).text(folder, wholetext=True)
-    return files.withColumn("path", F.col("_metadata.file_path")).withColumnRenamed("value", "body")
-
-
 def read_report_folder(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     """A folder of report files in the shape of the landed table `report_files`.
 

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.sources.schemas import SCHEMAS
 
+# JSON compresses so well that a small file of it keeps one task busy for long. While such a table
+# has fewer splits than there are cores, it is spread over them by this unique column.
+_COSTLY_TO_PARSE = {"insight_lines": "line_id"}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -24,7 +28,11 @@ class Landing:
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.overrides:
             return self.overrides[table]
-        return self.spark.read.load(self._path(table), self.file_format, SCHEMAS[table])
+        rows = self.spark.read.load(self._path(table), self.file_format, SCHEMAS[table])
+        cores = self.spark.sparkContext.defaultParallelism
+        if table in _COSTLY_TO_PARSE and rows.rdd.getNumPartitions() < cores:
+            return rows.repartition(cores, _COSTLY_TO_PARSE[table])
+        return rows
 
     def stream(self, table: str, max_files_per_batch: int = 1000) -> DataFrame:
         """The table's folder as a stream of the files that land in it."""

@@ -3,13 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adloom.functions.dates import day_of
 from adloom.jobs.ads_unload import report_writes
+from adloom.operators.frames import with_columns
 from adloom.plans.accounts import of_active_accounts
-from adloom.plans.ads import DAILY_REPORTS
+from adloom.plans.ads import DAILY_REPORTS, of_reports
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.streaming.micro_batch import load_each_batch, not_yet_stored
@@ -28,5 +28,5 @@ def unload_pages(pages: DataFrame, accounts: DataFrame, warehouse: Warehouse, ru
             Write(PAGES_TABLE, new_pages.select("page_id", "fetched_on").distinct(), Mode.APPEND, "fetched_on"),
         ]
 
-    wanted = pages.where(F.col("report").isin([report.name for report in DAILY_REPORTS]))
-    return load_each_batch(wanted.withColumn("fetched_on", day_of("fetched_at")), warehouse, "ads_stream", writes_for)
+    wanted = with_columns(of_reports(pages, DAILY_REPORTS), fetched_on=day_of("fetched_at"))
+    return load_each_batch(wanted, warehouse, "ads_stream", writes_for)

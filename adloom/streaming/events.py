@@ -4,20 +4,23 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.functions.dates import day_of, week_of
-from adloom.operators.frames import list_partitions
-from adloom.operators.keys import absent_from
+from adloom.functions.dates import day_of, week_of, weeks_holding
+from adloom.functions.sql import one_of
+from adloom.operators.frames import aggregate, partition_values, with_columns
+from adloom.operators.keys import absent_from, present_in
 from adloom.plans import attribution
 from adloom.plans.metrics import event_facts, summarise
 from adloom.plans.reach import known_impressions
-from adloom.plans.sketches import audience_sketch
+from adloom.plans.sketches import AUDIENCE_SKETCH
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.streaming.micro_batch import load_each_batch, not_yet_stored
 
+IS_LATE = "received_at - event_time > INTERVAL 24 HOURS"
+_EVENT = ("event_id", "event_time", "received_at", "event_type")
+
 ON_TIME_TABLE = "events.on_time"
 LATE_TABLE = "events.late"
 
@@ -25,21 +28,22 @@ FACTS_TABLE = "events_live.campaign_facts"
 DAILY_TABLE = "events_live.campaign_daily"
 CAMPAIGN_DAY = ("account_id", "campaign_id", "date")
 DAILY_METRICS = ("impressions", "reach", "frequency", "clicks", "inline_link_clicks", "spend")
+DAILY_INPUT = (*_EVENT, "account_id", "campaign_id", "user_id", "action_type", "cost_micros")
 DAILY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, date DATE, impressions BIGINT, reach BIGINT,
     frequency DOUBLE, clicks BIGINT, inline_link_clicks BIGINT, spend DOUBLE, week DATE"""
 
 JOURNEYS_TABLE = "events_live.journeys"
 CREDITS_TABLE = "events_live.conversion_credits"
 SET_ASIDE_TABLE = "events_live.too_late_for_credit"
+ATTRIBUTION_INPUT = (*_EVENT, *attribution.PERSON, "campaign_id", "ad_group_id", "action_type", "action_value")
 CREDITS_SCHEMA = """conversion_id BIGINT, account_id BIGINT, user_id BIGINT, event_time TIMESTAMP_NTZ,
     action_type STRING, action_value DOUBLE, attribution STRING, touch_id BIGINT, campaign_id BIGINT,
     ad_group_id BIGINT, date DATE, week DATE"""
 
 REACH_TABLE = "events_live.campaign_reach"
+REACH_INPUT = ("event_time", "received_at", "event_type", "campaign_id", "user_id")
 REACH_SCHEMA = "campaign_id BIGINT, first_date DATE, last_date DATE, reach BIGINT"
 
-IS_LATE = "received_at - event_time > INTERVAL 24 HOURS"
-
 
 def land_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Store each event once: in the main table, or in the late one if it took more than a day to arrive."""
@@ -61,20 +65,18 @@ def keep_daily_insights(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        arrived = scratch.stage(event_facts(batch, CAMPAIGN_DAY, DAILY_METRICS))
-        days = list_partitions(arrived, "date")
-        touched = arrived.select(*CAMPAIGN_DAY).distinct()
-        known = warehouse.read(FACTS_TABLE, days, arrived.schema).join(touched, list(CAMPAIGN_DAY), "left_semi")
-        figures = summarise(arrived.unionByName(known).distinct(), CAMPAIGN_DAY, DAILY_METRICS)
-        untouched = absent_from(warehouse.read(DAILY_TABLE, _weeks(days), DAILY_SCHEMA), touched, CAMPAIGN_DAY)
-        daily = untouched.unionByName(figures.withColumn("week", week_of("date")))
+        facts = event_facts(batch, CAMPAIGN_DAY, DAILY_METRICS)
+        arrived = scratch.stage(with_columns(facts, week=week_of("date")))
+        days = partition_values(arrived, "date")
+        known = present_in(_stored_days(warehouse, FACTS_TABLE, days, arrived), arrived, CAMPAIGN_DAY)
+        figures = summarise(arrived.unionByName(known).distinct(), ["week", *CAMPAIGN_DAY], DAILY_METRICS)
+        untouched = absent_from(warehouse.read(DAILY_TABLE, weeks_holding(days), DAILY_SCHEMA), arrived, CAMPAIGN_DAY)
         return [
-            Write(FACTS_TABLE, arrived, Mode.APPEND, "date"),
-            Write(DAILY_TABLE, daily, Mode.REPLACE_PARTITIONS, "week"),
+            Write(FACTS_TABLE, arrived, Mode.APPEND, "week"),
+            Write(DAILY_TABLE, untouched.unionByName(figures), Mode.REPLACE_PARTITIONS, "week"),
         ]
 
-    needed = ["event_id", "event_time", "event_type", "account_id", "campaign_id", "user_id", "action_type", "cost_micros"]
-    campaign_events = events.where("campaign_id IS NOT NULL").select(*needed)
+    campaign_events = events.where("campaign_id IS NOT NULL").select(*DAILY_INPUT)
     return load_each_batch(campaign_events, warehouse, "daily_insights_stream", writes_for)
 
 
@@ -86,27 +88,22 @@ def keep_attribution(events: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     """
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        batch = scratch.stage(batch)
         arrived = batch.where(f"NOT {IS_LATE} AND ({attribution.IS_TOUCH} OR {attribution.IS_CONVERSION})")
-        arrived = arrived.drop("received_at", "week")
-        open_days = _shifted(list_partitions(arrived, "date"), 0, 1)
-        people = arrived.select(*attribution.PERSON).distinct()
-        journeys = warehouse.read(JOURNEYS_TABLE, _shifted(open_days, -1, 0), arrived.schema)
-        known = journeys.join(people, list(attribution.PERSON), "left_semi")
-        credits = _with_calendar(attribution.last_touch(arrived.unionByName(known)))
-        credits = scratch.stage(credits.where(F.col("date").isin(open_days)))
-        unchanged = absent_from(warehouse.read(CREDITS_TABLE, _weeks(open_days), CREDITS_SCHEMA), credits, ["conversion_id"])
+        arrived = scratch.stage(arrived.drop("received_at"))
+        open_days = _shifted(partition_values(arrived, "date"), 0, 1)
+        journeys = _stored_days(warehouse, JOURNEYS_TABLE, _shifted(open_days, -1, 0), arrived)
+        credits = attribution.last_touch(arrived.unionByName(present_in(journeys, arrived, attribution.PERSON)))
+        credits = scratch.stage(_with_calendar(credits).where(one_of("date", open_days)))
+        earlier_credits = warehouse.read(CREDITS_TABLE, weeks_holding(open_days), CREDITS_SCHEMA)
+        unchanged = earlier_credits.join(credits, "conversion_id", "left_anti")
         return [
-            Write(JOURNEYS_TABLE, arrived, Mode.APPEND, "date"),
+            Write(JOURNEYS_TABLE, arrived, Mode.APPEND, "week"),
             Write(CREDITS_TABLE, unchanged.unionByName(credits), Mode.REPLACE_PARTITIONS, "week"),
             _append_once(batch.where(IS_LATE), warehouse, SET_ASIDE_TABLE, "week"),
         ]
 
-    needed = events.select(
-        *("event_id", "event_time", "received_at", "event_type", *attribution.PERSON),
-        *("campaign_id", "ad_group_id", "action_type", "action_value"),
-    )
-    return load_each_batch(_with_calendar(needed), warehouse, "attribution_stream", writes_for)
+    dated_events = _with_calendar(events.select(*ATTRIBUTION_INPUT))
+    return load_each_batch(dated_events, warehouse, "attribution_stream", writes_for)
 
 
 def keep_campaign_reach(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -114,29 +111,32 @@ def keep_campaign_reach(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
     def writes_for(changed: DataFrame, scratch: Scratch) -> list[Write]:
         changed = scratch.stage(changed)
-        unchanged = absent_from(warehouse.read(REACH_TABLE, if_absent=REACH_SCHEMA), changed, ["campaign_id"])
+        unchanged = warehouse.read(REACH_TABLE, if_absent=REACH_SCHEMA).join(changed, "campaign_id", "left_anti")
         return [Write(REACH_TABLE, unchanged.unionByName(changed))]
 
-    campaigns = known_impressions(events).where("campaign_id IS NOT NULL").groupBy("campaign_id")
-    reach = campaigns.agg(
-        F.min(day_of("event_time")).alias("first_date"),
-        F.max(day_of("event_time")).alias("last_date"),
-        F.hll_sketch_estimate(audience_sketch()).alias("reach"),
+    reach = aggregate(
+        known_impressions(events.select(*REACH_INPUT)).where("campaign_id IS NOT NULL"),
+        ["campaign_id"],
+        first_date=day_of("min(event_time)"),
+        last_date=day_of("max(event_time)"),
+        reach=f"hll_sketch_estimate({AUDIENCE_SKETCH})",
     )
     return load_each_batch(reach, warehouse, "campaign_reach_stream", writes_for).outputMode("update")
 
 
 def _append_once(events: DataFrame, warehouse: Warehouse, table: str, partition_by: str) -> Write:
-    return Write(table, not_yet_stored(events.distinct(), warehouse, table, "event_id"), Mode.APPEND, partition_by)
+    new_events = not_yet_stored(events, warehouse, table, "event_id").dropDuplicates(["event_id"])
+    return Write(table, new_events, Mode.APPEND, partition_by)
+
+
+def _stored_days(warehouse: Warehouse, table: str, days: list[date], like: DataFrame) -> DataFrame:
+    """Some days of a table partitioned by week. A file holds one batch, so its statistics rule out other days."""
+    return warehouse.read(table, weeks_holding(days), if_absent=like.schema).where(one_of("date", days))
 
 
 def _with_calendar(events: DataFrame) -> DataFrame:
-    return events.withColumn("date", day_of("event_time")).withColumn("week", week_of("date"))
+    return with_columns(events, date=day_of("event_time"), week=week_of(day_of("event_time")))
 
 
 def _shifted(days: Iterable[date], *offsets: int) -> list[date]:
     return sorted({day + timedelta(offset) for day in days for offset in offsets})
-
-
-def _weeks(days: Iterable[date]) -> set[date]:
-    return {day - timedelta(day.weekday()) for day in days}

@@ -1,11 +1,10 @@
 """Keeping the daily ad set table current while pulls stream in and restate earlier days."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adloom.functions.dates import week_of
-from adloom.operators.frames import empty_frame, list_partitions
+from adloom.operators.frames import aggregate, empty_frame, partition_values
 from adloom.plans import insights
 from adloom.plans.insights import ADSET_DAY, CORE_FIGURES
 from adloom.sinks.scratch import Scratch
@@ -28,7 +27,7 @@ def upsert_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
         records = scratch.stage(batch)
         incoming = _versions(records)
-        stored = warehouse.read(LIVE_TABLE, list_partitions(incoming, "week"), if_absent=incoming.schema)
+        stored = warehouse.read(LIVE_TABLE, partition_values(incoming, "week"), if_absent=incoming.schema)
         return [
             Write(LIVE_TABLE, _merge_versions(stored.unionByName(incoming)), Mode.REPLACE_PARTITIONS, "week"),
             Write(REJECTS_TABLE, insights.rejected_lines(records), Mode.APPEND),
@@ -53,16 +52,18 @@ def _records(lines: DataFrame) -> DataFrame:
 def _versions(records: DataFrame) -> DataFrame:
     """Each usable record as a row of the live table that has seen only this one line."""
     origins = [f"if({name} IS NULL, NULL, struct(pull_date, line_id)) AS {name}_from" for name in VALUES]
-    versions = insights.usable(records).selectExpr(
-        *ADSET_DAY, *VALUES, *origins, "pull_date AS last_pull", "1L AS versions"
+    week = f"{week_of('date_start')} AS week"
+    return insights.usable(records).selectExpr(
+        week, *ADSET_DAY, *VALUES, *origins, "pull_date AS last_pull", "1L AS versions"
     )
-    return versions.withColumn("week", week_of("date_start"))
 
 
 def _merge_versions(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("week", *ADSET_DAY).agg(
-        *[F.expr(f"max_by({name}, {name}_from) AS {name}") for name in VALUES],
-        *[F.expr(f"max({name}_from) AS {name}_from") for name in VALUES],
-        F.max("last_pull").alias("last_pull"),
-        F.sum("versions").alias("versions"),
+    return aggregate(
+        versions,
+        ["week", *ADSET_DAY],
+        **{name: f"max_by({name}, {name}_from)" for name in VALUES},
+        **{f"{name}_from": f"max({name}_from)" for name in VALUES},
+        last_pull="max(last_pull)",
+        versions="sum(versions)",
     )

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.operators.frames import list_settings
+from adloom.operators.frames import aggregate, collect_bounded, with_columns
 from adloom.operators.keys import absent_from, latest_per_key
 from adloom.plans import links
 from adloom.plans.links import RECENCY
-from adloom.plans.registry import TargetTable, target_columns
+from adloom.plans.registry import TargetTable, entries_of, target_columns
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.streaming.micro_batch import load_each_batch
@@ -21,20 +20,22 @@ REJECTS_TABLE = "ops.link_stream_rejects"
 _CURRENT_FILE = "report_id STRING, fetched_at TIMESTAMP_NTZ, file_id BIGINT, load_no BIGINT"
 
 
-def keep_current(files: DataFrame, registry: DataFrame, target_tables: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def keep_current(
+    files: DataFrame, registry: DataFrame, target_tables: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Let each table hold, for every report of route link_append, the rows of its newest fit file.
 
     A newer file that fails its checks removes nothing, and an older one that arrives late replaces
     nothing. Rows are partitioned by the load that brought them, so replacing a report rewrites one
     batch's worth of rows rather than its table.
     """
-    entries = links.registered_entries(registry, target_tables, [links.APPENDING_ROUTE])
+    entries = entries_of(registry, target_tables, [links.APPENDING_ROUTE])
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
         checked = scratch.stage(links.check_files(entries.join(batch, "report_id")), partition_by=["target"])
         current = warehouse.read(CURRENT_FILES_TABLE, if_absent=_CURRENT_FILE)
-        load_no = warehouse.loads_published() + 1
-        newer = scratch.stage(_newer_files(checked, current).withColumn("load_no", F.lit(load_no).cast("bigint")))
+        load_no = f"{warehouse.loads_published() + 1}L"
+        newer = scratch.stage(with_columns(_newer_files(checked, current), load_no=load_no))
         still_current = absent_from(current, newer, ["report_id"])
         writes = [
             Write(REJECTS_TABLE, links.unfit_files(checked), Mode.APPEND),
@@ -43,7 +44,7 @@ def keep_current(files: DataFrame, registry: DataFrame, target_tables: DataFrame
         new_files = checked.join(newer, "file_id", "left_semi").dropDuplicates(["target", "file_id"])
         for table, earlier_loads in _tables_touched(newer, target_tables):
             name = f"{DATASET}.{table.name}"
-            rows = links.table_rows(new_files, table).withColumn("load_no", F.lit(load_no).cast("bigint"))
+            rows = with_columns(links.table_rows(new_files, table), load_no=load_no)
             if earlier_loads:
                 rows = rows.unionByName(warehouse.read(name, earlier_loads).join(newer, "report_id", "left_anti"))
             writes.append(Write(name, rows, Mode.REPLACE_PARTITIONS, "load_no", earlier_loads))
@@ -55,13 +56,14 @@ def keep_current(files: DataFrame, registry: DataFrame, target_tables: DataFrame
 def _newer_files(checked: DataFrame, current: DataFrame) -> DataFrame:
     """Each report's newest fit file if it is newer than the loaded one, with the load that it outdates."""
     fit = checked.where("outcome = 'ok'").select("report_id", "target", *RECENCY)
-    loaded = current.select("report_id", F.struct(*RECENCY).alias("loaded"), F.col("load_no").alias("outdated_load"))
+    recency = f"struct({', '.join(RECENCY)})"
+    loaded = current.selectExpr("report_id", f"{recency} AS loaded", "load_no AS outdated_load")
     newest = latest_per_key(fit, ["report_id"], *RECENCY).join(loaded, "report_id", "left")
-    return newest.where(F.isnull("loaded") | (F.struct(*RECENCY) > F.col("loaded"))).drop("loaded")
+    return newest.where(f"loaded IS NULL OR {recency} > loaded").drop("loaded")
 
 
 def _tables_touched(newer: DataFrame, target_tables: DataFrame) -> list[tuple[TargetTable, Sequence[int]]]:
     """The tables that get new rows, each with its partitions that hold outdated ones."""
-    touched = newer.groupBy("target").agg(F.collect_set("outdated_load").alias("loads"))
-    listed = list_settings(touched.join(target_columns(target_tables), "target"), "target tables")
+    touched = aggregate(newer, ["target"], loads="collect_set(outdated_load)")
+    listed = collect_bounded(touched.join(target_columns(target_tables), "target"), "target tables")
     return [(TargetTable(row.target, row.column_names, row.column_types), row.loads) for row in listed]

@@ -1,10 +1,9 @@
 """Handling mailed reports as their messages arrive. Each is judged against the day it was received."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.operators.frames import list_partitions, list_settings
+from adloom.operators.frames import collect_bounded, partition_values
 from adloom.plans import mail, mail_checks
 from adloom.plans.mail import TABLE_KEY
 from adloom.plans.registry import TargetTable
@@ -33,7 +32,7 @@ def ingest_reports(messages: DataFrame, landing: Landing, warehouse: Warehouse)
         sorted_inbox = mail.sort_inbox(routed, landing["mail_attachments"], landing["target_tables"])
         inbox = scratch.stage(sorted_inbox, partition_by=TABLE_KEY)
         reports = mail.loadable(inbox)
-        listed = list_settings(reports.select(*TABLE_KEY, "column_names").distinct(), "target tables")
+        listed = collect_bounded(reports.select(*TABLE_KEY, "column_names").distinct(), "target tables")
         tables = [TargetTable(f"{dataset}.{name}", column_names) for dataset, name, column_names in listed]
         return [
             Write(HANDLED_TABLE, inbox.select("message_id", "received_on"), Mode.APPEND, "received_on"),
@@ -48,9 +47,10 @@ def watch_for_late_reports(messages: DataFrame, registry: DataFrame, warehouse:
     """Keep daily counts of punctual and unpunctual reports, and set the latter aside instead of losing them."""
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        routed = scratch.stage(_route_new_messages(batch, registry, warehouse, ARRIVALS_TABLE).where("route IS NOT NULL"))
+        routed = _route_new_messages(batch, registry, warehouse, ARRIVALS_TABLE)
+        routed = scratch.stage(routed.where("route IS NOT NULL"))
         arrivals = routed.select("message_id", "received_on", "route", "status")
-        earlier = warehouse.read(ARRIVALS_TABLE, list_partitions(arrivals, "received_on"), if_absent=arrivals.schema)
+        earlier = warehouse.read(ARRIVALS_TABLE, partition_values(arrivals, "received_on"), if_absent=arrivals.schema)
         counts = mail_checks.timeliness(earlier.unionByName(arrivals))
         return [
             Write(ARRIVALS_TABLE, arrivals, Mode.APPEND, "received_on"),
@@ -63,4 +63,4 @@ def watch_for_late_reports(messages: DataFrame, registry: DataFrame, warehouse:
 
 def _route_new_messages(batch: DataFrame, registry: DataFrame, warehouse: Warehouse, ledger: str) -> DataFrame:
     unseen = not_yet_stored(mail.message_metadata(batch), warehouse, ledger, "message_id")
-    return mail.route_messages(unseen, registry, F.col("received_on"))
+    return mail.route_messages(unseen, registry, run_day=None)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.operators.frames import list_partitions
+from adloom.operators.frames import partition_values
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Warehouse, Write
 
@@ -46,5 +46,5 @@ def not_yet_stored(rows: DataFrame, warehouse: Warehouse, table: str, id_column:
     """The rows whose id a partitioned table doesn't hold; `rows` must have its partition column too."""
     if not warehouse.partitions(table):
         return rows
-    stored = warehouse.read(table, list_partitions(rows, warehouse.partition_column(table)))
-    return rows.join(stored.select(id_column), id_column, "left_anti").select(*rows.columns)
+    stored = warehouse.read(table, partition_values(rows, warehouse.partition_column(table)))
+    return rows.join(stored.select(id_column), id_column, "left_anti").selectExpr(*rows.columns)

@@ -2,27 +2,27 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from adloom.functions.sql import literal
 from adloom.sinks.scratch import Scratch
 
 WAVES = 3
 
 
-def replay(rows: DataFrame, arrival: Column, load: Callable[[DataFrame], DataStreamWriter], waves: int = WAVES) -> None:
-    """Land all rows unchanged, in waves of about equal size ordered by the number `arrival`.
+def replay(rows: DataFrame, arrival: str, load: Callable[[DataFrame], DataStreamWriter], waves: int = WAVES) -> None:
+    """Land all rows unchanged, in waves of about equal size ordered by the numeric expression `arrival`.
 
     After each wave the load is started, takes what has landed and stops, so every wave but the first
     is picked up by a new query from the progress that the last one saved.
     """
     spark = rows.sparkSession
     shares = [wave / waves for wave in range(1, waves)]
-    bounds = rows.select(arrival.cast("double").alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    wave_no = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
+    bounds = rows.selectExpr(f"double({arrival}) AS arrival").approxQuantile("arrival", shares, 0.01)
+    wave_no = " + ".join(["0", *[f"int({arrival} > {literal(bound)})" for bound in bounds]])
     with Scratch(spark) as scratch:
-        rows.withColumn("wave", wave_no).write.parquet(f"{scratch.path}/waiting", partitionBy="wave")
+        rows.selectExpr("*", f"{wave_no} AS wave").write.parquet(f"{scratch.path}/waiting", partitionBy="wave")
         for wave in range(waves):
             if scratch.exists(f"waiting/wave={wave}"):
                 scratch.move(f"waiting/wave={wave}", f"landed/{wave}")
