@@ -202,6 +202,11 @@ def pull(lines: DataFrame, pull_date: date | None, table: str | None, columns: I
     return current_records(read_records(plain_lines(lines, pull_date, table), columns))
 
 
+def fill_omitted_zeros(rows: DataFrame) -> DataFrame:
+    """Put 0 in place of null in those of `OMITTED_WHEN_ZERO` that the rows have."""
+    return rows.fillna(0, [name for name in OMITTED_WHEN_ZERO if name in rows.columns])
+
+
 def refresh_rows(current: DataFrame) -> DataFrame:
     """The rows of the four refreshed tables, told apart by `target`, from one day's current records.
 
