@@ -10,12 +10,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.jobs import ads_unload, daily, dashboards, download_reports, insights_refresh
+from adloom.jobs import (
+    ads_unload,
+    daily,
+    dashboards,
+    download_reports,
+    insights_refresh,
+    learning,
+    mail_morning,
+    maintenance,
+)
 from adloom.plans import declared
 from adloom.queries.catalogue import named_queries
 from adloom.session import build_session
-from adloom.sinks.warehouse import Warehouse
-from adloom.sources.files import read_registry_files
+from adloom.sinks.warehouse import Mode, Warehouse
+from adloom.sources import files
 from adloom.sources.landing import Landing
 from adloom.streaming import ads, events, insights, links, mail
 
@@ -25,11 +34,18 @@ JOBS: dict[str, Callable[[Landing, Warehouse, date], object]] = {
     "insights_import_job": lambda landing, out, _: insights_refresh.import_history(landing["stored_insights"], out),
     "insights_upsert_job": insights_refresh.merge_into_history,
     "insights_window_job": insights_refresh.replace_recent_days,
+    "insights_records_job": insights_refresh.stage_records,
+    "insights_actions_job": insights_refresh.stage_actions,
     "insights_breakdown_job": insights_refresh.load_breakdowns,
     "insights_inference_job": insights_refresh.load_with_inferred_types,
+    "mail_checks_job": mail_morning.check_reports,
+    "registry_job": dashboards.publish_registry,
     "download_csv_load_job": download_reports.run,
     "cross_channel_job": lambda _, out, run_day: dashboards.combine_channels(out, run_day),
     "reach_sketches_job": dashboards.store_reach_sketches,
+    "click_rate_job": learning.score_clicks,
+    "spend_forecast_job": learning.forecast_spend,
+    "delivery_alerts_job": learning.find_anomalies,
 }
 
 STREAMS: dict[str, Callable[[Landing, Warehouse, date], DataStreamWriter]] = {
@@ -44,6 +60,7 @@ STREAMS: dict[str, Callable[[Landing, Warehouse, date], DataStreamWriter]] = {
     ),
     "event_landing": lambda landing, out, _: events.land_events(landing.stream("ad_events"), out),
     "daily_insights": lambda landing, out, _: events.keep_daily_insights(landing.stream("ad_events"), out),
+    "hourly_delivery": lambda landing, out, _: events.keep_hourly_delivery(landing.stream("ad_events"), out),
     "attribution": lambda landing, out, _: events.keep_attribution(landing.stream("ad_events"), out),
     "campaign_reach": lambda landing, out, _: events.keep_campaign_reach(landing.stream("ad_events"), out),
 }
@@ -88,6 +105,12 @@ def _report(arguments: argparse.Namespace) -> None:
     dashboards.run_declared_reports(_landing(arguments), _warehouse(arguments), arguments.day, reports, arguments.csv)
 
 
+def _csv(arguments: argparse.Namespace) -> None:
+    """Load a folder of clean CSV files into a table, with declared or detected column types."""
+    mode = Mode.APPEND if arguments.append else Mode.REPLACE
+    download_reports.load_csv_files(_warehouse(arguments), arguments.folder, arguments.name, arguments.columns, mode)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named query over a landing folder of Parquet tables."""
     query = named_queries()[arguments.name]
@@ -101,6 +124,21 @@ def _table(arguments: argparse.Namespace) -> None:
     _present(warehouse.read(arguments.name) if arguments.name else warehouse.load_log(), arguments)
 
 
+def _maintain(arguments: argparse.Namespace) -> None:
+    """Create, empty, prune or compact a table, and list its folders that can be expired."""
+    warehouse = _warehouse(arguments)
+    if arguments.create:
+        maintenance.create_table(warehouse, arguments.name, arguments.create)
+    elif arguments.truncate:
+        maintenance.truncate(warehouse, arguments.name)
+    elif arguments.delete_where:
+        maintenance.delete_where(warehouse, arguments.name, arguments.delete_where)
+    elif arguments.compact:
+        maintenance.compact(warehouse, arguments.name)
+    for folder in warehouse.unused_folders(arguments.name):
+        print(folder)
+
+
 def _queries(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -108,8 +146,13 @@ def _queries(_: argparse.Namespace) -> None:
 
 
 def _landing(arguments: argparse.Namespace) -> Landing:
+    """The landing folder, with the tables that were given as plain files in place of its own."""
     spark = build_session()
-    overrides = read_registry_files(spark, arguments.registry) if arguments.registry else {}
+    overrides = files.read_registry_files(spark, arguments.registry) if arguments.registry else {}
+    if arguments.report_files:
+        overrides["report_files"] = files.read_report_folder(spark, *arguments.report_files)
+    if arguments.insight_files:
+        overrides["insight_lines"] = files.read_insight_files(spark, arguments.insight_files, arguments.day)
     return Landing(spark, arguments.landing, arguments.format, overrides)
 
 
@@ -125,12 +168,18 @@ def _present(rows: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    loading = argparse.ArgumentParser(add_help=False)
+    storing = argparse.ArgumentParser(add_help=False)
+    storing.add_argument("--warehouse", required=True, help="folder of output tables; created if absent")
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[storing])
     loading.add_argument("--landing", required=True, help="folder of landed tables")
-    loading.add_argument("--warehouse", required=True, help="folder of output tables; created if absent")
     loading.add_argument("--day", type=date.fromisoformat, default=date.today(), help="run day (default: today)")
     loading.add_argument("--format", choices=["parquet", "json"], default="parquet", help="format of landed tables")
     loading.add_argument("--registry", help="JSON file or folder that replaces the landed registry tables")
+    loading.add_argument(
+        "--report-files", nargs=2, metavar=("FOLDER", "LAYOUT"), help="report texts (cm or dv) in place of landed ones"
+    )
+    loading.add_argument("--insight-files", metavar="FOLDER", help="the day's JSON pulls in place of landed ones")
 
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -160,14 +209,27 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("declarations", type=Path)
     report.add_argument("--csv", required=True, help="new folder for the exports")
 
+    csv = add(_csv, storing)
+    csv.add_argument("folder")
+    csv.add_argument("name", help="dataset.table")
+    csv.add_argument("--columns", help="as in 'day DATE, clicks BIGINT'; detected if left out")
+    csv.add_argument("--append", action="store_true", help="keep the table's rows")
+
     query = add(_query, showing)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--landing", required=True, help="folder of landed tables")
     query.add_argument("--day", type=date.fromisoformat, help="run day, for queries that have one")
 
-    table = add(_table, showing)
+    table = add(_table, storing, showing)
     table.add_argument("name", nargs="?", help="dataset.table")
-    table.add_argument("--warehouse", required=True, help="folder of output tables")
+
+    maintain = add(_maintain, storing)
+    maintain.add_argument("name", help="dataset.table")
+    action = maintain.add_mutually_exclusive_group()
+    action.add_argument("--create", metavar="COLUMNS", help="as in 'day DATE, clicks BIGINT'")
+    action.add_argument("--truncate", action="store_true")
+    action.add_argument("--delete-where", metavar="CONDITION")
+    action.add_argument("--compact", action="store_true")
 
     add(_queries)
     return parser

@@ -77,4 +77,4 @@ def epoch_minute(moment: str) -> str:
 
 def from_epoch_minute(minutes: str) -> str:
     """The timestamp without zone at which a minute of `epoch_minute` starts."""
-    return f"({midnight(date(1970, 1, 1))} + {minutes} * INTERVAL 1 MINUTE)"
+    return f"({midnight(date(1970, 1, 1))} + ({minutes}) * INTERVAL 1 MINUTE)"

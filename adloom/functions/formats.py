@@ -76,8 +76,13 @@ def convert(value: str, from_type: str, to_type: str) -> str:
     return read_as(f"CAST({value} AS STRING)", to_type)
 
 
+def is_malformed(text: str, declared_type: str) -> str:
+    """Whether a text is present but unreadable as the type that another column declares for it."""
+    checks = " ".join(f"WHEN '{name}' THEN {read_as(text, kind)} IS NULL" for name, kind in _SPARK_TYPES.items())
+    return f"({text} IS NOT NULL AND CASE {declared_type} {checks} ELSE false END)"
+
+
 def has_malformed_cell(cells: str, declared_types: str) -> str:
-    """Whether any of a record's cells is present but unreadable as the type declared at its position."""
-    checks = " ".join(f"WHEN '{name}' THEN {read_as('cell', kind)} IS NULL" for name, kind in _SPARK_TYPES.items())
-    is_malformed = f"(cell, declared) -> cell IS NOT NULL AND CASE declared {checks} ELSE false END"
-    return f"array_contains(zip_with({cells}, {declared_types}, {is_malformed}), true)"
+    """Whether any of a record's cells is malformed for the type declared at its position."""
+    check = f"(cell, declared) -> {is_malformed('cell', 'declared')}"
+    return f"array_contains(zip_with({cells}, {declared_types}, {check}), true)"

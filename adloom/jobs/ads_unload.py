@@ -43,6 +43,11 @@ def table_of(report: AdsReport) -> str:
     return f"{DATASET}.{report.name}"
 
 
+def active_pages(landing: Landing, scratch: Scratch) -> DataFrame:
+    """The landed pages of active accounts, each once."""
+    return of_active_accounts(landing.pages(scratch), landing["ad_accounts"])
+
+
 def report_writes(
     pages: DataFrame, run_day: date, mode: Mode, reports: Sequence[AdsReport] = DAILY_REPORTS
 ) -> list[Write]:
@@ -69,15 +74,15 @@ def run(
 
     Rows and tokens are published together, so a failed run changes neither.
     """
-    pages = landing["ads_pages"]
     items = ads.work_items(active_accounts(landing["ad_accounts"]), run_day, reports)
     if tokens is None:
         tokens = warehouse.read(TOKENS_TABLE, if_absent=SCHEMAS["resume_tokens"])
     last_stop = _last_stop(tokens) if resume else None
 
     with Scratch(landing.spark) as scratch:
+        pages = landing.pages(scratch)
         if last_stop:
-            starts = scratch.stage(ads_tokens.start_from_tokens(items, tokens, pages))
+            starts = scratch.stage(ads_tokens.start_from_tokens(items, tokens, landing["ads_pages"]))
         else:
             starts = ads_tokens.start_from_scratch(items)
         in_time = f"fetched_at <= {literal(deadline)}" if deadline else "true"
@@ -103,8 +108,9 @@ def run(
 
 def run_keywords(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
     """Replace the table of keyword totals."""
-    totals = ads.keyword_totals(of_active_accounts(landing["ads_pages"], landing["ad_accounts"]), run_day)
-    return warehouse.load(KEYWORDS_JOB, run_day, [Write(table_of(ads.KEYWORDS), totals)])
+    with Scratch(landing.spark) as scratch:
+        totals = ads.keyword_totals(active_pages(landing, scratch), run_day)
+        return warehouse.load(KEYWORDS_JOB, run_day, [Write(table_of(ads.KEYWORDS), totals)])
 
 
 def _last_stop(tokens: DataFrame) -> str | None:

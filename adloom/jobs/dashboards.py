@@ -1,12 +1,13 @@
-"""Tables for dashboards and planners, built on the loaded tables and the delivery log."""
+"""Tables for dashboards, planners and operators, built on loaded tables, the delivery log and the registry."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from adloom.plans import channels, declared, sketches
+from adloom.functions.dates import midnight
+from adloom.plans import channels, declared, registry, sketches
 from adloom.plans.declared import Declaration
 from adloom.session import run_concurrently
 from adloom.sinks.csv_files import write_csv
@@ -14,6 +15,8 @@ from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Loaded, Warehouse, Write
 from adloom.sources.landing import Landing
 
+SKETCHES_JOB = "reach_sketches_job"
+REGISTRY_TABLE = "ops.registry_catalog"
 CHANNELS_TABLE = "dashboards.cross_channel_daily"
 LEFT_OUT_TABLE = "ops.cross_channel_left_out"
 SKETCHES_TABLE = "dashboards.daily_reach_sketches"
@@ -48,7 +51,25 @@ def run_declared_reports(
     return tables
 
 
-def store_reach_sketches(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
-    """Replace the daily reach sketches, from which reach over any range of days can be answered."""
-    daily = sketches.daily_sketches(landing["ad_events"])
-    return warehouse.load("reach_sketches_job", run_day, [Write(SKETCHES_TABLE, daily)])
+def store_reach_sketches(
+    landing: Landing, warehouse: Warehouse, run_day: date, *, rebuild: bool = False
+) -> list[Loaded]:
+    """Bring the daily reach sketches up to date; reach over any range of days can be answered from them.
+
+    Only the first run and a `rebuild` read the whole log. Others read what was received since the day
+    before the last run; an event that is thus read twice changes no sketch.
+    """
+    last_run = None if rebuild else warehouse.last_load(SKETCHES_JOB)
+    if last_run is None:
+        daily = sketches.daily_sketches(landing["ad_events"])
+    else:
+        recent = landing["ad_events"].where(f"received_at >= {midnight(date.fromisoformat(last_run) - timedelta(1))}")
+        daily = sketches.merge_daily_sketches(warehouse.read(SKETCHES_TABLE), sketches.daily_sketches(recent))
+    return warehouse.load(SKETCHES_JOB, run_day, [Write(SKETCHES_TABLE, daily)])
+
+
+def publish_registry(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
+    """Replace the table of resolved registry entries, and log how many of them have no columns."""
+    entries = registry.catalog(landing["report_registry"], landing["target_tables"])
+    catalog = Write(REGISTRY_TABLE, entries, counts={"without_columns": "column_names IS NULL"})
+    return warehouse.load("registry_job", run_day, [catalog])

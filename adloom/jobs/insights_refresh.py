@@ -20,6 +20,9 @@ DATASET = "insights"
 BREAKDOWN_DATASET = "insights_breakdowns"
 INFERRED_DATASET = "insights_inferred"
 HISTORY_TABLE = "insights_history.adset_daily"
+RECORDS_TABLE = "insights_staging.records"
+ACTIONS_TABLE = "insights_staging.actions"
+UNUSABLE_TABLE = "ops.insights_unusable_lines"
 REJECTS_TABLE = "ops.insights_rejects"
 MERGE_REJECTS_TABLE = "ops.insights_merge_rejects"
 REPLACED_DAYS_TABLE = "ops.insights_replaced_days"
@@ -53,14 +56,21 @@ def import_history(stored: DataFrame, warehouse: Warehouse, by_day: bool = True)
 
 
 def merge_into_history(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
-    """Merge the day's daily ad set pull into the history table, and log how many rows each action took."""
+    """Merge the day's daily ad set pull into the history table, and log how many rows each action took.
+
+    The first merge adds columns and so rewrites the table. If it is partitioned by day, later ones
+    read and write only the days that the pull covers; `merge_action` tells of a day's latest merge.
+    """
     lines = insights.plain_lines(landing["insight_lines"], run_day, "adset_daily")
+    by_day = warehouse.partition_column(HISTORY_TABLE)
+    in_part = by_day and "merge_action" in warehouse.read(HISTORY_TABLE, partitions=[]).columns
     with Scratch(landing.spark) as scratch:
         current, rejects = _sift(lines, scratch)
-        merged = insights.merge_into_stored(warehouse.read(HISTORY_TABLE), current)
+        stored = warehouse.read(HISTORY_TABLE, partition_values(current, by_day) if in_part else None)
+        mode = Mode.REPLACE_PARTITIONS if in_part else Mode.REPLACE
         counts = {action: f"merge_action = '{action}'" for action in (KEPT, UPDATED, INSERTED)}
         writes = [
-            Write(HISTORY_TABLE, merged, partition_by=warehouse.partition_column(HISTORY_TABLE), counts=counts),
+            Write(HISTORY_TABLE, insights.merge_into_stored(stored, current), mode, by_day, counts=counts),
             Write(MERGE_REJECTS_TABLE, rejects, Mode.APPEND),
         ]
         return warehouse.load("insights_upsert_job", run_day, writes)
@@ -82,7 +92,8 @@ def replace_recent_days(
         added = scratch.stage(pull.where(period.holds_day("date_start")).to(deleted.schema))
         sides = {"deleted_rows": deleted, "added_rows": added}
         changes = union_by_name(rows.selectExpr("date_start", f"1 AS {side}") for side, rows in sides.items())
-        days = aggregate(changes, ["date_start"], **{side: f"count({side})" for side in sides}, run_day=literal(run_day))
+        counts = {side: f"count({side})" for side in sides}
+        days = aggregate(changes, ["date_start"], **counts, run_day=literal(run_day))
         writes = [
             Write(HISTORY_TABLE, added, Mode.REPLACE_PARTITIONS, "date_start", period.days()),
             Write(REPLACED_DAYS_TABLE, days, Mode.APPEND),
@@ -90,6 +101,21 @@ def replace_recent_days(
         return warehouse.load("insights_window_job", run_day, writes)
 
 
+def stage_records(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
+    """Replace the staging table of typed records of all pulls, and keep unusable lines apart as they were sent."""
+    records = insights.read_records(landing["insight_lines"], insights.RECORD_COLUMNS)
+    loaded = warehouse.load("insights_records_job", run_day, [Write(RECORDS_TABLE, records)])
+    unusable = Write(UNUSABLE_TABLE, insights.rejected_lines(warehouse.read(RECORDS_TABLE)))
+    return loaded + warehouse.load("insights_records_job", run_day, [unusable])
+
+
+def stage_actions(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
+    """Replace the staging table of actions of all pulls, and log how many figures were malformed."""
+    malformed = {f"malformed_{name}": f"{name} IS NULL" for name in ("value", "pc", "pv")}
+    actions = Write(ACTIONS_TABLE, insights.action_rows(landing["insight_lines"]), counts=malformed)
+    return warehouse.load("insights_actions_job", run_day, [actions])
+
+
 def load_breakdowns(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
     """Replace one table per breakdown that the day's pull has rows for, each with its own segment columns."""
     with Scratch(landing.spark) as scratch:

@@ -7,6 +7,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from adloom.functions.sql import literal
+from adloom.jobs.maintenance import emptying
 from adloom.operators.frames import collect_bounded, union_by_name, with_columns
 from adloom.operators.inference import applied_types, apply_types_reversibly, restore_text, widest
 from adloom.plans import mail, mail_checks, mail_ledger
@@ -14,13 +15,15 @@ from adloom.plans.mail import REPORT_LABELS, TABLE_KEY
 from adloom.plans.registry import TargetTable
 from adloom.session import run_concurrently
 from adloom.sinks.scratch import Scratch
-from adloom.sinks.warehouse import Mode, Warehouse, Write
+from adloom.sinks.warehouse import Loaded, Mode, Warehouse, Write
 from adloom.sources.landing import Landing
 
 JOB = "mail_morning_job"
 ALERTS_TABLE = "ops.mail_alerts"
 SUMMARY_TABLE = "ops.mail_summary"
 LEDGER_TABLE = "ops.mail_threads"
+CHECKS_TABLE = "ops.mail_report_checks"
+REJECTS_TABLE = "ops.mail_report_rejects"
 
 InferredTable = tuple[TargetTable, dict[str, str]]
 
@@ -60,6 +63,27 @@ def sorted_inbox(routed: DataFrame, landing: Landing) -> DataFrame:
     return mail.sort_inbox(routed, landing["mail_attachments"], landing["target_tables"])
 
 
+def staged_inbox(routed: DataFrame, landing: Landing, scratch: Scratch) -> DataFrame:
+    """The `sorted_inbox`, computed once and laid out so that each table's load reads only its own reports.
+
+    A run needs few of the mailbox's attachments. Staging the messages first tells Spark their size,
+    so that it can pick those attachments while scanning instead of shuffling all of them.
+    """
+    routed = scratch.stage(routed)
+    needed = landing["mail_attachments"].join(routed.where("status = 'fresh'"), "attachment_id", "left_semi")
+    return scratch.stage(mail.sort_inbox(routed, needed, landing["target_tables"]), partition_by=TABLE_KEY)
+
+
+def check_reports(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
+    """Without loading anything, check the routed reports of all days and list those that fail apart."""
+    routed = routed_messages(landing, run_day)
+    reports = mail.read_reports(routed, landing["mail_attachments"], landing["target_tables"])
+    with Scratch(landing.spark) as scratch:
+        checks = scratch.stage(reports.select("message_id", "route", "target", "outcome", "header_width", "data_rows"))
+        writes = [Write(CHECKS_TABLE, checks), Write(REJECTS_TABLE, checks.where("outcome <> 'ok'"))]
+        return warehouse.load("mail_checks_job", run_day, writes)
+
+
 def alerts_write(inbox: DataFrame, run_day: date) -> Write:
     """The run's alerts, time-stamped, for the alert table."""
     alerts = with_columns(mail.alerts(inbox), run_day=literal(run_day), raised_at="current_timestamp()")
@@ -81,7 +105,7 @@ def inferred_tables(reports: DataFrame) -> list[InferredTable]:
 
 def _load(routed: DataFrame, landing: Landing, warehouse: Warehouse, run_day: date) -> list[TargetTable]:
     with Scratch(landing.spark) as scratch:
-        inbox = scratch.stage(sorted_inbox(routed, landing), partition_by=TABLE_KEY)
+        inbox = staged_inbox(routed, landing, scratch)
         reports = mail.reports_to_load(inbox)
         tables, emptied = run_concurrently(landing.spark, lambda: inferred_tables(reports), lambda: _emptied(inbox))
         threads = mail_ledger.sortable(inbox).selectExpr("thread_id", f"{literal(run_day)} AS consumed_on").distinct()
@@ -93,12 +117,11 @@ def _load(routed: DataFrame, landing: Landing, warehouse: Warehouse, run_day: da
         ]
         for table, types in tables:
             replaced = table.name in emptied or table.name.startswith(f"{mail.SNAPSHOT_DATASET}.")
-            days_kept = set() if replaced else warehouse.partitions(table.name) - {str(run_day)}
+            days_kept = set() if replaced else warehouse.partitions(table.name).keys() - {str(run_day)}
             history = warehouse.read(table.name, days_kept) if days_kept else None
             writes.append(_day_write(table.name, mail.table_rows(reports, table), types, run_day, history))
-        for name in sorted(emptied - {table.name for table, _ in tables}):
-            if name in warehouse:
-                writes.append(Write(name, warehouse.read(name).limit(0), partition_by="file_date"))
+        left_empty = emptied - {table.name for table, _ in tables}
+        writes += [emptying(warehouse, name) for name in sorted(left_empty) if name in warehouse]
         warehouse.load(JOB, run_day, writes)
     return [table for table, _ in tables]
 

@@ -1,4 +1,4 @@
-"""Choosing and merging rows by key."""
+"""Choosing, joining and merging rows by key, where one key may hold a large share of them."""
 
 from collections.abc import Sequence
 
@@ -25,14 +25,28 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFra
     return first_per_key(rows, keys, *[f"{name} DESC" for name in order])
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join so that adaptive execution can split a hot key of `rows`, if `lookup` is too large to broadcast.
+
+    Spark splits a key only if both sides come straight from a shuffle and no later step counts on
+    the join's partitioning. A lookup that was aggregated by the key breaks the first condition, and
+    grouping the result by it the second. So the partitioning of both is hidden, behind an expression
+    that gives the key back unchanged. The columns of `rows` come first and keep their order.
+    """
+    same_key = {keys[0]: f"greatest({keys[0]}, {keys[0]})"}
+    joined = rows.join(with_columns(lookup, **same_key), list(keys), how)
+    columns = dict.fromkeys([*rows.columns, *joined.columns])
+    return joined.selectExpr(*[f"{same_key[name]} AS {name}" if name in same_key else quoted(name) for name in columns])
+
+
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `other` lacks. Its keys are made distinct first, so copies can't pile up in one task."""
-    return rows.join(other.select(*keys).distinct(), list(keys), "left_anti").selectExpr(*map(quoted, rows.columns))
+    return join_skewed(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `other` has; the counterpart of `absent_from`."""
-    return rows.join(other.select(*keys).distinct(), list(keys), "left_semi").selectExpr(*map(quoted, rows.columns))
+    return join_skewed(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str], fill_new_columns: bool = False) -> DataFrame:
@@ -47,7 +61,7 @@ def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str], fill_new_colu
     values = [name for name in new.columns if name not in keys]
     updates = {name: f"coalesce(_new.{quoted(name)}, {quoted(name)})" for name in values if name in stored.columns}
     additions = {name: f"_new.{quoted(name)}" for name in values if name not in updates and fill_new_columns}
-    matched = stored.join(new.selectExpr(*keys, "struct(*) AS _new"), list(keys), "left")
+    matched = join_skewed(stored, new.selectExpr(*keys, "struct(*) AS _new"), keys, "left")
     merged = with_columns(matched, **updates, **additions, merge_action=f"if(_new IS NULL, '{KEPT}', '{UPDATED}')")
     inserted = with_columns(absent_from(new, stored, keys), merge_action=f"'{INSERTED}'")
     return union_by_name([merged.drop("_new"), inserted])

@@ -1,8 +1,8 @@
 """Looking along each key's timeline, however many rows one key has.
 
 A window partitioned by user alone would sort a robot's whole history in one task. These operators
-cut every timeline into minutes. Rows are only ever sorted within their minute; between minutes
-just a summary or the two outer rows of each minute are carried, and the calendar bounds those.
+cut every timeline into slices of fixed length. Rows are only ever sorted within their slice; between
+slices just a summary or the two outer rows of each are carried, and the calendar bounds those.
 """
 
 from collections.abc import Sequence
@@ -13,23 +13,28 @@ from pyspark.sql import functions as F
 from adloom.functions.dates import epoch_minute
 from adloom.operators.frames import aggregate, union_by_name, with_columns
 
+# Suits timelines of months, which it cuts into a few thousand slices. Shorter ones need shorter slices.
+SLICE_MINUTES = 60
 
-def as_of_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+
+def as_of_join(
+    probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, slice_minutes: int = SLICE_MINUTES
+) -> DataFrame:
     """Give each probe the greatest value of every mark column among its key's strictly earlier marks.
 
     `marks` has the keys, the time and the mark columns. A mark that is a struct starting with the
     time yields the latest one, with ties going to its next field. Null marks are skipped.
     """
     values = [name for name in marks.columns if name not in (*keys, time)]
-    timeline = with_columns(union_by_name([with_columns(probes, _is_probe="true"), marks]), _minute=epoch_minute(time))
+    timeline = _sliced(union_by_name([with_columns(probes, _is_probe="true"), marks]), time, slice_minutes)
 
-    minutes = aggregate(timeline, [*keys, "_minute"], **{name: f"max({name})" for name in ("_is_probe", *values)})
-    earlier_minutes = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = minutes.withColumns({name: F.max(name).over(earlier_minutes) for name in values})
+    slices = aggregate(timeline, [*keys, "_slice"], **{name: f"max({name})" for name in ("_is_probe", *values)})
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.withColumns({name: F.max(name).over(earlier_slices) for name in values})
 
     # Carried rows have no time and so sort first; at equal times a probe comes before the marks.
-    minute = Window.partitionBy(*keys, "_minute").orderBy(F.asc_nulls_first(time), F.desc_nulls_last("_is_probe"))
-    so_far = minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own_slice = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(time), F.desc_nulls_last("_is_probe"))
+    so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         union_by_name([timeline, carried.where("_is_probe").drop("_is_probe")])
         .withColumns({name: F.max(name).over(so_far) for name in values})
@@ -38,16 +43,20 @@ def as_of_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: s
     )
 
 
-def with_neighbours(steps: DataFrame, keys: Sequence[str], time: str, tie_break: str, state: str) -> DataFrame:
+def with_neighbours(
+    steps: DataFrame, keys: Sequence[str], time: str, tie_break: str, state: str, slice_minutes: int = SLICE_MINUTES
+) -> DataFrame:
     """Add the `previous` and the `following` step's state, null at the ends of a key's timeline.
 
     `state` itself must never be null.
     """
-    minute = Window.partitionBy(*keys, "_minute").orderBy(time, tie_break)
-    linked = with_columns(steps, _minute=epoch_minute(time)).withColumns(
-        {"previous": F.lag(state).over(minute), "following": F.lead(state).over(minute)}
-    )
-    # The rows that still lack a neighbour meet per key; the others stay apart in their minutes.
-    linked = with_columns(linked, _minute="if(previous IS NULL OR following IS NULL, NULL, _minute)")
-    across = {"previous": F.lag(state).over(minute), "following": F.lead(state).over(minute)}
-    return linked.withColumns({name: F.coalesce(name, value) for name, value in across.items()}).drop("_minute")
+    in_order = Window.partitionBy(*keys, "_slice").orderBy(time, tie_break)
+    neighbours = {"previous": F.lag(state).over(in_order), "following": F.lead(state).over(in_order)}
+    linked = _sliced(steps, time, slice_minutes).withColumns(neighbours)
+    # The rows that still lack a neighbour meet per key; the others stay apart in their slices.
+    linked = with_columns(linked, _slice="if(previous IS NULL OR following IS NULL, NULL, _slice)")
+    return linked.withColumns({name: F.coalesce(name, value) for name, value in neighbours.items()}).drop("_slice")
+
+
+def _sliced(rows: DataFrame, time: str, minutes: int) -> DataFrame:
+    return with_columns(rows, _slice=f"{epoch_minute(time)} DIV {minutes:d}")

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 
 from adloom.functions.sql import first_that_applies, one_of
 from adloom.operators.hierarchy import climb, subtree_totals
-from adloom.operators.keys import present_in
+from adloom.operators.keys import join_skewed, present_in
 from adloom.sinks.scratch import Scratch
 
 # Account states in which the platform serves no reports.
 INACTIVE_STATUSES = ("CANCELED", "CLOSED", "SUSPENDED")
 RESOURCE_PREFIX = "customers/"
+_IS_ACTIVE = f"NOT manager AND NOT {one_of('status', INACTIVE_STATUSES)}"
 
 
 def active_accounts(accounts: DataFrame) -> DataFrame:
     """The accounts that run ads themselves and are known not to be shut."""
-    return accounts.where(f"NOT manager AND NOT {one_of('status', INACTIVE_STATUSES)}").selectExpr(
+    return accounts.where(_IS_ACTIVE).selectExpr(
         "account_id",
         f"coalesce(substr(client_customer, {len(RESOURCE_PREFIX) + 1}), '') AS client_id",
         "descriptive_name AS client_name",
@@ -24,8 +25,12 @@ def active_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def of_active_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows whose `account_id` is active."""
-    return rows.join(active_accounts(accounts), "account_id", "left_semi")
+    """The rows whose `account_id` is active.
+
+    An account is listed once, so an inner join does. A semi join would keep Spark from skipping
+    the unused nested fields of pages.
+    """
+    return join_skewed(rows, accounts.where(_IS_ACTIVE).select("account_id"), ["account_id"])
 
 
 def manager_links(accounts: DataFrame) -> DataFrame:
@@ -57,7 +62,7 @@ def roll_up_to_managers(accounts: DataFrame, account_totals: DataFrame, scratch:
     `account_totals` has one row per `account_id` and the columns to sum; absent accounts count as 0.
     """
     totals = [name for name in account_totals.columns if name != "account_id"]
-    clients = of_active_accounts(accounts, accounts).where("manager_id IS NOT NULL")
+    clients = accounts.where(f"{_IS_ACTIVE} AND manager_id IS NOT NULL")
     amounts = (
         clients.join(account_totals, "account_id", "left")
         .selectExpr("manager_id AS node", "currency_code", "1L AS accounts", *totals)

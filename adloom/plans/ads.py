@@ -1,4 +1,8 @@
-"""The paged source: from pages of nested records to typed report tables."""
+"""The paged source: from pages of nested records to typed report tables.
+
+Pages are expected once each, as `Landing.pages` gives them. Records that repeat inside pages are
+real and stay. Turning pages into rows needs no shuffle.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -118,24 +122,21 @@ KEYWORDS = AdsReport(
 )
 
 
-def each_page_once(pages: DataFrame) -> DataFrame:
-    """Drop second deliveries of a page. Records that repeat inside pages are real and stay."""
-    return pages.dropDuplicates(["page_id"])
-
-
 def flatten_records(pages: DataFrame) -> DataFrame:
     """A staging table with one row per record and one column per nested field; absent text is ''."""
-    records = each_page_once(pages).selectExpr("page_id", "posexplode(results) AS (record_no, record)", "report")
+    records = pages.selectExpr("page_id", "posexplode(results) AS (record_no, record)", "report")
     return flatten_struct(records, "record", nested_only=True).fillna("")
 
 
 def report_rows(pages: DataFrame, report: AdsReport, run_day: date, keep: Sequence[str] = ()) -> DataFrame:
     """The typed rows of one report within its period, after the page columns in `keep`.
 
-    Only the mapped leaves are read from the pages and shuffled.
+    Only the mapped leaves are read from the pages.
     """
     own_pages = flatten_elements(of_reports(pages, [report]), "results", {source for source, _, _ in report.fields})
-    records = each_page_once(own_pages).selectExpr(*keep, "inline(results)")
+    # From a plain `inline` Spark infers a filter on all leaves, and takes exponential time to reason about it.
+    # The row that `inline_outer` makes of an empty page has no date and drops out with the other undated ones.
+    records = own_pages.selectExpr(*keep, "inline_outer(results)")
     rows = apply_field_map(records, report.fields, keep).where(report.period(run_day).holds_day("date"))
     codes = with_columns(rows, **{name: criterion_id(name) for name in report.decoded})
     return with_columns(codes, **{name: decode(name, labels) for name, labels in report.decoded.items()})
@@ -158,12 +159,11 @@ def undated_records(pages: DataFrame, reports: Sequence[AdsReport] = DAILY_REPOR
     """The records that no report can place in time, as JSON, for the quarantine."""
     page = ["page_id", "account_id", "report"]
     records = of_reports(pages, reports).selectExpr(*page, "posexplode(results) AS (record_no, record)")
-    undated = with_columns(
+    return with_columns(
         records.where(f"{read_date('record.segments.date')} IS NULL"),
         record="to_json(record)",
         reason="if(record.segments.date <> '', 'malformed_date', 'missing_date')",
     )
-    return undated.dropDuplicates(["page_id", "record_no"])
 
 
 def work_items(active: DataFrame, run_day: date, reports: Sequence[AdsReport] = DAILY_REPORTS) -> DataFrame:

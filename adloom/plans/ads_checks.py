@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 from adloom.functions.formats import read_as, spark_type
 from adloom.functions.sql import first_that_applies, literal
 from adloom.operators.frames import aggregate, stack, union_by_name, with_columns
+from adloom.operators.keys import join_skewed
 from adloom.operators.nested import SEPARATOR, flat_name
 from adloom.plans.ads import GENDER, MAIN, of_reports
 from adloom.plans.ads_tokens import ITEM
@@ -46,7 +47,7 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     arrived = pages.selectExpr(*ITEM, "page_token AS next_page_token", "true AS next_arrived").distinct()
     is_broken = "next_page_token <> '' AND next_arrived IS NULL"
     return aggregate(
-        aggregate(sized, page, deliveries="count(*)").join(arrived, [*ITEM, "next_page_token"], "left"),
+        join_skewed(aggregate(sized, page, deliveries="count(*)"), arrived, [*ITEM, "next_page_token"], "left"),
         ITEM,
         deliveries="sum(deliveries)",
         pages="count(*)",

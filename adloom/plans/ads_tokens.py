@@ -9,10 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from adloom.functions.formats import read_date
-from adloom.functions.sql import literal
+from adloom.functions.sql import first_that_applies, literal
 from adloom.operators.frames import aggregate, with_columns
-from adloom.operators.keys import first_per_key
-from adloom.plans.ads import each_page_once
+from adloom.operators.keys import first_per_key, join_skewed
 
 SCRIPT = "ads_unload"
 DATASET = "ads"
@@ -32,7 +31,7 @@ def foreign_tokens(tokens: DataFrame) -> DataFrame:
 
 def tokens_for(pending_pages: DataFrame, items: DataFrame, saved_at: datetime) -> DataFrame:
     """A token for each work item with pending pages, unless its first pending page can't be asked for."""
-    next_pages = first_per_key(each_page_once(pending_pages), ITEM, "page_no", "page_id")
+    next_pages = first_per_key(pending_pages, ITEM, "page_no", "page_id")
     tokens = items.join(next_pages.select(*ITEM, "page_no", "page_token"), ITEM).selectExpr(
         f"'{SCRIPT}' AS script",
         f"'{DATASET}' AS dataset",
@@ -56,24 +55,45 @@ def start_from_tokens(items: DataFrame, tokens: DataFrame, pages: DataFrame) ->
     An item starts over (`from_start`), goes on at `from_page`, or has neither because its token has
     expired, and then loads nothing.
     """
-    saved = own_tokens(tokens).where(f"dataset = '{DATASET}'").withColumnRenamed("table_name", "report")
-    winners = first_per_key(saved, ["client_id", "report"], "saved_at", "token NULLS LAST")
+    winners = first_per_key(_saved_tokens(tokens), ["client_id", "report"], "saved_at", "token NULLS LAST")
     asked_pages = aggregate(pages.withColumnRenamed("page_token", "token"), [*ITEM, "token"], from_page="min(page_no)")
-    running = items.join(winners.select("client_id", "report", "token"), ["client_id", "report"])
+    running = join_skewed(items, winners.select("client_id", "report", "token"), ["client_id", "report"])
     starts = running.join(asked_pages, [*ITEM, "token"], "left")
     return with_columns(starts, from_start=f"coalesce(token IN ('{START_TOKEN}', ''), false)")
 
 
 def owed_pages(pages: DataFrame, starts: DataFrame) -> DataFrame:
     """The pages at or after their item's starting point, with the item's period."""
-    owed = pages.join(starts, ITEM).where("from_start OR page_no >= from_page")
+    owed = join_skewed(pages, starts, ITEM).where("from_start OR page_no >= from_page")
     return owed.select(*pages.columns, "date_from", "date_to")
 
 
 def item_progress(pages: DataFrame, starts: DataFrame) -> DataFrame:
     """For each item of a run, the pages and rows it takes from `pages`, and whether its token had expired."""
     in_period = f"filter(results.segments.date, day -> {read_date('day')} BETWEEN date_from AND date_to)"
-    sized = each_page_once(with_columns(owed_pages(pages, starts), size=f"array_size({in_period})"))
+    sized = with_columns(owed_pages(pages, starts), size=f"array_size({in_period})")
     totals = aggregate(sized, ITEM, first_page="min(page_no)", pages="count(*)", rows_appended="sum(size)")
     items = starts.selectExpr(*ITEM, "token", "NOT from_start AND from_page IS NULL AS token_expired")
     return items.join(totals, ITEM, "left").fillna(0, ["pages", "rows_appended"])
+
+
+def audit_tokens(items: DataFrame, tokens: DataFrame, pages: DataFrame) -> DataFrame:
+    """What a restart would make of the tokens saved for each client and report.
+
+    The `state` is 'no_item' if no active account and report is so named, 'from_start' or 'resumable'
+    if the winning token can be used, and 'expired' if it can't; such a report would stay incomplete.
+    """
+    named = ["client_id", "report"]
+    saved = aggregate(_saved_tokens(tokens), named, tokens="count(*)", first_saved_at="min(saved_at)")
+    states = {"from_start": "bool_or(from_start)", "resumable": "count(from_page) > 0"}
+    usable = aggregate(
+        start_from_tokens(items, tokens, pages),
+        named,
+        state=first_that_applies(states, otherwise="expired"),
+        from_page="min(from_page) FILTER (WHERE NOT from_start)",
+    )
+    return saved.join(usable, named, "left").fillna("no_item", ["state"])
+
+
+def _saved_tokens(tokens: DataFrame) -> DataFrame:
+    return own_tokens(tokens).where(f"dataset = '{DATASET}'").withColumnRenamed("table_name", "report")

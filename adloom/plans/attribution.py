@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.dates import DateRange, day_of
 from adloom.functions.sql import first_that_applies
 from adloom.operators.frames import aggregate, stack, with_columns
-from adloom.operators.keys import present_in
-from adloom.operators.timelines import as_of_join, with_neighbours
+from adloom.operators.keys import join_skewed, present_in
+from adloom.operators.timelines import SLICE_MINUTES, as_of_join, with_neighbours
 
 LOOKBACK_HOURS = 24
 PERSON = ("account_id", "user_id")
@@ -14,7 +15,7 @@ IS_TOUCH = "event_type IN ('impression', 'click') AND user_id IS NOT NULL"
 IS_CONVERSION = "event_type = 'conversion'"
 
 
-def last_touch(events: DataFrame) -> DataFrame:
+def last_touch(events: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
     """Credit each conversion to the person's last click within a day, or else to the last impression.
 
     Touches of people who never convert are dropped first; the rest meet the conversions in an as-of
@@ -27,20 +28,37 @@ def last_touch(events: DataFrame) -> DataFrame:
         *PERSON, "event_time", "event_id", "campaign_id", "ad_group_id", "event_type = 'click' AS is_click"
     )
     touch = "struct(event_time, event_id AS touch_id, campaign_id, ad_group_id)"
-    marks = _each_event_once(present_in(touches, conversions, PERSON)).selectExpr(
+    of_converters = present_in(touches, conversions, PERSON).distinct()
+    marks = of_converters.selectExpr(
         *PERSON, "event_time", f"if(is_click, {touch}, NULL) AS click", f"if(is_click, NULL, {touch}) AS view"
     )
 
     def if_recent(mark: str) -> str:
         return f"if(event_time - {mark}.event_time <= INTERVAL {LOOKBACK_HOURS} HOURS, {mark}, NULL)"
 
-    latest = as_of_join(conversions.distinct(), marks, PERSON, "event_time")
+    latest = as_of_join(conversions.distinct(), marks, PERSON, "event_time", slice_minutes)
     kind = first_that_applies({"1d_click": "click IS NOT NULL", "1d_view": "view IS NOT NULL"}, otherwise="none")
     winner = [f"coalesce(click, view).{name} AS {name}" for name in ("touch_id", "campaign_id", "ad_group_id")]
     credited = with_columns(latest, click=if_recent("click"), view=if_recent("view"))
     return credited.selectExpr(*conversions.columns, f"{kind} AS attribution", *winner)
 
 
+def attributed_actions(credits: DataFrame, period: DateRange) -> DataFrame:
+    """From `last_touch`: each ad group's actions per day and type, after a click and after a view.
+
+    An action counts on the day of the conversion, for the ad group of the touch that won it.
+    """
+    credited = credits.where(f"attribution <> 'none' AND {period.holds_time('event_time')}")
+    return aggregate(
+        with_columns(credited, date=day_of("event_time")),
+        ["account_id", "campaign_id", "ad_group_id", "date", "action_type"],
+        actions="count(*)",
+        post_click="count_if(attribution = '1d_click')",
+        post_view="count_if(attribution = '1d_view')",
+        action_value="coalesce(sum(action_value), 0)",
+    )
+
+
 def network_moves(events: DataFrame) -> DataFrame:
     """Per account, how often people moved from one network to the next before their first conversion.
 
@@ -48,13 +66,13 @@ def network_moves(events: DataFrame) -> DataFrame:
     """
     moment = "struct(event_time, event_id)"
     conversions = events.where(f"{IS_CONVERSION} AND user_id IS NOT NULL")
+    touches = events.where(f"{IS_TOUCH} AND network IS NOT NULL")
     steps = (
-        events.where(f"{IS_TOUCH} AND network IS NOT NULL")
-        .join(aggregate(conversions, PERSON, converted_at=f"min({moment})"), list(PERSON), "left")
+        join_skewed(touches, aggregate(conversions, PERSON, converted_at=f"min({moment})"), PERSON, "left")
         .where(f"converted_at IS NULL OR {moment} < converted_at")
         .selectExpr(*PERSON, "converted_at IS NOT NULL AS converted", "event_time", "event_id", "network")
     )
-    linked = with_neighbours(_each_event_once(steps), PERSON, "event_time", "event_id", "network")
+    linked = with_neighbours(steps.distinct(), PERSON, "event_time", "event_id", "network")
     into_step = {"source": "previous", "destination": "network"}
     out_of_path = {"source": "network", "destination": "NULL"}
     moves = stack(linked, [into_step, out_of_path]).where("destination IS NOT NULL OR following IS NULL")
@@ -78,11 +96,6 @@ def removal_effects(events: DataFrame) -> DataFrame:
     return chances.selectExpr("account_id", "network", "paths", "p_convert", "p_without", effect)
 
 
-def _each_event_once(events: DataFrame) -> DataFrame:
-    """Drop redeliveries. After a join by person this also spreads a robot's events over all tasks again."""
-    return events.dropDuplicates(["event_id"])
-
-
 def _conversion_chances(chain: Column) -> Column:
     """For each network of a chain, the chance to convert at all and the chance to convert without it."""
 

@@ -83,7 +83,7 @@ def demographics(events: DataFrame, accounts: DataFrame, period: DateRange) -> D
         {"dimension": "'age_range'", "segment": decode("age_code", AGE_RANGES)},
     ]
     report = summarise(stack(facts, variants), ["dimension", *AD_GROUP_DAY, "segment"], ["impressions"])
-    return of_active_accounts(report, accounts).select(*report.columns)
+    return of_active_accounts(report, accounts)
 
 
 def keywords(events: DataFrame, accounts: DataFrame, period: DateRange) -> DataFrame:

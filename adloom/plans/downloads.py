@@ -11,7 +11,7 @@ from adloom.functions.sql import first_that_applies, literal
 from adloom.functions.text import LF
 from adloom.operators.cells import cells_to_columns, data_rows
 from adloom.operators.frames import aggregate, with_columns, with_costly_column
-from adloom.operators.keys import latest_per_key
+from adloom.operators.keys import join_skewed, latest_per_key
 from adloom.plans.links import RECENCY
 from adloom.plans.registry import TargetTable, entries_of
 
@@ -34,7 +34,7 @@ def look_up_reports(files: DataFrame, pages: int = LOOKUP_PAGES) -> DataFrame:
         candidates="count(*)",
     )
     first_files = aggregate(firsts, ["profile_id", "report_id"], file_id="min(place).file_id")
-    found = names.join(first_files, ["profile_id", "report_id"], "left")
+    found = join_skewed(names, first_files, ["profile_id", "report_id"], "left")
     return found.select("profile_id", "report_name", "report_id", "file_id", "candidates")
 
 

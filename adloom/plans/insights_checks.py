@@ -22,7 +22,7 @@ def answering_accounts(accounts: DataFrame, records: DataFrame) -> DataFrame:
 def duplicate_keys(records: DataFrame) -> DataFrame:
     """Keys that occur more than once in a pull, and whether their copies disagree."""
     # A figure differs if it has two values, or has a value on some lines and none on others.
-    differences = [f"NOT min({name}) <=> max({name}) OR count({name}) NOT IN (0, count(*))" for name in COMPARED_FIGURES]
+    differences = map("NOT min({0}) <=> max({0}) OR count({0}) NOT IN (0, count(*))".format, COMPARED_FIGURES)
     keys = aggregate(
         usable(plain_lines(records)),
         PULL_KEY,

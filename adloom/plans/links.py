@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from adloom.functions.csv_text import count_data_records, csv_records, has_other_width
-from adloom.functions.formats import has_malformed_cell
+from adloom.functions.formats import has_malformed_cell, is_malformed
 from adloom.functions.report_text import leading_lines, linked_table, says_no_data
 from adloom.functions.sql import first_that_applies, literal
 from adloom.functions.text import LF
 from adloom.operators.cells import cells_to_columns, data_rows, explode_records
 from adloom.operators.frames import with_columns, with_costly_column
-from adloom.operators.keys import first_per_key, latest_per_key
-from adloom.plans.registry import TargetTable, entries_of
+from adloom.operators.keys import first_per_key, join_skewed, latest_per_key
+from adloom.plans.registry import TargetTable, entries_of, target_columns
 
 LAYOUT = "dv"
 REPLACING_ROUTE = "link"
@@ -56,6 +56,22 @@ def unfit_files(checked: DataFrame) -> DataFrame:
     return checked.where("outcome <> 'ok'").selectExpr("report_id", "route", "target", "file_id", "outcome AS reason")
 
 
+def malformed_cells(checked: DataFrame, target_tables: DataFrame) -> DataFrame:
+    """Each cell for which a checked file failed with 'bad_value', with its place and its column's type."""
+    failed = checked.where("outcome = 'bad_value'").join(target_columns(target_tables), "target")
+    entry = ["report_id", "route", "target", "file_id"]
+    rows = data_rows(failed, [*entry, "column_names", "column_types"])
+    cells = rows.selectExpr("*", "posexplode(cells) AS (position, value)").selectExpr(
+        *entry,
+        "row_no",
+        "position + 1 AS col_no",
+        "get(column_names, position) AS column_name",
+        "get(column_types, position) AS declared_type",
+        "value",
+    )
+    return cells.where(is_malformed("value", "declared_type"))
+
+
 def files_to_load(checked: DataFrame) -> DataFrame:
     """All fit files of the appending route, and per table the latest fit one of the replacing route."""
     fit = checked.where("outcome = 'ok'")
@@ -77,8 +93,8 @@ def clean_csv(files: DataFrame, registry: DataFrame, target_tables: DataFrame) -
     headers = first_per_key(entries_of(registry, target_tables, ROUTES), ["report_id"], f"route <> '{REPLACING_ROUTE}'")
     with_content = linked_files(files).where(f"body <> '' AND NOT {says_no_data('body')}")
     header, data = "coalesce(column_list, get(lines, 0))", "slice(lines, 2, greatest(array_size(lines) - 2, 1))"
-    reports = with_costly_column(with_content.join(headers, "report_id", "left"), "lines", leading_lines("body"))
-    return reports.selectExpr(
+    reports = join_skewed(with_content, headers, ["report_id"], "left")
+    return with_costly_column(reports, "lines", leading_lines("body")).selectExpr(
         "file_id",
         "array_size(lines) - 1L AS data_lines",
         "column_list IS NOT NULL AS header_replaced",

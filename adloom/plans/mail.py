@@ -12,9 +12,10 @@ from adloom.functions.report_text import mailed_cm_table, mailed_dv_table, says_
 from adloom.functions.sql import first_that_applies, literal, look_up, one_of
 from adloom.functions.text import extract, has_cyrillic
 from adloom.operators.cells import cells_to_columns, data_rows, explode_records
+from adloom.operators.copies import drop_copies
 from adloom.operators.frames import aggregate, with_columns, with_costly_column
 from adloom.operators.inference import NARROW_TO_WIDE, profile_values
-from adloom.operators.keys import latest_per_key
+from adloom.operators.keys import join_skewed, latest_per_key
 from adloom.plans.registry import MAIL_ROUTES, TargetTable, mail_routes, table_name, target_columns
 from adloom.sources.attachments import decode_attachments
 
@@ -66,7 +67,7 @@ def message_metadata(messages: DataFrame, labels: Sequence[str] = REPORT_LABELS)
 
 def each_message_once(messages: DataFrame) -> DataFrame:
     """The mailbox is listed label by label, so a message with two labels comes twice."""
-    return messages.dropDuplicates(["message_id"])
+    return drop_copies(messages, "message_id")
 
 
 def route_messages(metadata: DataFrame, registry: DataFrame, run_day: date | None) -> DataFrame:
@@ -94,8 +95,9 @@ def route_messages(metadata: DataFrame, registry: DataFrame, run_day: date | Non
         "dataset": look_up("route", MAIL_ROUTES),
         "named_table": table_name("named_target"),
     }
+    registered = join_skewed(metadata, mail_routes(registry), ["report_id"], "left")
     routed = with_columns(
-        with_columns(metadata.join(mail_routes(registry), "report_id", "left"), fault=first_that_applies(faults)),
+        with_columns(registered, fault=first_that_applies(faults)),
         status=f"coalesce(fault, {first_that_applies(timing, otherwise='fresh')})",
         **{name: f"if(fault IS NULL, {value}, NULL)" for name, value in destination.items()},
     )
@@ -131,8 +133,11 @@ def sort_inbox(routed: DataFrame, attachments: DataFrame, target_tables: DataFra
 
 
 def _open_reports(routed: DataFrame, attachments: DataFrame, target_tables: DataFrame, wanted: str) -> DataFrame:
-    """Attachments are decoded after the join, so those that no wanted message points to cost nothing."""
-    files = attachments.selectExpr("attachment_id AS found_id", "file_type", "data_b64")
+    """Attachments are decoded after the join, and only if a wanted message points to them.
+
+    They are never broadcast: their size on disk says little about their size in memory.
+    """
+    files = attachments.selectExpr("attachment_id AS found_id", "file_type", "data_b64").hint("merge")
     joined = (
         routed.drop("file_type")
         .join(target_columns(target_tables).select("target", "column_names"), "target", "left")

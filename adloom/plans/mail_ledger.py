@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from adloom.functions.sql import one_of
 from adloom.operators.frames import aggregate, union_by_name, with_columns
+from adloom.operators.keys import join_skewed
 
 SORTABLE_STATUSES = ("fresh", "late", "stale", "unknown_report")
 
@@ -25,7 +26,7 @@ def daily_ledger(routed: DataFrame) -> DataFrame:
 def still_in_inbox(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """The messages received after their thread was last consumed, or whose thread never was."""
     latest = aggregate(ledger, ["thread_id"], consumed_on="max(consumed_on)")
-    known = messages.join(latest, "thread_id", "left")
+    known = join_skewed(messages, latest, ["thread_id"], "left")
     return known.where("consumed_on IS NULL OR received_on > consumed_on").select(*messages.columns)
 
 

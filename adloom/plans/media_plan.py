@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from adloom.functions.dates import DateRange
 from adloom.functions.sql import literal, one_of
 from adloom.operators.frames import aggregate, with_columns
+from adloom.operators.keys import absent_from
 
 SOCIAL_VENDORS = ("social", "social_reseller")
 RECENT_DAYS = 90
@@ -41,3 +42,33 @@ def pacing(plan: DataFrame, campaign_days: DataFrame, run_day: date) -> DataFram
     spent = aggregate(campaign_days.where(period.holds_day("date_start")), ["campaign_id"], spend="sum(spend)")
     paced = planned.join(spent, "campaign_id", "left")
     return with_columns(paced, spend="coalesce(spend, 0)", pace="try_divide(coalesce(spend, 0), due)")
+
+
+def unbooked_delivery(plan: DataFrame, campaign_days: DataFrame, run_day: date) -> DataFrame:
+    """Per account and campaign, its recent spend on days that none of its bookings covers.
+
+    The `reason` is 'unplanned' for a campaign without any booking and 'off_flight' for the others.
+    Bookings are unrolled into their recent days, so delivery meets them in a plain join on distinct
+    keys, however many bookings a campaign has.
+    """
+    period = DateRange.trailing(RECENT_DAYS, run_day)
+    bookings = social_bookings(plan)
+    flights = bookings.where("start_date <= end_date").selectExpr(
+        "campaign_id",
+        f"greatest(start_date, {literal(period.first)}) AS first_day",
+        f"least(end_date, {literal(period.last)}) AS last_day",
+    )
+    flights = flights.where("first_day <= last_day").distinct()
+    booked_days = flights.selectExpr("campaign_id", "explode(sequence(first_day, last_day)) AS date_start")
+    paid_days = campaign_days.where(f"spend > 0 AND {period.holds_day('date_start')}")
+    unbooked = aggregate(
+        absent_from(paid_days, booked_days, ["campaign_id", "date_start"]),
+        ["account_id", "campaign_id"],
+        days="count(*)",
+        first_date="min(date_start)",
+        last_date="max(date_start)",
+        spend="sum(spend)",
+    )
+    planned = bookings.selectExpr("campaign_id", "'off_flight' AS reason").distinct()
+    explained = unbooked.join(planned, "campaign_id", "left").fillna("unplanned", ["reason"])
+    return explained.select(*unbooked.columns, "reason")

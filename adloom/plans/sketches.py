@@ -42,6 +42,11 @@ def daily_sketches(events: DataFrame) -> DataFrame:
     return aggregate(impressions, ["account_id", "date"], users=AUDIENCE_SKETCH)
 
 
+def merge_daily_sketches(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Two tables of `daily_sketches` as one; a day in both gets the union of its audiences."""
+    return aggregate(stored.unionByName(new), ["account_id", "date"], users="hll_union_agg(users)")
+
+
 def trailing_reach(sketches: DataFrame, spans: Sequence[int] = TRAILING_DAYS) -> DataFrame:
     """From `daily_sketches` alone, each account's reach over the calendar days that end with each day."""
     calendar = Window.partitionBy("account_id").orderBy("day_no")

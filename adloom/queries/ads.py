@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.functions.dates import epoch_minute
 from adloom.jobs import ads_unload
 from adloom.operators.frames import aggregate, union_by_name
-from adloom.plans import ads, ads_checks
-from adloom.plans.accounts import of_active_accounts
+from adloom.plans import ads, ads_checks, ads_tokens
+from adloom.plans.accounts import active_accounts
 from adloom.queries import DEFAULT_RUN_DAY
+from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
 from adloom.streaming.ads import unload_pages
@@ -26,7 +27,7 @@ def ads_work_list(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RU
 
 def ads_flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all pages as one flat staging table."""
-    return ads.flatten_records(Landing(spark, data_dir)["ads_pages"])
+    return ads.flatten_records(Landing(spark, data_dir).pages(Scratch(spark)))
 
 
 def ads_main_metric_daily(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
@@ -80,6 +81,13 @@ def ads_unload_resume(spark: SparkSession, data_dir: str, run_day: date = DEFAUL
     return warehouse.read(ads_unload.PROGRESS_TABLE).drop("token_expired")
 
 
+def ads_token_audit(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Before a restart, which saved tokens can be resumed, have expired or belong to no work item."""
+    landing = Landing(spark, data_dir)
+    items = ads.work_items(active_accounts(landing["ad_accounts"]), run_day)
+    return ads_tokens.audit_tokens(items, landing["resume_tokens"], landing["ads_pages"])
+
+
 def ads_stream_unload(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Stream the pages into the three tables across restarts, and show what each holds per day."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
@@ -120,8 +128,7 @@ def ads_campaign_trends(spark: SparkSession, data_dir: str, run_day: date = DEFA
 
 
 def _active_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    landing = Landing(spark, data_dir)
-    return of_active_accounts(landing["ads_pages"], landing["ad_accounts"])
+    return ads_unload.active_pages(Landing(spark, data_dir), Scratch(spark))
 
 
 def _loaded_rows(warehouse: Warehouse) -> DataFrame:

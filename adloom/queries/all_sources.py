@@ -1,15 +1,15 @@
 """Queries that span the four sources."""
 
+from collections import ChainMap
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.sql import one_of
-from adloom.jobs import daily, dashboards, link_reports, mail_morning
+from adloom.functions.sql import literal, one_of
+from adloom.jobs import ads_unload, daily, dashboards, link_reports, mail_morning
 from adloom.operators.inference import apply_types
 from adloom.plans import ads, insights, links, mail
-from adloom.plans.accounts import of_active_accounts
 from adloom.plans.channels import CHANNELS, FIGURES
 from adloom.plans.registry import typed_targets
 from adloom.queries import DEFAULT_RUN_DAY
@@ -28,20 +28,20 @@ def cross_channel_daily(spark: SparkSession, data_dir: str, run_day: date = DEFA
     """One daily campaign table over all sources, computing only the five loaded tables that feed it."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
     with Scratch(spark) as scratch:
-        sources = [partial(tables, landing, run_day, scratch) for tables in (_mailed_tables, _fetched_tables)]
-        mailed, fetched, linked = run_concurrently(spark, *sources, partial(_linked_tables, landing, run_day))
-        dashboards.combine_channels(warehouse, run_day, mailed | fetched | linked)
+        sources = (_paged_tables, _social_tables, _mailed_tables, _linked_tables)
+        tables = run_concurrently(spark, *[partial(source, landing, run_day, scratch) for source in sources])
+        dashboards.combine_channels(warehouse, run_day, ChainMap(*tables))
     return warehouse.read(dashboards.CHANNELS_TABLE)
 
 
-def _fetched_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[str, DataFrame]:
-    pages = of_active_accounts(landing["ads_pages"], landing["ad_accounts"])
-    main_report = ads.MAIN.only("campaign_id", "average_cpm", *FIGURES)
-    pull = scratch.stage(insights.pull(landing["insight_lines"], run_day, None, FIGURES))
-    return {
-        CHANNELS["paged"].table: ads.report_rows(pages, main_report, run_day),
-        CHANNELS["social"].table: insights.plain_lines(insights.refresh_rows(pull), table="campaign_daily"),
-    }
+def _paged_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[str, DataFrame]:
+    report = ads.MAIN.only("campaign_id", "average_cpm", *FIGURES)
+    return {CHANNELS["paged"].table: ads.report_rows(ads_unload.active_pages(landing, scratch), report, run_day)}
+
+
+def _social_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[str, DataFrame]:
+    pull = scratch.stage(insights.pull(landing["insight_lines"].where("grain = 'daily'"), run_day, None, FIGURES))
+    return {CHANNELS["social"].table: insights.plain_lines(insights.refresh_rows(pull), table="campaign_daily")}
 
 
 def _mailed_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[str, DataFrame]:
@@ -54,9 +54,11 @@ def _mailed_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[st
     }
 
 
-def _linked_tables(landing: Landing, run_day: date) -> dict[str, DataFrame]:
-    registry, target_tables = landing["report_registry"], landing["target_tables"]
-    files = links.files_to_load(links.check_latest_files(landing["report_files"], registry, target_tables))
-    tables = typed_targets(registry, target_tables, links.ROUTES)
-    names = {f"{link_reports.DATASET}.{table.name}": table for table in tables}
-    return {name: links.table_rows(files, table) for name, table in names.items() if name == CHANNELS["link"].table}
+def _linked_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[str, DataFrame]:
+    feeds_channel = f"'{link_reports.DATASET}.' || target = {literal(CHANNELS['link'].table)}"
+    entries, target_tables = landing["report_registry"].where(feeds_channel), landing["target_tables"]
+    checked = scratch.stage(links.check_latest_files(landing["report_files"], entries, target_tables))
+    return {
+        CHANNELS["link"].table: links.table_rows(links.files_to_load(checked), table)
+        for table in typed_targets(entries, target_tables, links.ROUTES)
+    }

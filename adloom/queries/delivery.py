@@ -67,6 +67,12 @@ def report_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.last_touch(_events(spark, data_dir)).drop("user_id", "event_time")
 
 
+def report_attributed_actions(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Each ad group's daily actions by type, split into those after a click and those after a view."""
+    events = delivery.during(_events(spark, data_dir), _period(run_day).widened(1))
+    return attribution.attributed_actions(attribution.last_touch(events), _period(run_day))
+
+
 def attribution_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each account's chance of a conversion depends on each network."""
     return attribution.removal_effects(_events(spark, data_dir))

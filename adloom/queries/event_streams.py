@@ -30,6 +30,12 @@ def stream_daily_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(events.DAILY_TABLE, if_absent=events.DAILY_SCHEMA).drop("week")
 
 
+def stream_hourly_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each campaign's hourly delivery current from the events that arrive within a day, and show it."""
+    warehouse = _replayed(spark, data_dir, events.keep_hourly_delivery, events.HOURLY_INPUT)
+    return warehouse.read(events.HOURLY_TABLE, if_absent=events.HOURLY_SCHEMA).drop("week")
+
+
 def stream_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit conversions as events arrive, and total the final credits per account, day and campaign."""
     warehouse = _replayed(spark, data_dir, events.keep_attribution, events.ATTRIBUTION_INPUT)

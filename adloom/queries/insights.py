@@ -10,7 +10,7 @@ from adloom.operators.frames import aggregate, empty_frame, union_by_name, with_
 from adloom.plans import insights, insights_checks, media_plan
 from adloom.queries import DEFAULT_RUN_DAY
 from adloom.sinks.scratch import materialise
-from adloom.sinks.warehouse import Warehouse, Write
+from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
 from adloom.streaming import insights as insights_stream
 from adloom.streaming.replay import replay
@@ -20,21 +20,19 @@ _BREAKDOWN_ROW = """breakdown STRING, grain STRING, record_key STRING, segment_1
     inline_link_clicks BIGINT, spend DOUBLE"""
 
 
-def insights_read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def insights_read_records(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Every line as a typed, keyed record with its status; unusable lines are also quarantined as sent."""
-    records = materialise(insights.read_records(_lines(spark, data_dir), insights.RECORD_COLUMNS))
-    rejects = Write(insights_refresh.REJECTS_TABLE, insights.rejected_lines(records))
-    Warehouse.scratch(spark).load("insights_read_records", "all pulls", [rejects])
-    return insights.mark_superseded(records).select("line_id", "status", "record_key", *insights.RECORD_COLUMNS)
+    warehouse = Warehouse.scratch(spark)
+    insights_refresh.stage_records(Landing(spark, data_dir), warehouse, run_day)
+    records = insights.mark_superseded(warehouse.read(insights_refresh.RECORDS_TABLE))
+    return records.selectExpr("line_id", "status", "record_key", *insights.RECORD_COLUMNS)
 
 
-def insights_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def insights_actions(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """One row per action of each record; the load log counts the rows with a malformed figure."""
-    malformed = {f"malformed_{name}": f"{name} IS NULL" for name in ("value", "pc", "pv")}
-    actions = Write("insights_actions.actions", insights.action_rows(_lines(spark, data_dir)), counts=malformed)
     warehouse = Warehouse.scratch(spark)
-    warehouse.load("insights_actions", "all pulls", [actions])
-    return warehouse.read(actions.table)
+    insights_refresh.stage_actions(Landing(spark, data_dir), warehouse, run_day)
+    return warehouse.read(insights_refresh.ACTIONS_TABLE)
 
 
 def insights_creative_assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,5 +149,12 @@ def plan_pacing(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_
     return media_plan.pacing(landing["media_plan"], pull, run_day)
 
 
+def plan_unbooked_delivery(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Social spend that no booking covers, because the campaign is unplanned or ran outside its flights."""
+    landing = Landing(spark, data_dir)
+    pull = insights.pull(landing["insight_lines"], run_day, "campaign_daily", ["spend"])
+    return media_plan.unbooked_delivery(landing["media_plan"], pull, run_day)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing(spark, data_dir)["insight_lines"]

@@ -1,37 +1,26 @@
 """Queries that learn a model and apply it."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.models import anomalies, click_rate, spend_forecast
-from adloom.plans import ads
-from adloom.plans.accounts import of_active_accounts
+from adloom.jobs import learning
 from adloom.queries import DEFAULT_RUN_DAY
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
 
-# How long before the run day learning ends and the held-out days begin.
-CLICK_HOLDOUT = timedelta(days=14)
-SPEND_HOLDOUT = timedelta(days=21)
-
 
 def learned_click_rate(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """The chance of a click for each impression of the last two weeks, learned from the earlier ones."""
-    events, warehouse = Landing(spark, data_dir)["ad_events"], Warehouse.scratch(spark)
-    scores = click_rate.run(events, warehouse, run_day - CLICK_HOLDOUT, f"{warehouse.root}/click_model")
+    scores = learning.score_clicks(Landing(spark, data_dir), Warehouse.scratch(spark), run_day)
     return scores.select("event_id", "clicked", "click_probability")
 
 
 def learned_spend_forecast(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Each running ad set's forecast and actual spend on the days of the last three weeks."""
-    stored = Landing(spark, data_dir)["stored_insights"]
-    return spend_forecast.run(stored, Warehouse.scratch(spark), run_day - SPEND_HOLDOUT)
+    return learning.forecast_spend(Landing(spark, data_dir), Warehouse.scratch(spark), run_day)
 
 
 def learned_delivery_anomalies(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Spikes and drops of ad groups, and half-loaded days of accounts, in the main report."""
-    landing = Landing(spark, data_dir)
-    pages = of_active_accounts(landing["ads_pages"], landing["ad_accounts"])
-    rows = ads.report_rows(pages, ads.MAIN.only("ad_group_id", "impressions"), run_day, keep=["account_id"])
-    return anomalies.run(rows, Warehouse.scratch(spark), run_day)
+    return learning.find_anomalies(Landing(spark, data_dir), Warehouse.scratch(spark), run_day)

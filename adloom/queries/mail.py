@@ -9,7 +9,7 @@ from adloom.functions.sql import literal
 from adloom.jobs import mail_morning
 from adloom.jobs.mail_morning import routed_messages
 from adloom.operators.cells import columns_to_cells, count_nulls
-from adloom.operators.frames import aggregate, empty_frame, union_by_name
+from adloom.operators.frames import aggregate, empty_frame, union_by_name, with_columns
 from adloom.plans import mail, mail_checks, mail_ledger
 from adloom.plans.registry import RESERVED_NAMES
 from adloom.queries import DEFAULT_RUN_DAY
@@ -62,11 +62,15 @@ def mail_dv_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mail_report_checks(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Whether each routed report can be loaded; those that can't are also written to a reject table."""
-    reports = _reports(Landing(spark, data_dir), run_day)
-    checks = materialise(reports.select("message_id", "route", "target", "outcome", "header_width", "data_rows"))
-    rejects = Write("ops.mail_report_rejects", checks.where("outcome <> 'ok'"))
-    Warehouse.scratch(spark).load("mail_report_checks", run_day, [rejects])
-    return checks
+    warehouse = Warehouse.scratch(spark)
+    mail_morning.check_reports(Landing(spark, data_dir), warehouse, run_day)
+    return warehouse.read(mail_morning.CHECKS_TABLE)
+
+
+def mail_column_types(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """The type that the morning run infers for each column, and how many cells speak for a narrower one."""
+    profile = mail.column_types(mail.reports_to_load(materialise(mail.loadable(_inbox(spark, data_dir, run_day)))))
+    return with_columns(profile, position="position + 1").withColumnRenamed("position", "col_no")
 
 
 def mail_morning_job(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:

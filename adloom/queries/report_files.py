@@ -6,15 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import literal
-from adloom.jobs import download_reports, link_reports
+from adloom.jobs import dashboards, download_reports, link_reports
 from adloom.operators.cells import VALUE_COLUMNS, columns_to_cells, count_nulls
 from adloom.operators.frames import aggregate, empty_frame, union_by_name
-from adloom.plans import downloads, links, registry
+from adloom.plans import downloads, links
 from adloom.plans.registry import RESERVED_NAMES, TargetTable
 from adloom.queries import DEFAULT_RUN_DAY
 from adloom.sinks.csv_files import write_report_files
 from adloom.sinks.scratch import Scratch
-from adloom.sinks.warehouse import Warehouse, Write
+from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
 from adloom.streaming import links as link_stream
 from adloom.streaming.replay import replay
@@ -22,11 +22,9 @@ from adloom.streaming.replay import replay
 
 def registry_catalog(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Each registry entry with its table, columns and priority; the load log counts those without columns."""
-    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
-    entries = registry.catalog(landing["report_registry"], landing["target_tables"])
-    catalog = Write("ops.registry_catalog", entries, counts={"without_columns": "column_names IS NULL"})
-    warehouse.load("registry_catalog", run_day, [catalog])
-    return warehouse.read(catalog.table)
+    warehouse = Warehouse.scratch(spark)
+    dashboards.publish_registry(Landing(spark, data_dir), warehouse, run_day)
+    return warehouse.read(dashboards.REGISTRY_TABLE)
 
 
 def report_file_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +42,12 @@ def link_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.check_latest_files(*_files_and_registry(spark, data_dir)).drop("fetched_at", "records")
 
 
+def link_malformed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that keep a linked report's latest file from loading, so that its owner can be told."""
+    files, entries, target_tables = _files_and_registry(spark, data_dir)
+    return links.malformed_cells(links.check_latest_files(files, entries, target_tables), target_tables)
+
+
 def link_reports_job(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Run the load of linked reports, and list every cell of the tables it wrote."""
     warehouse = Warehouse.scratch(spark)

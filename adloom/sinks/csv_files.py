@@ -1,6 +1,8 @@
 """CSV files for people and tools outside the warehouse. Each export needs a folder that doesn't exist yet."""
 
+import uuid
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -22,9 +24,9 @@ def write_report_files(reports: DataFrame, folder: str, group_by: str | None = N
     """Write each non-null `csv_text` as the UTF-8 file `<file_id>.csv`, in a sub-folder per `group_by` value.
 
     Spark's writer can't name its files, and a folder per report is slow to commit and to list. So the
-    tasks write the files themselves; one that is retried writes the same bytes to the same names.
-    Only on a file system that Arrow can't open does each report get a folder `file_id=<id>` instead.
-    Either way `_SUCCESS` appears last.
+    tasks write the files themselves, each under a hidden name first: an attempt that is lost or runs
+    twice never leaves half a report. Only on a file system that Arrow can't open does each report get
+    a folder `file_id=<id>` instead. Either way `_SUCCESS` appears last.
     """
     destination = Folder(reports.sparkSession, folder)
     if destination.exists("."):
@@ -32,21 +34,22 @@ def write_report_files(reports: DataFrame, folder: str, group_by: str | None = N
     sub_folder = [f"regexp_replace({group_by}, '[^A-Za-z0-9_]', '-') AS {group_by}"] if group_by else []
     texts = reports.where("csv_text IS NOT NULL").selectExpr(*sub_folder, "file_id", "csv_text")
     try:
-        files, root = FileSystem.from_uri(destination.path)
+        files, root = FileSystem.from_uri(quote(destination.path, safe="/:@"))
     except (ValueError, OSError, NotImplementedError):
         texts.write.partitionBy(*texts.columns[:-1]).text(destination.path)
         return
 
     # The function is self-contained, so executors can run it without having this package installed.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = set()
+        made, draft = set(), f".draft-{uuid.uuid4().hex}"
         for report in (report for batch in batches for report in batch.to_pylist()):
             parent = f"{root}/{group_by}={report[group_by]}" if group_by else root
             if parent not in made:
                 files.create_dir(parent)
                 made.add(parent)
-            with files.open_output_stream(f"{parent}/{report['file_id']}.csv") as stream:
+            with files.open_output_stream(f"{parent}/{draft}") as stream:
                 stream.write(report["csv_text"].encode())
+            files.move(f"{parent}/{draft}", f"{parent}/{report['file_id']}.csv")
         return iter(())
 
     texts.mapInArrow(write, "file_id BIGINT").write.format("noop").mode("append").save()

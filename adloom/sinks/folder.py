@@ -24,6 +24,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files at any depth, and their size in bytes."""
+        summary = self._files.getContentSummary(self._hadoop_path(self.path))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))

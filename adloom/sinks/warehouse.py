@@ -11,6 +11,7 @@ import logging
 import re
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -49,8 +50,9 @@ class Mode(StrEnum):
 class Write:
     """Rows for the table 'dataset.name'.
 
-    `partition_by` names a date or integer column, and `partitions` the values of it that the rows are
-    for, if known. `counts` are named conditions whose matches are counted while writing, for the load log.
+    `partition_by` names a date or integer column without nulls, and `partitions` the values of it that
+    the rows are for, if known. `counts` are named conditions whose matches are counted while writing,
+    for the load log.
     """
 
     table: str
@@ -115,8 +117,8 @@ class Warehouse:
         return table in self._current()["tables"]
 
     def tables(self, *datasets: str) -> list[str]:
-        """The full names of the tables in the given datasets."""
-        return sorted(table for table in self._current()["tables"] if table.partition(".")[0] in datasets)
+        """The full names of the tables in the given datasets, or in all."""
+        return sorted(name for name in self._current()["tables"] if not datasets or name.split(".")[0] in datasets)
 
     def read(
         self, table: str, partitions: Collection | None = None, if_absent: StructType | str | None = None
@@ -145,10 +147,10 @@ class Warehouse:
         """The column that the table is partitioned by, if any."""
         return self._current()["tables"][table]["layout"]["partition_by"]
 
-    def partitions(self, table: str) -> set[str]:
-        """The partition values, as text, in which the table has rows; none if there is no such table."""
+    def partitions(self, table: str) -> Counter[str]:
+        """The partition values, as text, in which the table has rows, each with the number of loads it holds."""
         parts = self._current()["tables"].get(table, {}).get("parts", [])
-        return {part["partition"] for part in parts if part["partition"] is not None}
+        return Counter(part["partition"] for part in parts if part["partition"] is not None)
 
     def loads_published(self) -> int:
         """How many loads the warehouse has had, of all jobs."""
@@ -165,9 +167,13 @@ class Warehouse:
             log.info("%s %s: %s", job, load_id, json.dumps(asdict(item.loaded)))
         return [item.loaded for item in written]
 
+    def last_load(self, job: str) -> str | None:
+        """The id of the job's latest published load, if it has had one."""
+        return self._current()["finished"].get(job)
+
     def has_finished(self, job: str, load_id: object) -> bool:
         """Whether this is the job's latest published load."""
-        return self._current()["finished"].get(job) == str(load_id)
+        return self.last_load(job) == str(load_id)
 
     def load_log(self) -> DataFrame:
         """One row per load and table: when it was written, in which mode, with how many rows and columns."""
@@ -177,7 +183,8 @@ class Warehouse:
     def unused_folders(self, table: str) -> list[str]:
         """The table's folders that hold replaced or unpublished rows; safe to expire while no job runs."""
         base = _table_folder(table)
-        used = {part["folder"].split("/")[2] for part in self._current()["tables"][table]["parts"]}
+        parts = [part for entry in self._current()["tables"].values() for part in entry["parts"]]
+        used = {part["folder"].split("/")[2] for part in parts}
         return [f"{self.root}/{base}/{name}" for name in self._folder.names_in(base) if name not in used]
 
     def _write_files(self, write: Write) -> _Written:

@@ -23,7 +23,8 @@ def decode_attachments(attachments: DataFrame) -> DataFrame:
     text = strip(f"try_validate_utf8(string(if(file_type = '{CSV_TYPE}', {data}, unzipped)))")
     decoded = with_costly_column(attachments.withColumn("unzipped", unzipped), "report_text", text)
     rules = {"bad_type": f"file_type NOT IN ('{CSV_TYPE}', '{ZIP_TYPE}')", "undecodable": "report_text IS NULL"}
-    return with_columns(decoded, decode_status=first_that_applies(rules, "ok")).drop("file_type", "data_b64", "unzipped")
+    judged = with_columns(decoded, decode_status=first_that_applies(rules, otherwise="ok"))
+    return judged.drop("file_type", "data_b64", "unzipped")
 
 
 def _from_url_safe_base64(text: str) -> str:

@@ -26,26 +26,25 @@ def read_report_folder(spark: SparkSession, folder: str, layout: str) -> DataFra
     )
 
 
-def read_insight_files(
-    spark: SparkSession, folder: str, pull_date: date, report_level: str, grain: str, breakdown: str | None = None
-) -> DataFrame:
-    """One pull's newline-delimited JSON files in the shape of the landed table `insight_lines`.
+def read_insight_files(spark: SparkSession, folder: str, pull_date: date) -> DataFrame:
+    """One day's newline-delimited JSON files in the shape of the landed table `insight_lines`.
 
-    Lines are numbered by file name and position, so a later line still supersedes an earlier one.
-    They stay text here; `plans.insights` reads them with the declared schema and keeps bad ones.
+    Each pull has a sub-folder named by its level, grain and any breakdown, as in 'adset_daily' or
+    'campaign_total_geo'. Lines are numbered by file name and position, so a later line still
+    supersedes an earlier one. They stay text here; `plans.insights` reads them with the declared
+    schema and keeps the bad ones.
     """
-    lines = spark.read.text(folder).select(
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("value").alias("payload"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place_in_block"),
     )
+    pull = F.split(F.element_at(F.split("file_path", "/"), -2), "_", 3)
     return number_rows(lines, ["file_path", "file_block_start", "place_in_block"], "line_id").select(
         "line_id",
         F.lit(pull_date).alias("pull_date"),
-        F.lit(report_level).alias("report_level"),
-        F.lit(grain).alias("grain"),
-        F.lit(breakdown).cast("string").alias("breakdown"),
+        *[F.get(pull, position).alias(name) for position, name in enumerate(["report_level", "grain", "breakdown"])],
         "payload",
     )
 

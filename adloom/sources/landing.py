@@ -5,11 +5,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adloom.operators.copies import drop_copies, drop_copies_in_place
+from adloom.sinks.folder import Folder
+from adloom.sinks.scratch import Scratch
 from adloom.sources.schemas import SCHEMAS
 
-# JSON compresses so well that a small file of it keeps one task busy for long. While such a table
-# has fewer splits than there are cores, it is spread over them by this unique column.
-_COSTLY_TO_PARSE = {"insight_lines": "line_id"}
+# Text compresses so well that a small file of it keeps one task parsing for long. While such a table
+# has too few files for the cores, it is spread over them by this unique column.
+_COSTLY_TO_PARSE = {"insight_lines": "line_id", "mail_attachments": "attachment_id", "report_files": "file_id"}
+_LEAST_BYTES_PER_TASK = 256 << 10
+_MOST_BYTES_PER_TASK = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -29,11 +34,20 @@ class Landing:
         if table in self.overrides:
             return self.overrides[table]
         rows = self.spark.read.load(self._path(table), self.file_format, SCHEMAS[table])
-        cores = self.spark.sparkContext.defaultParallelism
-        if table in _COSTLY_TO_PARSE and rows.rdd.getNumPartitions() < cores:
-            return rows.repartition(cores, _COSTLY_TO_PARSE[table])
+        if table in _COSTLY_TO_PARSE:
+            files, size = Folder(self.spark, self._path(table)).usage()
+            tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+            if max(files, size // _MOST_BYTES_PER_TASK) < tasks:
+                return rows.repartition(tasks, _COSTLY_TO_PARSE[table])
         return rows
 
+    def pages(self, scratch: Scratch) -> DataFrame:
+        """The table `ads_pages` with each page once, however often it was delivered; valid while `scratch` is."""
+        deliveries = self["ads_pages"]
+        if "ads_pages" in self.overrides or self.file_format != "parquet":
+            return drop_copies(deliveries, "page_id")
+        return drop_copies_in_place(deliveries, "page_id", scratch)
+
     def stream(self, table: str, max_files_per_batch: int = 1000) -> DataFrame:
         """The table's folder as a stream of the files that land in it."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from adloom.functions.dates import day_of
 from adloom.jobs.ads_unload import report_writes
+from adloom.operators.copies import drop_copies_in_place
 from adloom.operators.frames import with_columns
 from adloom.plans.accounts import of_active_accounts
 from adloom.plans.ads import DAILY_REPORTS, of_reports
@@ -21,11 +22,11 @@ def unload_pages(pages: DataFrame, accounts: DataFrame, warehouse: Warehouse, ru
     """Append each new page of an active account to its report's table; a page delivered again adds nothing."""
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        unseen = not_yet_stored(batch, warehouse, PAGES_TABLE, "page_id")
-        new_pages = scratch.stage(of_active_accounts(unseen, accounts), partition_by=["report"])
+        unseen = of_active_accounts(not_yet_stored(batch, warehouse, PAGES_TABLE, "page_id"), accounts)
+        new_pages = drop_copies_in_place(scratch.stage(unseen, partition_by=["report"]), "page_id", scratch)
         return [
             *report_writes(new_pages, run_day, Mode.APPEND),
-            Write(PAGES_TABLE, new_pages.select("page_id", "fetched_on").distinct(), Mode.APPEND, "fetched_on"),
+            Write(PAGES_TABLE, new_pages.select("page_id", "fetched_on"), Mode.APPEND, "fetched_on"),
         ]
 
     wanted = with_columns(of_reports(pages, DAILY_REPORTS), fetched_on=day_of("fetched_at"))

@@ -6,12 +6,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.functions.dates import day_of, week_of, weeks_holding
+from adloom.functions.dates import day_of, epoch_minute, from_epoch_minute, week_of, weeks_holding
 from adloom.functions.sql import one_of
 from adloom.operators.frames import aggregate, partition_values, with_columns
 from adloom.operators.keys import absent_from, present_in
 from adloom.plans import attribution
-from adloom.plans.metrics import event_facts, summarise
+from adloom.plans.metrics import FORMULAS, TOTALS, event_facts, summarise
 from adloom.plans.reach import known_impressions
 from adloom.plans.sketches import AUDIENCE_SKETCH
 from adloom.sinks.scratch import Scratch
@@ -32,6 +32,13 @@ DAILY_INPUT = (*_EVENT, "account_id", "campaign_id", "user_id", "action_type", "
 DAILY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, date DATE, impressions BIGINT, reach BIGINT,
     frequency DOUBLE, clicks BIGINT, inline_link_clicks BIGINT, spend DOUBLE, week DATE"""
 
+HOURLY_TABLE = "events_live.campaign_hourly"
+HOURLY_INPUT = (*_EVENT, "account_id", "campaign_id", "cost_micros")
+HOURLY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, hour TIMESTAMP_NTZ, impressions BIGINT, clicks BIGINT,
+    spend DOUBLE, week DATE"""
+# The hour itself, the day that an event may take to arrive, and a day for files to be read out of order.
+HOURLY_WATERMARK = "49 hours"
+
 JOURNEYS_TABLE = "events_live.journeys"
 CREDITS_TABLE = "events_live.conversion_credits"
 SET_ASIDE_TABLE = "events_live.too_late_for_credit"
@@ -80,6 +87,39 @@ def keep_daily_insights(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
     return load_each_batch(campaign_events, warehouse, "daily_insights_stream", writes_for)
 
 
+def keep_hourly_delivery(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep each campaign's hourly impressions, clicks and spend current, for watching budgets during the day.
+
+    Only events that arrive within a day of happening count. That lets a watermark expire the ids and
+    the hours in Spark's state, so a batch costs no more than its own events. Files must be read in
+    about the order in which they landed: one held back for more than another day is not counted.
+    """
+
+    def writes_for(changed: DataFrame, scratch: Scratch) -> list[Write]:
+        changed = scratch.stage(changed)
+        stored = warehouse.read(HOURLY_TABLE, partition_values(changed, "week"), HOURLY_SCHEMA)
+        unchanged = absent_from(stored, changed, ["account_id", "campaign_id", "hour"])
+        return [Write(HOURLY_TABLE, unchanged.unionByName(changed), Mode.REPLACE_PARTITIONS, "week")]
+
+    # An event dated after its arrival comes from a wrong clock, and would push the watermark ahead.
+    timely = events.where(f"campaign_id IS NOT NULL AND event_time <= received_at AND NOT {IS_LATE}")
+    # A watermark needs an instant, and the session's time zone must play no part in it.
+    hourly = with_columns(timely, hour=f"timestamp_seconds({epoch_minute('event_time')} DIV 60 * 3600)")
+    facts = hourly.withWatermark("hour", HOURLY_WATERMARK).dropDuplicates(["event_id", "hour"])
+    sums = {name: f"coalesce(sum({TOTALS[name]}), 0)" for name in ("impressions", "clicks", "cost_micros")}
+    utc_hour = from_epoch_minute("unix_seconds(hour) DIV 60")
+    figures = aggregate(facts, ["account_id", "campaign_id", "hour"], **sums).selectExpr(
+        "account_id",
+        "campaign_id",
+        f"{utc_hour} AS hour",
+        "impressions",
+        "clicks",
+        f"{FORMULAS['spend']} AS spend",
+        f"{week_of(day_of(utc_hour))} AS week",
+    )
+    return load_each_batch(figures, warehouse, "hourly_delivery_stream", writes_for).outputMode("update")
+
+
 def keep_attribution(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Store each conversion's last-touch credit once, and correct it when a better touch arrives later.
 
@@ -92,7 +132,8 @@ def keep_attribution(events: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         arrived = scratch.stage(arrived.drop("received_at"))
         open_days = _shifted(partition_values(arrived, "date"), 0, 1)
         journeys = _stored_days(warehouse, JOURNEYS_TABLE, _shifted(open_days, -1, 0), arrived)
-        credits = attribution.last_touch(arrived.unionByName(present_in(journeys, arrived, attribution.PERSON)))
+        affected = arrived.unionByName(present_in(journeys, arrived, attribution.PERSON))
+        credits = attribution.last_touch(affected, slice_minutes=5)
         credits = scratch.stage(_with_calendar(credits).where(one_of("date", open_days)))
         earlier_credits = warehouse.read(CREDITS_TABLE, weeks_holding(open_days), CREDITS_SCHEMA)
         unchanged = earlier_credits.join(credits, "conversion_id", "left_anti")
@@ -125,7 +166,7 @@ def keep_campaign_reach(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
 
 def _append_once(events: DataFrame, warehouse: Warehouse, table: str, partition_by: str) -> Write:
-    new_events = not_yet_stored(events, warehouse, table, "event_id").dropDuplicates(["event_id"])
+    new_events = not_yet_stored(events, warehouse, table, "event_id").distinct()
     return Write(table, new_events, Mode.APPEND, partition_by)
 
 

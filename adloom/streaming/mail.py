@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from adloom.jobs.mail_morning import staged_inbox
 from adloom.operators.frames import collect_bounded, partition_values
 from adloom.plans import mail, mail_checks
 from adloom.plans.mail import TABLE_KEY
@@ -29,8 +30,7 @@ def ingest_reports(messages: DataFrame, landing: Landing, warehouse: Warehouse)
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
         routed = _route_new_messages(batch, landing["report_registry"], warehouse, HANDLED_TABLE)
-        sorted_inbox = mail.sort_inbox(routed, landing["mail_attachments"], landing["target_tables"])
-        inbox = scratch.stage(sorted_inbox, partition_by=TABLE_KEY)
+        inbox = staged_inbox(routed, landing, scratch)
         reports = mail.loadable(inbox)
         listed = collect_bounded(reports.select(*TABLE_KEY, "column_names").distinct(), "target tables")
         tables = [TargetTable(f"{dataset}.{name}", column_names) for dataset, name, column_names in listed]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from adloom.operators.frames import partition_values
+from adloom.operators.keys import join_skewed
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Warehouse, Write
 
@@ -47,4 +48,4 @@ def not_yet_stored(rows: DataFrame, warehouse: Warehouse, table: str, id_column:
     if not warehouse.partitions(table):
         return rows
     stored = warehouse.read(table, partition_values(rows, warehouse.partition_column(table)))
-    return rows.join(stored.select(id_column), id_column, "left_anti").selectExpr(*rows.columns)
+    return join_skewed(rows, stored.select(id_column), [id_column], "left_anti")
