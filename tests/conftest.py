@@ -1,30 +1,49 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from adloom.queries.catalogue import named_queries
 from adloom.session import build_session
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
 from adloom.sources.schemas import SCHEMAS
-from tests.support import write_parquet
+from tests.support import rows_of, write_parquet
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving, far from UTC, exposes any result that depends on the session's zone.
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        # A zone with daylight saving, far from UTC, exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Tests run many short jobs, for which the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes settings of the session for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(before)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -35,7 +54,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def land(spark, tmp_path_factory) -> Callable[..., Landing]:
     """Builds a landing area from rows given per table; all other tables are empty."""
 
@@ -47,3 +66,15 @@ def land(spark, tmp_path_factory) -> Callable[..., Landing]:
         return Landing(spark, str(root))
 
     return build
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The rows of the queries that the module's tests `name`, run a few at a time to keep the cores busy."""
+    tests = [item for item in request.session.items if item.module is request.module and "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda query: rows_of(query(spark, data_dir)), named_queries()[name])
+            for name in dict.fromkeys(test.callspec.params["name"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 from datetime import date
 
 from adloom.queries.definitions import sql_for
-from tests.support import sql_rows
+from tests.support import assert_same_rows, sql_rows
 
 RUN_DAY = date(2024, 4, 10)
 NO_DATA = "No data returned by the reporting service"
@@ -89,6 +89,15 @@ class MailModel:
         self.reports = [self._checked(message) for message in self.messages if message["route"]]
         self.fit = [report for report in self.reports if report["outcome"] == "ok"]
 
+    def check(self, name: str, actual: list[dict]) -> None:
+        """Assert that these are the rows of the named query."""
+        expected = list(getattr(self, name)())
+        for row in actual if name == "mail_alerts" else []:
+            text = row.pop("alert_text")
+            assert row["message_id"] in text and row["reason"] in text
+        assert expected
+        assert_same_rows(actual, expected)
+
     def _checked(self, message: dict) -> dict:
         attachment = self.attachments.get(message["attachment_id"], {"status": "no_attachment", "report_text": None})
         text, column_list = attachment["report_text"], self.column_lists.get(message["target"])
@@ -145,6 +154,21 @@ class MailModel:
                     values[kind] = None if row[position] is None else read(row[position])
                     yield pick(report, "dataset", "table_name", "message_id") | place | values
 
+    def mail_column_types(self) -> Iterable[dict]:
+        types = {"long_value": "bigint", "double_value": "double", "text_value": "string"}
+        for reports in self.loaded_tables().values():
+            columns = zip(*[row for report in reports for row in report["rows"]], strict=True)
+            for col_no, (name, column) in enumerate(zip(reports[0]["names"], columns, strict=True), start=1):
+                cells = [cell for cell in column if cell is not None]
+                yield pick(reports[0], "dataset", "table_name") | {
+                    "col_no": col_no,
+                    "column_name": name,
+                    "present": len(cells),
+                    "whole_values": len(list(filter(WHOLE.fullmatch, cells))),
+                    "decimal_values": len(list(filter(DECIMAL.fullmatch, cells))),
+                    "inferred_type": types[narrowest_reading(cells)[0]],
+                }
+
     def mail_two_day_run(self) -> Iterable[dict]:
         top_targets = {entry["report_id"]: entry["target"] for entry in self.registry if entry["route"] == "top"}
         tables = defaultdict(list)
@@ -218,3 +242,6 @@ class MailModel:
         for group in grouped(differences, *keys).values():
             days = [report["file_date"] for report in group]
             yield pick(group[0], *keys) | {"messages": len(group), "first_seen": min(days), "last_seen": max(days)}
+
+
+MODELLED = [name for name in vars(MailModel) if name.startswith("mail_")]

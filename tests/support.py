@@ -1,7 +1,7 @@
 """Helpers for building input, running SQL definitions and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 from pathlib import Path
 
@@ -57,6 +57,12 @@ def values_of(result: DataFrame, *columns: str) -> list:
     return [row[0] if len(row) == 1 else row for row in sorted(rows, key=_sort_key)]
 
 
+def evaluate(spark: SparkSession, expression: Callable[[str], str], texts: Iterable[str | None]) -> list:
+    """What an expression makes of each of the texts, in their order."""
+    rows = frame(spark, "place INT, text STRING", enumerate(texts)).selectExpr("place", expression("text"))
+    return [value for _, value in sorted(rows.collect(), key=lambda row: row.place)]
+
+
 def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) -> None:
     """Compare as multisets, with columns in the same order and a tolerance for floating point."""
     actual, expected = sorted(actual, key=_row_key), sorted(expected, key=_row_key)

@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 
 from adloom.plans import sketches
 from adloom.queries import delivery, event_streams
+from tests import odd_rows
 from tests.support import rows_of, sql_rows
 
-SEEN = "(SELECT DISTINCT *, event_time::DATE AS date FROM ad_events WHERE event_type = 'impression' AND user_id NOTNULL)"
+SEEN = """(SELECT DISTINCT *, event_time::DATE AS date FROM ad_events
+           WHERE event_type = 'impression' AND user_id IS NOT NULL)"""
+
+
+@pytest.fixture(scope="module", params=["given log", "odd log"])
+def data_dir(request, data_dir, land) -> str:
+    if request.param == "given log":
+        return data_dir
+    return land(ad_events=odd_rows.events(), ad_accounts=odd_rows.accounts()).root
 
 
 def by_key(rows: list[dict], *keys: str) -> dict[tuple, dict]:

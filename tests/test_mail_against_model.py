@@ -6,13 +6,11 @@ from datetime import date
 
 import pytest
 
-from adloom.queries import all_sources, mail
+from adloom.queries import all_sources
 from adloom.queries.definitions import sql_for
-from tests.mail_model import DECIMAL, WHOLE, MailModel, grouped, pick
+from tests.mail_model import DECIMAL, MODELLED, WHOLE, MailModel, grouped, pick
 from tests.support import assert_same_rows, rows_of, sql_rows, values_of
 
-MODELLED = [name for name in vars(MailModel) if name.startswith("mail_")]
-
 
 @pytest.fixture(scope="module")
 def model(data_dir) -> MailModel:
@@ -20,15 +18,8 @@ def model(data_dir) -> MailModel:
 
 
 @pytest.mark.parametrize("name", MODELLED)
-def test_query_matches_the_model(spark, data_dir, model, name):
-    expected = list(getattr(model, name)())
-    actual = rows_of(getattr(mail, name)(spark, data_dir))
-
-    for row in actual if name == "mail_alerts" else []:
-        text = row.pop("alert_text")
-        assert row["message_id"] in text and row["reason"] in text
-    assert expected
-    assert_same_rows(actual, expected)
+def test_query_matches_the_model(results, model, name):
+    model.check(name, results[name].result())
 
 
 def test_the_daily_audit_lists_every_loaded_table(spark, data_dir, model):

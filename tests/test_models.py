@@ -43,8 +43,8 @@ def test_click_model_beats_the_network_rate_and_is_repeatable(spark, data_dir, w
     assert [(row["event_id"], row["clicked"]) for row in scores] == [(r["event_id"], r["clicked"]) for r in baseline]
     assert log_loss(scores) < log_loss(baseline)
     assert rows_of(again.select(*scores[0]).orderBy("event_id")) == scores
-    reported = warehouse.read(click_rate.LOSSES_TABLE).first()
-    assert (reported.model_log_loss, reported.baseline_log_loss) == pytest.approx((log_loss(scores), log_loss(baseline)))
+    losses = warehouse.read(click_rate.LOSSES_TABLE).first()
+    assert (losses.model_log_loss, losses.baseline_log_loss) == pytest.approx((log_loss(scores), log_loss(baseline)))
 
 
 def test_click_model_scores_null_and_unseen_values_without_any_training(land, warehouse, tmp_path):

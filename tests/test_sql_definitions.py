@@ -3,13 +3,12 @@
 import pytest
 
 from adloom.queries import definitions
-from adloom.queries.catalogue import named_queries
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, sql_rows
 
 
 @pytest.mark.parametrize("name", definitions.defined_queries())
-def test_query_matches_its_definition(spark, data_dir, name):
+def test_query_matches_its_definition(results, data_dir, name):
     expected = sql_rows(data_dir, definitions.sql_for(name))
 
     assert expected
-    assert_same_rows(rows_of(named_queries()[name](spark, data_dir)), expected)
+    assert_same_rows(results[name].result(), expected)
