@@ -10,7 +10,7 @@ All cuts work on one text at a time and need no shuffle.
 """
 
 from adloom.functions.sql import literal
-from adloom.functions.text import LF, strip
+from adloom.functions.text import LF, extract, strip
 
 # Fixed wording of the reporting service.
 FIELDS_MARKER = "Report Fields"
@@ -19,7 +19,7 @@ NO_DATA_NOTICE = "No data returned by the reporting service"
 
 # Where the table ends in a mailed and in a linked display report, and where it starts in a downloaded one.
 _MAILED_TRAILER = r"\n(?:\n|,,,|,[^\n]*+\n\n)"
-_LINKED_TRAILER = r"(?d)\n,.+\n\n.+"
+_LINKED_TRAILER = r"(?d)\n(,.+)\n\n.+"
 _FIELDS_LINE = FIELDS_MARKER + r"[^\n]*+\n"
 
 
@@ -55,6 +55,11 @@ def linked_table(text: str) -> str:
     return f"if({says_no_data(text)}, NULL, get(split({unix_lines(text)}, {literal(_LINKED_TRAILER)}, 2), 0))"
 
 
+def linked_total_row(text: str) -> str:
+    """The total row at which `linked_table` cuts; null without one."""
+    return extract(unix_lines(text), _LINKED_TRAILER)
+
+
 def leading_lines(text: str) -> str:
     """The first line and those that follow it up to the first empty one, as an array."""
     return rf"split(substring_index({unix_lines(text)} || '\n\n', '\n\n', 1), {LF})"

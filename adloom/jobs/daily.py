@@ -59,11 +59,12 @@ def run(landing: Landing, warehouse: Warehouse, run_day: date, jobs: Sequence[st
             return error
         return None
 
-    failures = [error for error in run_concurrently(landing.spark, *[partial(attempt, job) for job in jobs]) if error]
-    finished = [job for job in LOADS if warehouse.has_finished(job, run_day)]
+    errors = dict(zip(jobs, run_concurrently(landing.spark, *[partial(attempt, job) for job in jobs]), strict=True))
+    succeeded = [job for job in jobs if not errors[job]]
+    finished = [job for job in LOADS if job in succeeded or warehouse.has_finished(job, run_day)]
     audit = with_columns(_table_sizes(warehouse, finished), run_day=literal(run_day))
     warehouse.load("daily_audit", run_day, [Write(AUDIT_TABLE, audit, Mode.APPEND)])
-    if failures:
+    if failures := [error for error in errors.values() if error]:
         raise ExceptionGroup(f"{len(failures)} of the loads for {run_day} failed", failures)
     return warehouse.read(AUDIT_TABLE).where(f"run_day = {literal(run_day)}").drop("run_day")
 

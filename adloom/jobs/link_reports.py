@@ -1,7 +1,12 @@
 """The load of display reports fetched by link."""
 
+from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from adloom.functions.sql import literal, one_of
+from adloom.operators.keys import absent_from
 from adloom.plans import links
 from adloom.plans.registry import TargetTable, typed_targets
 from adloom.session import run_concurrently
@@ -12,13 +17,15 @@ from adloom.sources.landing import Landing
 JOB = "link_reports_job"
 DATASET = "dv_links"
 REJECTS_TABLE = "ops.link_rejects"
+APPENDED_TABLE = "ops.link_files_appended"
 
 
 def run(landing: Landing, warehouse: Warehouse, run_day: date) -> list[TargetTable]:
     """Load each linked report's latest file into its typed table, and return the tables written.
 
-    A table with an entry of route link starts afresh, even if that report's file is unfit. The
-    files of route link_append are added; repeating a day's run doesn't add them twice.
+    A table with an entry of route link starts afresh, even if that report's file is unfit. Other
+    tables keep their rows and grow. They get a file once, even if the day's run is repeated or the
+    file is still its report's latest on a later day.
     """
     registry, target_tables = landing["report_registry"], landing["target_tables"]
     checks = links.check_latest_files(landing["report_files"], registry, target_tables)
@@ -28,10 +35,25 @@ def run(landing: Landing, warehouse: Warehouse, run_day: date) -> list[TargetTab
             lambda: typed_targets(registry, target_tables, links.ROUTES),
             lambda: scratch.stage(checks, partition_by=["target"]),
         )
-        fit_files = links.files_to_load(checked)
-        writes = [Write(REJECTS_TABLE, links.unfit_files(checked), Mode.APPEND)]
-        for table in tables:
-            mode = Mode.REPLACE if links.REPLACING_ROUTE in table.routes else Mode.APPEND
-            writes.append(Write(f"{DATASET}.{table.name}", links.table_rows(fit_files, table), mode))
+        files = links.files_to_load(checked)
+        growing = [table for table in tables if links.REPLACING_ROUTE not in table.routes]
+        writes = [
+            Write(REJECTS_TABLE, links.unfit_files(checked), Mode.APPEND),
+            *[_table_write(files, table, Mode.REPLACE) for table in tables if table not in growing],
+            *(_appends(files, growing, warehouse, run_day) if growing else []),
+        ]
         warehouse.load(JOB, run_day, writes)
     return tables
+
+
+def _appends(files: DataFrame, tables: Sequence[TargetTable], warehouse: Warehouse, run_day: date) -> list[Write]:
+    """Add the files that no other day's run has added to the tables, and record them."""
+    appended = warehouse.read(APPENDED_TABLE, if_absent="file_id BIGINT, run_day DATE")
+    own_files = files.where(one_of("target", [table.name for table in tables]))
+    new_files = absent_from(own_files, appended.where(f"run_day <> {literal(run_day)}"), ["file_id"])
+    record = Write(APPENDED_TABLE, new_files.selectExpr("file_id", f"{literal(run_day)} AS run_day"), Mode.APPEND)
+    return [record, *[_table_write(new_files, table, Mode.APPEND) for table in tables]]
+
+
+def _table_write(files: DataFrame, table: TargetTable, mode: Mode) -> Write:
+    return Write(f"{DATASET}.{table.name}", links.table_rows(files, table), mode)

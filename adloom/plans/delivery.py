@@ -6,10 +6,11 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from adloom.functions.codes import AGE_RANGES, GENDERS, decode
-from adloom.functions.dates import DateRange, epoch_minute, from_epoch_minute
+from adloom.functions.dates import DateRange
 from adloom.functions.sql import literal, one_of
 from adloom.functions.text import normalise_keyword
 from adloom.operators.frames import stack, with_columns, with_costly_column
+from adloom.operators.keys import join_skewed
 from adloom.plans.accounts import active_accounts, of_active_accounts
 from adloom.plans.metrics import QUARTILES, event_facts, measure, summarise
 
@@ -113,19 +114,15 @@ def video_funnel(events: DataFrame, period: DateRange) -> DataFrame:
 def local_hours(events: DataFrame, accounts: DataFrame, period: DateRange) -> DataFrame:
     """Each account's delivery by hour of its own day; `period` is in local days too.
 
-    Every zone is a whole number of quarter hours from UTC, so events are added up per quarter hour
-    first. That bounds what the largest account sends into the join.
+    An account without a known zone counts in UTC.
     """
-    counts = ("impressions", "clicks", "conversions")
-    nearby = with_columns(during(events, period.widened(1)), quarter_hour=f"{epoch_minute('event_time')} DIV 15")
-    quarters = measure(nearby, ["account_id", "quarter_hour"], [*counts, "cost_micros"])
-
+    metrics = ("impressions", "clicks", "conversions", "spend")
+    facts = event_facts(during(events, period.widened(1)), ["account_id", "event_time"], metrics)
     zones = accounts.where(_is_zone_name("time_zone")).selectExpr("account_id", "time_zone AS zone_used")
-    zoned = quarters.join(zones, "account_id", "left").fillna("UTC", ["zone_used"])
-    local_time = f"convert_timezone('UTC', zone_used, {from_epoch_minute('quarter_hour * 15')})"
-    local = with_costly_column(zoned, "local_time", local_time).where(period.holds_time("local_time"))
-    hours = with_columns(local, local_hour="hour(local_time)")
-    return summarise(hours, ["account_id", "local_hour", "zone_used"], [*counts, "spend"])
+    zoned = join_skewed(facts, zones, ["account_id"], "left").fillna("UTC", ["zone_used"])
+    local = with_costly_column(zoned, "local_time", "convert_timezone('UTC', zone_used, event_time)")
+    hours = with_columns(local.where(period.holds_time("local_time")), local_hour="hour(local_time)")
+    return summarise(hours, ["account_id", "local_hour", "zone_used"], metrics)
 
 
 def _is_zone_name(text: str) -> str:

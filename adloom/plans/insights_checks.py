@@ -6,7 +6,7 @@ from adloom.functions.sql import first_that_applies
 from adloom.functions.text import join_key
 from adloom.operators.frames import aggregate, union_by_name, with_columns
 from adloom.operators.inference import profile_values
-from adloom.operators.keys import present_in
+from adloom.operators.keys import join_skewed, present_in
 from adloom.plans.insights import ADSET_DAY, PULL_KEY, REFRESH_TABLES, SCALAR_TYPES, plain_lines, usable
 
 COMPARED_FIGURES = ("impressions", "reach", "clicks", "spend")
@@ -98,6 +98,15 @@ def reconcile_levels(refresh_rows: DataFrame) -> DataFrame:
     return compared.select("campaign_id", *REFRESH_TABLES, "spread", "status", "reach_overcount")
 
 
+def reconcile_breakdowns(breakdown_rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Per breakdown and record, whether its segments' impressions add up to those pulled without breakdown."""
+    record = ["grain", "record_key"]
+    split = aggregate(breakdown_rows, ["breakdown", *record], segments="count(*)", split_impressions="sum(impressions)")
+    whole = aggregate(current, record, whole_impressions="sum(impressions)")
+    rules = {"no_total": "whole_impressions IS NULL", "match": "split_impressions = whole_impressions"}
+    return with_columns(join_skewed(split, whole, record, "left"), status=first_that_applies(rules, "mismatch"))
+
+
 def action_costs(current: DataFrame) -> DataFrame:
     """Each campaign's actions by type, with the campaign's whole spend per action of that type."""
     # A record's spend rides on its first action, or on a row without type if it has none.

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 
 from adloom.functions.csv_text import count_data_records, csv_records, has_other_width
-from adloom.functions.formats import has_malformed_cell, is_malformed
+from adloom.functions.formats import has_malformed_cell
 from adloom.functions.report_text import leading_lines, linked_table, says_no_data
 from adloom.functions.sql import first_that_applies, literal
 from adloom.functions.text import LF
 from adloom.operators.cells import cells_to_columns, data_rows, explode_records
 from adloom.operators.frames import with_columns, with_costly_column
 from adloom.operators.keys import first_per_key, join_skewed, latest_per_key
-from adloom.plans.registry import TargetTable, entries_of, target_columns
+from adloom.plans.registry import TargetTable, entries_of
 
 LAYOUT = "dv"
 REPLACING_ROUTE = "link"
 APPENDING_ROUTE = "link_append"
 ROUTES = (REPLACING_ROUTE, APPENDING_ROUTE)
 RECENCY = ("fetched_at", "file_id")
+ENTRY_FILE = ("report_id", "route", "target", "file_id")
+CHECK_COLUMNS = (*ENTRY_FILE, "data_rows", "outcome")
 
 
 def linked_files(files: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def check_files(entries_with_files: DataFrame) -> DataFrame:
     }
     counted = with_columns(parsed, data_rows=count_data_records("records"))
     checked = with_costly_column(counted, "outcome", first_that_applies(rules, otherwise="ok"))
-    return checked.select("report_id", "route", "target", "file_id", "data_rows", "outcome", "fetched_at", "records")
+    return checked.select(*CHECK_COLUMNS, "fetched_at", "column_names", "column_types", "records")
 
 
 def check_latest_files(files: DataFrame, registry: DataFrame, target_tables: DataFrame) -> DataFrame:
@@ -53,23 +55,7 @@ def check_latest_files(files: DataFrame, registry: DataFrame, target_tables: Dat
 
 def unfit_files(checked: DataFrame) -> DataFrame:
     """The quarantine rows of the entries whose file can't be loaded."""
-    return checked.where("outcome <> 'ok'").selectExpr("report_id", "route", "target", "file_id", "outcome AS reason")
-
-
-def malformed_cells(checked: DataFrame, target_tables: DataFrame) -> DataFrame:
-    """Each cell for which a checked file failed with 'bad_value', with its place and its column's type."""
-    failed = checked.where("outcome = 'bad_value'").join(target_columns(target_tables), "target")
-    entry = ["report_id", "route", "target", "file_id"]
-    rows = data_rows(failed, [*entry, "column_names", "column_types"])
-    cells = rows.selectExpr("*", "posexplode(cells) AS (position, value)").selectExpr(
-        *entry,
-        "row_no",
-        "position + 1 AS col_no",
-        "get(column_names, position) AS column_name",
-        "get(column_types, position) AS declared_type",
-        "value",
-    )
-    return cells.where(is_malformed("value", "declared_type"))
+    return checked.where("outcome <> 'ok'").selectExpr(*ENTRY_FILE, "outcome AS reason")
 
 
 def files_to_load(checked: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""What the operators of the morning run want to know: what loaded, what is missing, what changed."""
+"""What the operators of the morning run want to know: what loaded, what is missing, what came twice or late."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.sql import first_that_applies, one_of
-from adloom.operators.frames import aggregate, with_columns
-from adloom.plans.mail import LAST_HOUR_ON_TIME
+from adloom.operators.frames import aggregate
+from adloom.plans.mail import LAST_HOUR_ON_TIME, SNAPSHOT_DATASET, TABLE_KEY
 from adloom.plans.registry import MAIL_ROUTES
 
 
@@ -44,30 +44,20 @@ def missing_reports(reports: DataFrame, registry: DataFrame) -> DataFrame:
     return known.where("state <> 'loaded'")
 
 
-def header_drift(reports: DataFrame) -> DataFrame:
-    """Header names that differ from the registered ones in reports that pass all checks.
+def resent_reports(loaded_reports: DataFrame) -> DataFrame:
+    """Reports that came more than once in a run. All their messages load, so their table counts too much.
 
-    Columns are loaded by position, so such a report would put its values under the wrong name.
+    `surplus_rows` are the rows beyond those of the latest message. Snapshots replace each other and
+    are not listed.
     """
-
-    def comparable(name: str) -> str:
-        return f"translate(lower(coalesce({name}, '')), ' _', '')"
-
-    fit = with_columns(reports.where("outcome = 'ok'"), header="get(records, 0)")
-    headers = aggregate(fit, ["target", "column_names", "header", "file_date"], messages="count(*)")
-    names = with_columns(
-        headers.selectExpr("*", "posexplode(header) AS (position, name)"),
-        col_no="position + 1",
-        delivered=comparable("name"),
-        expected=comparable("get(column_names, position)"),
-    )
-    return aggregate(
-        names.where("delivered <> expected"),
-        ["target", "col_no", "delivered", "expected"],
-        messages="sum(messages)",
-        first_seen="min(file_date)",
-        last_seen="max(file_date)",
+    reports = aggregate(
+        loaded_reports.where(f"dataset <> '{SNAPSHOT_DATASET}'"),
+        [*TABLE_KEY, "report_id"],
+        messages="count(*)",
+        versions="count(DISTINCT sha2(to_json(records), 256))",
+        surplus_rows="sum(data_rows) - max_by(data_rows, struct(file_hour, message_id))",
     )
+    return reports.where("messages > 1")
 
 
 def timeliness(routed: DataFrame) -> DataFrame:

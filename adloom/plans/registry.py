@@ -106,3 +106,29 @@ def catalog(registry: DataFrame, target_tables: DataFrame) -> DataFrame:
         "array_join(column_names, ',') AS column_names",
         "array_size(column_names) AS column_count",
     )
+
+
+def header_drift(reports: DataFrame, count_name: str) -> DataFrame:
+    """Header names that differ from the registered ones, in mailed or linked reports that pass all checks.
+
+    Columns are loaded by position, so such a report would put its values under the wrong name.
+    """
+
+    def comparable(name: str) -> str:
+        return f"translate(lower(coalesce({name}, '')), ' _', '')"
+
+    fit = with_columns(reports.where("outcome = 'ok'"), header="get(records, 0)")
+    headers = aggregate(fit, ["target", "column_names", "header", "file_date"], reports="count(*)")
+    names = with_columns(
+        headers.selectExpr("*", "posexplode(header) AS (position, name)"),
+        col_no="position + 1",
+        delivered=comparable("name"),
+        expected=comparable("get(column_names, position)"),
+    )
+    return aggregate(
+        names.where("delivered <> expected"),
+        ["target", "col_no", "delivered", "expected"],
+        **{count_name: "sum(reports)"},
+        first_seen="min(file_date)",
+        last_seen="max(file_date)",
+    )

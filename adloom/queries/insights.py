@@ -130,6 +130,13 @@ def insights_level_reconciliation(spark: SparkSession, data_dir: str, run_day: d
     return insights_checks.reconcile_levels(insights.refresh_rows(materialise(pull)))
 
 
+def insights_breakdown_reconciliation(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Whether the segments of each breakdown add up to the record that they split."""
+    lines = _lines(spark, data_dir)
+    pull = insights.pull(lines, run_day, None, ["impressions"])
+    return insights_checks.reconcile_breakdowns(insights.breakdown_rows(lines, run_day), pull)
+
+
 def campaign_action_costs(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Each campaign's actions by type, after clicks and after views, with the cost per action."""
     pull = insights.pull(_lines(spark, data_dir), run_day, "campaign_daily", ["spend", "actions"])

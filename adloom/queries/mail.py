@@ -11,7 +11,7 @@ from adloom.jobs.mail_morning import routed_messages
 from adloom.operators.cells import columns_to_cells, count_nulls
 from adloom.operators.frames import aggregate, empty_frame, union_by_name, with_columns
 from adloom.plans import mail, mail_checks, mail_ledger
-from adloom.plans.registry import RESERVED_NAMES
+from adloom.plans.registry import RESERVED_NAMES, header_drift
 from adloom.queries import DEFAULT_RUN_DAY
 from adloom.sinks.scratch import materialise
 from adloom.sinks.warehouse import Warehouse, Write
@@ -131,9 +131,14 @@ def mail_missing_reports(spark: SparkSession, data_dir: str, run_day: date = DEF
     return mail_checks.missing_reports(_reports(landing, run_day), landing["report_registry"])
 
 
+def mail_resent_reports(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """The reports that the morning run loads more than once, and how many rows too many that makes."""
+    return mail_checks.resent_reports(mail.loadable(_inbox(spark, data_dir, run_day)))
+
+
 def mail_header_drift(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Columns that were renamed or swapped at the source, which loading by position would hide."""
-    return mail_checks.header_drift(_reports(Landing(spark, data_dir), run_day))
+    return header_drift(_reports(Landing(spark, data_dir), run_day), count_name="messages")
 
 
 def mail_thread_ledger(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:

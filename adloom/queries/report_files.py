@@ -9,7 +9,7 @@ from adloom.functions.sql import literal
 from adloom.jobs import dashboards, download_reports, link_reports
 from adloom.operators.cells import VALUE_COLUMNS, columns_to_cells, count_nulls
 from adloom.operators.frames import aggregate, empty_frame, union_by_name
-from adloom.plans import downloads, links
+from adloom.plans import downloads, link_checks, links
 from adloom.plans.registry import RESERVED_NAMES, TargetTable
 from adloom.queries import DEFAULT_RUN_DAY
 from adloom.sinks.csv_files import write_report_files
@@ -39,13 +39,22 @@ def link_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each linked report's latest file fits its table in width and types."""
-    return links.check_latest_files(*_files_and_registry(spark, data_dir)).drop("fetched_at", "records")
+    return links.check_latest_files(*_files_and_registry(spark, data_dir)).select(*links.CHECK_COLUMNS)
 
 
 def link_malformed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that keep a linked report's latest file from loading, so that its owner can be told."""
-    files, entries, target_tables = _files_and_registry(spark, data_dir)
-    return links.malformed_cells(links.check_latest_files(files, entries, target_tables), target_tables)
+    return link_checks.malformed_cells(links.check_latest_files(*_files_and_registry(spark, data_dir)))
+
+
+def link_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of linked reports that were renamed or swapped at the source, and would load unnoticed."""
+    return link_checks.drifted_headers(links.check_latest_files(*_files_and_registry(spark, data_dir)))
+
+
+def link_total_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the data rows of each linked file add up to the total row that cleaning cuts off."""
+    return link_checks.compare_totals(Landing(spark, data_dir)["report_files"])
 
 
 def link_reports_job(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:

@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a task that meets more than 128 groups of sketches sorts all of its remaining rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A stream runs the same dozens of plans in every batch; these let it reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,6 @@
 """The landing area: the folder where fetchers leave raw answers, one table each."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -13,8 +14,9 @@ from adloom.sources.schemas import SCHEMAS
 # Text compresses so well that a small file of it keeps one task parsing for long. While such a table
 # has too few files for the cores, it is spread over them by this unique column.
 _COSTLY_TO_PARSE = {"insight_lines": "line_id", "mail_attachments": "attachment_id", "report_files": "file_id"}
+_FEW_FILES = 100
 _LEAST_BYTES_PER_TASK = 256 << 10
-_MOST_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_SPLIT = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,7 @@ class Landing:
         if table in self.overrides:
             return self.overrides[table]
         rows = self.spark.read.load(self._path(table), self.file_format, SCHEMAS[table])
-        if table in _COSTLY_TO_PARSE:
-            files, size = Folder(self.spark, self._path(table)).usage()
-            tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-            if max(files, size // _MOST_BYTES_PER_TASK) < tasks:
-                return rows.repartition(tasks, _COSTLY_TO_PARSE[table])
-        return rows
+        return self._spread(rows, table) if table in _COSTLY_TO_PARSE else rows
 
     def pages(self, scratch: Scratch) -> DataFrame:
         """The table `ads_pages` with each page once, however often it was delivered; valid while `scratch` is."""
@@ -53,5 +50,11 @@ class Landing:
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.load(self._path(table), self.file_format, SCHEMAS[table])
 
+    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
+        sizes = Folder(self.spark, self._path(table)).file_sizes(at_most=_FEW_FILES)
+        tasks = min(self.spark.sparkContext.defaultParallelism, sum(sizes) // _LEAST_BYTES_PER_TASK)
+        splits = sum(math.ceil(size / _BYTES_PER_SPLIT) for size in sizes)
+        return rows.repartition(tasks, _COSTLY_TO_PARSE[table]) if splits < tasks else rows
+
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}.{self.file_format}"

@@ -96,7 +96,9 @@ def keep_hourly_delivery(events: DataFrame, warehouse: Warehouse) -> DataStreamW
     """
 
     def writes_for(changed: DataFrame, scratch: Scratch) -> list[Write]:
-        changed = scratch.stage(changed)
+        changed, hours = scratch.stage_and_count(changed)
+        if not hours:
+            return []
         stored = warehouse.read(HOURLY_TABLE, partition_values(changed, "week"), HOURLY_SCHEMA)
         unchanged = absent_from(stored, changed, ["account_id", "campaign_id", "hour"])
         return [Write(HOURLY_TABLE, unchanged.unionByName(changed), Mode.REPLACE_PARTITIONS, "week")]

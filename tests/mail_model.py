@@ -113,7 +113,8 @@ class MailModel:
             outcome = "ok" if len(header) == len(names) >= max(map(len, rows)) else "column_count"
         padded = [row + [None] * (len(header) - len(row)) for row in rows]
         sizes = {"header_width": header and len(header), "data_rows": len(rows)}
-        return message | sizes | {"outcome": outcome, "header": header, "rows": padded, "names": names}
+        content = {"records": [header, *rows], "header": header, "rows": padded, "names": names}
+        return message | sizes | content | {"outcome": outcome}
 
     def loadable(self, day: date) -> list[dict]:
         return [report for report in self.fit if report["file_date"] == day and report["file_hour"] <= 17]
@@ -231,6 +232,17 @@ class MailModel:
                 "last_good_date": max(good_days, default=None),
             }
 
+    def mail_resent_reports(self) -> Iterable[dict]:
+        keys = ("dataset", "table_name", "report_id")
+        for reports in grouped(self.loadable(RUN_DAY), *keys).values():
+            *earlier, latest = sorted(reports, key=lambda report: (report["file_hour"], report["message_id"]))
+            if earlier and latest["route"] != "floodlight":
+                yield pick(latest, *keys) | {
+                    "messages": len(reports),
+                    "versions": len({repr(report["records"]) for report in reports}),
+                    "surplus_rows": sum(report["data_rows"] for report in earlier),
+                }
+
     def mail_header_drift(self) -> Iterable[dict]:
         differences = []
         for report in self.fit:

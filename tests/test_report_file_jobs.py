@@ -14,14 +14,15 @@ def test_linked_tables_are_replaced_or_appended_to_by_route(land, warehouse):
     registry = [("1", "link", "fresh"), ("2", "link_append", "fresh"), ("3", "link_append", "growing")]
     targets = [(target, "Seen At, clicks", "DATETIME,INTEGER") for target in ("fresh", "growing")]
 
-    def run(day: date, *clicks: object) -> None:
+    def run(day: date, fetch: int, *clicks: object) -> None:
         bodies = [dv_text("a,b", f"2024/03/10 02:30:00,{count}") for count in clicks]
-        files = [report_file(number, str(number), body) for number, body in enumerate(bodies, start=1)]
+        files = [report_file(10 * fetch + number, str(number), body) for number, body in enumerate(bodies, start=1)]
         link_reports.run(land(report_registry=registry, target_tables=targets, report_files=files), warehouse, day)
 
-    run(YESTERDAY, 1, 2, 3)
-    run(RUN_DAY, NO_DATA, 20, 30)
-    run(RUN_DAY, "many", 20, 30)
+    run(date(2024, 4, 8), 1, 1, 2, 3)
+    run(YESTERDAY, 1, 1, 2, 3)
+    run(RUN_DAY, 2, NO_DATA, 20, 30)
+    run(RUN_DAY, 2, "many", 20, 30)
 
     assert values_of(warehouse.read("dv_links.fresh"), "seenat", "clicks") == [(datetime(2024, 3, 10, 2, 30), 20)]
     assert values_of(warehouse.read("dv_links.growing"), "clicks") == [3, 30]
