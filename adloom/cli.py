@@ -26,7 +26,7 @@ from adloom.session import build_session
 from adloom.sinks.warehouse import Mode, Warehouse
 from adloom.sources import files
 from adloom.sources.landing import Landing
-from adloom.streaming import ads, events, insights, links, mail
+from adloom.streaming import ads, attribution, campaigns, events, insights, links, mail
 
 JOBS: dict[str, Callable[[Landing, Warehouse, date], object]] = {
     **{name: load.run for name, load in daily.LOADS.items()},
@@ -59,10 +59,10 @@ STREAMS: dict[str, Callable[[Landing, Warehouse, date], DataStreamWriter]] = {
         landing.stream("report_files"), landing["report_registry"], landing["target_tables"], out
     ),
     "event_landing": lambda landing, out, _: events.land_events(landing.stream("ad_events"), out),
-    "daily_insights": lambda landing, out, _: events.keep_daily_insights(landing.stream("ad_events"), out),
-    "hourly_delivery": lambda landing, out, _: events.keep_hourly_delivery(landing.stream("ad_events"), out),
-    "attribution": lambda landing, out, _: events.keep_attribution(landing.stream("ad_events"), out),
-    "campaign_reach": lambda landing, out, _: events.keep_campaign_reach(landing.stream("ad_events"), out),
+    "daily_insights": lambda landing, out, _: campaigns.keep_daily_insights(landing.stream("ad_events"), out),
+    "hourly_delivery": lambda landing, out, _: campaigns.keep_hourly_delivery(landing.stream("ad_events"), out),
+    "attribution": lambda landing, out, _: attribution.keep_attribution(landing.stream("ad_events"), out),
+    "campaign_reach": lambda landing, out, _: campaigns.keep_campaign_reach(landing.stream("ad_events"), out),
 }
 
 

@@ -15,15 +15,24 @@ IS_TOUCH = "event_type IN ('impression', 'click') AND user_id IS NOT NULL"
 IS_CONVERSION = "event_type = 'conversion'"
 
 
-def last_touch(events: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
-    """Credit each conversion to the person's last click within a day, or else to the last impression.
+def last_touch(events: DataFrame) -> DataFrame:
+    """Credit each conversion to the person's last click within a day, or else to the last impression."""
+    return credit_conversions(conversions_among(events), events)
 
-    Touches of people who never convert are dropped first; the rest meet the conversions in an as-of
-    join, so no conversion is ever paired with all of a person's touches.
-    """
-    conversions = events.where(IS_CONVERSION).selectExpr(
+
+def conversions_among(events: DataFrame) -> DataFrame:
+    """The conversions, with the columns that their credit keeps."""
+    return events.where(IS_CONVERSION).selectExpr(
         "event_id AS conversion_id", *PERSON, "event_time", "action_type", "action_value"
     )
+
+
+def credit_conversions(conversions: DataFrame, events: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
+    """Each of the conversions once, with its `attribution` and the touch among the events that wins it.
+
+    Touches of people who don't convert are dropped first; the rest meet the conversions in an as-of
+    join, so no conversion is ever paired with all of a person's touches.
+    """
     touches = events.where(IS_TOUCH).selectExpr(
         *PERSON, "event_time", "event_id", "campaign_id", "ad_group_id", "event_type = 'click' AS is_click"
     )

@@ -9,7 +9,7 @@ from adloom.functions.dates import epoch_minute
 from adloom.operators.frames import aggregate, union_by_name
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
-from adloom.streaming import events
+from adloom.streaming import attribution, campaigns, events
 from adloom.streaming.replay import replay
 
 
@@ -26,28 +26,29 @@ def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each campaign's daily impressions, reach, clicks and spend current, and show the final table."""
-    warehouse = _replayed(spark, data_dir, events.keep_daily_insights, events.DAILY_INPUT)
-    return warehouse.read(events.DAILY_TABLE, if_absent=events.DAILY_SCHEMA).drop("week")
+    warehouse = _replayed(spark, data_dir, campaigns.keep_daily_insights, campaigns.DAILY_INPUT)
+    daily = warehouse.read(campaigns.DAILY_TABLE, if_absent=campaigns.DAILY_SCHEMA)
+    return daily.select(*campaigns.CAMPAIGN, "date", *campaigns.DAILY_METRICS)
 
 
 def stream_hourly_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each campaign's hourly delivery current from the events that arrive within a day, and show it."""
-    warehouse = _replayed(spark, data_dir, events.keep_hourly_delivery, events.HOURLY_INPUT)
-    return warehouse.read(events.HOURLY_TABLE, if_absent=events.HOURLY_SCHEMA).drop("week")
+    warehouse = _replayed(spark, data_dir, campaigns.keep_hourly_delivery, campaigns.HOURLY_INPUT)
+    return warehouse.read(campaigns.HOURLY_TABLE, if_absent=campaigns.HOURLY_SCHEMA).drop("week")
 
 
 def stream_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit conversions as events arrive, and total the final credits per account, day and campaign."""
-    warehouse = _replayed(spark, data_dir, events.keep_attribution, events.ATTRIBUTION_INPUT)
-    credits = warehouse.read(events.CREDITS_TABLE, if_absent=events.CREDITS_SCHEMA)
+    warehouse = _replayed(spark, data_dir, attribution.keep_attribution, attribution.INPUT)
+    credits = warehouse.read(attribution.CREDITS_TABLE, if_absent=attribution.CREDITS_SCHEMA)
     keys = ["account_id", "date", "attribution", "campaign_id"]
     return aggregate(credits, keys, conversions="count(*)", conversions_value="coalesce(sum(action_value), 0)")
 
 
 def stream_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running estimate of each campaign's total reach, and show the final estimates."""
-    warehouse = _replayed(spark, data_dir, events.keep_campaign_reach, events.REACH_INPUT)
-    return warehouse.read(events.REACH_TABLE, if_absent=events.REACH_SCHEMA)
+    warehouse = _replayed(spark, data_dir, campaigns.keep_campaign_reach, campaigns.REACH_INPUT)
+    return warehouse.read(campaigns.REACH_TABLE, if_absent=campaigns.REACH_SCHEMA)
 
 
 def _replayed(

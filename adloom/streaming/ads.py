@@ -22,8 +22,9 @@ def unload_pages(pages: DataFrame, accounts: DataFrame, warehouse: Warehouse, ru
     """Append each new page of an active account to its report's table; a page delivered again adds nothing."""
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        unseen = of_active_accounts(not_yet_stored(batch, warehouse, PAGES_TABLE, "page_id"), accounts)
-        new_pages = drop_copies_in_place(scratch.stage(unseen, partition_by=["report"]), "page_id", scratch)
+        unseen = not_yet_stored(batch, warehouse, PAGES_TABLE, "page_id", rising="page_id")
+        deliveries = scratch.stage(of_active_accounts(unseen, accounts), partition_by=["report"])
+        new_pages = drop_copies_in_place(deliveries, "page_id", scratch)
         return [
             *report_writes(new_pages, run_day, Mode.APPEND),
             Write(PAGES_TABLE, new_pages.select("page_id", "fetched_on"), Mode.APPEND, "fetched_on"),

@@ -1,55 +1,22 @@
-"""The delivery log as a stream: landing it, and keeping insights, attribution and reach current."""
+"""The delivery log as a stream: landing each event once."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.functions.dates import day_of, epoch_minute, from_epoch_minute, week_of, weeks_holding
+from adloom.functions.dates import day_of, week_of, weeks_holding
 from adloom.functions.sql import one_of
-from adloom.operators.frames import aggregate, partition_values, with_columns
-from adloom.operators.keys import absent_from, present_in
-from adloom.plans import attribution
-from adloom.plans.metrics import FORMULAS, TOTALS, event_facts, summarise
-from adloom.plans.reach import known_impressions
-from adloom.plans.sketches import AUDIENCE_SKETCH
+from adloom.operators.frames import with_columns
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.streaming.micro_batch import load_each_batch, not_yet_stored
 
-IS_LATE = "received_at - event_time > INTERVAL 24 HOURS"
-_EVENT = ("event_id", "event_time", "received_at", "event_type")
-
 ON_TIME_TABLE = "events.on_time"
 LATE_TABLE = "events.late"
 
-FACTS_TABLE = "events_live.campaign_facts"
-DAILY_TABLE = "events_live.campaign_daily"
-CAMPAIGN_DAY = ("account_id", "campaign_id", "date")
-DAILY_METRICS = ("impressions", "reach", "frequency", "clicks", "inline_link_clicks", "spend")
-DAILY_INPUT = (*_EVENT, "account_id", "campaign_id", "user_id", "action_type", "cost_micros")
-DAILY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, date DATE, impressions BIGINT, reach BIGINT,
-    frequency DOUBLE, clicks BIGINT, inline_link_clicks BIGINT, spend DOUBLE, week DATE"""
-
-HOURLY_TABLE = "events_live.campaign_hourly"
-HOURLY_INPUT = (*_EVENT, "account_id", "campaign_id", "cost_micros")
-HOURLY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, hour TIMESTAMP_NTZ, impressions BIGINT, clicks BIGINT,
-    spend DOUBLE, week DATE"""
-# The hour itself, the day that an event may take to arrive, and a day for files to be read out of order.
-HOURLY_WATERMARK = "49 hours"
-
-JOURNEYS_TABLE = "events_live.journeys"
-CREDITS_TABLE = "events_live.conversion_credits"
-SET_ASIDE_TABLE = "events_live.too_late_for_credit"
-ATTRIBUTION_INPUT = (*_EVENT, *attribution.PERSON, "campaign_id", "ad_group_id", "action_type", "action_value")
-CREDITS_SCHEMA = """conversion_id BIGINT, account_id BIGINT, user_id BIGINT, event_time TIMESTAMP_NTZ,
-    action_type STRING, action_value DOUBLE, attribution STRING, touch_id BIGINT, campaign_id BIGINT,
-    ad_group_id BIGINT, date DATE, week DATE"""
-
-REACH_TABLE = "events_live.campaign_reach"
-REACH_INPUT = ("event_time", "received_at", "event_type", "campaign_id", "user_id")
-REACH_SCHEMA = "campaign_id BIGINT, first_date DATE, last_date DATE, reach BIGINT"
+IS_LATE = "received_at - event_time > INTERVAL 24 HOURS"
+EVENT_HEADER = ("event_id", "event_time", "received_at", "event_type")
 
 
 def land_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -57,129 +24,28 @@ def land_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def writes_for(batch: DataFrame, _: Scratch) -> list[Write]:
         return [
-            _append_once(batch.where(f"NOT {IS_LATE}").drop("week"), warehouse, ON_TIME_TABLE, "date"),
-            _append_once(batch.where(IS_LATE), warehouse, LATE_TABLE, "week"),
+            append_once(batch.where(f"NOT {IS_LATE}").drop("week"), warehouse, ON_TIME_TABLE, "date"),
+            append_once(batch.where(IS_LATE), warehouse, LATE_TABLE, "week"),
         ]
 
-    return load_each_batch(_with_calendar(events), warehouse, "event_landing_stream", writes_for)
-
-
-def keep_daily_insights(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each campaign's daily figures exact, however late an event comes.
+    return load_each_batch(with_calendar(events), warehouse, "event_landing_stream", writes_for)
 
-    Reach can't be updated from earlier totals, so narrow facts are stored beside them. A batch
-    recomputes just the campaign days that it touches.
-    """
 
-    def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        facts = event_facts(batch, CAMPAIGN_DAY, DAILY_METRICS)
-        arrived = scratch.stage(with_columns(facts, week=week_of("date")))
-        days = partition_values(arrived, "date")
-        known = present_in(_stored_days(warehouse, FACTS_TABLE, days, arrived), arrived, CAMPAIGN_DAY)
-        figures = summarise(arrived.unionByName(known).distinct(), ["week", *CAMPAIGN_DAY], DAILY_METRICS)
-        untouched = absent_from(warehouse.read(DAILY_TABLE, weeks_holding(days), DAILY_SCHEMA), arrived, CAMPAIGN_DAY)
-        return [
-            Write(FACTS_TABLE, arrived, Mode.APPEND, "week"),
-            Write(DAILY_TABLE, untouched.unionByName(figures), Mode.REPLACE_PARTITIONS, "week"),
-        ]
-
-    campaign_events = events.where("campaign_id IS NOT NULL").select(*DAILY_INPUT)
-    return load_each_batch(campaign_events, warehouse, "daily_insights_stream", writes_for)
-
-
-def keep_hourly_delivery(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each campaign's hourly impressions, clicks and spend current, for watching budgets during the day.
-
-    Only events that arrive within a day of happening count. That lets a watermark expire the ids and
-    the hours in Spark's state, so a batch costs no more than its own events. Files must be read in
-    about the order in which they landed: one held back for more than another day is not counted.
-    """
-
-    def writes_for(changed: DataFrame, scratch: Scratch) -> list[Write]:
-        changed, hours = scratch.stage_and_count(changed)
-        if not hours:
-            return []
-        stored = warehouse.read(HOURLY_TABLE, partition_values(changed, "week"), HOURLY_SCHEMA)
-        unchanged = absent_from(stored, changed, ["account_id", "campaign_id", "hour"])
-        return [Write(HOURLY_TABLE, unchanged.unionByName(changed), Mode.REPLACE_PARTITIONS, "week")]
-
-    # An event dated after its arrival comes from a wrong clock, and would push the watermark ahead.
-    timely = events.where(f"campaign_id IS NOT NULL AND event_time <= received_at AND NOT {IS_LATE}")
-    # A watermark needs an instant, and the session's time zone must play no part in it.
-    hourly = with_columns(timely, hour=f"timestamp_seconds({epoch_minute('event_time')} DIV 60 * 3600)")
-    facts = hourly.withWatermark("hour", HOURLY_WATERMARK).dropDuplicates(["event_id", "hour"])
-    sums = {name: f"coalesce(sum({TOTALS[name]}), 0)" for name in ("impressions", "clicks", "cost_micros")}
-    utc_hour = from_epoch_minute("unix_seconds(hour) DIV 60")
-    figures = aggregate(facts, ["account_id", "campaign_id", "hour"], **sums).selectExpr(
-        "account_id",
-        "campaign_id",
-        f"{utc_hour} AS hour",
-        "impressions",
-        "clicks",
-        f"{FORMULAS['spend']} AS spend",
-        f"{week_of(day_of(utc_hour))} AS week",
-    )
-    return load_each_batch(figures, warehouse, "hourly_delivery_stream", writes_for).outputMode("update")
-
-
-def keep_attribution(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Store each conversion's last-touch credit once, and correct it when a better touch arrives later.
-
-    Events more than a day late are set aside, so a batch reaches back only a few days. Within those
-    it credits anew the conversions of the people that it has events of.
-    """
-
-    def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        arrived = batch.where(f"NOT {IS_LATE} AND ({attribution.IS_TOUCH} OR {attribution.IS_CONVERSION})")
-        arrived = scratch.stage(arrived.drop("received_at"))
-        open_days = _shifted(partition_values(arrived, "date"), 0, 1)
-        journeys = _stored_days(warehouse, JOURNEYS_TABLE, _shifted(open_days, -1, 0), arrived)
-        affected = arrived.unionByName(present_in(journeys, arrived, attribution.PERSON))
-        credits = attribution.last_touch(affected, slice_minutes=5)
-        credits = scratch.stage(_with_calendar(credits).where(one_of("date", open_days)))
-        earlier_credits = warehouse.read(CREDITS_TABLE, weeks_holding(open_days), CREDITS_SCHEMA)
-        unchanged = earlier_credits.join(credits, "conversion_id", "left_anti")
-        return [
-            Write(JOURNEYS_TABLE, arrived, Mode.APPEND, "week"),
-            Write(CREDITS_TABLE, unchanged.unionByName(credits), Mode.REPLACE_PARTITIONS, "week"),
-            _append_once(batch.where(IS_LATE), warehouse, SET_ASIDE_TABLE, "week"),
-        ]
-
-    dated_events = _with_calendar(events.select(*ATTRIBUTION_INPUT))
-    return load_each_batch(dated_events, warehouse, "attribution_stream", writes_for)
-
-
-def keep_campaign_reach(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep a running estimate of each campaign's total reach; its state is one sketch of bounded size."""
+def with_calendar(events: DataFrame) -> DataFrame:
+    """Add the `date` and `week` of the event time, by which the streams partition their tables."""
+    return with_columns(events, date=day_of("event_time"), week=week_of(day_of("event_time")))
 
-    def writes_for(changed: DataFrame, scratch: Scratch) -> list[Write]:
-        changed = scratch.stage(changed)
-        unchanged = warehouse.read(REACH_TABLE, if_absent=REACH_SCHEMA).join(changed, "campaign_id", "left_anti")
-        return [Write(REACH_TABLE, unchanged.unionByName(changed))]
 
-    reach = aggregate(
-        known_impressions(events.select(*REACH_INPUT)).where("campaign_id IS NOT NULL"),
-        ["campaign_id"],
-        first_date=day_of("min(event_time)"),
-        last_date=day_of("max(event_time)"),
-        reach=f"hll_sketch_estimate({AUDIENCE_SKETCH})",
-    )
-    return load_each_batch(reach, warehouse, "campaign_reach_stream", writes_for).outputMode("update")
+def unseen_events(events: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+    """The deliveries of events that a table doesn't hold yet."""
+    return not_yet_stored(events, warehouse, table, "event_id", rising="received_at")
 
 
-def _append_once(events: DataFrame, warehouse: Warehouse, table: str, partition_by: str) -> Write:
-    new_events = not_yet_stored(events, warehouse, table, "event_id").distinct()
-    return Write(table, new_events, Mode.APPEND, partition_by)
+def append_once(events: DataFrame, warehouse: Warehouse, table: str, partition_by: str) -> Write:
+    """The write that adds each of the events to a table unless it is there."""
+    return Write(table, unseen_events(events, warehouse, table).distinct(), Mode.APPEND, partition_by)
 
 
-def _stored_days(warehouse: Warehouse, table: str, days: list[date], like: DataFrame) -> DataFrame:
+def stored_days(warehouse: Warehouse, table: str, days: list[date], like: DataFrame) -> DataFrame:
     """Some days of a table partitioned by week. A file holds one batch, so its statistics rule out other days."""
     return warehouse.read(table, weeks_holding(days), if_absent=like.schema).where(one_of("date", days))
-
-
-def _with_calendar(events: DataFrame) -> DataFrame:
-    return with_columns(events, date=day_of("event_time"), week=week_of(day_of("event_time")))
-
-
-def _shifted(days: Iterable[date], *offsets: int) -> list[date]:
-    return sorted({day + timedelta(offset) for day in days for offset in offsets})

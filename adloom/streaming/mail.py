@@ -62,5 +62,5 @@ def watch_for_late_reports(messages: DataFrame, registry: DataFrame, warehouse:
 
 
 def _route_new_messages(batch: DataFrame, registry: DataFrame, warehouse: Warehouse, ledger: str) -> DataFrame:
-    unseen = not_yet_stored(mail.message_metadata(batch), warehouse, ledger, "message_id")
+    unseen = not_yet_stored(mail.message_metadata(batch), warehouse, ledger, "message_id", rising="message_id")
     return mail.route_messages(unseen, registry, run_day=None)

@@ -4,8 +4,8 @@ Each micro-batch publishes all of its tables in one step, so a batch that is rep
 has either left nothing behind or can be skipped.
 
 Copies of a row may arrive any time apart, so no watermark could ever expire them from Spark's state
-store. What has been seen is kept in partitioned tables instead. Copies share their day, and a batch
-reads only the partitions of the days it holds.
+store. What has been seen is kept in partitioned tables instead. Copies agree in every column, so a
+batch reads only the partitions and files that could hold one of its rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.operators.frames import partition_values
+from adloom.functions.sql import literal
+from adloom.operators.frames import aggregate, collect_bounded
 from adloom.operators.keys import join_skewed
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Warehouse, Write
@@ -43,9 +44,19 @@ def load_each_batch(stream: DataFrame, warehouse: Warehouse, job: str, writes_fo
     return stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{warehouse.root}/_streams/{job}")
 
 
-def not_yet_stored(rows: DataFrame, warehouse: Warehouse, table: str, id_column: str) -> DataFrame:
-    """The rows whose id a partitioned table doesn't hold; `rows` must have its partition column too."""
+def not_yet_stored(rows: DataFrame, warehouse: Warehouse, table: str, id_column: str, rising: str) -> DataFrame:
+    """The rows whose id a partitioned table doesn't hold; `rows` must have its partition column too.
+
+    `rising` is a column that tends to grow from batch to batch. A copy has the same value there, so
+    Parquet's statistics rule out most earlier batches. The result is right in any order.
+    """
     if not warehouse.partitions(table):
         return rows
-    stored = warehouse.read(table, partition_values(rows, warehouse.partition_column(table)))
-    return join_skewed(rows, stored.select(id_column), [id_column], "left_anti")
+    spans = aggregate(rows, [warehouse.partition_column(table)], least=f"min({rising})", greatest=f"max({rising})")
+    spans = collect_bounded(spans, f"partitions of {table}")
+    if not spans:
+        return rows
+    least, greatest = min(span.least for span in spans), max(span.greatest for span in spans)
+    stored = warehouse.read(table, [span[0] for span in spans])
+    nearby = stored.where(f"{rising} BETWEEN {literal(least)} AND {literal(greatest)}")
+    return join_skewed(rows, nearby.select(id_column), [id_column], "left_anti")

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
 from adloom.sources.schemas import SCHEMAS
-from adloom.streaming import ads, events, insights, links, mail
+from adloom.streaming import ads, attribution, campaigns, events, insights, links, mail
 from tests.builders import (
     RUN_DAY,
     YESTERDAY,
@@ -135,12 +135,13 @@ def test_an_event_is_landed_once_however_far_apart_its_copies_come(feed, warehou
 
 def test_a_late_event_updates_its_own_day_and_a_known_user_adds_no_reach(feed, warehouse):
     january = datetime(2024, 1, 1)
-    first = [event(1, "impression", january), event(2, "impression", january + 24 * HOUR)]
+    first = [event(1, "impression", january), event(2, "click", january + 24 * HOUR)]
     late = [first[0], event(3, "impression", january, 2000 * HOUR), event(4, "impression", january, user_id=None)]
+    late.append(event(5, "impression", january + 24 * HOUR))
 
-    feed("ad_events", lambda log: events.keep_daily_insights(log, warehouse), first, late)
+    feed("ad_events", lambda log: campaigns.keep_daily_insights(log, warehouse), first, late)
 
-    days = values_of(warehouse.read(events.DAILY_TABLE), "date", "impressions", "reach")
+    days = values_of(warehouse.read(campaigns.DAILY_TABLE), "date", "impressions", "reach")
     assert days == [(date(2024, 1, 1), 3, 1), (date(2024, 1, 2), 1, 1)]
 
 
@@ -152,9 +153,9 @@ def test_an_hour_stays_open_for_a_day_whatever_a_wrong_clock_says(feed, warehous
     ]
     second = [first[0], event(4, "click", SUNDAY_NIGHT, 24 * HOUR), event(5, "click", SUNDAY_NIGHT, 25 * HOUR)]
 
-    feed("ad_events", lambda log: events.keep_hourly_delivery(log, warehouse), first, first, second)
+    feed("ad_events", lambda log: campaigns.keep_hourly_delivery(log, warehouse), first, first, second)
 
-    hours = values_of(warehouse.read(events.HOURLY_TABLE), "hour", "clicks")
+    hours = values_of(warehouse.read(campaigns.HOURLY_TABLE), "hour", "clicks")
     assert hours == [(datetime(2024, 3, 31, 23), 2), (datetime(2024, 4, 1, 23), 1)]
 
 
@@ -164,12 +165,12 @@ def test_a_click_that_arrives_after_the_conversion_takes_over_its_credit(feed, w
     clicks = [event(4, "click", SUNDAY_NIGHT - HOUR, 20 * HOUR), event(5, "click", SUNDAY_NIGHT, 25 * HOUR)]
 
     def credits_after(rows: list[dict]) -> list[tuple]:
-        feed("ad_events", lambda log: events.keep_attribution(log, warehouse), rows)
-        return values_of(warehouse.read(events.CREDITS_TABLE), "conversion_id", "attribution", "touch_id")
+        feed("ad_events", lambda log: attribution.keep_attribution(log, warehouse), rows)
+        return values_of(warehouse.read(attribution.CREDITS_TABLE), "conversion_id", "attribution", "touch_id")
 
     before = credits_after([event(1, "impression", SUNDAY_NIGHT), conversion, stranger])
     after = credits_after(clicks)
 
     assert before == [(2, "1d_view", 1), (3, "none", None)]
     assert after == [(2, "1d_click", 4), (3, "none", None)]
-    assert values_of(warehouse.read(events.SET_ASIDE_TABLE), "event_id") == [5]
+    assert values_of(warehouse.read(attribution.SET_ASIDE_TABLE), "event_id") == [5]
