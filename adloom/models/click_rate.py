@@ -5,6 +5,7 @@ them are interchangeable, so the log is first reduced to one weighted row per co
 outcome; the optimiser then iterates over those instead of over the log.
 """
 
+import logging
 import math
 from datetime import date
 
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import midnight
+from adloom.operators.copies import drop_copies
 from adloom.operators.frames import union_by_name
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Warehouse, Write
 
+log = logging.getLogger(__name__)
+
 SCORES_TABLE = "models.click_scores"
 LOSSES_TABLE = "models.click_losses"
 
@@ -37,7 +41,7 @@ def labelled_impressions(events: DataFrame, condition: str) -> DataFrame:
     clicks = events.where("event_type = 'click'").selectExpr("impression_id AS event_id", "true AS clicked").distinct()
     features = [f"string({name}) AS {name}" for name in FEATURES]
     impressions = events.where(f"event_type = 'impression' AND {condition}").selectExpr("event_id", *features)
-    return impressions.dropDuplicates(["event_id"]).join(clicks, "event_id", "left").fillna(False, ["clicked"])
+    return drop_copies(impressions, "event_id").join(clicks, "event_id", "left").fillna(False, ["clicked"])
 
 
 def combinations(impressions: DataFrame) -> DataFrame:
@@ -98,4 +102,5 @@ def run(events: DataFrame, warehouse: Warehouse, first_scored_day: date, model_f
         warehouse.load("click_scores_job", first_scored_day, [Write(SCORES_TABLE, scores)])
         losses = log_losses(warehouse.read(SCORES_TABLE), counted)
         warehouse.load("click_losses_job", first_scored_day, [Write(LOSSES_TABLE, losses)])
+    log.info("click model in %s: %s", model_folder, warehouse.read(LOSSES_TABLE).first().asDict())
     return warehouse.read(SCORES_TABLE)

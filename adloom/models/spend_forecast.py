@@ -5,6 +5,7 @@ factor of the day's weekday. Both the factors and how far to look back are learn
 shrugs off the one-day spikes that make yesterday's spend a poor guide.
 """
 
+import logging
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -15,6 +16,8 @@ from adloom.models.seasonality import learn_weekday_factors, weekday_factor
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Warehouse, Write
 
+log = logging.getLogger(__name__)
+
 MODEL_TABLE = "models.spend_forecast"
 FORECASTS_TABLE = "models.spend_forecasts"
 ERRORS_TABLE = "models.spend_forecast_errors"
@@ -92,6 +95,7 @@ def run(insights: DataFrame, warehouse: Warehouse, first_forecast_day: date) ->
             Write(ERRORS_TABLE, errors),
         ]
         warehouse.load("spend_forecast_job", first_forecast_day, writes)
+    log.info("spend forecast over %d days: %s", model.lookback_days, warehouse.read(ERRORS_TABLE).first().asDict())
     return warehouse.read(FORECASTS_TABLE)
 
 

@@ -40,7 +40,7 @@ REQUESTED_FIELDS = (
 
 
 def audit_pages(pages: DataFrame) -> DataFrame:
-    """Per account and report, whether the chain of pages has a first page, a last page and no gap."""
+    """Per account and report, whether the pages, given as delivered, have a first one, a last one and no gap."""
     page = [*ITEM, "page_id", "page_no", "page_token", "next_page_token", "records"]
     # One leaf is enough to learn the length of a page.
     sized = with_columns(pages, records="array_size(results.segments.date)")
@@ -61,7 +61,7 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 def field_coverage(pages: DataFrame) -> DataFrame:
     """For each requested field of the main report, how many records lack it or have it malformed.
 
-    Values are counted inside their page, so only one row of counts per page is shuffled.
+    Values are counted inside their page, so only one row of counts per delivery is shuffled to drop copies.
     """
     counts, variants = {"records": "array_size(results.segments.date)"}, []
     for field in REQUESTED_FIELDS:

@@ -8,9 +8,10 @@ store. What has been seen is kept in partitioned tables instead. Copies agree in
 batch reads only the partitions and files that could hold one of its rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from adloom.functions.sql import literal
@@ -35,10 +36,7 @@ def load_each_batch(stream: DataFrame, warehouse: Warehouse, job: str, writes_fo
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        # Spark turns adaptive execution off for streams, but inside a batch it can split hot join keys.
-        adaptive = "spark.sql.adaptive.enabled"
-        batch.sparkSession.conf.set(adaptive, warehouse.spark.conf.get(adaptive))
-        with Scratch(warehouse.spark) as scratch:
+        with _adaptive(batch.sparkSession, like=warehouse.spark), Scratch(warehouse.spark) as scratch:
             warehouse.load(job, load_id, writes_for(batch, scratch))
 
     return stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{warehouse.root}/_streams/{job}")
@@ -60,3 +58,15 @@ def not_yet_stored(rows: DataFrame, warehouse: Warehouse, table: str, id_column:
     stored = warehouse.read(table, [span[0] for span in spans])
     nearby = stored.where(f"{rising} BETWEEN {literal(least)} AND {literal(greatest)}")
     return join_skewed(rows, nearby.select(id_column), [id_column], "left_anti")
+
+
+@contextmanager
+def _adaptive(stream_session: SparkSession, like: SparkSession) -> Iterator[None]:
+    """Spark turns adaptive execution off for a stream with state, but inside a batch it splits hot join keys."""
+    setting = "spark.sql.adaptive.enabled"
+    before = stream_session.conf.get(setting)
+    stream_session.conf.set(setting, like.conf.get(setting))
+    try:
+        yield
+    finally:
+        stream_session.conf.set(setting, before)

@@ -174,3 +174,15 @@ def test_a_click_that_arrives_after_the_conversion_takes_over_its_credit(feed, w
     assert before == [(2, "1d_view", 1), (3, "none", None)]
     assert after == [(2, "1d_click", 4), (3, "none", None)]
     assert values_of(warehouse.read(attribution.SET_ASIDE_TABLE), "event_id") == [5]
+
+
+def test_running_reach_counts_a_user_once_across_batches_and_restarts(feed, warehouse, tmp_path):
+    def seen_by(*users: int) -> list[dict]:
+        return [event(user, "impression", SUNDAY_NIGHT, user_id=user, campaign_id=user % 3) for user in users]
+
+    write_parquet(tmp_path / "ad_events.parquet/waiting.parquet", SCHEMAS["ad_events"], seen_by(0, 1, 2))
+
+    feed("ad_events", lambda log: campaigns.keep_campaign_reach(log, warehouse), seen_by(2, 3, 4), seen_by(0, 6))
+
+    assert values_of(warehouse.read(campaigns.REACH_TABLE), "campaign_id", "reach") == [(0, 3), (1, 2), (2, 1)]
+    assert warehouse.loads_published() == 3
