@@ -142,7 +142,7 @@ def _maintain(arguments: argparse.Namespace) -> None:
 def _queries(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
-        print(f"{name:32}{inspect.getdoc(query)}")
+        print(f"{name:34} {inspect.getdoc(query)}")
 
 
 def _landing(arguments: argparse.Namespace) -> Landing:

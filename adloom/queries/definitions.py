@@ -3,6 +3,7 @@
 The tests compare every query with its definition. A definition reads the landed tables under their
 own names and is written for the default run day. `{{name}}` in it stands for another definition or
 for a shared part from `sql/parts`; `{{name: text}}` also puts the text in place of the part's `$1`.
+Estimates and models have no definition; the exact figures that they are measured against are parts too.
 """
 
 import re

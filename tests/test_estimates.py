@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from adloom.plans import sketches
 from adloom.queries import delivery, event_streams
+from adloom.queries.definitions import sql_for
 from tests import odd_rows
 from tests.support import rows_of, sql_rows
 
-SEEN = """(SELECT DISTINCT *, event_time::DATE AS date FROM ad_events
-           WHERE event_type = 'impression' AND user_id IS NOT NULL)"""
-
 
 @pytest.fixture(scope="module", params=["given log", "odd log"])
 def data_dir(request, data_dir, land) -> str:
@@ -37,21 +35,14 @@ def assert_close(estimates: dict, exact: dict, column: str, scale: str | None =
 
 
 def test_reach_at_every_level(spark, data_dir):
-    exact = f"""
-        SELECT scope, scope_id, count(DISTINCT user_id) AS reach
-        FROM (SELECT user_id, unnest(['account', 'campaign', 'ad_group', 'all']) AS scope,
-                     unnest([account_id, campaign_id, ad_group_id, 0]) AS scope_id FROM {SEEN})
-        WHERE scope_id IS NOT NULL GROUP BY ALL"""
+    exact = sql_for("exact_reach_levels")
     estimates = by_key(rows_of(delivery.approx_reach_levels(spark, data_dir)), "scope", "scope_id")
 
     assert_close(estimates, by_key(sql_rows(data_dir, exact), "scope", "scope_id"), "reach")
 
 
 def test_trailing_reach(spark, data_dir):
-    spans = [f"count(DISTINCT user_id) FILTER (d.date - s.date < {days}) AS reach_{days}d" for days in (1, 14, 90)]
-    exact = f"""
-        SELECT d.account_id, d.date, {", ".join(spans)} FROM (SELECT DISTINCT account_id, date FROM {SEEN}) d
-        JOIN {SEEN} s ON s.account_id = d.account_id AND s.date <= d.date GROUP BY 1, 2"""
+    exact = sql_for("exact_trailing_reach")
     estimates = by_key(rows_of(delivery.approx_reach_trailing(spark, data_dir)), "account_id", "date")
 
     for column in ("reach_1d", "reach_14d", "reach_90d"):
@@ -59,11 +50,7 @@ def test_trailing_reach(spark, data_dir):
 
 
 def test_audience_overlap(spark, data_dir):
-    exact = f"""
-        WITH audiences AS (SELECT account_id, network, list(DISTINCT user_id) AS users FROM {SEEN} GROUP BY ALL)
-        SELECT a.account_id, a.network AS network_a, b.network AS network_b,
-               list_unique(a.users || b.users) AS reach_either, len(list_intersect(a.users, b.users)) AS reach_both
-        FROM audiences a JOIN audiences b ON a.account_id = b.account_id AND a.network < b.network"""
+    exact = sql_for("exact_audience_overlap")
     keys = ("account_id", "network_a", "network_b")
     estimates = by_key(rows_of(delivery.approx_audience_overlap(spark, data_dir)), *keys)
 
@@ -73,8 +60,7 @@ def test_audience_overlap(spark, data_dir):
 
 
 def test_running_reach_of_a_stream(spark, data_dir):
-    sql = f"""SELECT campaign_id, min(date) AS first_date, max(date) AS last_date, count(DISTINCT user_id) AS reach
-              FROM {SEEN} WHERE campaign_id IS NOT NULL GROUP BY 1"""
+    sql = sql_for("exact_campaign_reach")
     keys = ("campaign_id", "first_date", "last_date")
     estimates = by_key(rows_of(event_streams.stream_campaign_reach(spark, data_dir)), *keys)
 
@@ -100,10 +86,7 @@ def test_sketches_stay_small_and_accurate_for_large_audiences(spark):
 
 def test_price_quantiles_are_prices_of_the_right_rank(spark, data_dir):
     keys = ("currency_code", "network", "country", "device_platform")
-    sql = f"""SELECT {", ".join(keys)}, list(cost_micros / 1000) AS prices
-              FROM (SELECT DISTINCT * FROM ad_events) LEFT JOIN ad_accounts USING (account_id)
-              WHERE event_type = 'impression' AND cost_micros > 0 GROUP BY ALL"""
-    exact = by_key(sql_rows(data_dir, sql), *keys)
+    exact = by_key(sql_rows(data_dir, sql_for("impression_prices")), *keys)
     estimates = by_key(rows_of(delivery.approx_cpm_quantiles(spark, data_dir)), *keys)
 
     assert estimates.keys() == exact.keys()
@@ -118,10 +101,8 @@ def test_price_quantiles_are_prices_of_the_right_rank(spark, data_dir):
 
 
 def test_removal_effects_match_value_iteration(spark, data_dir):
-    journeys = """SELECT account_id, list((event_type, network) ORDER BY event_time, event_id) AS steps
-                  FROM (SELECT DISTINCT * FROM ad_events) WHERE user_id IS NOT NULL GROUP BY account_id, user_id"""
     chains = defaultdict(lambda: defaultdict(Counter))
-    for journey in sql_rows(data_dir, journeys):
+    for journey in sql_rows(data_dir, sql_for("user_journeys")):
         before = list(takewhile(lambda step: step[0] != "conversion", journey["steps"]))
         path = [network for kind, network in before if kind in ("impression", "click") and network is not None]
         for source, destination in pairwise([None, *path, len(before) < len(journey["steps"])] if path else []):

@@ -9,24 +9,11 @@ from pyspark.sql import functions as F
 
 from adloom.models import anomalies, click_rate, spend_forecast
 from adloom.queries import learned
+from adloom.queries.definitions import sql_for
 from adloom.sources.landing import Landing
+from tests.builders import stored
 from tests.support import frame, rows_of, sql_rows, values_of
 
-HELD_OUT_IMPRESSIONS = """
-    WITH labelled AS (
-        SELECT DISTINCT event_id, network, event_time < TIMESTAMP '2024-03-27' AS is_training,
-               EXISTS (FROM ad_events c WHERE c.event_type = 'click' AND c.impression_id = i.event_id) AS clicked
-        FROM ad_events i WHERE event_type = 'impression')
-    SELECT event_id, clicked, (count(*) FILTER (is_training AND clicked) OVER (PARTITION BY network) + 1)
-                              / (count(*) FILTER (is_training) OVER (PARTITION BY network) + 2) AS click_probability
-    FROM labelled QUALIFY NOT is_training ORDER BY event_id"""
-
-HELD_OUT_DAYS = """
-    SELECT adset_id, date_start, actual, lag(actual) OVER days AS last_spend
-    FROM (SELECT adset_id, date_start, max(spend) AS actual FROM stored_insights WHERE spend NOTNULL GROUP BY ALL)
-    WINDOW days AS (PARTITION BY adset_id ORDER BY date_start)
-    QUALIFY date_start >= DATE '2024-03-20' AND date_start - lag(date_start) OVER days <= 7 ORDER BY ALL"""
-
 
 def log_loss(rows: list[dict]) -> float:
     chances = [row["click_probability"] if row["clicked"] else 1 - row["click_probability"] for row in rows]
@@ -34,7 +21,7 @@ def log_loss(rows: list[dict]) -> float:
 
 
 def test_click_model_beats_the_network_rate_and_is_repeatable(spark, data_dir, warehouse, tmp_path):
-    baseline = sql_rows(data_dir, HELD_OUT_IMPRESSIONS)
+    baseline = sql_rows(data_dir, sql_for("baseline_click_rates"))
     shuffled = Landing(spark, data_dir)["ad_events"].repartition(5)
 
     scores = rows_of(learned.learned_click_rate(spark, data_dir).orderBy("event_id"))
@@ -57,7 +44,7 @@ def test_click_model_scores_null_and_unseen_values_without_any_training(land, wa
 
 
 def test_spend_forecast_beats_repeating_the_last_day(spark, data_dir):
-    expected = sql_rows(data_dir, HELD_OUT_DAYS)
+    expected = sql_rows(data_dir, sql_for("held_out_spend"))
 
     rows = rows_of(learned.learned_spend_forecast(spark, data_dir).orderBy("adset_id", "date_start"))
 
@@ -69,10 +56,10 @@ def test_spend_forecast_beats_repeating_the_last_day(spark, data_dir):
 
 
 def test_a_forecast_knows_nothing_of_its_own_day_or_later(spark, data_dir, warehouse):
-    stored = Landing(spark, data_dir)["stored_insights"]
-    changed = stored.withColumn("spend", F.expr("spend * if(date_start >= DATE '2024-03-25', 50, 1)"))
+    history = Landing(spark, data_dir)["stored_insights"]
+    changed = history.withColumn("spend", F.expr("spend * if(date_start >= DATE '2024-03-25', 50, 1)"))
 
-    before = spend_forecast.run(stored, warehouse, date(2024, 3, 20)).where("date_start <= DATE '2024-03-25'")
+    before = spend_forecast.run(history, warehouse, date(2024, 3, 20)).where("date_start <= DATE '2024-03-25'")
     model = spend_forecast.saved_model(warehouse)
     after = spend_forecast.run(changed, warehouse, date(2024, 3, 20)).where("date_start <= DATE '2024-03-25'")
 
@@ -82,6 +69,16 @@ def test_a_forecast_knows_nothing_of_its_own_day_or_later(spark, data_dir, wareh
     assert values_of(after, *columns) == values_of(before, *columns)
 
 
+def test_forecasts_stay_finite_after_odd_spend_and_skip_paused_ad_sets(land, warehouse):
+    spends = {17: [-5.0], 18: [math.inf], 19: [math.nan], 20: [2.0, 4.0, 4.0], 21: [None], 27: [0.0], 35: [1.0]}
+    rows = [stored(date(2024, 2, 29) + timedelta(day), spend=spend) for day in spends for spend in spends[day]]
+
+    forecasts = spend_forecast.run(land(stored_insights=rows)["stored_insights"], warehouse, date(2024, 3, 20))
+
+    assert values_of(forecasts, "date_start", "actual") == [(date(2024, 3, 20), 4.0), (date(2024, 3, 27), 0.0)]
+    assert all(0 <= forecast < math.inf for forecast in values_of(forecasts, "forecast"))
+
+
 def test_anomalies_are_the_planted_ones_and_weekends_are_not(spark, warehouse):
     # Made-up delivery with quiet weekends, one spike, one drop and one day that lost most ad groups.
     noise, days = random.Random(7), [date(2024, 1, 1) + timedelta(offset) for offset in range(56)]

@@ -48,6 +48,16 @@ def test_pages_may_land_as_json(spark, tmp_path):
     assert values_of(ads.report_rows(pages, ads.MAIN, RUN_DAY), "impressions") == [None, 12]
 
 
+def test_pages_may_land_in_a_folder_per_report(spark, tmp_path):
+    deliveries = [page(1, record()), page(1, record()), page(2, record(), report="demographic_age")]
+    landed = frame(spark, SCHEMAS["ads_pages"], deliveries)
+    landed.write.parquet(f"{tmp_path}/ads_pages.parquet", partitionBy="report")
+
+    pages = Landing(spark, str(tmp_path)).pages(Scratch(spark))
+
+    assert values_of(ads.report_rows(pages, ads.MAIN, RUN_DAY), "impressions") == [10]
+
+
 def test_a_folder_of_reports_is_read_one_whole_file_at_a_time(spark, tmp_path):
     (tmp_path / "77_rerun.csv").write_text(dv_text("a,b", '"two\nlines",я'), "utf-8")
 
