@@ -34,7 +34,7 @@ def stream_daily_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each campaign's hourly delivery current from the events that arrive within a day, and show it."""
     warehouse = _replayed(spark, data_dir, campaigns.keep_hourly_delivery, campaigns.HOURLY_INPUT)
-    return warehouse.read(campaigns.HOURLY_TABLE, if_absent=campaigns.HOURLY_SCHEMA).drop("week")
+    return warehouse.read(campaigns.HOURLY_TABLE, if_absent=campaigns.HOURLY_SCHEMA).drop("week", "cost_micros")
 
 
 def stream_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Keeping each campaign's daily figures, hourly figures and total reach current from the delivery log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.functions.dates import day_of, epoch_minute, from_epoch_minute, week_of, weeks_holding
+from adloom.functions.dates import day_of, epoch_minute, from_epoch_minute, weeks_holding
 from adloom.operators.frames import aggregate, partition_values, union_by_name, with_columns
-from adloom.operators.keys import absent_from
 from adloom.plans.metrics import FORMULAS, TOTALS, event_facts
 from adloom.plans.reach import known_impressions
 from adloom.plans.sketches import AUDIENCE_SKETCH
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.streaming.events import EVENT_HEADER, IS_LATE, stored_days, unseen_events, with_calendar
-from adloom.streaming.micro_batch import load_each_batch
+from adloom.streaming.micro_batch import first_deliveries, load_each_batch
 
 CAMPAIGN = ("account_id", "campaign_id")
 
@@ -27,8 +28,10 @@ _DAILY_SUMS = ("impressions", "reach", "clicks", "inline_link_clicks", "cost_mic
 
 HOURLY_TABLE = "events_live.campaign_hourly"
 HOURLY_INPUT = (*EVENT_HEADER, *CAMPAIGN, "cost_micros")
-HOURLY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, hour TIMESTAMP_NTZ, impressions BIGINT, clicks BIGINT,
-    spend DOUBLE, week DATE"""
+HOURLY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, hour TIMESTAMP_NTZ, week DATE, impressions BIGINT,
+    clicks BIGINT, cost_micros BIGINT, spend DOUBLE"""
+_CAMPAIGN_HOUR = (*CAMPAIGN, "hour", "week")
+_HOURLY_SUMS = ("impressions", "clicks", "cost_micros")
 # The hour itself, the day that an event may take to arrive, and a day for files to be read out of order.
 HOURLY_WATERMARK = "49 hours"
 
@@ -55,7 +58,7 @@ def keep_daily_insights(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
         newly_reached = people_reached(facts).join(reached_before, reached_before.columns, "left_anti")
         stored = warehouse.read(DAILY_TABLE, weeks_holding(days), DAILY_SCHEMA)
         increments = union_by_name([stored, facts, with_columns(newly_reached, reach="1")])
-        sums = aggregate(increments, _CAMPAIGN_DAY, **{name: f"coalesce(sum({name}), 0)" for name in _DAILY_SUMS})
+        sums = _added_up(increments, _CAMPAIGN_DAY, _DAILY_SUMS)
         figures = with_columns(sums, frequency=FORMULAS["frequency"], spend=FORMULAS["spend"])
         return [
             Write(FACTS_TABLE, facts, Mode.APPEND, "week"),
@@ -69,35 +72,33 @@ def keep_daily_insights(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
 def keep_hourly_delivery(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each campaign's hourly impressions, clicks and spend current, for watching budgets during the day.
 
-    Only events that arrive within a day of happening count. That lets a watermark expire the ids and
-    the hours in Spark's state, so no earlier event is ever read again. Files must be read in about
-    the order in which they landed: one held back for more than another day is not counted.
+    Only events that arrive within a day of happening count. That lets a watermark expire their ids
+    from Spark's state, so no earlier event is ever read again. Files must be read in about the order
+    in which they landed: one held back for more than another day is not counted.
     """
 
-    def writes_for(changed: DataFrame, scratch: Scratch) -> list[Write]:
-        changed, hours = scratch.stage_and_count(changed)
-        if not hours:
-            return []
-        stored = warehouse.read(HOURLY_TABLE, partition_values(changed, "week"), HOURLY_SCHEMA)
-        unchanged = absent_from(stored, changed, [*CAMPAIGN, "hour"])
-        return [Write(HOURLY_TABLE, unchanged.unionByName(changed), Mode.REPLACE_PARTITIONS, "week")]
+    def writes_for(new_facts: DataFrame, scratch: Scratch) -> list[Write]:
+        increments = scratch.stage(_added_up(new_facts, _CAMPAIGN_HOUR, _HOURLY_SUMS))
+        weeks = partition_values(increments, "week")
+        stored = warehouse.read(HOURLY_TABLE, weeks, HOURLY_SCHEMA)
+        sums = _added_up(union_by_name([stored, increments]), _CAMPAIGN_HOUR, _HOURLY_SUMS)
+        figures = with_columns(sums, spend=FORMULAS["spend"])
+        return [Write(HOURLY_TABLE, figures, Mode.REPLACE_PARTITIONS, "week")] if weeks else []
 
     # An event dated after its arrival comes from a wrong clock, and would push the watermark ahead.
     timely = events.where(f"campaign_id IS NOT NULL AND event_time <= received_at AND NOT {IS_LATE}")
-    # A watermark needs an instant, and the session's time zone must play no part in it.
-    instant = f"timestamp_seconds({epoch_minute('event_time')} DIV 60 * 3600)"
-    utc_hour = from_epoch_minute("unix_seconds(hour) DIV 60")
-    totals = ("impressions", "clicks", "cost_micros")
-    facts = (
-        timely.selectExpr("event_id", *CAMPAIGN, instant, *[TOTALS[name] for name in totals])
-        .toDF("event_id", *CAMPAIGN, "hour", *totals)
-        .withWatermark("hour", HOURLY_WATERMARK)
-        .dropDuplicates(["event_id", "hour"])
+    first_minute = f"{epoch_minute('event_time')} DIV 60 * 60"
+    facts = with_calendar(timely).selectExpr(
+        "event_id",
+        *CAMPAIGN,
+        "week",
+        f"{from_epoch_minute(first_minute)} AS hour",
+        # A watermark needs an instant, and the session's time zone must play no part in it.
+        f"timestamp_seconds({first_minute} * 60) AS instant",
+        *[f"{TOTALS[name]} AS {name}" for name in _HOURLY_SUMS],
     )
-    sums = aggregate(facts, [*CAMPAIGN, "hour"], **{name: f"coalesce(sum({name}), 0)" for name in totals})
-    figures = with_columns(sums, hour=utc_hour, spend=FORMULAS["spend"], week=week_of(day_of(utc_hour)))
-    writer = load_each_batch(figures.drop("cost_micros"), warehouse, "hourly_delivery_stream", writes_for)
-    return writer.outputMode("update")
+    new_facts = first_deliveries(facts.withWatermark("instant", HOURLY_WATERMARK))
+    return load_each_batch(new_facts, warehouse, "hourly_delivery_stream", writes_for).outputMode("update")
 
 
 def keep_campaign_reach(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -116,3 +117,7 @@ def keep_campaign_reach(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
         reach=f"hll_sketch_estimate({AUDIENCE_SKETCH})",
     )
     return load_each_batch(reach, warehouse, "campaign_reach_stream", writes_for).outputMode("update")
+
+
+def _added_up(rows: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    return aggregate(rows, keys, **{name: f"coalesce(sum({name}), 0)" for name in totals})

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from adloom.functions.dates import day_of, week_of, weeks_holding
 from adloom.functions.sql import one_of
-from adloom.operators.copies import drop_copies
 from adloom.operators.frames import with_columns
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
@@ -38,13 +37,13 @@ def with_calendar(events: DataFrame) -> DataFrame:
 
 
 def unseen_events(events: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
-    """The deliveries of events that a table doesn't hold yet."""
+    """The events that a table doesn't hold yet, each once."""
     return not_yet_stored(events, warehouse, table, "event_id", rising="received_at")
 
 
 def append_once(events: DataFrame, warehouse: Warehouse, table: str, partition_by: str) -> Write:
     """The write that adds each of the events to a table unless it is there."""
-    return Write(table, drop_copies(unseen_events(events, warehouse, table), "event_id"), Mode.APPEND, partition_by)
+    return Write(table, unseen_events(events, warehouse, table), Mode.APPEND, partition_by)
 
 
 def stored_days(warehouse: Warehouse, table: str, days: list[date], like: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 Each micro-batch publishes all of its tables in one step, so a batch that is replayed after a crash
 has either left nothing behind or can be skipped.
 
-Copies of a row may arrive any time apart, so no watermark could ever expire them from Spark's state
-store. What has been seen is kept in partitioned tables instead. Copies agree in every column, so a
-batch reads only the partitions and files that could hold one of its rows.
+Where copies of a row may arrive any time apart, no watermark could expire them from Spark's state
+store. What has been seen is then kept in partitioned tables instead. Copies agree in every column, so
+a batch reads only the partitions and files that could hold one of its rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,9 +14,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.functions.sql import literal
+from adloom.functions.sql import literal, quoted
+from adloom.operators.copies import drop_copies
 from adloom.operators.frames import aggregate, collect_bounded
-from adloom.operators.keys import join_skewed
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Warehouse, Write
 
@@ -43,21 +43,33 @@ def load_each_batch(stream: DataFrame, warehouse: Warehouse, job: str, writes_fo
 
 
 def not_yet_stored(rows: DataFrame, warehouse: Warehouse, table: str, id_column: str, rising: str) -> DataFrame:
-    """The rows whose id a partitioned table doesn't hold; `rows` must have its partition column too.
+    """One row for each id that a partitioned table doesn't hold; `rows` must have its partition column too.
 
     `rising` is a column that tends to grow from batch to batch. A copy has the same value there, so
     Parquet's statistics rule out most earlier batches. The result is right in any order.
     """
+    each_once = drop_copies(rows, id_column)
     if not warehouse.partitions(table):
-        return rows
+        return each_once
     spans = aggregate(rows, [warehouse.partition_column(table)], least=f"min({rising})", greatest=f"max({rising})")
     spans = collect_bounded(spans, f"partitions of {table}")
     if not spans:
-        return rows
+        return each_once
     least, greatest = min(span.least for span in spans), max(span.greatest for span in spans)
     stored = warehouse.read(table, [span[0] for span in spans])
     nearby = stored.where(f"{rising} BETWEEN {literal(least)} AND {literal(greatest)}")
-    return join_skewed(rows, nearby.select(id_column), [id_column], "left_anti")
+    return each_once.join(nearby.select(id_column), id_column, "left_anti").selectExpr(*map(quoted, rows.columns))
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a watermarked stream, in the batch that first brings it; needs the output mode 'update'.
+
+    `dropDuplicates` would send every copy of a row to one task, where an aggregate merges them before
+    the shuffle. In a stream the current time is that of the batch, also when the batch is replayed.
+    """
+    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
+    seen = aggregate(stamped, stream.columns, is_new="min(batch_time) = max(batch_time)")
+    return seen.where("is_new").drop("is_new")
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Streams under the arrivals that hurt: copies far apart, old rows after new ones, and crashes."""
+"""Streams under copies far apart, old rows after new ones, and crashes. All input is made up for the tests."""
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
