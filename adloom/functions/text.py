@@ -28,7 +28,7 @@ def extract(text: str, pattern: str, group: int = 1) -> str:
 
 def has_cyrillic(text: str) -> str:
     """Whether the text holds a character from U+0400 to U+04FF; false for null."""
-    found = matches(text, r"\p{InCyrillic}")
+    found = matches(text, r"[\u0400-\u04FF]")
     return f"coalesce({found}, false)"
 
 

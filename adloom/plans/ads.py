@@ -65,7 +65,10 @@ MAIN = AdsReport(
         ("metrics__averageCpm", "FLOAT", "average_cpm"),
         ("metrics__activeViewImpressions", "INTEGER", "active_view_impressions"),
         ("metrics__videoViews", "INTEGER", "video_views"),
-        *[(f"metrics__videoQuartileP{part}Rate", "FLOAT", f"video_quartile_{part}_rate") for part in (25, 50, 75, 100)],
+        ("metrics__videoQuartileP25Rate", "FLOAT", "video_quartile_25_rate"),
+        ("metrics__videoQuartileP50Rate", "FLOAT", "video_quartile_50_rate"),
+        ("metrics__videoQuartileP75Rate", "FLOAT", "video_quartile_75_rate"),
+        ("metrics__videoQuartileP100Rate", "FLOAT", "video_quartile_100_rate"),
         ("metrics__conversions", "FLOAT", "conversions"),
         ("metrics__conversionsValue", "FLOAT", "conversions_value"),
         ("metrics__activeViewViewability", "FLOAT", "active_view_viewability"),

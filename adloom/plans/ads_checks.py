@@ -30,7 +30,10 @@ REQUESTED_FIELDS = (
     "metrics.active_view_impressions",
     "metrics.video_views",
     "metrics.average_cpm",
-    *[f"metrics.video_quartile_p{part}_rate" for part in (25, 50, 75, 100)],
+    "metrics.video_quartile_p25_rate",
+    "metrics.video_quartile_p50_rate",
+    "metrics.video_quartile_p75_rate",
+    "metrics.video_quartile_p100_rate",
     "metrics.conversions",
     "metrics.conversions_value",
     "metrics.active_view_viewability",

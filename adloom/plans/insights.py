@@ -22,6 +22,7 @@ PULL_KEY = ("pull_date", "report_level", "grain", "record_key")
 ADSET_DAY = ("campaign_id", "adset_id", "date_start")
 REFRESH_TABLES = ("adset_daily", "adset_total", "campaign_daily", "campaign_total")
 
+# The keys of a record that hold one value, with its type, and those that hold a list of video counts.
 SCALAR_TYPES = {
     "account_id": "bigint",
     "account_name": "string",
@@ -40,7 +41,13 @@ SCALAR_TYPES = {
     "inline_link_clicks": "bigint",
     "spend": "double",
 }
-VIDEO_COUNTS = ("video_play_actions", *[f"video_p{part}_watched_actions" for part in (25, 50, 75, 100)])
+VIDEO_COUNTS = (
+    "video_play_actions",
+    "video_p25_watched_actions",
+    "video_p50_watched_actions",
+    "video_p75_watched_actions",
+    "video_p100_watched_actions",
+)
 RECORD_COLUMNS = (*SCALAR_TYPES, *VIDEO_COUNTS)
 TABLE_COLUMNS = (*RECORD_COLUMNS, "actions")
 CORE_FIGURES = ("impressions", "reach", "clicks", "inline_link_clicks", "spend")
