@@ -35,7 +35,7 @@ COMMON_IN = 2000
 class ToxicityModel(NamedTuple):
     """Bigram counts per class over `symbols`, followed by one symbol for all other words and one for the start.
 
-    A symbol is a word with `WORD_END`, or a stem that stands for the other words that begin with it.
+    A symbol is a word with `WORD_END`, or a stem. They are ranked by evidence, and a word takes the first that fits.
     """
 
     symbols: pa.Array
@@ -157,8 +157,8 @@ def _bigrams(texts: pa.Array, symbols: pa.Array) -> tuple[pa.DictionaryArray, np
     """Each word's symbol paired with the one before it, and its text. A word said again at once counts once."""
     words, other, start = plain_words(texts), len(symbols), len(symbols) + 1
     forms = [pc.binary_join_element_wise(words.spellings, WORD_END, "")]
-    forms += [pc.utf8_slice_codeunits(words.spellings, 0, length) for length in reversed(STEM_LENGTHS)]
-    symbol_of = pc.coalesce(*(pc.index_in(form, symbols) for form in forms)).fill_null(other).to_numpy()
+    forms += [pc.utf8_slice_codeunits(words.spellings, 0, length) for length in STEM_LENGTHS]
+    symbol_of = pc.min_element_wise(*(pc.index_in(form, symbols) for form in forms)).fill_null(other).to_numpy()
     owners = words.owners()
     is_first = np.diff(owners, prepend=-1) != 0
     counted = is_first | (np.diff(words.codes, prepend=-1) != 0)
