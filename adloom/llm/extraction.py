@@ -42,7 +42,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         frequent = tokens.join(hosts, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
         members = F.expr("sort_array(collect_list(struct(position, token, weight div pages AS weight))) AS members")
         classes = frequent.groupBy("host", "pages", "projection").agg(members).where("size(members) > 1")
-        ranked = F.expr("sort_array(collect_list(struct(pages, members.token, members.weight)), false)")
+        entry = "struct(-pages AS rarity, members[0].position AS start, members.token, members.weight)"
+        ranked = F.expr(f"sort_array(collect_list({entry}))")
         return materialise(classes.groupBy("host").agg(F.to_json(ranked).alias("template")))
 
 
@@ -87,7 +88,7 @@ def main_text(html: str, classes: list[dict]) -> str:
 def nest(tokens: list[int], classes: list[dict]) -> list[dict]:
     """The classes that are valid on a page: each repeats its tokens in order, wholly within a gap of any other.
 
-    Of two classes that interleave, the later in `classes`, which is the rarer, gives way.
+    Of two classes that interleave, the later in `classes` gives way: the rarer, or else the inner one.
     """
     classes = list(classes)
     while (invalid := _first_invalid(tokens, classes)) is not None:
