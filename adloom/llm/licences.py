@@ -21,7 +21,8 @@ from adloom.llm.words import Words, find, numbered, offsets, plain_words
 ORDINARY, UNKNOWN = "none", "unknown"
 EXAMPLES_PER_NOTICE = 40
 EXAMPLE_CHARS = 1000
-TRAINING_STEPS = 80
+TRAINING_STEPS = 120
+LEARNING_RATE = 0.4
 L2_PENALTY = 0.05
 _GRANT = re.compile("(?i)(this work is )?(licensed|distributed) under")
 
@@ -79,6 +80,9 @@ def train(
         for text in texts
         for _ in range(EXAMPLES_PER_NOTICE)
     ]
+    # A notice's words say nothing when they are strewn at random and none of them names a licence.
+    neutral = [word for word in features.words.to_pylist() if not word.startswith("licen")]
+    examples += [(" ".join(random.choice(neutral, size % 9)), 0) for size in range(len(examples) // 2)]
     first = _logits(_fit(features, examples, len(classes)), *features.of(pa.array(sample, pa.string())), len(sample))
     examples += [(line, 0) for line, guess in zip(sample, first.argmax(axis=1)) if guess == 0]
 
@@ -164,18 +168,18 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit(features: Features, examples: list[tuple[str, int]], n_classes: int) -> np.ndarray:
-    """Multinomial logistic regression with an L2 penalty, by AdaGrad."""
+    """Multinomial logistic regression with an L2 penalty, by Adam."""
     texts, labels = zip(*examples)
     rows, columns = features.of(pa.array(texts))
     weights = np.zeros((features.size() + 1, n_classes))
-    squares = np.ones_like(weights)
-    for _ in range(TRAINING_STEPS):
+    momentum, squares = np.zeros_like(weights), np.zeros_like(weights)
+    for step in range(TRAINING_STEPS):
         errors = _softmax(_logits(weights, rows, columns, len(texts))) - np.eye(n_classes)[list(labels)]
         gradient = np.stack([np.bincount(columns, own[rows], len(weights)) for own in errors.T], axis=1)
         gradient += L2_PENALTY * weights
         gradient[-1] = errors.sum(axis=0)
-        squares += gradient**2
-        weights -= gradient / np.sqrt(squares)
+        momentum, squares = 0.8 * momentum + 0.2 * gradient, 0.9 * squares + 0.1 * gradient**2
+        weights -= LEARNING_RATE * (1 - step / TRAINING_STEPS) * momentum / np.sqrt(squares + 1e-8)
     return weights
 
 
