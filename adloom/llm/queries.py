@@ -76,14 +76,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page in the shared folder, and describe the records that are rebuilt from that archive."""
     path = Scratch(spark).path
     warc.write_archive(warc.page_records(table(spark, folder, "pages")), path)
-    head = F.col("head")
+    record = F.col("record")
     return warc.read_archive(spark, path).select(
-        warc.header_field(head, "Page-ID").cast("long").alias("page_id"),
+        warc.header_field(record, "Page-ID").cast("long").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
-        warc.header_field(head, "WARC-Type").alias("record_type"),
-        warc.header_field(head, "Refers-To-Page-ID").cast("long").alias("refers_to"),
-        F.length("record").cast("long").alias("record_bytes"),
+        warc.header_field(record, "WARC-Type").alias("record_type"),
+        warc.header_field(record, "Refers-To-Page-ID").cast("long").alias("refers_to"),
     )
 
 

@@ -93,9 +93,10 @@ def export_files(spark: SparkSession, path: str, destination: str) -> None:
     read_archive(spark, path).select(unended).write.text(destination, compression="gzip", lineSep=RECORD_END)
 
 
-def header_field(head: Column, name: str) -> Column:
-    """The value of the first field of that name in a record's head, or null."""
-    return F.nullif(F.regexp_extract(head.cast("string"), rf"(?i)\r\n\Q{name}\E:[ \t]*([^\r\n]*)", 1), F.lit(""))
+def header_field(record: Column, name: str) -> Column:
+    """The value of the first field of that name in a record's WARC header, or null."""
+    header = F.substring_index(record.cast("string"), LINE_END * 2, 1)
+    return F.nullif(F.regexp_extract(header, rf"(?i)\r\n\Q{name}\E:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
 def address_of(payload: Column) -> Column:
