@@ -12,8 +12,8 @@ import re
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from enum import StrEnum
 from functools import partial
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adloom.functions.sql import literal, quoted
 from adloom.operators.frames import empty_frame
 from adloom.session import run_concurrently
 from adloom.sinks.folder import Folder
@@ -29,6 +30,9 @@ from adloom.sinks.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# So many folders of one partition that have been merged equally often are merged into one.
+FOLDERS_PER_MERGE = 8
+
 _MANIFESTS = "_manifests"
 _MANIFEST_LOCK = threading.RLock()
 _LOAD_LOG_SCHEMA = """job STRING, load_id STRING, loaded_at TIMESTAMP, loaded ARRAY<STRUCT<
@@ -52,7 +56,8 @@ class Write:
 
     `partition_by` names a date or integer column without nulls, and `partitions` the values of it that
     the rows are for, if known. `counts` are named conditions whose matches are counted while writing,
-    for the load log.
+    for the load log. With `may_add_columns` the rows may have more columns than those that stay, which
+    read as null in them.
     """
 
     table: str
@@ -61,6 +66,7 @@ class Write:
     partition_by: str | None = None
     partitions: Collection = ()
     counts: Mapping[str, str] = field(default_factory=dict)
+    may_add_columns: bool = False
 
 
 @dataclass(frozen=True)
@@ -81,20 +87,23 @@ class _Written:
     write: Write
     loaded: Loaded
     folders: dict[str | None, str]
+    merged_parts: Sequence[dict] = ()
 
     def applied_to(self, table: dict | None, load: str) -> dict:
         """The table's manifest entry after this write."""
         write = self.write
         kept = table["parts"] if table and write.mode is not Mode.REPLACE else []
         if write.mode is Mode.APPEND:
-            kept = [part for part in kept if part["load"] != load]
+            merged = {part["folder"] for part in self.merged_parts}
+            kept = [part for part in kept if part["load"] != load and part["folder"] not in merged]
         else:
             replaced = {*self.folders, *map(str, write.partitions)}
             kept = [part for part in kept if part["partition"] not in replaced]
         layout = {"columns": write.rows.schema.toNullable().jsonValue(), "partition_by": write.partition_by}
-        if kept and layout != table["layout"]:
+        if kept and layout != table["layout"] and not (write.may_add_columns and _extends(layout, table["layout"])):
             raise ValueError(f"the rows for {write.table} differ in columns or partitioning from those it holds")
-        added = [{"load": load, "partition": value, "folder": folder} for value, folder in self.folders.items()]
+        origin = {"load": load, "merges": max((part.get("merges", 0) + 1 for part in self.merged_parts), default=0)}
+        added = [origin | {"partition": value, "folder": folder} for value, folder in self.folders.items()]
         return {"layout": layout, "parts": kept + added}
 
 
@@ -132,16 +141,27 @@ class Warehouse:
             if if_absent is None:
                 raise KeyError(f"no table {table} in {self.root}")
             return empty_frame(self.spark, if_absent)
-        schema = StructType.fromJson(entry["layout"]["columns"])
         wanted = None if partitions is None else set(map(str, partitions))
-        parts = [part for part in entry["parts"] if wanted is None or part["partition"] in wanted]
-        if not parts:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema)
-        paths = [f"{self.root}/{part['folder']}" for part in parts]
-        if entry["layout"]["partition_by"]:
-            return reader.option("basePath", f"{self.root}/{_table_folder(table)}").parquet(*paths).to(schema)
-        return reader.parquet(*paths)
+        return self._read_parts(table, entry, lambda part: wanted is None or part["partition"] in wanted)
+
+    def read_load(self, table: str, job: str, load_id: object) -> DataFrame:
+        """Those of the table's current rows that one load wrote, unless they have been compacted since."""
+        entry = self._current()["tables"][table]
+        return self._read_parts(table, entry, lambda part: part["load"] == f"{job} {load_id}")
+
+    def select_statement(self, table: str) -> str:
+        """A SQL query for the table as it is now."""
+        entry, base = self._current()["tables"][table], _table_folder(table)
+        fields = StructType.fromJson(entry["layout"]["columns"])
+        folders = ",".join(part["folder"].removeprefix(f"{base}/") for part in entry["parts"])
+        columns = ", ".join(
+            f"CAST({quoted(one.name) if folders else 'NULL'} AS {one.dataType.simpleString()}) AS {quoted(one.name)}"
+            for one in fields
+        )
+        if not folders:
+            return f"SELECT {columns} WHERE false"
+        options = f"'basePath' = {literal(f'{self.root}/{base}')}, 'mergeSchema' = 'true'"
+        return f"SELECT {columns} FROM parquet.{quoted(f'{self.root}/{base}/{{{folders}}}')} WITH ({options})"
 
     def partition_column(self, table: str) -> str | None:
         """The column that the table is partitioned by, if any."""
@@ -167,6 +187,18 @@ class Warehouse:
             log.info("%s %s: %s", job, load_id, json.dumps(asdict(item.loaded)))
         return [item.loaded for item in written]
 
+    def merge_small_folders(self, table: str) -> None:
+        """Merge the folders that appends have piled up, so that the manifest stays small.
+
+        Only folders of a like size are merged. So both the folders of a partition and the times that a
+        row is rewritten grow with the logarithm of the number of appends.
+        """
+        column = self.partition_column(table)
+        while due := _due_for_merging((entry := self._current()["tables"][table])["parts"]):
+            rows = self._read_parts(table, entry, lambda part: part["folder"] in due)
+            written = self._write_files(Write(table, rows if column else rows.hint("rebalance"), Mode.APPEND, column))
+            self._publish("merge_folders", uuid.uuid4().hex, [replace(written, merged_parts=list(due.values()))])
+
     def last_load(self, job: str) -> str | None:
         """The id of the job's latest published load, if it has had one."""
         return self._current()["finished"].get(job)
@@ -187,6 +219,16 @@ class Warehouse:
         used = {part["folder"].split("/")[2] for part in parts}
         return [f"{self.root}/{base}/{name}" for name in self._folder.names_in(base) if name not in used]
 
+    def _read_parts(self, table: str, entry: dict, is_wanted: Callable[[dict], bool]) -> DataFrame:
+        schema = StructType.fromJson(entry["layout"]["columns"])
+        paths = [f"{self.root}/{part['folder']}" for part in entry["parts"] if is_wanted(part)]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        if entry["layout"]["partition_by"]:
+            return reader.option("basePath", f"{self.root}/{_table_folder(table)}").parquet(*paths).to(schema)
+        return reader.parquet(*paths)
+
     def _write_files(self, write: Write) -> _Written:
         folder = f"{_table_folder(write.table)}/write_id=w{uuid.uuid4().hex}"
         rows = write.rows
@@ -233,6 +275,19 @@ class Warehouse:
             return self._manifest
 
 
+def _extends(layout: dict, earlier: dict) -> bool:
+    kept = all(column in layout["columns"]["fields"] for column in earlier["columns"]["fields"])
+    return kept and layout["partition_by"] == earlier["partition_by"]
+
+
+def _due_for_merging(parts: Sequence[dict]) -> dict[str, dict]:
+    """By folder, the least merged of the parts that have enough of their like in their partition."""
+    likes = Counter((part.get("merges", 0), part["partition"]) for part in parts)
+    due = [part for part in parts if likes[part.get("merges", 0), part["partition"]] >= FOLDERS_PER_MERGE]
+    least = min((part.get("merges", 0) for part in due), default=0)
+    return {part["folder"]: part for part in due if part.get("merges", 0) == least}
+
+
 def _manifest_name(version: int) -> str:
     return f"{_MANIFESTS}/{version:010d}.json"
 

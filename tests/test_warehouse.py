@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from adloom.jobs import maintenance
 from adloom.sinks.scratch import Scratch, shared_folder
+from adloom.sinks.sql_access import run_sql
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from tests.support import frame, values_of
 
@@ -107,6 +108,36 @@ def test_a_table_is_created_pruned_compacted_and_emptied(warehouse, write, parti
     assert warehouse.read("shop.sales").columns == ["day", "amount"]
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_the_manifest_levels_off_over_many_small_appends(warehouse, write, monkeypatch, partition_by):
+    monkeypatch.setattr("adloom.sinks.warehouse.FOLDERS_PER_MERGE", 3)
+    for batch in range(18):
+        warehouse.load("stream", batch, [write((MONDAY, batch), mode=Mode.APPEND, partition_by=partition_by)])
+        warehouse.merge_small_folders("shop.sales")
+
+    first, *_, last = sorted(Path(urlparse(warehouse.root).path).glob("_manifests/*.json"))
+    assert values_of(warehouse.read("shop.sales"), "amount") == list(range(18))
+    assert len(warehouse.read("shop.sales").inputFiles()) == 2
+    assert last.stat().st_size < 2 * first.stat().st_size
+    assert warehouse.has_finished("stream", 17)
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_sql_names_follow_appends_and_replacements(spark, warehouse, write, partition_by):
+    def answer_after(*rows: tuple, mode: Mode):
+        warehouse.load("job", rows, [write(*rows, mode=mode, partition_by=partition_by)])
+        return run_sql(Warehouse(spark.newSession(), warehouse.root), "SELECT day, sales.amount FROM Shop.sales")
+
+    answers = [
+        answer_after((MONDAY, 1), mode=Mode.APPEND),
+        answer_after((TUESDAY, 2), mode=Mode.APPEND),
+        answer_after((MONDAY, 3), mode=Mode.REPLACE),
+        answer_after(mode=Mode.REPLACE),
+    ]
+
+    assert list(map(values_of, answers)) == [[(MONDAY, 1)], [(MONDAY, 1), (TUESDAY, 2)], [(MONDAY, 3)], []]
+
+
 def test_scratch_lives_in_the_configured_folder_and_removes_only_itself(spark):
     shared, lasting = Path(spark.conf.get("spark.checkpoint.dir")), Scratch(spark)
     kept = lasting.stage(spark.range(3))
