@@ -1,13 +1,15 @@
 """Alerts for days on which delivery was far from what is usual for an ad group or its account."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adloom.functions.sql import first_that_applies, literal
 from adloom.models.seasonality import learn_weekday_factors, weekday_factor
-from adloom.operators.frames import union_by_name
+from adloom.operators.frames import aggregate, union_by_name, with_columns
+from adloom.operators.keys import join_skewed
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Warehouse, Write
 
@@ -15,18 +17,24 @@ BASELINES_TABLE = "models.delivery_baselines"
 ALERTS_TABLE = "models.delivery_alerts"
 
 AD_GROUP = ("account_id", "ad_group_id")
-MIN_DAYS = 10
 ALERT_SCORE = 4.0
 
+# A median of fewer days can't tell an odd day from a usual one.
+DAYS_FOR_LEVEL = 3
+# With fewer days, an ad group borrows the spread of its account's longer series, or else of all accounts'.
+DAYS_FOR_SPREAD = 10
+
 # The median absolute deviation of normal noise times this is its standard deviation.
 _DEVIATION_TO_SIGMA = 1.4826
 # Even a very steady ad group is allowed this much daily noise, on a log scale.
 MIN_SPREAD = 0.2
 
-# An account's day is half-loaded if at least half of its regular ad groups, and no fewer than
-# three, have no row. An ad group is regular if it has a row on most of its days.
-MIN_MISSING_AD_GROUPS = 3
+# An ad group is regular if it has a row on this share of the days from its first to its last.
 REGULAR_SHARE = 0.8
+# Rows missing on one day are suspect if their ad groups' other gaps make that less likely than this.
+MAX_CHANCE_OF_GAPS = 0.05
+# Delivery is low at this share of what is expected.
+LOW_SHARE = 0.7
 
 
 def daily_delivery(main_rows: DataFrame) -> DataFrame:
@@ -35,62 +43,98 @@ def daily_delivery(main_rows: DataFrame) -> DataFrame:
     return days.agg(F.expr("sum(impressions) FILTER (WHERE impressions >= 0) AS impressions"))
 
 
-def learn_baselines(days: DataFrame, weekday_factors: Sequence[float]) -> DataFrame:
-    """Each ad group's usual `level` and `spread` on a log scale. Being medians, they ignore the odd days."""
+def learn_baselines(days: DataFrame, weekday_factors: Sequence[float], scratch: Scratch) -> DataFrame:
+    """Every ad group's usual `level` and `spread` on a log scale. Being medians, they ignore the odd days.
+
+    `basis` says whose spread it is: 'own', 'account' or 'agency'. An ad group that can't be judged has
+    no spread, and the reason as its basis: 'no_figures' or 'too_few_days'.
+    """
     adjusted = days.withColumn("adjusted", F.log1p(F.col("impressions") / weekday_factor(weekday_factors, "date")))
     levelled = adjusted.withColumn("level", F.median("adjusted").over(Window.partitionBy(*AD_GROUP)))
-    baselines = levelled.groupBy(*AD_GROUP, "level").agg(
-        (F.median(F.expr("abs(adjusted - level)")) * _DEVIATION_TO_SIGMA).alias("spread"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count("impressions").alias("days"),
+    own = aggregate(
+        levelled,
+        [*AD_GROUP, "level"],
+        own=f"if(count(impressions) >= {DAYS_FOR_SPREAD}, median(abs(adjusted - level)) * {_DEVIATION_TO_SIGMA}, NULL)",
+        first_date="min(date)",
+        last_date="max(date)",
+        days="count(impressions)",
+        gaps="datediff(max(date), min(date)) + 1 - count(*)",
     )
-    # Small counts scatter by chance alone, by about one over their square root.
-    spread = F.greatest("spread", F.hypot(F.lit(MIN_SPREAD), F.expr("exp(-level / 2)")))
-    return baselines.where(F.col("days") >= MIN_DAYS).withColumns(
-        {"spread": spread, "weekday_factors": F.lit(list(weekday_factors))}
+    own, pooled = scratch.stage(own), "double(avg(CAST(own AS DECIMAL(16, 9))))"
+    agency = own.selectExpr(f"coalesce({pooled}, 0)").first()[0]
+    known = join_skewed(own, aggregate(own, ["account_id"], account=pooled), ["account_id"], "left")
+    bases = {
+        "no_figures": "days = 0",
+        "too_few_days": f"days < {DAYS_FOR_LEVEL}",
+        "own": "own IS NOT NULL",
+        "account": "account IS NOT NULL",
+    }
+    # Small counts scatter by chance alone, by about one over their square root, and so does the level of few days.
+    noise = f"greatest(coalesce(own, account, {literal(agency)}), hypot({MIN_SPREAD}, exp(-level / 2)))"
+    spread = f"if(days < {DAYS_FOR_LEVEL}, NULL, {noise} * if(own IS NULL, sqrt(1 + 1 / days), 1))"
+    baselines = with_columns(known, basis=first_that_applies(bases, otherwise="agency"), spread=spread)
+    return baselines.drop("own", "account").withColumn("weekday_factors", F.lit(list(weekday_factors)))
+
+
+def compare(days: DataFrame, baselines: DataFrame, newest_day: date) -> DataFrame:
+    """Each judged ad group's days, missing ones too, up to the day after its last, beside what was expected.
+
+    `score` is the distance from the expected value in spreads.
+    """
+    last = f"least(date_add(last_date, 1), greatest(last_date, {literal(newest_day)}))"
+    calendar = with_columns(
+        baselines.where("spread IS NOT NULL").selectExpr("*", f"explode(sequence(first_date, {last})) AS date"),
+        expected_impressions="expm1(level) * get(weekday_factors, weekday(date))",
+        is_regular=f"days >= (days + gaps) * {REGULAR_SHARE}",
+        has_ended=f"date > last_date AND date < {literal(newest_day)}",
+    )
+    return with_columns(
+        calendar.drop("weekday_factors").join(with_columns(days, has_row="true"), [*AD_GROUP, "date"], "left"),
+        score="(log1p(impressions) - log1p(expected_impressions)) / spread",
     )
 
 
-def find_alerts(days: DataFrame, baselines: DataFrame) -> DataFrame:
-    """One row per 'spike' or 'drop' of an ad group, and per 'half_loaded' day of an account.
+def find_alerts(compared: DataFrame) -> DataFrame:
+    """One row per 'spike' or 'drop' of an ad group, per regular one that 'stopped', and per 'half_loaded' account day.
 
-    For an ad group, `score` is the distance from the expected value in spreads. For an account it is
-    the share of its regular ad groups that are missing, and `ad_group_id` is null.
+    An account's day is half-loaded if half of its ad groups or more unexpectedly have no row, or if its
+    total is low because most of several are. Its `score` is the share of the expected impressions that
+    is missing, and its `ad_group_id` is null. Ad groups missing on such a newest day don't count as stopped.
     """
-    calendar = baselines.withColumn("date", F.explode(F.sequence("first_date", "last_date"))).withColumns(
-        {
-            "expected_impressions": F.expr("expm1(level) * get(weekday_factors, weekday(date))"),
-            "is_regular": F.col("days") >= (F.datediff("last_date", "first_date") + 1) * REGULAR_SHARE,
-        }
-    )
-    compared = calendar.join(days.withColumn("has_row", F.lit(True)), [*AD_GROUP, "date"], "left")
-    outliers = (
-        compared.withColumn("score", F.expr("(log1p(impressions) - log1p(expected_impressions)) / spread"))
-        .where(F.abs("score") >= ALERT_SCORE)
-        .withColumn("alert", F.expr("if(score > 0, 'spike', 'drop')"))
+    outliers = with_columns(compared.where(f"abs(score) >= {ALERT_SCORE}"), alert="if(score > 0, 'spike', 'drop')")
+    totals = aggregate(
+        compared.where("NOT has_ended AND if(has_row, score IS NOT NULL, is_regular)"),
+        ["account_id", "date"],
+        impressions="coalesce(sum(impressions), 0)",
+        expected_impressions="sum(expected_impressions)",
+        ad_groups="count(*)",
+        missing="count_if(has_row IS NULL)",
+        chance="exp(sum(ln(greatest(gaps, 1) / (days + gaps + 1))) FILTER (WHERE has_row IS NULL))",
+        low=f"count_if(impressions < {LOW_SHARE} * expected_impressions)",
+        joint_score="try_divide(sum(score), sqrt(count(score)))",
     )
-    half_loaded = (
-        compared.where("is_regular")
-        .groupBy("account_id", "date")
-        .agg(
-            F.expr("coalesce(sum(impressions), 0) AS impressions"),
-            F.sum("expected_impressions").alias("expected_impressions"),
-            F.expr("count_if(has_row IS NULL) AS missing"),
-            F.expr("count_if(has_row IS NULL) / count(*) AS score"),
-        )
-        .where(f"missing >= {MIN_MISSING_AD_GROUPS} AND score >= 0.5")
-        .withColumn("alert", F.lit("half_loaded"))
+    lacks_rows = f"2 * missing >= ad_groups AND chance < {MAX_CHANCE_OF_GAPS}"
+    is_low = f"""impressions < {LOW_SHARE} * expected_impressions
+        AND low > 1 AND 2 * low > ad_groups AND joint_score <= -{ALERT_SCORE}"""
+    half_loaded = with_columns(
+        totals.where(f"{lacks_rows} OR {is_low}"),
+        alert="'half_loaded'",
+        score="1 - try_divide(impressions, expected_impressions)",
     )
-    alerts = union_by_name([outliers, half_loaded])
+    ends = compared.where("is_regular AND date > last_date")
+    ends = ends.join(half_loaded.select("account_id", "date", "alert"), ["account_id", "date"], "left")
+    stopped = with_columns(ends.where("has_ended OR alert IS NULL"), alert="'stopped'")
+    alerts = union_by_name([outliers, stopped, half_loaded])
     return alerts.select(*AD_GROUP, "date", "alert", "impressions", "expected_impressions", "score")
 
 
 def run(main_rows: DataFrame, warehouse: Warehouse, run_day: date) -> DataFrame:
-    """Learn and save every ad group's baseline, and replace the table of alerts."""
+    """Learn and save every ad group's baseline, and replace the table of alerts up to the day before the run day."""
     with Scratch(warehouse.spark) as scratch:
         days = scratch.stage(daily_delivery(main_rows))
-        baselines = scratch.stage(learn_baselines(days, learn_weekday_factors(days, AD_GROUP, "date", "impressions")))
-        writes = [Write(BASELINES_TABLE, baselines), Write(ALERTS_TABLE, find_alerts(days, baselines))]
+        weekday_factors = learn_weekday_factors(days, AD_GROUP, "date", "impressions")
+        baselines = learn_baselines(days, weekday_factors, scratch)
+        alerts = find_alerts(scratch.stage(compare(days, baselines, run_day - timedelta(1))))
+        writes = [Write(BASELINES_TABLE, baselines, counts={"unjudged": "spread IS NULL"}), Write(ALERTS_TABLE, alerts)]
         warehouse.load("delivery_alerts_job", run_day, writes)
     return warehouse.read(ALERTS_TABLE)

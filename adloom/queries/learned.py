@@ -22,5 +22,5 @@ def learned_spend_forecast(spark: SparkSession, data_dir: str, run_day: date = D
 
 
 def learned_delivery_anomalies(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
-    """Spikes and drops of ad groups, and half-loaded days of accounts, in the main report."""
+    """Spikes, drops and stops of ad groups, and half-loaded days of accounts, in the main report."""
     return learning.find_anomalies(Landing(spark, data_dir), Warehouse.scratch(spark), run_day)

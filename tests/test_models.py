@@ -80,29 +80,49 @@ def test_forecasts_stay_finite_after_odd_spend_and_skip_paused_ad_sets(land, war
 
 
 def test_anomalies_are_the_planted_ones_and_weekends_are_not(spark, warehouse):
-    # Made-up delivery with quiet weekends, one spike, one drop and one day that lost most ad groups.
+    # Made-up delivery with quiet weekends. Each account has six ad groups and its own faults; None is a lost row.
     noise, days = random.Random(7), [date(2024, 1, 1) + timedelta(offset) for offset in range(56)]
-    factors = {("g0", days[10]): 8, ("g1", days[23]): 0.05} | {(f"g{n}", days[30]): None for n in range(4)}
+    faults = {
+        0: {},
+        1: {(0, 10): 8, (1, 23): 0.05} | {(group, 30): None for group in range(4)},
+        2: {(group, 55): None for group in range(5)},
+        3: {(group, 17): 0.5 for group in range(6)},
+        4: {(2, day): None for day in range(45, 56)},
+        5: {(3, day): None for day in range(50)} | {(3, 53): 9},
+    }
     rows = [
-        (1, group, day, int(1000 * (0.4 if day.weekday() > 4 else 1) * noise.uniform(0.8, 1.2) * factor))
-        for group in [f"g{n}" for n in range(6)]
-        for day in days
-        if (factor := factors.get((group, day), 1)) is not None
+        (account, f"g{group}", day, int(1000 * (0.4 if day.weekday() > 4 else 1) * noise.uniform(0.9, 1.1) * factor))
+        for account, factors in faults.items()
+        for group in range(6)
+        for offset, day in enumerate(days)
+        if (factor := factors.get((group, offset), 1)) is not None
     ]
-    odd_rows = [(1, None, days[0], 5), (2, "short", days[0], 10**6), (2, "short", days[1], None)]
-    main_rows = frame(spark, "account_id BIGINT, ad_group_id STRING, date DATE, impressions BIGINT", rows + odd_rows)
-
-    alerts = anomalies.run(main_rows, warehouse, date(2024, 4, 10))
-
-    assert values_of(alerts, "date", "ad_group_id", "alert") == [
-        (days[10], "g0", "spike"),
-        (days[23], "g1", "drop"),
-        (days[30], None, "half_loaded"),
+    rows += [(6, "alone", day, 400 if day.weekday() > 4 else 1000) for day in days if day != days[20]]
+    rows += [(1, None, days[0], 5), (7, "short", days[0], 10**6), (7, "blank", days[1], None)]
+    main_rows = frame(spark, "account_id BIGINT, ad_group_id STRING, date DATE, impressions BIGINT", rows)
+
+    alerts = anomalies.run(main_rows, warehouse, days[-1] + timedelta(1))
+
+    assert values_of(alerts, "account_id", "date", "ad_group_id", "alert") == [
+        (1, days[10], "g0", "spike"),
+        (1, days[23], "g1", "drop"),
+        (1, days[30], None, "half_loaded"),
+        (2, days[55], None, "half_loaded"),
+        (3, days[17], None, "half_loaded"),
+        (4, days[45], "g2", "stopped"),
+        (5, days[53], "g3", "spike"),
+        (6, days[20], None, "half_loaded"),
+    ]
+    borrowed = warehouse.read(anomalies.BASELINES_TABLE).where("basis <> 'own'")
+    assert values_of(borrowed, "ad_group_id", "basis") == [
+        ("blank", "no_figures"),
+        ("g3", "account"),
+        ("short", "too_few_days"),
     ]
 
 
 def test_anomalies_in_the_main_report_are_rare_and_far_from_expected(spark, data_dir):
     alerts = [row for row in rows_of(learned.learned_delivery_anomalies(spark, data_dir)) if row["ad_group_id"]]
 
-    assert {row["alert"] for row in alerts} == {"spike", "drop"}
-    assert all(not 0.5 < row["impressions"] / row["expected_impressions"] < 2 for row in alerts)
+    assert {row["alert"] for row in alerts} == {"spike", "drop", "stopped"}
+    assert all(not 0.5 < (row["impressions"] or 0) / row["expected_impressions"] < 2 for row in alerts)
