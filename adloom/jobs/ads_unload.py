@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from adloom.functions.dates import midnight
 from adloom.functions.sql import literal
 from adloom.plans import ads, ads_tokens
 from adloom.plans.accounts import active_accounts, of_active_accounts
@@ -106,6 +107,13 @@ def run(
     return Unload(resumed=bool(last_stop), stopped=stopped, loaded=loaded)
 
 
+def run_daily(landing: Landing, warehouse: Warehouse, run_day: date) -> Unload:
+    """The scheduled unload. Tokens of an earlier day point into that day's pull, so only today's are resumed."""
+    tokens = warehouse.read(TOKENS_TABLE, if_absent=SCHEMAS["resume_tokens"])
+    todays = ads_tokens.own_tokens(tokens).where(f"saved_at >= {midnight(run_day)}")
+    return run(landing, warehouse, run_day, tokens=ads_tokens.foreign_tokens(tokens).union(todays))
+
+
 def run_keywords(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
     """Replace the table of keyword totals."""
     with Scratch(landing.spark) as scratch:

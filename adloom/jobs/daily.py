@@ -31,7 +31,7 @@ class DailyLoad:
 
 
 LOADS = {
-    ads_unload.JOB: DailyLoad(ads_unload.run, [ads_unload.DATASET]),
+    ads_unload.JOB: DailyLoad(ads_unload.run_daily, [ads_unload.DATASET]),
     insights_refresh.JOB: DailyLoad(insights_refresh.run, [insights_refresh.DATASET]),
     mail_morning.JOB: DailyLoad(mail_morning.run, mail.DATASETS),
     link_reports.JOB: DailyLoad(link_reports.run, [link_reports.DATASET]),

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from adloom.jobs import ads_unload
+from adloom.jobs import ads_unload, daily
 from adloom.operators.frames import with_columns
 from adloom.plans.ads import MAIN, AdsReport
 from adloom.sources.landing import Landing
@@ -72,3 +72,13 @@ def test_a_failed_restart_keeps_rows_and_tokens(spark, landing, warehouse):
 
     assert values_of(warehouse.read(MAIN_TABLE), "impressions") == [1]
     assert values_of(warehouse.read(ads_unload.TOKENS_TABLE), "token") == ["token-2"]
+
+
+def test_the_daily_run_after_yesterdays_stop_loads_all_of_todays_pages(land, landing, warehouse):
+    ads_unload.run(landing, warehouse, RUN_DAY, deadline=FETCH_START + timedelta(minutes=1))
+    pages = [page(n, record("2024-04-10", str(n)), page_no=n - 6, page_token=f"new-{n}") for n in (7, 8, 9)]
+
+    daily.run(land(ad_accounts=[account(1)], ads_pages=pages), warehouse, RUN_DAY + timedelta(1), [ads_unload.JOB])
+
+    assert values_of(warehouse.read(MAIN_TABLE), "impressions") == [7, 8, 9]
+    assert warehouse.read(ads_unload.TOKENS_TABLE).isEmpty()
