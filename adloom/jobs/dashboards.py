@@ -1,12 +1,12 @@
 """Tables for dashboards, planners and operators, built on loaded tables, the delivery log and the registry."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from adloom.functions.dates import midnight
+from adloom.operators.frames import collect_bounded
 from adloom.plans import channels, declared, registry, sketches
 from adloom.plans.declared import Declaration
 from adloom.session import run_concurrently
@@ -20,6 +20,7 @@ REGISTRY_TABLE = "ops.registry_catalog"
 CHANNELS_TABLE = "dashboards.cross_channel_daily"
 LEFT_OUT_TABLE = "ops.cross_channel_left_out"
 SKETCHES_TABLE = "dashboards.daily_reach_sketches"
+SKETCHED_FILES_TABLE = "ops.reach_sketch_files"
 REPORTS_DATASET = "reports"
 
 
@@ -56,16 +57,20 @@ def store_reach_sketches(
 ) -> list[Loaded]:
     """Bring the daily reach sketches up to date; reach over any range of days can be answered from them.
 
-    Only the first run and a `rebuild` read the whole log. Others read what was received since the day
-    before the last run; an event that is thus read twice changes no sketch.
+    Only the first run and a `rebuild` read the whole log. Others read the files that have landed or
+    changed since, however old their events are. An event that is read twice changes no sketch.
     """
-    last_run = None if rebuild else warehouse.last_load(SKETCHES_JOB)
-    if last_run is None:
-        daily = sketches.daily_sketches(landing["ad_events"])
-    else:
-        recent = landing["ad_events"].where(f"received_at >= {midnight(date.fromisoformat(last_run) - timedelta(1))}")
-        daily = sketches.merge_daily_sketches(warehouse.read(SKETCHES_TABLE), sketches.daily_sketches(recent))
-    return warehouse.load(SKETCHES_JOB, run_day, [Write(SKETCHES_TABLE, daily)])
+    with Scratch(landing.spark) as scratch:
+        landed = scratch.stage(landing.files("ad_events"))
+        if rebuild or SKETCHED_FILES_TABLE not in warehouse:
+            daily = sketches.daily_sketches(landing["ad_events"])
+        elif new := collect_bounded(landed.subtract(warehouse.read(SKETCHED_FILES_TABLE)), "newly landed files"):
+            added = sketches.daily_sketches(landing.read_files("ad_events", [file.path for file in new]))
+            daily = sketches.merge_daily_sketches(warehouse.read(SKETCHES_TABLE), added)
+        else:
+            return []
+        writes = [Write(SKETCHES_TABLE, daily), Write(SKETCHED_FILES_TABLE, landed)]
+        return warehouse.load(SKETCHES_JOB, run_day, writes)
 
 
 def publish_registry(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:

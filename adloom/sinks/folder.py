@@ -24,13 +24,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
-    def file_sizes(self, at_most: int) -> list[int]:
-        """The bytes of each file, if the folder holds only files and no more than so many; otherwise nothing."""
-        entries = self._files.listStatus(self._hadoop_path(self.path))
-        if len(entries) > at_most or any(entry.isDirectory() for entry in entries):
-            return []
-        return [entry.getLen() for entry in entries]
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))

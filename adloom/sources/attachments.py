@@ -1,5 +1,8 @@
 """Turning mail attachments into report text."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from adloom.operators.frames import with_columns, with_costly_column
 
 CSV_TYPE = "text/csv"
 ZIP_TYPE = "application/zip"
+# Inflated entries are handed back as soon as they add up to this size.
+BYTES_PER_BATCH = 16 << 20
 _URL_SAFE_BASE64 = r"\A[A-Za-z0-9_-]*+={0,2}\z"
 
 
@@ -35,7 +40,7 @@ def _from_url_safe_base64(text: str) -> str:
 def _first_zip_entry(archive: Column) -> Column:
     """The bytes of an archive's first entry; null if it is damaged or empty."""
 
-    # The function is self-contained, so executors can run it without having this package installed.
+    # The functions are self-contained, so executors can run them without having this package installed.
     def first_entry(data: bytes | None) -> bytes | None:
         import io
         import lzma
@@ -53,4 +58,15 @@ def _first_zip_entry(archive: Column) -> Column:
         except damage + locked_or_unsupported:
             return None
 
-    return F.udf(first_entry, "binary", useArrow=True)(archive)
+    def first_entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            entries, size = [], 0
+            for data in batch.to_pylist():
+                if size >= BYTES_PER_BATCH:
+                    yield pa.array(entries, pa.binary())
+                    entries, size = [], 0
+                entries.append(first_entry(data))
+                size += len(entries[-1] or b"")
+            yield pa.array(entries, pa.binary())
+
+    return F.arrow_udf(first_entries, "binary")(archive)

@@ -1,23 +1,14 @@
 """The landing area: the folder where fetchers leave raw answers, one table each."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators.copies import drop_copies, drop_copies_in_place
-from adloom.sinks.folder import Folder
 from adloom.sinks.scratch import Scratch
 from adloom.sources.schemas import SCHEMAS
 
-# Text compresses so well that a small file of it keeps one task parsing for long. While such a table
-# has too few files for the cores, it is spread over them by this unique column.
-_COSTLY_TO_PARSE = {"insight_lines": "line_id", "mail_attachments": "attachment_id", "report_files": "file_id"}
-_FEW_FILES = 100
-_LEAST_BYTES_PER_TASK = 256 << 10
-_BYTES_PER_SPLIT = 128 << 20
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -35,8 +26,7 @@ class Landing:
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.overrides:
             return self.overrides[table]
-        rows = self.spark.read.load(self._path(table), self.file_format, SCHEMAS[table])
-        return self._spread(rows, table) if table in _COSTLY_TO_PARSE else rows
+        return self.spark.read.load(self._path(table), self.file_format, SCHEMAS[table])
 
     def pages(self, scratch: Scratch) -> DataFrame:
         """The table `ads_pages` with each page once, however often it was delivered; valid while `scratch` is."""
@@ -50,11 +40,16 @@ class Landing:
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.load(self._path(table), self.file_format, SCHEMAS[table])
 
-    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
-        sizes = Folder(self.spark, self._path(table)).file_sizes(at_most=_FEW_FILES)
-        tasks = min(self.spark.sparkContext.defaultParallelism, sum(sizes) // _LEAST_BYTES_PER_TASK)
-        splits = sum(math.ceil(size / _BYTES_PER_SPLIT) for size in sizes)
-        return rows.repartition(tasks, _COSTLY_TO_PARSE[table]) if splits < tasks else rows
+    def files(self, table: str) -> DataFrame:
+        """The `path`, `length` and `modificationTime` of the table's files. No file is opened."""
+        listing = self.spark.read.load(self._path(table), "binaryFile", recursiveFileLookup=True)
+        return listing.select("path", "length", "modificationTime")
+
+    def read_files(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of one or more of the table's `files`."""
+        is_single_file = paths[0].endswith(f"/{table}.{self.file_format}")
+        partitions_below = {} if is_single_file else {"basePath": self._path(table)}
+        return self.spark.read.load(list(paths), self.file_format, SCHEMAS[table], **partitions_below)
 
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}.{self.file_format}"

@@ -42,6 +42,7 @@ SCHEMAS = {
         campaign_name STRING, campaign_cm STRING, campaign_id BIGINT, vendor STRING,
         start_date DATE, end_date DATE, budget DOUBLE""",
     "report_registry": "report_id STRING, route STRING, target STRING",
+    "link_registry": "entry_id BIGINT, report_id STRING, route STRING, target STRING",
     "target_tables": "target STRING, column_list STRING, type_list STRING",
     "mail_messages": """
         message_id STRING, thread_id STRING, label_ids ARRAY<STRING>, received_at TIMESTAMP_NTZ, snippet STRING,
