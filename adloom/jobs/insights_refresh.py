@@ -1,13 +1,14 @@
 """The loads of the social source: a full refresh, a merge, a refresh of recent days, and the breakdowns."""
 
 from collections import defaultdict
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from adloom.functions.dates import DateRange
-from adloom.functions.sql import literal
-from adloom.operators.frames import aggregate, collect_bounded, partition_values, union_by_name
+from adloom.functions.sql import literal, one_of
+from adloom.operators.frames import aggregate, collect_bounded, empty_frame, partition_values, union_by_name
 from adloom.operators.inference import apply_types
 from adloom.operators.keys import INSERTED, KEPT, UPDATED
 from adloom.plans import insights, insights_checks
@@ -16,6 +17,7 @@ from adloom.sinks.warehouse import Loaded, Mode, Warehouse, Write
 from adloom.sources.landing import Landing
 
 JOB = "insights_refresh_job"
+MERGE_JOB = "insights_upsert_job"
 DATASET = "insights"
 BREAKDOWN_DATASET = "insights_breakdowns"
 INFERRED_DATASET = "insights_inferred"
@@ -31,49 +33,77 @@ COLUMN_TYPES_TABLE = "ops.insights_column_types"
 # The source keeps revising a day's figures for about this long.
 RECENT_DAYS = "last_14d"
 
+_MERGE_COUNTS = {action: f"merge_action = '{action}'" for action in (KEPT, UPDATED, INSERTED)}
 
-def run(landing: Landing, warehouse: Warehouse, run_day: date, *, placeholder: bool = False) -> list[Loaded]:
-    """Replace the four tables, ad set and campaign by daily and total, with the day's pull.
 
-    Lines that are unreadable, keyless or superseded go to the quarantine. With `placeholder`, each
-    table also gets one row of zeros.
+def run(
+    landing: Landing, warehouse: Warehouse, run_day: date, *, merge: Collection[str] = (), placeholder: bool = False
+) -> list[Loaded]:
+    """Load the day's pull into the four tables, ad set and campaign by daily and total.
+
+    Tables named in `merge`, such as 'campaign_daily', keep their history and take the pull by their
+    level's key; the others are replaced. Lines that are unreadable, keyless or superseded go to the
+    quarantine. With `placeholder`, each replaced table also gets one row of zeros.
     """
-    lines = insights.plain_lines(landing["insight_lines"], run_day)
+    if unknown := sorted(set(merge) - set(insights.REFRESH_TABLES)):
+        raise ValueError(f"unknown tables {unknown}; choose from {insights.REFRESH_TABLES}")
     with Scratch(landing.spark) as scratch:
-        current, rejects = _sift(lines, scratch)
-        rows = insights.refresh_rows(current)
+        records, rejects = _sift(insights.plain_lines(landing["insight_lines"], run_day), scratch)
+        answering = scratch.stage(insights.plain_lines(records, table="adset_daily").select("account_id").distinct())
+        records = insights.table_records(records, answering)
         writes = [Write(REJECTS_TABLE, rejects, Mode.APPEND)]
         for name in insights.REFRESH_TABLES:
-            table = insights.plain_lines(rows, table=name).selectExpr("record_key", *insights.TABLE_COLUMNS)
-            writes.append(Write(f"{DATASET}.{name}", insights.with_placeholder(table, name) if placeholder else table))
+            table, new = f"{DATASET}.{name}", insights.plain_lines(records, table=name)
+            rows = insights.fill_omitted_zeros(new.selectExpr("record_key", *insights.TABLE_COLUMNS))
+            if name in merge:
+                merged = insights.merge_into_stored(warehouse.read(table, if_absent=rows.schema), new, name)
+                keyed = merged.selectExpr(f"{insights.record_key(name)} AS record_key", "*")
+                writes.append(Write(table, keyed, counts=_MERGE_COUNTS))
+            else:
+                writes.append(Write(table, insights.with_placeholder(rows, name) if placeholder else rows))
         return warehouse.load(JOB, run_day, writes)
 
 
-def import_history(stored: DataFrame, warehouse: Warehouse, by_day: bool = True) -> list[Loaded]:
-    """Start the history table as a copy of a stored one. `replace_recent_days` needs it partitioned `by_day`."""
-    copy = Write(HISTORY_TABLE, stored, partition_by="date_start" if by_day else None)
-    return warehouse.load("insights_import_job", "initial", [copy])
+def import_history(stored: DataFrame, warehouse: Warehouse) -> list[Loaded]:
+    """Start the history table as a copy of a stored one, partitioned by day."""
+    return warehouse.load("insights_import_job", "initial", [Write(HISTORY_TABLE, stored, partition_by="date_start")])
 
 
 def merge_into_history(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
     """Merge the day's daily ad set pull into the history table, and log how many rows each action took.
 
-    The first merge adds columns and so rewrites the table. If it is partitioned by day, later ones
-    read and write only the days that the pull covers; `merge_action` tells of a day's latest merge.
+    The first merge adds columns and so rewrites the table. Later ones read and write only the days
+    that the pull covers, so the stored `merge_action` tells of a day's latest merge.
     """
-    lines = insights.plain_lines(landing["insight_lines"], run_day, "adset_daily")
-    by_day = warehouse.partition_column(HISTORY_TABLE)
-    in_part = by_day and "merge_action" in warehouse.read(HISTORY_TABLE, partitions=[]).columns
+    with Scratch(landing.spark) as scratch:
+        current, rejects = _sift(insights.plain_lines(landing["insight_lines"], run_day, "adset_daily"), scratch)
+        writes = [_history_merge(current, warehouse), Write(MERGE_REJECTS_TABLE, rejects, Mode.APPEND)]
+        return warehouse.load(MERGE_JOB, run_day, writes)
+
+
+def catch_up_history(landing: Landing, warehouse: Warehouse) -> list[date]:
+    """Merge every landed pull that is newer than the last one merged, oldest first, and return their days."""
+    lines = insights.plain_lines(landing["insight_lines"], table="adset_daily")
+    if last_merged := warehouse.last_load(MERGE_JOB):
+        lines = lines.where(f"pull_date > {literal(date.fromisoformat(last_merged))}")
     with Scratch(landing.spark) as scratch:
         current, rejects = _sift(lines, scratch)
-        stored = warehouse.read(HISTORY_TABLE, partition_values(current, by_day) if in_part else None)
-        mode = Mode.REPLACE_PARTITIONS if in_part else Mode.REPLACE
-        counts = {action: f"merge_action = '{action}'" for action in (KEPT, UPDATED, INSERTED)}
-        writes = [
-            Write(HISTORY_TABLE, insights.merge_into_stored(stored, current), mode, by_day, counts=counts),
-            Write(MERGE_REJECTS_TABLE, rejects, Mode.APPEND),
-        ]
-        return warehouse.load("insights_upsert_job", run_day, writes)
+        pull_days = partition_values(current, "pull_date")
+        for day in pull_days:
+            pull, own_rejects = (rows.where(f"pull_date = {literal(day)}") for rows in (current, rejects))
+            writes = [_history_merge(pull, warehouse), Write(MERGE_REJECTS_TABLE, own_rejects, Mode.APPEND)]
+            warehouse.load(MERGE_JOB, day, writes)
+        unusable_pulls = rejects.where(f"NOT {one_of('pull_date', pull_days)}")
+        warehouse.load("insights_catch_up_job", last_merged, [Write(MERGE_REJECTS_TABLE, unusable_pulls, Mode.APPEND)])
+    return pull_days
+
+
+def history(warehouse: Warehouse) -> DataFrame:
+    """The history table, with `merge_action` telling what the latest merge did to each row."""
+    table, latest = warehouse.read(HISTORY_TABLE), warehouse.last_load(MERGE_JOB)
+    added = empty_frame(warehouse.spark, "unique_clicks BIGINT, merge_action STRING, last_pull DATE")
+    action = f"if(last_pull = date({literal(latest)}), merge_action, '{KEPT}') AS merge_action"
+    return union_by_name([table, added]).selectExpr(*insights.TABLE_COLUMNS, action, "last_pull")
 
 
 def replace_recent_days(
@@ -83,8 +113,6 @@ def replace_recent_days(
 
     The rows deleted and added on each day are recorded in `REPLACED_DAYS_TABLE`.
     """
-    if warehouse.partition_column(HISTORY_TABLE) != "date_start":
-        raise ValueError(f"{HISTORY_TABLE} must be partitioned by day to have some of its days replaced")
     period = DateRange.from_preset(preset, run_day)
     deleted = warehouse.read(HISTORY_TABLE, period.days())
     pull = insights.pull(landing["insight_lines"], run_day, "adset_daily", insights.TABLE_COLUMNS)
@@ -144,6 +172,13 @@ def load_with_inferred_types(landing: Landing, warehouse: Warehouse, run_day: da
         return warehouse.load("insights_inference_job", run_day, writes)
 
 
+def _history_merge(pull: DataFrame, warehouse: Warehouse) -> Write:
+    is_first = "last_pull" not in warehouse.read(HISTORY_TABLE, partitions=[]).columns
+    stored = warehouse.read(HISTORY_TABLE, None if is_first else partition_values(pull, "date_start"))
+    mode = Mode.REPLACE if is_first else Mode.REPLACE_PARTITIONS
+    return Write(HISTORY_TABLE, insights.merge_into_stored(stored, pull), mode, "date_start", counts=_MERGE_COUNTS)
+
+
 def _sift(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Parse the lines once, and split them into current records and quarantine rows.
 

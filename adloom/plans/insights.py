@@ -4,6 +4,7 @@ A pull is one day's answers at one level (ad set, campaign) and grain (daily, to
 without breakdown, a later line with the same record key revises an earlier one.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import partial
@@ -80,6 +81,9 @@ PLACEHOLDER_ID = 13
 PLACEHOLDER_DAY = date(2014, 1, 1)
 PLACEHOLDER_ACTIONS = ("link_click", "page_engagement", "post_engagement")
 
+# A key that no payload can know, and so can't use to close its envelope early.
+_SEAL = f"seal_{uuid.uuid4().hex[:12]}"
+
 
 class _Field(NamedTuple):
     """Where a column comes from: a top-level key, its declared JSON type and how its value is read."""
@@ -143,16 +147,16 @@ def parse_payloads(lines: DataFrame, json_types: Mapping[str, str]) -> DataFrame
     """Add the struct `record` with the given top-level keys; null unless the payload is one complete object.
 
     Spark stops reading after the first JSON value and fills in what it can of a cut-off one. So the
-    payload is wrapped in an envelope whose closing field is only reached if it ends where it should.
+    payload is put in a list, followed by a seal that is only reached if it ends where it should.
     """
     fields = ", ".join(f"{quoted(key)}: {json_type}" for key, json_type in json_types.items())
     envelope = f"""from_json(
-        '{{"content":[' || payload || '],"closed":true}}',
-        'content ARRAY<STRUCT<{fields}>>, closed BOOLEAN, fault STRING',
+        '{{"{_SEAL}":[' || payload || ',{{"{_SEAL}":true}}]}}',
+        '{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL}: BOOLEAN>>, fault STRING',
         map('columnNameOfCorruptRecord', 'fault', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    is_complete = "envelope.closed AND envelope.fault IS NULL AND array_size(envelope.content) = 1"
+    is_complete = f"envelope.fault IS NULL AND get(envelope.{_SEAL}, 1).{_SEAL}"
     parsed = with_costly_column(lines, "envelope", envelope)
-    return with_costly_column(parsed, "record", f"if({is_complete}, get(envelope.content, 0), NULL)").drop("envelope")
+    return with_costly_column(parsed, "record", f"if({is_complete}, get(envelope.{_SEAL}, 0), NULL)").drop("envelope")
 
 
 def read_fields(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -163,14 +167,23 @@ def read_fields(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (record)", "record IS NOT NULL AS readable", *values)
 
 
+def key_columns(level: str) -> tuple[str, ...]:
+    """The columns that identify a record of a level, or of a table such as 'campaign_daily'."""
+    return ADSET_DAY if level.startswith("adset") else ("campaign_id", "date_start")
+
+
+def record_key(level: str) -> str:
+    """The `key_columns` as one text."""
+    return join_key(*key_columns(level)[:-1], "replace(string(date_start), '-', '_')")
+
+
 def read_records(lines: DataFrame, columns: Iterable[str] = TABLE_COLUMNS) -> DataFrame:
     """One record per line with its key, its ids, the named columns and a `status`.
 
     The status is 'unreadable', 'no_key' or 'ok'. Only lines that are not ok keep their `payload`.
     """
     columns = dict.fromkeys([*columns, "account_id", *ADSET_DAY])
-    day = "replace(string(date_start), '-', '_')"
-    key = f"if(report_level = 'adset', {join_key('campaign_id', 'adset_id', day)}, {join_key('campaign_id', day)})"
+    key = f"if(report_level = 'adset', {record_key('adset')}, {record_key('campaign')})"
     rules = {"unreadable": "NOT readable", "no_key": "record_key IS NULL OR account_id IS NULL"}
     keyed = with_costly_column(read_fields(lines, columns), "record_key", key)
     return with_columns(keyed, status=first_that_applies(rules, otherwise="ok")).selectExpr(
@@ -215,16 +228,21 @@ def fill_omitted_zeros(rows: DataFrame) -> DataFrame:
 
 
 def refresh_rows(current: DataFrame) -> DataFrame:
-    """The rows of the four refreshed tables, told apart by `target`, from one day's current records.
+    """The `table_records` as they are stored, with zeros for the counts that the source leaves out."""
+    return fill_omitted_zeros(table_records(current, plain_lines(current, table="adset_daily")))
 
-    An account that didn't answer the daily ad set pull counts as idle and is left out of all four.
+
+def table_records(current: DataFrame, answering: DataFrame) -> DataFrame:
+    """One day's current records for the four refreshed tables, told apart by `target`.
+
+    An account that isn't among those `answering` the daily ad set pull counts as idle and is left out.
     """
     rows = with_columns(
-        present_in(current, plain_lines(current, table="adset_daily"), ["account_id"]),
+        present_in(current, answering, ["account_id"]),
         target="report_level || '_' || grain",
         **{name: f"if(report_level = 'adset', {name}, NULL)" for name in current.columns if name.startswith("adset_")},
     )
-    return fill_omitted_zeros(rows.where(one_of("target", REFRESH_TABLES)))
+    return rows.where(one_of("target", REFRESH_TABLES))
 
 
 def with_placeholder(table: DataFrame, name: str) -> DataFrame:
@@ -243,10 +261,16 @@ def with_placeholder(table: DataFrame, name: str) -> DataFrame:
     return table.unionByName(table.sparkSession.range(1, numPartitions=1).selectExpr(*row))
 
 
-def merge_into_stored(stored: DataFrame, current: DataFrame) -> DataFrame:
-    """The daily ad set table after a pull: new values win, nulls never erase, history stays."""
-    merged = upsert(stored.drop("merge_action"), current.selectExpr(*TABLE_COLUMNS), ADSET_DAY)
-    return fill_omitted_zeros(merged).selectExpr(*TABLE_COLUMNS, "merge_action")
+def merge_into_stored(stored: DataFrame, current: DataFrame, table: str = "adset_daily") -> DataFrame:
+    """A table after a pull: new values win, nulls never erase, history stays.
+
+    `last_pull` is the latest pull that inserted or matched a row.
+    """
+    if "last_pull" not in stored.columns:
+        stored = with_columns(stored, last_pull="date(NULL)")
+    new = current.selectExpr(*TABLE_COLUMNS, "pull_date AS last_pull")
+    merged = upsert(stored.drop("merge_action"), new, key_columns(table))
+    return fill_omitted_zeros(merged).selectExpr(*TABLE_COLUMNS, "merge_action", "last_pull")
 
 
 def action_rows(lines: DataFrame) -> DataFrame:
@@ -284,4 +308,4 @@ def segment_names(breakdown: str) -> dict[str, str]:
 def scalar_texts(lines: DataFrame) -> DataFrame:
     """The scalar values of each readable line as they were sent, with its level and grain."""
     parsed = parse_payloads(lines, dict.fromkeys(SCALAR_TYPES, "STRING"))
-    return parsed.where("record IS NOT NULL").select("report_level", "grain", "record.*")
+    return parsed.where("record IS NOT NULL").select("report_level", "grain", "record.*").drop(_SEAL)

@@ -98,13 +98,24 @@ def reconcile_levels(refresh_rows: DataFrame) -> DataFrame:
     return compared.select("campaign_id", *REFRESH_TABLES, "spread", "status", "reach_overcount")
 
 
-def reconcile_breakdowns(breakdown_rows: DataFrame, current: DataFrame) -> DataFrame:
-    """Per breakdown and record, whether its segments' impressions add up to those pulled without breakdown."""
+def reconcile_breakdowns(breakdown_rows: DataFrame, current: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Per breakdown and record, whether its segments' impressions add up to those pulled without breakdown.
+
+    Sources withhold small segments, so a `ratio` within `tolerance` of 1 is 'close' and not a 'mismatch'.
+    """
     record = ["grain", "record_key"]
     split = aggregate(breakdown_rows, ["breakdown", *record], segments="count(*)", split_impressions="sum(impressions)")
     whole = aggregate(current, record, whole_impressions="sum(impressions)")
-    rules = {"no_total": "whole_impressions IS NULL", "match": "split_impressions = whole_impressions"}
-    return with_columns(join_skewed(split, whole, record, "left"), status=first_that_applies(rules, "mismatch"))
+    rules = {
+        "no_total": "whole_impressions IS NULL",
+        "match": "split_impressions = whole_impressions",
+        "close": f"abs(split_impressions - whole_impressions) <= {tolerance} * abs(whole_impressions)",
+    }
+    return with_columns(
+        join_skewed(split, whole, record, "left"),
+        ratio="try_divide(split_impressions, whole_impressions)",
+        status=first_that_applies(rules, "mismatch"),
+    )
 
 
 def action_costs(current: DataFrame) -> DataFrame:

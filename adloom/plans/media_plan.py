@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 
 from adloom.functions.dates import DateRange
 from adloom.functions.sql import literal, one_of
-from adloom.operators.frames import aggregate, with_columns
-from adloom.operators.keys import absent_from
+from adloom.operators.frames import aggregate, stack, with_columns
+from adloom.operators.keys import absent_from, join_skewed
+from adloom.plans.delivery import during
+from adloom.plans.metrics import event_facts, summarise
 
 SOCIAL_VENDORS = ("social", "social_reseller")
 RECENT_DAYS = 90
+LINE = ("campaign_name", "account_id", "campaign_cm")
+LINE_METRICS = ("impressions", "reach", "frequency", "clicks", "unique_clicks", "spend")
 
 
 def social_bookings(plan: DataFrame) -> DataFrame:
@@ -18,13 +22,27 @@ def social_bookings(plan: DataFrame) -> DataFrame:
     return plan.where(f"{one_of('vendor', SOCIAL_VENDORS)} AND campaign_id IS NOT NULL")
 
 
-def delivering_campaigns(plan: DataFrame, insights: DataFrame, run_day: date) -> DataFrame:
-    """Per recent plan line and account, the ids of its campaigns that delivered, one per booking."""
+def line_campaigns(plan: DataFrame, insights: DataFrame, run_day: date) -> DataFrame:
+    """Each recent plan line's campaigns that delivered, once per account, with their number of `bookings`."""
     recent = social_bookings(plan).where(f"end_date > {literal(DateRange.trailing(RECENT_DAYS, run_day).first)}")
     booked = aggregate(recent, ["campaign_name", "campaign_cm", "campaign_id"], bookings="int(count(*))")
-    delivered = booked.join(insights.select("campaign_id", "account_id").distinct(), "campaign_id")
+    return booked.join(insights.select("campaign_id", "account_id").distinct(), "campaign_id")
+
+
+def delivering_campaigns(plan: DataFrame, insights: DataFrame, run_day: date) -> DataFrame:
+    """Per recent plan line and account, the ids of its campaigns that delivered, one per booking."""
     ids = "substr(listagg(repeat(',' || campaign_id, bookings)) WITHIN GROUP (ORDER BY campaign_id), 2)"
-    return aggregate(delivered, ["campaign_name", "account_id", "campaign_cm"], campaign_ids=ids)
+    return aggregate(line_campaigns(plan, insights, run_day), LINE, campaign_ids=ids)
+
+
+def line_reach(plan: DataFrame, insights: DataFrame, events: DataFrame, run_day: date) -> DataFrame:
+    """Each plan line's recent delivery, daily and in total. A person counts once, whichever campaigns they saw."""
+    campaign = ["account_id", "campaign_id"]
+    lines = line_campaigns(plan, insights, run_day)
+    recent = during(events, DateRange.trailing(RECENT_DAYS, run_day))
+    facts = join_skewed(event_facts(recent, [*campaign, "date"], LINE_METRICS), lines, campaign)
+    grains = stack(facts, [{"grain": "'daily'", "date": "date"}, {"grain": "'total'", "date": "date(NULL)"}])
+    return summarise(grains, [*LINE, "grain", "date"], LINE_METRICS)
 
 
 def pacing(plan: DataFrame, campaign_days: DataFrame, run_day: date) -> DataFrame:

@@ -53,9 +53,17 @@ def insights_refresh_job(spark: SparkSession, data_dir: str, run_day: date = DEF
 def insights_upsert_job(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Merge the day's ad set figures into a copy of the stored table, and show the merged table."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
-    insights_refresh.import_history(landing["stored_insights"], warehouse, by_day=False)
+    insights_refresh.import_history(landing["stored_insights"], warehouse)
     insights_refresh.merge_into_history(landing, warehouse, run_day)
-    return warehouse.read(insights_refresh.HISTORY_TABLE)
+    return insights_refresh.history(warehouse).drop("last_pull")
+
+
+def insights_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every landed pull in turn into a copy of the stored table, and show the final table."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    insights_refresh.import_history(landing["stored_insights"], warehouse)
+    insights_refresh.catch_up_history(landing, warehouse)
+    return insights_refresh.history(warehouse)
 
 
 def insights_window_replace(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
@@ -149,6 +157,12 @@ def campaign_plan_ids(spark: SparkSession, data_dir: str, run_day: date = DEFAUL
     return media_plan.delivering_campaigns(landing["media_plan"], landing["stored_insights"], run_day)
 
 
+def plan_line_reach(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Exact reach and frequency of each social plan line across its campaigns, daily and in total."""
+    landing = Landing(spark, data_dir)
+    return media_plan.line_reach(landing["media_plan"], landing["stored_insights"], landing["ad_events"], run_day)
+
+
 def plan_pacing(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Each planned social campaign's spend against the part of its budget that is due."""
     landing = Landing(spark, data_dir)

@@ -6,8 +6,9 @@ import pytest
 
 from adloom.jobs import insights_refresh
 from adloom.jobs.insights_refresh import HISTORY_TABLE
+from adloom.plans import insights
 from adloom.sources.landing import Landing
-from tests.builders import RUN_DAY, line, payload, stored
+from tests.builders import RUN_DAY, YESTERDAY, line, payload, stored
 from tests.support import values_of
 
 OLD_DAY, PULLED_DAY, DROPPED_DAY = date(2024, 3, 26), date(2024, 4, 1), date(2024, 4, 2)
@@ -101,3 +102,54 @@ def test_malformed_action_figures_are_counted(landing, warehouse):
     (loaded,) = insights_refresh.stage_actions(landing, warehouse, RUN_DAY)
 
     assert loaded.counts == {"malformed_value": 2, "malformed_pc": 0, "malformed_pv": 1}
+
+
+def test_a_payload_cannot_close_its_own_envelope(land):
+    # Made-up endings that turn one object into something else.
+    endings = ["", '],"x":[1', '],"closed":true}', '],"content":[{}', ",{}", "]}", ","]
+    lines = land(insight_lines=[line(number, payload() + ending) for number, ending in enumerate(endings)])
+
+    statuses = values_of(insights.read_records(lines["insight_lines"]), "line_id", "status")
+
+    assert statuses == list(enumerate(["ok"] + ["unreadable"] * 6))
+
+
+def test_pulls_are_merged_in_turn_and_only_once(land, warehouse):
+    lines = [
+        line(1, payload(clicks="1", unique_clicks="1"), pull_date=YESTERDAY),
+        line(2, payload(date_start=str(OLD_DAY), unique_clicks="2"), pull_date=YESTERDAY),
+        line(3, payload(adset_id="301", clicks="3", unique_clicks="3"), pull_date=YESTERDAY),
+        line(4, payload(unique_clicks="4")),
+        line(5, payload(adset_id="302", clicks="5")),
+        line(6, CUT_OFF, pull_date=OLD_DAY),
+    ]
+    landing = land(insight_lines=lines, stored_insights=[stored(day, clicks=9) for day in (OLD_DAY, PULLED_DAY)])
+    insights_refresh.import_history(landing["stored_insights"], warehouse)
+
+    merged = [insights_refresh.catch_up_history(landing, warehouse) for _ in range(2)]
+
+    assert merged == [[YESTERDAY, RUN_DAY], []]
+    assert values_of(insights_refresh.history(warehouse), "clicks", "unique_clicks", "merge_action", "last_pull") == [
+        (1, 4, "updated", RUN_DAY),
+        (3, 3, "kept", YESTERDAY),
+        (5, None, "inserted", RUN_DAY),
+        (9, None, "kept", YESTERDAY),
+    ]
+    assert values_of(warehouse.read(insights_refresh.MERGE_REJECTS_TABLE), "line_id") == [6]
+
+
+def test_each_table_is_merged_by_its_levels_key_or_replaced(land, warehouse):
+    def pull(day: date, *payloads: str) -> Landing:
+        sent = [(text, table) for text in payloads for table in ("adset_daily", "campaign_daily")]
+        return land(insight_lines=[line(number, *one, pull_date=day) for number, one in enumerate(sent)])
+
+    first = pull(YESTERDAY, payload(clicks="1", inline_link_clicks="7"), payload(date_start=str(OLD_DAY), clicks="2"))
+    insights_refresh.run(first, warehouse, YESTERDAY)
+    insights_refresh.run(pull(RUN_DAY, payload(adset_id="9", clicks="3")), warehouse, RUN_DAY, merge=["campaign_daily"])
+
+    merged = warehouse.read("insights.campaign_daily")
+    assert values_of(warehouse.read("insights.adset_daily"), "adset_id", "clicks") == [(9, 3)]
+    assert values_of(merged, "record_key", "adset_id", "clicks", "inline_link_clicks", "merge_action") == [
+        ("20_2024_03_26", None, 2, 0, "kept"),
+        ("20_2024_04_01", None, 3, 7, "updated"),
+    ]
