@@ -2,15 +2,17 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from adloom.functions.sql import literal
 from adloom.jobs.maintenance import emptying
+from adloom.operators.copies import MAX_BROADCAST_IDS
 from adloom.operators.frames import collect_bounded, union_by_name, with_columns
 from adloom.operators.inference import applied_types, apply_types_reversibly, restore_text, widest
-from adloom.plans import mail, mail_checks, mail_ledger
+from adloom.plans import geo_history, mail, mail_checks, mail_ledger
 from adloom.plans.mail import REPORT_LABELS, TABLE_KEY
 from adloom.plans.registry import TargetTable
 from adloom.session import run_concurrently
@@ -24,6 +26,8 @@ SUMMARY_TABLE = "ops.mail_summary"
 LEDGER_TABLE = "ops.mail_threads"
 CHECKS_TABLE = "ops.mail_report_checks"
 REJECTS_TABLE = "ops.mail_report_rejects"
+GEO_TABLE = "dashboards.geo_history"
+GEO_COUNTS_TABLE = "ops.geo_history_rows"
 
 InferredTable = tuple[TargetTable, dict[str, str]]
 
@@ -58,20 +62,36 @@ def routed_messages(landing: Landing, run_day: date, labels: Sequence[str] = REP
     return mail.route_messages(metadata, landing["report_registry"], run_day)
 
 
-def sorted_inbox(routed: DataFrame, landing: Landing) -> DataFrame:
-    """Routed messages with their parsed reports, or the reason why they can't be loaded."""
-    return mail.sort_inbox(routed, landing["mail_attachments"], landing["target_tables"])
+def attachments_of(messages: DataFrame, landing: Landing) -> DataFrame:
+    """The attachments that staged messages point to, picked while scanning: a run needs few of the mailbox's.
 
+    The range of the ids reaches the Parquet reader. The ids themselves are broadcast if their count allows.
+    """
+    ids = messages.select("attachment_id").dropna()
+    count, least, greatest = ids.selectExpr("count(*)", "min(attachment_id)", "max(attachment_id)").first()
+    nearby = landing["mail_attachments"].where(f"attachment_id BETWEEN {literal(least)} AND {literal(greatest)}")
+    return nearby.join(ids.hint("broadcast" if count <= MAX_BROADCAST_IDS else "merge"), "attachment_id", "left_semi")
 
-def staged_inbox(routed: DataFrame, landing: Landing, scratch: Scratch) -> DataFrame:
-    """The `sorted_inbox`, computed once and laid out so that each table's load reads only its own reports.
 
-    A run needs few of the mailbox's attachments. Staging the messages first tells Spark their size,
-    so that it can pick those attachments while scanning instead of shuffling all of them.
-    """
+def sorted_inbox(routed: DataFrame, landing: Landing, scratch: Scratch) -> DataFrame:
+    """Routed messages with their parsed reports, or the reason why they can't be loaded; valid while `scratch` is."""
     routed = scratch.stage(routed)
-    needed = landing["mail_attachments"].join(routed.where("status = 'fresh'"), "attachment_id", "left_semi")
-    return scratch.stage(mail.sort_inbox(routed, needed, landing["target_tables"]), partition_by=TABLE_KEY)
+    return mail.sort_inbox(routed, attachments_of(routed.where("status = 'fresh'"), landing), landing["target_tables"])
+
+
+def staged_inbox(routed: DataFrame, landing: Landing, scratch: Scratch) -> DataFrame:
+    """The `sorted_inbox`, computed once and laid out so that each table's load reads only its own reports."""
+    return scratch.stage(sorted_inbox(routed, landing, scratch), partition_by=TABLE_KEY)
+
+
+def build_geo_history(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
+    """Replace the history of the geo reports of all days, and the counts of the rows that it leaves out."""
+    with Scratch(landing.spark) as scratch:
+        messages = scratch.stage(geo_history.geo_messages(routed_messages(landing, run_day)))
+        reports = mail.read_reports(messages, attachments_of(messages, landing), landing["target_tables"])
+        rows = geo_history.with_fate(scratch.stage(geo_history.typed_rows(reports)))
+        writes = [Write(GEO_TABLE, geo_history.history(rows)), Write(GEO_COUNTS_TABLE, geo_history.fates(rows))]
+        return warehouse.load("mail_geo_history_job", run_day, writes)
 
 
 def check_reports(landing: Landing, warehouse: Warehouse, run_day: date) -> list[Loaded]:
@@ -90,30 +110,34 @@ def alerts_write(inbox: DataFrame, run_day: date) -> Write:
     return Write(ALERTS_TABLE, alerts, Mode.APPEND)
 
 
-def inferred_tables(reports: DataFrame) -> list[InferredTable]:
-    """The tables that the reports feed, each with the types that its columns' cells fit."""
-    columns = sorted(collect_bounded(mail.column_types(reports), "registered columns"))
-    tables = []
+def inferred_tables(reports: DataFrame) -> tuple[list[InferredTable], list[str]]:
+    """The tables that the reports feed, with the types that their cells fit; and those given clashing columns."""
+    columns = collect_bounded(mail.column_types(reports, per_column_list=True), "registered columns")
+    columns.sort(key=lambda column: (column.dataset, column.table_name, column.position))
+    tables, clashing = [], []
     for name, group in groupby(columns, lambda column: f"{column.dataset}.{column.table_name}"):
         own_columns = list(group)
-        if len(own_columns) != own_columns[-1].position + 1:
-            raise ValueError(f"the registry gives table {name} more than one list of columns")
-        table = TargetTable(name, [column.column_name for column in own_columns])
+        if len({tuple(column.column_names) for column in own_columns}) > 1:
+            clashing.append(name)
+            continue
+        table = TargetTable(name, own_columns[0].column_names)
         tables.append((table, dict(zip(table.labels, [column.inferred_type for column in own_columns], strict=True))))
-    return tables
+    return tables, clashing
 
 
 def _load(routed: DataFrame, landing: Landing, warehouse: Warehouse, run_day: date) -> list[TargetTable]:
     with Scratch(landing.spark) as scratch:
         inbox = staged_inbox(routed, landing, scratch)
         reports = mail.reports_to_load(inbox)
-        tables, emptied = run_concurrently(landing.spark, lambda: inferred_tables(reports), lambda: _emptied(inbox))
-        threads = mail_ledger.sortable(inbox).selectExpr("thread_id", f"{literal(run_day)} AS consumed_on").distinct()
+        (tables, clashing), emptied = run_concurrently(
+            landing.spark, partial(inferred_tables, reports), partial(_emptied, inbox)
+        )
+        inbox = mail.reject_clashes(inbox, clashing)
         summary = with_columns(mail_checks.run_summary(mail.loadable(inbox)), run_day=literal(run_day))
         writes = [
             alerts_write(inbox, run_day),
             Write(SUMMARY_TABLE, summary, Mode.APPEND),
-            Write(LEDGER_TABLE, threads, Mode.APPEND),
+            Write(LEDGER_TABLE, mail_ledger.consumed_threads(inbox, run_day), Mode.APPEND),
         ]
         for table, types in tables:
             replaced = table.name in emptied or table.name.startswith(f"{mail.SNAPSHOT_DATASET}.")

@@ -1,6 +1,6 @@
 """Mailed reports: reading messages, routing them, and checking and parsing their attachments."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -51,6 +51,7 @@ def message_metadata(messages: DataFrame, labels: Sequence[str] = REPORT_LABELS)
     flat = messages.where(f"arrays_overlap(label_ids, array({', '.join(map(literal, labels))}))").selectExpr(
         "message_id",
         "thread_id",
+        "received_at",
         f"{day_of('received_at')} AS received_on",
         f"{report_part}.body.attachmentId AS attachment_id",
         f"{report_part}.mimeType AS file_type",
@@ -162,6 +163,19 @@ def _open_reports(routed: DataFrame, attachments: DataFrame, target_tables: Data
     return checked.drop("found_id", "decode_status", "report_text")
 
 
+def clashing_tables(registry: DataFrame, target_tables: DataFrame) -> DataFrame:
+    """The tables that several mailed targets with different columns are stored under."""
+    targets = mail_routes(registry).join(target_columns(target_tables), "target")
+    placed = with_columns(targets, dataset=look_up("route", MAIL_ROUTES), table_name=table_name("target"))
+    return aggregate(placed, TABLE_KEY, lists="count(DISTINCT column_names)").where("lists > 1").drop("lists")
+
+
+def reject_clashes(inbox: DataFrame, tables: Collection[str]) -> DataFrame:
+    """A sorted inbox in which the reports for these tables, whose columns are in dispute, can't be loaded."""
+    clashes = one_of("dataset || '.' || table_name", sorted(tables))
+    return with_columns(inbox, reason=f"coalesce(reason, if({clashes}, 'column_clash', NULL))") if tables else inbox
+
+
 def loadable(inbox: DataFrame) -> DataFrame:
     """The messages of a sorted inbox that are fresh and whose report is ok."""
     return inbox.where("reason IS NULL")
@@ -181,12 +195,13 @@ def table_rows(reports: DataFrame, table: TargetTable) -> DataFrame:
     return cells_to_columns(data_rows(own_reports, ["message_id", "file_date"]), table.types)
 
 
-def column_types(reports: DataFrame) -> DataFrame:
+def column_types(reports: DataFrame, per_column_list: bool = False) -> DataFrame:
     """Per table and column `position`, the narrowest type that all the reports' cells fit, in one pass."""
+    table = [*TABLE_KEY, "column_names"] if per_column_list else TABLE_KEY
     rows = data_rows(reports, [*TABLE_KEY, "column_names"])
-    cells = rows.selectExpr(*TABLE_KEY, "cells", "posexplode(column_names) AS (position, column_name)")
+    cells = rows.selectExpr(*table, "cells", "posexplode(column_names) AS (position, column_name)")
     values = with_columns(cells, value="get(cells, position)")
-    return profile_values(values, [*TABLE_KEY, "position", "column_name"], type_if_empty=NARROW_TO_WIDE[0])
+    return profile_values(values, [*table, "position", "column_name"], type_if_empty=NARROW_TO_WIDE[0])
 
 
 def alerts(inbox: DataFrame) -> DataFrame:

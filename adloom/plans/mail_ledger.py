@@ -4,30 +4,33 @@ A run consumes every thread in which it could sort a message, and with it all of
 messages so far. A thread with only faulty messages stays, for someone to look at.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from adloom.functions.sql import one_of
+from adloom.functions.sql import literal, one_of
 from adloom.operators.frames import aggregate, union_by_name, with_columns
 from adloom.operators.keys import join_skewed
 
 SORTABLE_STATUSES = ("fresh", "late", "stale", "unknown_report")
 
 
-def sortable(routed: DataFrame) -> DataFrame:
-    """The messages that are well-formed, whether or not they were loaded."""
-    return routed.where(one_of("status", SORTABLE_STATUSES))
+def consumed_threads(routed: DataFrame, run_day: date) -> DataFrame:
+    """A run's ledger rows: each thread it consumes, with the arrival of the last message that it saw there."""
+    return _ledger(with_columns(routed, consumed_on=literal(run_day)).where("received_on <= consumed_on"))
 
 
 def daily_ledger(routed: DataFrame) -> DataFrame:
     """The ledger that a run at the end of every day leaves: each thread once per day it was consumed."""
-    return sortable(routed).selectExpr("thread_id", "received_on AS consumed_on").distinct()
+    return _ledger(with_columns(routed, consumed_on="received_on"))
 
 
 def still_in_inbox(messages: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The messages received after their thread was last consumed, or whose thread never was."""
-    latest = aggregate(ledger, ["thread_id"], consumed_on="max(consumed_on)")
+    """The messages that no run has consumed. A file made after a run's day was not that run's to take."""
+    latest = aggregate(ledger, ["thread_id"], consumed_on="max(consumed_on)", seen_until="max(seen_until)")
     known = join_skewed(messages, latest, ["thread_id"], "left")
-    return known.where("consumed_on IS NULL OR received_on > consumed_on").select(*messages.columns)
+    unseen = "consumed_on IS NULL OR received_at > seen_until OR file_date > consumed_on"
+    return known.where(unseen).select(*messages.columns)
 
 
 def removal_days(messages: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -38,3 +41,9 @@ def removal_days(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     removals = with_columns(days, removed_on="min(run) OVER (PARTITION BY thread_id ORDER BY received_on DESC)")
     removed = messages.join(removals, ["thread_id", "received_on"])
     return removed.select("message_id", "thread_id", "received_on", "removed_on")
+
+
+def _ledger(seen: DataFrame) -> DataFrame:
+    sortable = f"bool_or({one_of('status', SORTABLE_STATUSES)})"
+    threads = aggregate(seen, ["thread_id", "consumed_on"], seen_until="max(received_at)", sortable=sortable)
+    return threads.where("sortable").drop("sortable")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import literal, one_of
-from adloom.jobs import ads_unload, daily, dashboards, link_reports, mail_morning
+from adloom.jobs import ads_unload, daily, dashboards, insights_refresh, link_reports, mail_morning
 from adloom.operators.inference import apply_types
 from adloom.plans import ads, insights, links, mail
 from adloom.plans.channels import CHANNELS, FIGURES
@@ -15,9 +15,24 @@ from adloom.plans.registry import typed_targets
 from adloom.queries import DEFAULT_RUN_DAY
 from adloom.session import run_concurrently
 from adloom.sinks.scratch import Scratch
-from adloom.sinks.warehouse import Warehouse
+from adloom.sinks.sql_access import run_sql
+from adloom.sinks.warehouse import Warehouse, Write
 from adloom.sources.landing import Landing
 
+ACCOUNT_OVERVIEW = """
+    WITH campaigns AS (
+        SELECT account_id, campaign_id, count(*) AS row_count,
+               sum(impressions) AS impressions, sum(spend) AS spend, max(date_start) AS last_date
+        FROM insights.adset_daily
+        GROUP BY account_id, campaign_id
+    )
+    SELECT account_id, sum(row_count) AS row_count, count(campaign_id) AS campaigns,
+           count(planned) AS planned_campaigns,
+           sum(impressions) AS impressions, sum(spend) AS spend, max(last_date) AS last_date
+    FROM campaigns LEFT JOIN (SELECT DISTINCT campaign_id, true AS planned FROM planning.media_plan) USING (campaign_id)
+    GROUP BY account_id
+"""
+
 
 def all_loads_run(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Run the four daily loads, and show the rows and columns that each table received."""
@@ -34,6 +49,16 @@ def cross_channel_daily(spark: SparkSession, data_dir: str, run_day: date = DEFA
     return warehouse.read(dashboards.CHANNELS_TABLE)
 
 
+def warehouse_sql_query(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Answer one SQL statement over named warehouse tables, before and after a refresh replaces one of them."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    imports = {"insights.adset_daily": "stored_insights", "planning.media_plan": "media_plan"}
+    warehouse.load("import_job", run_day, [Write(table, landing[source]) for table, source in imports.items()])
+    before = run_sql(warehouse, ACCOUNT_OVERVIEW).selectExpr("'before' AS stage", "*")
+    insights_refresh.run(landing, warehouse, run_day)
+    return before.union(run_sql(warehouse, ACCOUNT_OVERVIEW).selectExpr("'after' AS stage", "*"))
+
+
 def _paged_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[str, DataFrame]:
     report = ads.MAIN.only("campaign_id", "average_cpm", *FIGURES)
     return {CHANNELS["paged"].table: ads.report_rows(ads_unload.active_pages(landing, scratch), report, run_day)}
@@ -47,11 +72,9 @@ def _social_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[st
 def _mailed_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[str, DataFrame]:
     feeds_channel = one_of("dataset || '.' || table_name", [channel.table for channel in CHANNELS.values()])
     routed = mail_morning.routed_messages(landing, run_day).where(feeds_channel)
-    reports = scratch.stage(mail.loadable(mail_morning.sorted_inbox(routed, landing)), partition_by=mail.TABLE_KEY)
-    return {
-        table.name: apply_types(mail.table_rows(reports, table), types)
-        for table, types in mail_morning.inferred_tables(reports)
-    }
+    reports = mail.loadable(mail_morning.staged_inbox(routed.where("status = 'fresh'"), landing, scratch))
+    tables, _ = mail_morning.inferred_tables(reports)
+    return {table.name: apply_types(mail.table_rows(reports, table), types) for table, types in tables}
 
 
 def _linked_tables(landing: Landing, run_day: date, scratch: Scratch) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from adloom.operators.frames import aggregate, empty_frame, union_by_name, with_
 from adloom.plans import mail, mail_checks, mail_ledger
 from adloom.plans.registry import RESERVED_NAMES, header_drift
 from adloom.queries import DEFAULT_RUN_DAY
-from adloom.sinks.scratch import materialise
+from adloom.sinks.scratch import Scratch, materialise
 from adloom.sinks.warehouse import Warehouse, Write
 from adloom.sources.attachments import decode_attachments
 from adloom.sources.landing import Landing
@@ -28,7 +28,7 @@ _LOADED_ROW = "dataset STRING, table_name STRING, file_date DATE, message_id STR
 def mail_message_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report id, name, file and time stamp of each labelled message, in English or Russian."""
     metadata = mail.message_metadata(Landing(spark, data_dir)["mail_messages"])
-    return mail.each_message_once(metadata).drop("received_on")
+    return mail.each_message_once(metadata).drop("received_at", "received_on")
 
 
 def mail_routing(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
@@ -91,6 +91,13 @@ def mail_two_day_run(spark: SparkSession, data_dir: str, run_day: date = DEFAULT
     return _contents_by_day(warehouse).drop("null_cells")
 
 
+def mail_geo_history(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """The two geo tables as a history in which each report's day counts once, as its newest message states it."""
+    warehouse = Warehouse.scratch(spark)
+    mail_morning.build_geo_history(Landing(spark, data_dir), warehouse, run_day)
+    return warehouse.read(mail_morning.GEO_TABLE)
+
+
 def mail_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the mailbox into the report tables across restarts, and show what each holds per day."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
@@ -154,7 +161,7 @@ def _reports(landing: Landing, run_day: date) -> DataFrame:
 
 def _inbox(spark: SparkSession, data_dir: str, run_day: date) -> DataFrame:
     landing = Landing(spark, data_dir)
-    return mail_morning.sorted_inbox(routed_messages(landing, run_day), landing)
+    return mail_morning.sorted_inbox(routed_messages(landing, run_day), landing, Scratch(spark))
 
 
 def _naming(table: str) -> list[str]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from adloom.jobs.mail_morning import staged_inbox
-from adloom.operators.frames import collect_bounded, partition_values
+from adloom.operators.frames import collect_bounded, partition_values, union_by_name
 from adloom.plans import mail, mail_checks
 from adloom.plans.mail import TABLE_KEY
 from adloom.plans.registry import TargetTable
@@ -25,19 +25,22 @@ def ingest_reports(messages: DataFrame, landing: Landing, warehouse: Warehouse)
     """Append each new message's report to its table, or record why it can't be loaded.
 
     Attachments and the registry are read from `landing` anew for each batch. Columns stay text,
-    since a type can only be inferred from a table that is complete.
+    since a type can only be inferred from a table that is complete. They are appended by name, so a
+    table gains the columns that its target does.
     """
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
         routed = _route_new_messages(batch, landing["report_registry"], warehouse, HANDLED_TABLE)
-        inbox = staged_inbox(routed, landing, scratch)
+        clashes = mail.clashing_tables(landing["report_registry"], landing["target_tables"])
+        clashing = [".".join(table) for table in collect_bounded(clashes, "target tables")]
+        inbox = mail.reject_clashes(staged_inbox(routed, landing, scratch), clashing)
         reports = mail.loadable(inbox)
         listed = collect_bounded(reports.select(*TABLE_KEY, "column_names").distinct(), "target tables")
         tables = [TargetTable(f"{dataset}.{name}", column_names) for dataset, name, column_names in listed]
         return [
             Write(HANDLED_TABLE, inbox.select("message_id", "received_on"), Mode.APPEND, "received_on"),
             Write(REJECTS_TABLE, mail.alerts(inbox), Mode.APPEND),
-            *[Write(table.name, mail.table_rows(reports, table), Mode.APPEND) for table in tables],
+            *[_append_by_name(mail.table_rows(reports, table), table.name, warehouse) for table in tables],
         ]
 
     return load_each_batch(messages, warehouse, "mail_stream", writes_for)
@@ -61,6 +64,11 @@ def watch_for_late_reports(messages: DataFrame, registry: DataFrame, warehouse:
     return load_each_batch(messages, warehouse, "mail_lateness_stream", writes_for)
 
 
+def _append_by_name(rows: DataFrame, table: str, warehouse: Warehouse) -> Write:
+    stored_columns = warehouse.read(table, partitions=[], if_absent=rows.schema)
+    return Write(table, union_by_name([stored_columns, rows]), Mode.APPEND, may_add_columns=True)
+
+
 def _route_new_messages(batch: DataFrame, registry: DataFrame, warehouse: Warehouse, ledger: str) -> DataFrame:
     unseen = not_yet_stored(mail.message_metadata(batch), warehouse, ledger, "message_id", rising="message_id")
     return mail.route_messages(unseen, registry, run_day=None)

@@ -1,6 +1,6 @@
 """The morning load over several days. All messages and reports are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -61,3 +61,60 @@ def test_history_survives_a_change_of_the_registered_columns(mailbox, warehouse)
     mail_morning.run(mailbox(("geo", RUN_DAY, "7,x"), columns="Clicks, Cost (net.)"), warehouse, RUN_DAY)
 
     assert values_of(warehouse.read(GEO), "clicks", "zip", "`cost(net.)`") == [(5, 1, None), (7, None, "x")]
+
+
+@pytest.mark.parametrize("repeated_at_night", [False, True])
+def test_a_message_that_joins_a_consumed_thread_at_night_loads_the_next_morning(land, warehouse, repeated_at_night):
+    morning = message("morning", "delivery", YESTERDAY, thread_id="daily")
+    night = message("night", "delivery", RUN_DAY, 1, thread_id="daily", received_at=datetime(2024, 4, 9, 23, 30))
+    tables = {
+        "report_registry": REGISTRY,
+        "target_tables": [("!_dcm_geo", "zip,clicks", None)],
+        "mail_attachments": [attachment("morning", cm_text("a,b", "1,1")), attachment("night", cm_text("a,b", "2,2"))],
+    }
+
+    mail_morning.run(land(**tables, mail_messages=[morning, night][: 1 + repeated_at_night]), warehouse, YESTERDAY)
+    mail_morning.run(land(**tables, mail_messages=[morning, night]), warehouse, RUN_DAY)
+
+    assert values_of(warehouse.read(DELIVERY), "message_id", "clicks") == [("night", 2)]
+    assert RUN_DAY not in values_of(warehouse.read(mail_morning.ALERTS_TABLE), "run_day")
+
+
+def test_targets_that_clash_over_a_table_stop_only_their_own_reports(land, warehouse):
+    landing = land(
+        report_registry=[("1", "cm", "!_sites"), ("2", "cm", "!_twin"), ("3", "top", "twin")],
+        target_tables=[("!_sites", "a,b", None), ("!_twin", "a,b", None), ("twin", "b,a", None)],
+        mail_messages=[message(report_id, report_id) for report_id in "123"],
+        mail_attachments=[attachment(report_id, cm_text("a,b", "1,2")) for report_id in "123"],
+    )
+
+    mail_morning.run(landing, warehouse, RUN_DAY)
+
+    assert warehouse.tables("cm_morning") == ["cm_morning.sites"]
+    alerts = warehouse.read(mail_morning.ALERTS_TABLE)
+    assert values_of(alerts, "report_id", "reason") == [("2", "column_clash"), ("3", "column_clash")]
+
+
+def test_the_geo_history_takes_each_reports_day_from_its_newest_message(land, warehouse):
+    columns = "Clicks, Date, Country"
+    sent = {
+        ("older", "a", YESTERDAY, 9): ["1,2024-04-07,NA", "2,2024-04-08,NA", "3,2024-04-08,DE"],
+        ("newer", "a", RUN_DAY, 6): ["10,2024/04/08,NA", "10,2024-04-08,NA", "n/a,2024-04-09,-", "5,soon,NA"],
+        ("evening", "a", RUN_DAY, 18): ["100,2024-04-08,NA"],
+        ("other report", "b", YESTERDAY, 6): ["1000,2024-04-08,NA"],
+    }
+    landing = land(
+        report_registry=[(report_id, "cm", "!_dcm_geo_traffic") for report_id in "ab"],
+        target_tables=[("!_dcm_geo_traffic", columns, None)],
+        mail_messages=[message(*key) for key in sent],
+        mail_attachments=[attachment(key[0], cm_text(columns, *rows)) for key, rows in sent.items()],
+    )
+
+    mail_morning.build_geo_history(landing, warehouse, RUN_DAY)
+
+    assert values_of(warehouse.read(mail_morning.GEO_TABLE)) == [
+        ("dcm_geo_traffic", None, date(2024, 4, 7), "NA", None, 1, None, 1),
+        ("dcm_geo_traffic", None, date(2024, 4, 8), "NA", None, 3, None, 1020),
+        ("dcm_geo_traffic", None, date(2024, 4, 9), None, None, 1, None, None),
+    ]
+    assert values_of(warehouse.read(mail_morning.GEO_COUNTS_TABLE)) == [("dcm_geo_traffic", 5, 2, 1)]

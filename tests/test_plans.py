@@ -6,15 +6,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.jobs import mail_morning
 from adloom.operators.frames import aggregate
 from adloom.operators.keys import join_skewed
 from adloom.queries import ads, delivery
 from adloom.queries.catalogue import named_queries
+from adloom.sinks.scratch import Scratch
+from adloom.sources.landing import Landing
+from tests.builders import RUN_DAY
 
 OVER_THE_LOG = [
     name
     for name, query in named_queries().items()
-    if query.__module__ == delivery.__name__ and name not in ("report_declared", "approx_reach_trailing")
+    if query.__module__ == delivery.__name__
+    if name not in ("report_declared", "report_date_ranges", "approx_reach_trailing")
 ]
 
 
@@ -72,3 +77,15 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, settings):
 
     assert sum(row.share for row in hot_key) == hot_key[0].size == 20_000
     assert max(row.share for row in hot_key) <= 5_000
+
+
+def test_attachments_are_picked_while_scanning_and_before_their_shuffle(spark, data_dir, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    landing = Landing(spark, data_dir)
+
+    with Scratch(spark) as scratch:
+        plan = plan_of(mail_morning.sorted_inbox(mail_morning.routed_messages(landing, RUN_DAY), landing, scratch))
+
+    above, scan = re.search(r"(?s)(.*)(FileScan[^\n]*mail_attachments[^\n]*)", plan).groups()
+    assert re.search("BroadcastHashJoin.*LeftSemi", above.rpartition("Exchange hashpartitioning")[2])
+    assert "GreaterThanOrEqual(attachment_id" in scan and "LessThanOrEqual(attachment_id" in scan
