@@ -19,8 +19,9 @@ NO_DATA_NOTICE = "No data returned by the reporting service"
 
 # Where the table ends in a mailed and in a linked display report, and where it starts in a downloaded one.
 _MAILED_TRAILER = r"\n(?:\n|,,,|,[^\n]*+\n\n)"
-_LINKED_TRAILER = r"(?d)\n(,.+)\n\n.+"
+_LINKED_TRAILER = r"(?d)\n,.+\n\n.+"
 _FIELDS_LINE = FIELDS_MARKER + r"[^\n]*+\n"
+_TOTAL_ROW = r"(?d)\n(,.+)(?:\n\n|\n?\z)"
 
 
 def says_no_data(text: str) -> str:
@@ -56,8 +57,13 @@ def linked_table(text: str) -> str:
 
 
 def linked_total_row(text: str) -> str:
-    """The total row at which `linked_table` cuts; null without one."""
-    return extract(unix_lines(text), _LINKED_TRAILER)
+    """The first line that starts with a comma and ends the text or stands before an empty line; null without one."""
+    return extract(unix_lines(text), _TOTAL_ROW)
+
+
+def before_total_row(text: str) -> str:
+    """The text before the `linked_total_row`; all of it without one."""
+    return f"get(split({unix_lines(text)}, {literal(_TOTAL_ROW)}, 2), 0)"
 
 
 def leading_lines(text: str) -> str:

@@ -16,20 +16,24 @@ DATASET = "cm_downloads"
 REJECTS_TABLE = "ops.download_rejects"
 
 
-def run(landing: Landing, warehouse: Warehouse, run_day: date, *, csv_folder: str | None = None) -> list[TargetTable]:
+def run(
+    landing: Landing, warehouse: Warehouse, run_day: date, *, csv_folder: str | None = None, named_files: bool = True
+) -> list[TargetTable]:
     """Replace each download target with its reports' latest files, and return the tables written.
 
     The cleaned files go to a sub-folder per target, and are kept if a new `csv_folder` is given. A
-    record that doesn't fit its table is quarantined; the rest of its file still loads.
+    record that doesn't fit its table is quarantined; the rest of its file still loads. Turn
+    `named_files` off on a file system that only Spark can open.
     """
     registry, target_tables = landing["report_registry"], landing["target_tables"]
     files = downloads.files_to_load(landing["report_files"], registry, target_tables)
     with Scratch(landing.spark) as scratch:
         folder = csv_folder or f"{scratch.path}/csv"
+        cleaned = downloads.clean_csv(files, keep=["target"])
         tables, _ = run_concurrently(
             landing.spark,
             lambda: typed_targets(registry, target_tables, [downloads.ROUTE]),
-            lambda: write_report_files(downloads.clean_csv(files, keep=["target"]), folder, group_by="target"),
+            lambda: write_report_files(cleaned, folder, group_by="target", named_files=named_files),
         )
         checks = downloads.check_records(read_report_files(landing.spark, folder), files)
         records = scratch.stage(checks, partition_by=["target"])

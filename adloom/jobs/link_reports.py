@@ -20,12 +20,12 @@ REJECTS_TABLE = "ops.link_rejects"
 APPENDED_TABLE = "ops.link_files_appended"
 
 
-def run(landing: Landing, warehouse: Warehouse, run_day: date) -> list[TargetTable]:
+def run(landing: Landing, warehouse: Warehouse, run_day: date, *, append_once: bool = True) -> list[TargetTable]:
     """Load each linked report's latest file into its typed table, and return the tables written.
 
     A table with an entry of route link starts afresh, even if that report's file is unfit. Other
-    tables keep their rows and grow. They get a file once, even if the day's run is repeated or the
-    file is still its report's latest on a later day.
+    tables keep their rows and grow. Repeating a day's run appends nothing twice. A file that is still
+    its report's latest on a later day is appended again only with `append_once` off.
     """
     registry, target_tables = landing["report_registry"], landing["target_tables"]
     checks = links.check_latest_files(landing["report_files"], registry, target_tables)
@@ -40,17 +40,20 @@ def run(landing: Landing, warehouse: Warehouse, run_day: date) -> list[TargetTab
         writes = [
             Write(REJECTS_TABLE, links.unfit_files(checked), Mode.APPEND),
             *[_table_write(files, table, Mode.REPLACE) for table in tables if table not in growing],
-            *(_appends(files, growing, warehouse, run_day) if growing else []),
+            *(_appends(files, growing, warehouse, run_day, append_once) if growing else []),
         ]
         warehouse.load(JOB, run_day, writes)
     return tables
 
 
-def _appends(files: DataFrame, tables: Sequence[TargetTable], warehouse: Warehouse, run_day: date) -> list[Write]:
-    """Add the files that no other day's run has added to the tables, and record them."""
+def _appends(
+    files: DataFrame, tables: Sequence[TargetTable], warehouse: Warehouse, run_day: date, once: bool
+) -> list[Write]:
+    """Add the files to the tables and record them; with `once`, only those that no other day's run has added."""
     appended = warehouse.read(APPENDED_TABLE, if_absent="file_id BIGINT, run_day DATE")
-    own_files = files.where(one_of("target", [table.name for table in tables]))
-    new_files = absent_from(own_files, appended.where(f"run_day <> {literal(run_day)}"), ["file_id"])
+    new_files = files.where(one_of("target", [table.name for table in tables]))
+    if once:
+        new_files = absent_from(new_files, appended.where(f"run_day <> {literal(run_day)}"), ["file_id"])
     record = Write(APPENDED_TABLE, new_files.selectExpr("file_id", f"{literal(run_day)} AS run_day"), Mode.APPEND)
     return [record, *[_table_write(new_files, table, Mode.APPEND) for table in tables]]
 

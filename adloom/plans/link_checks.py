@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from adloom.functions.csv_text import csv_records
 from adloom.functions.dates import day_of
 from adloom.functions.formats import is_decimal, is_malformed
-from adloom.functions.report_text import linked_table, linked_total_row
+from adloom.functions.report_text import before_total_row, linked_total_row, says_no_data
+from adloom.functions.sql import first_that_applies
 from adloom.operators.cells import data_rows
 from adloom.operators.frames import with_columns, with_costly_column
 from adloom.plans.links import ENTRY_FILE, linked_files
@@ -36,8 +37,9 @@ def drifted_headers(checked: DataFrame) -> DataFrame:
 def compare_totals(files: DataFrame) -> DataFrame:
     """For each figure in a file's total row, what the column's data rows add up to.
 
-    A difference means that rows or values were lost on the way. Each file is summed in place, and in
-    decimals, so that money adds up exactly.
+    A figure 'agrees', or 'differs' because rows or values were lost on the way. A file without such
+    figures has one row: 'no_data' if it is empty or says so, and otherwise 'no_total', as when it was
+    cut off. Each file is summed in place, and in decimals, so that money adds up exactly.
     """
 
     def amount(text: str) -> str:
@@ -47,14 +49,20 @@ def compare_totals(files: DataFrame) -> DataFrame:
         add = f"(total, cells) -> try_cast(total + coalesce({amount(f'get(cells, {position})')}, 0) AS {_AMOUNT})"
         return f"aggregate(slice(records, 2, array_size(records)), CAST(0 AS {_AMOUNT}), {add})"
 
-    figure = f"struct({amount('cell')} AS stated, if(cell IS NULL, NULL, {column_sum('place')}) AS summed)"
+    summed = f"if(cell IS NULL, NULL, {column_sum('place')})"
+    figure = f"struct(place + 1 AS col_no, {amount('cell')} AS stated, {summed} AS summed)"
     figures = f"transform(get({csv_records(linked_total_row('body'))}, 0), (cell, place) -> {figure})"
-    parsed = with_costly_column(linked_files(files), "records", csv_records(linked_table("body")))
-    columns = parsed.where("records IS NOT NULL").selectExpr("file_id", f"posexplode({figures}) AS (position, figure)")
-    return columns.where("figure.stated IS NOT NULL").selectExpr(
+    parsed = with_costly_column(linked_files(files), "records", csv_records(before_total_row("body")))
+    stated = f"filter(if({says_no_data('body')}, NULL, {figures}), figure -> figure.stated IS NOT NULL)"
+    rules = {
+        "no_data": f"coalesce(body, '') = '' OR {says_no_data('body')}",
+        "no_total": "figure IS NULL",
+        "agrees": "figure.stated = figure.summed",
+    }
+    return parsed.selectExpr("*", f"explode_outer({stated}) AS figure").selectExpr(
         "file_id",
-        "position + 1 AS col_no",
+        "figure.col_no",
         "double(figure.stated) AS stated",
         "double(figure.summed) AS summed",
-        "figure.stated <=> figure.summed AS agrees",
+        f"{first_that_applies(rules, otherwise='differs')} AS status",
     )

@@ -1,10 +1,13 @@
 """Queries on the registry and on reports that are fetched by link or downloaded."""
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adloom.functions.dates import midnight
 from adloom.functions.sql import literal
 from adloom.jobs import dashboards, download_reports, link_reports
 from adloom.operators.cells import VALUE_COLUMNS, columns_to_cells, count_nulls
@@ -19,6 +22,8 @@ from adloom.sources.landing import Landing
 from adloom.streaming import links as link_stream
 from adloom.streaming.replay import replay
 
+_ROW_AFTER_RUN = "after_run DATE, target STRING, route STRING, file_id BIGINT, loaded_on DATE, nulls INT"
+
 
 def registry_catalog(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Each registry entry with its table, columns and priority; the load log counts those without columns."""
@@ -64,6 +69,20 @@ def link_reports_job(spark: SparkSession, data_dir: str, run_day: date = DEFAULT
     return _cells(warehouse, link_reports.DATASET, tables, {"route": "STRING", "file_id": "BIGINT"})
 
 
+def link_two_day_run(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Run the linked load of `link_registry` on two days in a row, and show each table's files after either run."""
+    landed, warehouse, days = Landing(spark, data_dir), Warehouse.scratch(spark), [run_day - timedelta(1), run_day]
+    rows = [empty_frame(spark, _ROW_AFTER_RUN)]
+    for runs, day in enumerate(days, start=1):
+        fetched = landed["report_files"].where(f"fetched_at < {midnight(day + timedelta(1))}")
+        landing = replace(landed, overrides={"report_files": fetched, "report_registry": landed["link_registry"]})
+        for table, loaded_on in product(link_reports.run(landing, warehouse, day, append_once=False), days[:runs]):
+            stored = warehouse.read_load(f"{link_reports.DATASET}.{table.name}", link_reports.JOB, loaded_on)
+            origin = literal(day), literal(table.name), "route", "file_id", literal(loaded_on)
+            rows.append(stored.selectExpr(*origin, count_nulls(table.types)).toDF(*rows[0].columns))
+    return aggregate(union_by_name(rows), rows[0].columns[:-1], row_count="count(*)", null_cells="sum(nulls)")
+
+
 def download_csv_load_job(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Run the load of downloaded reports through cleaned CSV files, and list every cell of its tables."""
     warehouse = Warehouse.scratch(spark)

@@ -20,24 +20,24 @@ def write_csv(rows: DataFrame, folder: str, header: Sequence[str] | None = None)
     named.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def write_report_files(reports: DataFrame, folder: str, group_by: str | None = None) -> None:
+def write_report_files(reports: DataFrame, folder: str, group_by: str | None = None, named_files: bool = True) -> None:
     """Write each non-null `csv_text` as the UTF-8 file `<file_id>.csv`, in a sub-folder per `group_by` value.
 
     Spark's writer can't name its files, and a folder per report is slow to commit and to list. So the
     tasks write the files themselves, each under a hidden name first: an attempt that is lost or runs
-    twice never leaves half a report. Only on a file system that Arrow can't open does each report get
-    a folder `file_id=<id>` instead. Either way `_SUCCESS` appears last.
+    twice never leaves half a report. That needs a file system that Arrow can open, and fails on others.
+    With `named_files` off, Spark writes each report, and a final line break, to a folder `file_id=<id>`.
+    Either way `_SUCCESS` appears last.
     """
     destination = Folder(reports.sparkSession, folder)
     if destination.exists("."):
         raise FileExistsError(destination.path)
     sub_folder = [f"regexp_replace({group_by}, '[^A-Za-z0-9_]', '-') AS {group_by}"] if group_by else []
     texts = reports.where("csv_text IS NOT NULL").selectExpr(*sub_folder, "file_id", "csv_text")
-    try:
-        files, root = FileSystem.from_uri(quote(destination.path, safe="/:@"))
-    except (ValueError, OSError, NotImplementedError):
+    if not named_files:
         texts.write.partitionBy(*texts.columns[:-1]).text(destination.path)
         return
+    files, root = FileSystem.from_uri(quote(destination.path, safe="/:@"))
 
     # The function is self-contained, so executors can run it without having this package installed.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

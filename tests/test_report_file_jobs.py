@@ -1,10 +1,11 @@
 """The loads of linked and downloaded reports, and their CSV files. The reports are made up for the tests."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 import pytest
 
 from adloom.jobs import download_reports, link_reports
+from adloom.queries import report_files
 from adloom.sinks import csv_files
 from tests.builders import NO_DATA, RUN_DAY, YESTERDAY, cm_text, dv_text, report_file
 from tests.support import frame, values_of
@@ -45,6 +46,54 @@ def test_downloads_go_through_clean_files_and_lose_only_their_unfit_records(land
     assert values_of(rejects, "file_id", "row_no", "reason") == [(7, 2, "column_count"), (7, 3, "bad_value")]
 
 
+def test_two_days_show_which_tables_start_afresh_and_which_grow(spark, land):
+    def file(file_id: int, report_id: str, day: date, *rows: str) -> dict:
+        return report_file(file_id, report_id, dv_text("a,b", *rows), fetched_at=datetime.combine(day, time.max))
+
+    landing = land(
+        link_registry=[(1, "1", "link", "fresh"), (2, "2", "link_append", "fresh"), (3, "3", "link_append", "growing")],
+        target_tables=[(target, "site,clicks", "STRING,INTEGER") for target in ("fresh", "growing")],
+        report_files=[
+            file(10, "1", YESTERDAY, "NA,1"),
+            file(11, "1", RUN_DAY, "NA,many"),
+            file(20, "2", RUN_DAY, "NA,-"),
+            file(30, "3", YESTERDAY, "NA", "NA"),
+        ],
+    )
+
+    assert values_of(report_files.link_two_day_run(spark, landing.root)) == [
+        (YESTERDAY, "fresh", "link", 10, YESTERDAY, 1, 0),
+        (YESTERDAY, "growing", "link_append", 30, YESTERDAY, 2, 2),
+        (RUN_DAY, "fresh", "link_append", 20, RUN_DAY, 1, 1),
+        (RUN_DAY, "growing", "link_append", 30, YESTERDAY, 2, 2),
+        (RUN_DAY, "growing", "link_append", 30, RUN_DAY, 2, 2),
+    ]
+
+
+def test_every_linked_file_gets_a_verdict_on_its_total(spark, land):
+    bodies = [dv_text("a,b,c", "x,y,0.25", "x,y,0.75"), "a,b,c\nx,y,1\n,,3\n", "a,b,c\nx,y,1\nx,", NO_DATA, None]
+    landing = land(report_files=[report_file(number, "1", body) for number, body in enumerate(bodies)])
+
+    assert values_of(report_files.link_total_checks(spark, landing.root)) == [
+        (0, 3, 1.0, 1.0, "agrees"),
+        (1, 3, 3.0, 1.0, "differs"),
+        (2, None, None, None, "no_total"),
+        (3, None, None, None, "no_data"),
+        (4, None, None, None, "no_data"),
+    ]
+
+
+@pytest.mark.parametrize("named_files, name, ending", [(True, "7.csv", ""), (False, "file_id=7", "\n")])
+def test_both_export_layouts_read_back(spark, tmp_path, named_files, name, ending):
+    reports = frame(spark, "file_id BIGINT, csv_text STRING", [(7, "a,b\nЁ,1"), (-8, "a"), (9, None)])
+
+    csv_files.write_report_files(reports, str(tmp_path / "csv"), named_files=named_files)
+
+    assert (tmp_path / "csv" / name).exists()
+    read_back = csv_files.read_report_files(spark, str(tmp_path / "csv"))
+    assert values_of(read_back) == [(-8, f"a{ending}"), (7, f"a,b\nЁ,1{ending}")]
+
+
 def test_an_export_never_writes_into_an_existing_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         csv_files.write_report_files(frame(spark, "file_id BIGINT, csv_text STRING", [(1, "a")]), str(tmp_path))
