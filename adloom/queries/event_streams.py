@@ -11,6 +11,7 @@ from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
 from adloom.streaming import attribution, campaigns, events
 from adloom.streaming.replay import replay
+from adloom.streaming.shards import SHARD
 
 
 def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def stream_daily_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each campaign's hourly delivery current from the events that arrive within a day, and show it."""
     warehouse = _replayed(spark, data_dir, campaigns.keep_hourly_delivery, campaigns.HOURLY_INPUT)
-    return warehouse.read(campaigns.HOURLY_TABLE, if_absent=campaigns.HOURLY_SCHEMA).drop("week", "cost_micros")
+    return warehouse.read(campaigns.HOURLY_TABLE, if_absent=campaigns.HOURLY_SCHEMA).drop(SHARD, "cost_micros")
 
 
 def stream_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

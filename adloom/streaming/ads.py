@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from adloom.functions.dates import day_of
+from adloom.functions.sql import literal
 from adloom.jobs.ads_unload import report_writes
-from adloom.operators.frames import with_columns
+from adloom.operators.frames import partition_values, with_columns
 from adloom.plans.accounts import of_active_accounts
 from adloom.plans.ads import DAILY_REPORTS, of_reports
 from adloom.sinks.scratch import Scratch
@@ -17,16 +18,31 @@ from adloom.streaming.micro_batch import load_each_batch, not_yet_stored
 PAGES_TABLE = "ops.ads_pages_loaded"
 
 
-def unload_pages(pages: DataFrame, accounts: DataFrame, warehouse: Warehouse, run_day: date) -> DataStreamWriter:
-    """Append each new page of an active account to its report's table; a page delivered again adds nothing."""
+def unload_pages(
+    pages: DataFrame, accounts: DataFrame, warehouse: Warehouse, run_day: date | None = None
+) -> DataStreamWriter:
+    """Append each new page of an active account to its report's table; a page delivered again adds nothing.
+
+    A page belongs to the pull of the day it was fetched, and that day sets its report's period. Every
+    pull restates the period, so the first pages of a newer pull start the tables afresh. Pages of an
+    older one are only recorded, as `superseded`. With `run_day`, all pages count as that day's pull.
+    """
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
         unseen = not_yet_stored(batch, warehouse, PAGES_TABLE, "page_id", rising="page_id")
         new_pages = scratch.stage(of_active_accounts(unseen, accounts), partition_by=["report"])
+        loaded_days = list(map(date.fromisoformat, warehouse.partitions(PAGES_TABLE)))
+        newest = run_day or max([*loaded_days, *partition_values(new_pages, "pull_day")], default=None)
+        if newest is None:
+            return []
+        marked = with_columns(new_pages, superseded=f"pull_day < {literal(newest)}")
+        seen = marked.select("page_id", "superseded", "pull_day")
+        mode = Mode.APPEND if newest in loaded_days else Mode.REPLACE
         return [
-            *report_writes(new_pages, run_day, Mode.APPEND),
-            Write(PAGES_TABLE, new_pages.select("page_id", "fetched_on"), Mode.APPEND, "fetched_on"),
+            *report_writes(marked.where("NOT superseded"), newest, mode),
+            Write(PAGES_TABLE, seen, Mode.APPEND, "pull_day", counts={"superseded": "superseded"}),
         ]
 
-    wanted = with_columns(of_reports(pages, DAILY_REPORTS), fetched_on=day_of("fetched_at"))
+    pull_day = literal(run_day) if run_day else day_of("fetched_at")
+    wanted = with_columns(of_reports(pages, DAILY_REPORTS), pull_day=pull_day)
     return load_each_batch(wanted, warehouse, "ads_stream", writes_for)

@@ -1,13 +1,8 @@
 """Crediting conversions to clicks and views while the delivery log streams in."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.functions.dates import weeks_holding
-from adloom.functions.sql import one_of
 from adloom.operators.frames import partition_values
 from adloom.operators.keys import present_in
 from adloom.plans.attribution import IS_TOUCH, PERSON, conversions_among, credit_conversions
@@ -15,6 +10,7 @@ from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.streaming.events import EVENT_HEADER, IS_LATE, append_once, stored_days, with_calendar
 from adloom.streaming.micro_batch import load_each_batch
+from adloom.streaming.shards import DEFAULT_BUCKETS, SHARD, require_buckets, with_shard
 
 TOUCHES_TABLE = "events_live.touches"
 CREDITS_TABLE = "events_live.conversion_credits"
@@ -23,40 +19,45 @@ SET_ASIDE_TABLE = "events_live.too_late_for_credit"
 INPUT = (*EVENT_HEADER, *PERSON, "campaign_id", "ad_group_id", "action_type", "action_value")
 CREDITS_SCHEMA = """conversion_id BIGINT, account_id BIGINT, user_id BIGINT, event_time TIMESTAMP_NTZ,
     action_type STRING, action_value DOUBLE, attribution STRING, touch_id BIGINT, campaign_id BIGINT,
-    ad_group_id BIGINT, date DATE, week DATE"""
+    ad_group_id BIGINT, date DATE, shard BIGINT"""
 
 # A batch looks at a few days only, so a robot's timeline must be cut finer than that of the whole log.
 SLICE_MINUTES = 5
 
 
-def keep_attribution(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def keep_attribution(events: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
     """Store each conversion's last-touch credit once, and correct it when a better touch arrives later.
 
-    Events more than a day late are set aside, so a batch reaches back only a few days. It credits
-    its own conversions, and anew the stored ones of the people that it has touches of. These are few
-    and are staged first, so that Spark can pick their touches while scanning the stored ones.
+    Events more than a day late are set aside. A batch credits its own conversions, and anew the stored
+    ones of the people that it has touches of. Both tables are sharded by week and account: touches are
+    read only for the accounts and days of these conversions, and only their shards of credits are rewritten.
     """
+    require_buckets(buckets, warehouse, TOUCHES_TABLE, CREDITS_TABLE)
+
+    def sharded(rows: DataFrame) -> DataFrame:
+        return with_shard(rows, "date", "account_id", buckets)
+
+    def and_day(rows: DataFrame, offset: int) -> DataFrame:
+        return sharded(rows.selectExpr("account_id", f"explode(array(date, date_add(date, {offset}))) AS date"))
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
         timely = batch.where(f"NOT {IS_LATE}")
-        touches = timely.where(IS_TOUCH).drop("received_at", "action_type", "action_value")
-        open_days = _shifted(partition_values(timely, "date"), 0, 1)
-        stored_credits = warehouse.read(CREDITS_TABLE, weeks_holding(open_days), CREDITS_SCHEMA)
-
+        touches = sharded(timely.where(IS_TOUCH).drop("received_at", "action_type", "action_value", "week"))
         new = conversions_among(timely)
-        reopened = present_in(stored_credits.where(one_of("date", open_days)), touches, PERSON)
+        open_credits = stored_days(warehouse, CREDITS_TABLE, and_day(touches, 1), CREDITS_SCHEMA)
+        reopened = present_in(open_credits, touches, PERSON)
         conversions = scratch.stage(new.unionByName(reopened.select(*new.columns)).distinct())
-        earlier_touches = stored_days(warehouse, TOUCHES_TABLE, _shifted(open_days, -1, 0), like=touches)
+
+        placed = sharded(with_calendar(conversions))
+        earlier_touches = stored_days(warehouse, TOUCHES_TABLE, and_day(placed, -1), touches.schema)
         credited = credit_conversions(conversions, touches.unionByName(earlier_touches), SLICE_MINUTES)
+        stored_credits = warehouse.read(CREDITS_TABLE, partition_values(placed, SHARD), CREDITS_SCHEMA)
         unchanged = stored_credits.join(conversions, "conversion_id", "left_anti")
+        credits = unchanged.unionByName(sharded(with_calendar(credited)).drop("week"))
         return [
-            Write(TOUCHES_TABLE, touches, Mode.APPEND, "week"),
-            Write(CREDITS_TABLE, unchanged.unionByName(with_calendar(credited)), Mode.REPLACE_PARTITIONS, "week"),
+            Write(TOUCHES_TABLE, touches, Mode.APPEND, SHARD),
+            Write(CREDITS_TABLE, credits, Mode.REPLACE_PARTITIONS, SHARD),
             append_once(batch.where(IS_LATE), warehouse, SET_ASIDE_TABLE, "week"),
         ]
 
     return load_each_batch(with_calendar(events.select(*INPUT)), warehouse, "attribution_stream", writes_for)
-
-
-def _shifted(days: Iterable[date], *offsets: int) -> list[date]:
-    return sorted({day + timedelta(offset) for day in days for offset in offsets})

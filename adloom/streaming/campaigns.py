@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.functions.dates import day_of, epoch_minute, from_epoch_minute, weeks_holding
+from adloom.functions.dates import day_of, epoch_minute, from_epoch_minute
+from adloom.functions.sql import first_that_applies
 from adloom.operators.frames import aggregate, partition_values, union_by_name, with_columns
+from adloom.operators.keys import absent_from, present_in
 from adloom.plans.metrics import FORMULAS, TOTALS, event_facts
 from adloom.plans.reach import known_impressions
 from adloom.plans.sketches import AUDIENCE_SKETCH
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.streaming.events import EVENT_HEADER, IS_LATE, stored_days, unseen_events, with_calendar
-from adloom.streaming.micro_batch import first_deliveries, load_each_batch
+from adloom.streaming.micro_batch import load_each_batch
+from adloom.streaming.shards import DEFAULT_BUCKETS, SHARD, require_buckets, with_shard
 
 CAMPAIGN = ("account_id", "campaign_id")
 
@@ -21,84 +24,81 @@ FACTS_TABLE = "events_live.campaign_facts"
 DAILY_TABLE = "events_live.campaign_daily"
 DAILY_INPUT = (*EVENT_HEADER, *CAMPAIGN, "user_id", "action_type", "cost_micros")
 DAILY_METRICS = ("impressions", "reach", "frequency", "clicks", "inline_link_clicks", "spend")
-DAILY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, date DATE, week DATE, impressions BIGINT, reach BIGINT,
+DAILY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, date DATE, shard BIGINT, impressions BIGINT, reach BIGINT,
     clicks BIGINT, inline_link_clicks BIGINT, cost_micros BIGINT, frequency DOUBLE, spend DOUBLE"""
-_CAMPAIGN_DAY = (*CAMPAIGN, "date", "week")
+_CAMPAIGN_DAY = (*CAMPAIGN, "date", SHARD)
 _DAILY_SUMS = ("impressions", "reach", "clicks", "inline_link_clicks", "cost_micros")
 
 HOURLY_TABLE = "events_live.campaign_hourly"
+HOURLY_SEEN_TABLE = "events_live.hourly_seen"
+UNCOUNTED_TABLE = "events_live.hourly_uncounted"
 HOURLY_INPUT = (*EVENT_HEADER, *CAMPAIGN, "cost_micros")
-HOURLY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, hour TIMESTAMP_NTZ, week DATE, impressions BIGINT,
+HOURLY_SCHEMA = """account_id BIGINT, campaign_id BIGINT, hour TIMESTAMP_NTZ, shard BIGINT, impressions BIGINT,
     clicks BIGINT, cost_micros BIGINT, spend DOUBLE"""
-_CAMPAIGN_HOUR = (*CAMPAIGN, "hour", "week")
+_CAMPAIGN_HOUR = (*CAMPAIGN, "hour", SHARD)
 _HOURLY_SUMS = ("impressions", "clicks", "cost_micros")
-# The hour itself, the day that an event may take to arrive, and a day for files to be read out of order.
-HOURLY_WATERMARK = "49 hours"
 
 REACH_TABLE = "events_live.campaign_reach"
 REACH_INPUT = ("event_time", "received_at", "event_type", "campaign_id", "user_id")
 REACH_SCHEMA = "campaign_id BIGINT, first_date DATE, last_date DATE, reach BIGINT"
 
 
-def keep_daily_insights(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def keep_daily_insights(events: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
     """Keep each campaign's daily figures exact, however late an event comes.
 
     A batch adds its new events to the stored sums. Narrow facts are kept beside those, to tell
-    redelivered events from new ones and people already reached that day from new ones.
+    redelivered events from new ones and people already reached that day from new ones. Both tables
+    are sharded by week and campaign, and stored people are matched with the batch's while they are read.
     """
+    require_buckets(buckets, warehouse, DAILY_TABLE)
 
     def people_reached(facts: DataFrame) -> DataFrame:
-        return facts.where("impressions > 0 AND user_id IS NOT NULL").select(*_CAMPAIGN_DAY, "user_id").distinct()
+        return facts.where("impressions > 0 AND user_id IS NOT NULL").select(*_CAMPAIGN_DAY, "user_id")
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
         unseen = unseen_events(batch, warehouse, FACTS_TABLE)
         facts = scratch.stage(event_facts(unseen, [*_CAMPAIGN_DAY, "received_at"], _DAILY_SUMS))
-        days = partition_values(facts, "date")
-        reached_before = people_reached(stored_days(warehouse, FACTS_TABLE, days, like=facts))
-        newly_reached = people_reached(facts).join(reached_before, reached_before.columns, "left_anti")
-        stored = warehouse.read(DAILY_TABLE, weeks_holding(days), DAILY_SCHEMA)
+        reached = people_reached(facts).distinct()
+        reached_before = people_reached(stored_days(warehouse, FACTS_TABLE, facts, facts.schema))
+        newly_reached = absent_from(reached, present_in(reached_before, reached, reached.columns), reached.columns)
+        stored = warehouse.read(DAILY_TABLE, partition_values(facts, SHARD), DAILY_SCHEMA)
         increments = union_by_name([stored, facts, with_columns(newly_reached, reach="1")])
         sums = _added_up(increments, _CAMPAIGN_DAY, _DAILY_SUMS)
         figures = with_columns(sums, frequency=FORMULAS["frequency"], spend=FORMULAS["spend"])
         return [
-            Write(FACTS_TABLE, facts, Mode.APPEND, "week"),
-            Write(DAILY_TABLE, figures, Mode.REPLACE_PARTITIONS, "week"),
+            Write(FACTS_TABLE, facts, Mode.APPEND, SHARD),
+            Write(DAILY_TABLE, figures, Mode.REPLACE_PARTITIONS, SHARD),
         ]
 
-    campaign_events = with_calendar(events.where("campaign_id IS NOT NULL").select(*DAILY_INPUT))
+    campaign_events = _of_campaigns(events.select(*DAILY_INPUT), buckets)
     return load_each_batch(campaign_events, warehouse, "daily_insights_stream", writes_for)
 
 
-def keep_hourly_delivery(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def keep_hourly_delivery(events: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
     """Keep each campaign's hourly impressions, clicks and spend current, for watching budgets during the day.
 
-    Only events that arrive within a day of happening count. That lets a watermark expire their ids
-    from Spark's state, so no earlier event is ever read again. Files must be read in about the order
-    in which they landed: one held back for more than another day is not counted.
+    An event counts if it arrived within a day of happening, in whatever order the files are read. Any
+    other is set aside, as 'late', or as 'wrong_clock' if it is dated after its arrival.
     """
+    require_buckets(buckets, warehouse, HOURLY_TABLE)
 
-    def writes_for(new_facts: DataFrame, scratch: Scratch) -> list[Write]:
-        increments = scratch.stage(_added_up(new_facts, _CAMPAIGN_HOUR, _HOURLY_SUMS))
-        weeks = partition_values(increments, "week")
-        stored = warehouse.read(HOURLY_TABLE, weeks, HOURLY_SCHEMA)
-        sums = _added_up(union_by_name([stored, increments]), _CAMPAIGN_HOUR, _HOURLY_SUMS)
-        figures = with_columns(sums, spend=FORMULAS["spend"])
-        return [Write(HOURLY_TABLE, figures, Mode.REPLACE_PARTITIONS, "week")] if weeks else []
-
-    # An event dated after its arrival comes from a wrong clock, and would push the watermark ahead.
-    timely = events.where(f"campaign_id IS NOT NULL AND event_time <= received_at AND NOT {IS_LATE}")
-    first_minute = f"{epoch_minute('event_time')} DIV 60 * 60"
-    facts = with_calendar(timely).selectExpr(
-        "event_id",
-        *CAMPAIGN,
-        "week",
-        f"{from_epoch_minute(first_minute)} AS hour",
-        # A watermark needs an instant, and the session's time zone must play no part in it.
-        f"timestamp_seconds({first_minute} * 60) AS instant",
-        *[f"{TOTALS[name]} AS {name}" for name in _HOURLY_SUMS],
+    def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
+        facts = scratch.stage(unseen_events(batch, warehouse, HOURLY_SEEN_TABLE))
+        counted = with_columns(facts.where("reason IS NULL"), **{name: TOTALS[name] for name in _HOURLY_SUMS})
+        stored = warehouse.read(HOURLY_TABLE, partition_values(counted, SHARD), HOURLY_SCHEMA)
+        sums = _added_up(union_by_name([stored, counted]), _CAMPAIGN_HOUR, _HOURLY_SUMS)
+        return [
+            Write(HOURLY_SEEN_TABLE, facts.select("event_id", "received_at", "week"), Mode.APPEND, "week"),
+            Write(HOURLY_TABLE, with_columns(sums, spend=FORMULAS["spend"]), Mode.REPLACE_PARTITIONS, SHARD),
+            Write(UNCOUNTED_TABLE, facts.where("reason IS NOT NULL").select(*HOURLY_INPUT, "reason"), Mode.APPEND),
+        ]
+
+    judged = with_columns(
+        _of_campaigns(events.select(*HOURLY_INPUT), buckets),
+        hour=from_epoch_minute(f"{epoch_minute('event_time')} DIV 60 * 60"),
+        reason=first_that_applies({"wrong_clock": "event_time > received_at", "late": IS_LATE}),
     )
-    new_facts = first_deliveries(facts.withWatermark("instant", HOURLY_WATERMARK))
-    return load_each_batch(new_facts, warehouse, "hourly_delivery_stream", writes_for).outputMode("update")
+    return load_each_batch(judged, warehouse, "hourly_delivery_stream", writes_for)
 
 
 def keep_campaign_reach(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -119,5 +119,9 @@ def keep_campaign_reach(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
     return load_each_batch(reach, warehouse, "campaign_reach_stream", writes_for).outputMode("update")
 
 
+def _of_campaigns(events: DataFrame, buckets: int) -> DataFrame:
+    return with_shard(with_calendar(events.where("campaign_id IS NOT NULL")), "date", "campaign_id", buckets)
+
+
 def _added_up(rows: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
     return aggregate(rows, keys, **{name: f"coalesce(sum({name}), 0)" for name in totals})

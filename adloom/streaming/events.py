@@ -1,16 +1,16 @@
 """The delivery log as a stream: landing each event once."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from adloom.functions.dates import day_of, week_of, weeks_holding
+from adloom.functions.dates import day_of, week_of
 from adloom.functions.sql import one_of
-from adloom.operators.frames import with_columns
+from adloom.operators.frames import collect_bounded, with_columns
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.streaming.micro_batch import load_each_batch, not_yet_stored
+from adloom.streaming.shards import SHARD
 
 ON_TIME_TABLE = "events.on_time"
 LATE_TABLE = "events.late"
@@ -46,6 +46,11 @@ def append_once(events: DataFrame, warehouse: Warehouse, table: str, partition_b
     return Write(table, unseen_events(events, warehouse, table), Mode.APPEND, partition_by)
 
 
-def stored_days(warehouse: Warehouse, table: str, days: list[date], like: DataFrame) -> DataFrame:
-    """Some days of a table partitioned by week. A file holds one batch, so its statistics rule out other days."""
-    return warehouse.read(table, weeks_holding(days), if_absent=like.schema).where(one_of("date", days))
+def stored_days(warehouse: Warehouse, table: str, wanted: DataFrame, schema: StructType | str) -> DataFrame:
+    """The rows of a sharded table on the dates and in the shards that `wanted` has.
+
+    A file holds few batches, so its statistics rule out most other days of its week.
+    """
+    places = collect_bounded(wanted.select(SHARD, "date").distinct(), f"shards and days of {table}")
+    rows = warehouse.read(table, {place[SHARD] for place in places}, if_absent=schema)
+    return rows.where(one_of("date", sorted({place["date"] for place in places})))

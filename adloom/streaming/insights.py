@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.functions.dates import week_of
 from adloom.operators.frames import aggregate, empty_frame, partition_values
 from adloom.plans import insights
 from adloom.plans.insights import ADSET_DAY, CORE_FIGURES
@@ -11,25 +10,27 @@ from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.sources.schemas import SCHEMAS
 from adloom.streaming.micro_batch import load_each_batch
+from adloom.streaming.shards import DEFAULT_BUCKETS, SHARD, require_buckets, with_shard
 
 LIVE_TABLE = "insights_live.adset_daily"
 REJECTS_TABLE = "ops.insights_stream_rejects"
 VALUES = ("account_id", *CORE_FIGURES)
 
 
-def upsert_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Merge each batch of daily ad set lines into the live table, rewriting only the weeks it touches.
+def upsert_lines(lines: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
+    """Merge each batch of daily ad set lines into the live table, rewriting only its campaigns' weekly shards.
 
     Beside each value the table keeps the pull and line that it came from. A value gives way only to
     a newer non-null one, so the order in which lines arrive doesn't matter.
     """
+    require_buckets(buckets, warehouse, LIVE_TABLE)
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
         records = scratch.stage(batch)
-        incoming = _versions(records)
-        stored = warehouse.read(LIVE_TABLE, partition_values(incoming, "week"), if_absent=incoming.schema)
+        incoming = with_shard(_versions(records), "date_start", "campaign_id", buckets)
+        stored = warehouse.read(LIVE_TABLE, partition_values(incoming, SHARD), if_absent=incoming.schema)
         return [
-            Write(LIVE_TABLE, _merge_versions(stored.unionByName(incoming)), Mode.REPLACE_PARTITIONS, "week"),
+            Write(LIVE_TABLE, _merge_versions(stored.unionByName(incoming)), Mode.REPLACE_PARTITIONS, SHARD),
             Write(REJECTS_TABLE, insights.rejected_lines(records), Mode.APPEND),
         ]
 
@@ -52,16 +53,14 @@ def _records(lines: DataFrame) -> DataFrame:
 def _versions(records: DataFrame) -> DataFrame:
     """Each usable record as a row of the live table that has seen only this one line."""
     origins = [f"if({name} IS NULL, NULL, struct(pull_date, line_id)) AS {name}_from" for name in VALUES]
-    week = f"{week_of('date_start')} AS week"
-    return insights.usable(records).selectExpr(
-        week, *ADSET_DAY, *VALUES, *origins, "pull_date AS last_pull", "1L AS versions"
-    )
+    usable = insights.usable(records)
+    return usable.selectExpr(*ADSET_DAY, *VALUES, *origins, "pull_date AS last_pull", "1L AS versions")
 
 
 def _merge_versions(versions: DataFrame) -> DataFrame:
     return aggregate(
         versions,
-        ["week", *ADSET_DAY],
+        [SHARD, *ADSET_DAY],
         **{name: f"max_by({name}, {name}_from)" for name in VALUES},
         **{f"{name}_from": f"max({name}_from)" for name in VALUES},
         last_pull="max(last_pull)",

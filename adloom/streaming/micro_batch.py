@@ -37,7 +37,8 @@ def load_each_batch(stream: DataFrame, warehouse: Warehouse, job: str, writes_fo
             batch.write.format("noop").mode("append").save()
             return
         with _adaptive(batch.sparkSession, like=warehouse.spark), Scratch(warehouse.spark) as scratch:
-            warehouse.load(job, load_id, writes_for(batch, scratch))
+            for loaded in warehouse.load(job, load_id, writes_for(batch, scratch)):
+                warehouse.merge_small_folders(loaded.table)
 
     return stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{warehouse.root}/_streams/{job}")
 
@@ -61,17 +62,6 @@ def not_yet_stored(rows: DataFrame, warehouse: Warehouse, table: str, id_column:
     return each_once.join(nearby.select(id_column), id_column, "left_anti").selectExpr(*map(quoted, rows.columns))
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a watermarked stream, in the batch that first brings it; needs the output mode 'update'.
-
-    `dropDuplicates` would send every copy of a row to one task, where an aggregate merges them before
-    the shuffle. In a stream the current time is that of the batch, also when the batch is replayed.
-    """
-    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
-    seen = aggregate(stamped, stream.columns, is_new="min(batch_time) = max(batch_time)")
-    return seen.where("is_new").drop("is_new")
-
-
 @contextmanager
 def _adaptive(stream_session: SparkSession, like: SparkSession) -> Iterator[None]:
     """Spark turns adaptive execution off for a stream with state, but inside a batch it splits hot join keys."""

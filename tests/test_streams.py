@@ -157,6 +157,93 @@ def test_an_hour_stays_open_for_a_day_whatever_a_wrong_clock_says(feed, warehous
 
     hours = values_of(warehouse.read(campaigns.HOURLY_TABLE), "hour", "clicks")
     assert hours == [(datetime(2024, 3, 31, 23), 2), (datetime(2024, 4, 1, 23), 1)]
+    set_aside = warehouse.read(campaigns.UNCOUNTED_TABLE)
+    assert values_of(set_aside, "event_id", "reason") == [(3, "wrong_clock"), (5, "late")]
+
+
+def test_a_punctual_event_counts_however_late_its_file_is_read(feed, warehouse):
+    newer, older = datetime(2024, 4, 9, 12), datetime(2024, 4, 5, 12)
+    files = [event(1, "click", newer)], [event(2, "click", older)]
+
+    feed("ad_events", lambda log: campaigns.keep_hourly_delivery(log, warehouse), *files)
+
+    assert values_of(warehouse.read(campaigns.HOURLY_TABLE), "hour", "clicks") == [(older, 1), (newer, 1)]
+
+
+def test_a_newer_pull_replaces_the_older_one_and_has_its_own_period(feed, land, warehouse):
+    accounts = land(ad_accounts=[account(1)])["ad_accounts"]
+    next_day = page(2, record("2024-04-09", "2"), record("2024-04-10", "3"), seconds=86_400)
+    stragglers = [page(3, record("2024-04-08", "4")), page(4, record("2024-04-08", "5"), seconds=86_401)]
+
+    feed(
+        "ads_pages",
+        lambda pages: ads.unload_pages(pages, accounts, warehouse),
+        [page(1, record("2024-04-09", "1"))],
+        [next_day],
+        stragglers,
+    )
+
+    assert values_of(warehouse.read("ads.main_metric_daily"), "impressions") == [2, 3, 5]
+    assert values_of(warehouse.read(ads.PAGES_TABLE).where("superseded"), "page_id") == [3]
+
+
+def activity_of(table: str, accounts: range, first_id: int) -> list[dict]:
+    if table == "insight_lines":
+        return [line(first_id + n, payload(account_id=str(n), campaign_id=str(n), clicks="1")) for n in accounts]
+    return [
+        event(first_id + 2 * n + step, kind, SUNDAY_NIGHT - (3 - step) * HOUR, account_id=n, campaign_id=n)
+        for n in accounts
+        for step, kind in enumerate(["impression", "conversion"])
+    ]
+
+
+@pytest.mark.parametrize(
+    "table, keep",
+    [
+        ("ad_events", campaigns.keep_daily_insights),
+        ("ad_events", attribution.keep_attribution),
+        ("insight_lines", insights.upsert_lines),
+    ],
+)
+def test_a_batch_for_one_account_costs_the_same_with_ten_times_the_others(feed, warehouse, monkeypatch, table, keep):
+    opened, written, read, load = [], [], warehouse.read, warehouse.load
+    monkeypatch.setattr(warehouse, "read", lambda *given, **named: opened.append(read(*given, **named)) or opened[-1])
+    monkeypatch.setattr(warehouse, "load", lambda *given: written.append(load(*given)) or written[-1])
+
+    def rows_read_and_written(accounts: range, first_id: int) -> tuple[int, int]:
+        opened.clear()
+        feed(table, lambda stream: keep(stream, warehouse, 4096), activity_of(table, accounts, first_id))
+        return sum(rows.count() for rows in opened), sum(loaded.row_count for loaded in written[-1])
+
+    rows_read_and_written(range(3), 0)
+    among_few = rows_read_and_written(range(1), 100)
+    rows_read_and_written(range(3, 21), 200)
+    among_many = rows_read_and_written(range(1, 2), 300)
+
+    assert among_many == among_few and min(among_few) > 0
+    with pytest.raises(ValueError, match="can't take 8 buckets"):
+        feed(table, lambda stream: keep(stream, warehouse, 8), [])
+
+
+def test_the_mail_stream_rejects_only_clashing_reports_and_survives_an_added_column(feed, land, warehouse):
+    registry = [("1", "cm", "!_sites"), ("2", "cm", "!_twin"), ("3", "top", "twin")]
+    twins = [("!_twin", "a,b", None), ("twin", "b,a", None)]
+
+    def ingest(columns: str, *sent: tuple[str, str, str]) -> None:
+        landing = land(
+            report_registry=registry,
+            target_tables=[("!_sites", columns, None), *twins],
+            mail_attachments=[attachment(name, cm_text(columns, row)) for name, _, row in sent],
+        )
+        listing = [message(name, report_id) for name, report_id, _ in sent]
+        feed("mail_messages", lambda messages: mail.ingest_reports(messages, landing, warehouse), listing)
+
+    ingest("site,clicks", ("old", "1", "NA,1"), ("one twin", "2", "x,y"), ("other twin", "3", "y,x"))
+    ingest("cost,site,clicks", ("new", "1", "9,DE,2"))
+
+    sites = values_of(warehouse.read("cm_morning.sites"), "site", "clicks", "cost")
+    assert sites == [("DE", "2", "9"), ("NA", "1", None)]
+    assert values_of(warehouse.read(mail.REJECTS_TABLE), "reason") == ["column_clash"] * 2
 
 
 def test_a_click_that_arrives_after_the_conversion_takes_over_its_credit(feed, warehouse):
