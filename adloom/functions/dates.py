@@ -1,12 +1,20 @@
 """Reporting periods. They are always derived from a run day, never from the clock."""
 
 import re
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from adloom.functions.sql import literal
 
+_STARTS = {
+    "day": lambda day: day,
+    "week": lambda day: day - timedelta(day.weekday()),
+    "month": lambda day: day.replace(day=1),
+    "quarter": lambda day: date(day.year, day.month - (day.month - 1) % 3, 1),
+    "year": lambda day: date(day.year, 1, 1),
+}
+CALENDAR_PRESETS = [f"previous_{unit}" for unit in _STARTS] + [f"{unit}_to_date" for unit in _STARTS if unit != "day"]
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -22,8 +30,17 @@ class DateRange:
 
     @classmethod
     def from_preset(cls, preset: str, run_day: date) -> "DateRange":
-        """The range that a preset such as 'last_14d' names."""
-        return cls.trailing(preset_days(preset), run_day)
+        """The range that a preset names: one of `CALENDAR_PRESETS`, or a number of days as in 'last_14d'.
+
+        A range to date ends yesterday and starts with yesterday's week, month, quarter or year.
+        """
+        if match := re.fullmatch(r"last_([1-9][0-9]{0,3})d", preset):
+            return cls.trailing(int(match[1]), run_day)
+        if preset not in CALENDAR_PRESETS:
+            raise ValueError(f"unknown date range {preset!r}; use the form 'last_14d' or one of {CALENDAR_PRESETS}")
+        start_of = _STARTS[preset.removeprefix("previous_").removesuffix("_to_date")]
+        last = (start_of(run_day) if preset.startswith("previous_") else run_day) - timedelta(1)
+        return cls(start_of(last), last)
 
     def days(self) -> list[date]:
         """Every day of the range, in order."""
@@ -42,14 +59,6 @@ class DateRange:
         return f"({moment} >= {midnight(self.first)} AND {moment} < {midnight(self.last + timedelta(1))})"
 
 
-def preset_days(preset: str) -> int:
-    """The number of days in a preset such as 'last_14d'."""
-    match = re.fullmatch(r"last_([1-9][0-9]{0,3})d", preset)
-    if not match:
-        raise ValueError(f"unknown date range {preset!r}; expected the form 'last_14d'")
-    return int(match[1])
-
-
 def midnight(day: date) -> str:
     """The start of a day, as a timestamp without zone."""
     return literal(datetime.combine(day, time.min))
@@ -65,11 +74,6 @@ def week_of(day: str) -> str:
     return f"trunc({day}, 'week')"
 
 
-def weeks_holding(days: Iterable[date]) -> set[date]:
-    """The values that `week_of` gives for these days."""
-    return {day - timedelta(day.weekday()) for day in days}
-
-
 def epoch_minute(moment: str) -> str:
     """Whole minutes from 1970 to a timestamp without zone."""
     return f"(({moment} - {midnight(date(1970, 1, 1))}) DIV INTERVAL 1 MINUTE)"

@@ -9,8 +9,9 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from adloom.functions.dates import DateRange, preset_days
+from adloom.functions.dates import DateRange
 from adloom.functions.sql import literal, one_of
+from adloom.operators.frames import with_columns
 from adloom.plans.delivery import during
 from adloom.plans.metrics import DIMENSIONS, METRICS, measure
 
@@ -19,14 +20,16 @@ from adloom.plans.metrics import DIMENSIONS, METRICS, measure
 class Declaration:
     """A report over the delivery log. A faulty one is refused when it is made, before anything runs.
 
-    `filters` gives the values that a dimension may have; `date_range` is a preset like 'last_14d'.
+    `filters` gives the values that a dimension may have. `date_range` is a preset like 'last_14d' or
+    'previous_month', or a first and a last day as yyyy-MM-dd. Days and hours are those of `time_zone`.
     """
 
     title: str
     dimensions: Sequence[str]
     metrics: Sequence[str]
-    date_range: str
+    date_range: str | Sequence[str]
     filters: Mapping[str, Sequence] = field(default_factory=dict)
+    time_zone: str = "UTC"
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9]\w*", self.title, re.ASCII):
@@ -38,7 +41,16 @@ class Declaration:
             raise ValueError(f"report {self.title} needs at least one metric, and no column twice")
         if not all(isinstance(values, list | tuple) for values in self.filters.values()):
             raise ValueError(f"each filter of report {self.title} must be a list of values")
-        preset_days(self.date_range)
+        self.period(date.max)
+
+    def period(self, run_day: date) -> DateRange:
+        """The days that a run covers."""
+        if isinstance(self.date_range, str):
+            return DateRange.from_preset(self.date_range, run_day)
+        first, last = (date.fromisoformat(str(day)) for day in self.date_range)
+        if first > last:
+            raise ValueError(f"report {self.title} starts on {first}, after its last day {last}")
+        return DateRange(first, last)
 
     def _require_known(self, kind: str, names: Sequence[str], known: Sequence[str]) -> None:
         if unknown := [name for name in names if name not in known]:
@@ -57,7 +69,12 @@ def standard_declarations() -> list[Declaration]:
 
 def run_report(events: DataFrame, report: Declaration, run_day: date) -> DataFrame:
     """One row per group with any event, with the declared dimensions and metrics as columns."""
-    events = during(events, DateRange.from_preset(report.date_range, run_day))
+    period = report.period(run_day)
+    if report.time_zone != "UTC":
+        # No zone is a whole day from UTC, and this wider filter reaches the scan.
+        local_time = f"convert_timezone('UTC', {literal(report.time_zone)}, event_time)"
+        events = with_columns(during(events, period.widened(1)), event_time=local_time)
+    events = during(events, period)
     for dimension, values in report.filters.items():
         events = events.where(one_of(DIMENSIONS[dimension], values))
     return measure(events, report.dimensions, report.metrics)

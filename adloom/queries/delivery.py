@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.dates import DateRange
+from adloom.functions.sql import literal
 from adloom.jobs import dashboards
 from adloom.operators.frames import union_by_name
 from adloom.plans import ads, attribution, declared, delivery, reach, sketches
@@ -13,6 +14,12 @@ from adloom.sinks.warehouse import Warehouse
 from adloom.sources.landing import Landing
 
 REPORTING_PERIOD = "last_90d"
+REPORTING_ZONE = "Europe/Kiev"
+COMPARED_RANGES = {
+    **{name: name for name in ("previous_day", "previous_week", "previous_month", "previous_quarter")},
+    **{name: name for name in ("month_to_date", "year_to_date")},
+    "custom": ("2024-02-15", "2024-03-15"),
+}
 
 
 def report_main_daily(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
@@ -62,6 +69,24 @@ def report_declared(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_
     return union_by_name(map(declared.long_form, tables, reports))
 
 
+def report_date_ranges(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Run one declared report over calendar ranges and explicit dates in the reporting zone, and export each as CSV."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    groups, metrics = ["account_id", "network"], ["impressions", "clicks", "reach", "spend"]
+    reports = [
+        declared.Declaration(name, groups, metrics, days, time_zone=REPORTING_ZONE)
+        for name, days in COMPARED_RANGES.items()
+    ]
+
+    def labelled(table: DataFrame, report: declared.Declaration) -> DataFrame:
+        period = report.period(run_day)
+        days = f"{literal(period.first)} AS date_from", f"{literal(period.last)} AS date_to"
+        return table.selectExpr(f"{literal(report.title)} AS date_range", *groups, *days, *metrics)
+
+    tables = dashboards.run_declared_reports(landing, warehouse, run_day, reports, f"{warehouse.root}/csv")
+    return union_by_name(map(labelled, tables, reports))
+
+
 def report_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversion with the user's last click within a day, or else the last impression."""
     return attribution.last_touch(_events(spark, data_dir)).drop("user_id", "event_time")

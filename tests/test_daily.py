@@ -1,16 +1,18 @@
 """The entry point of all daily loads, and the jobs that feed dashboards."""
 
 import csv
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from adloom.jobs import daily, dashboards
-from adloom.plans import sketches
+from adloom.plans import declared, sketches
 from adloom.plans.declared import Declaration
 from adloom.sinks.warehouse import Write
+from adloom.sources.landing import Landing
+from adloom.sources.schemas import SCHEMAS
 from tests.builders import RUN_DAY, YESTERDAY, event
-from tests.support import frame, values_of
+from tests.support import frame, values_of, write_parquet
 
 
 def test_a_failing_load_stops_no_other_and_a_restart_runs_only_that_one(spark, land, warehouse, monkeypatch):
@@ -59,6 +61,43 @@ def test_reach_sketches_take_in_late_events_without_the_earlier_log(land, wareho
     assert values_of(sketches.trailing_reach(warehouse.read(dashboards.SKETCHES_TABLE)), "reach_1d") == [3]
 
 
+def test_a_backfilled_file_reaches_the_sketches(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    for user, day in enumerate([datetime(2024, 4, 9), datetime(2024, 4, 1)]):
+        rows = [event(user, "impression", day, user_id=user)]
+        write_parquet(tmp_path / f"ad_events.parquet/{user}.parquet", SCHEMAS["ad_events"], rows)
+        dashboards.store_reach_sketches(landing, warehouse, RUN_DAY)
+
+    assert values_of(warehouse.read(dashboards.SKETCHES_TABLE), "date") == [date(2024, 4, 1), YESTERDAY]
+    assert dashboards.store_reach_sketches(landing, warehouse, RUN_DAY) == []
+
+
+@pytest.mark.parametrize(
+    "date_range, first, last",
+    [
+        ("previous_day", "2024-12-31", "2024-12-31"),
+        ("previous_week", "2024-12-23", "2024-12-29"),
+        ("week_to_date", "2024-12-30", "2024-12-31"),
+        ("month_to_date", "2024-12-01", "2024-12-31"),
+        ("previous_quarter", "2024-10-01", "2024-12-31"),
+        ("previous_year", "2024-01-01", "2024-12-31"),
+        (["2024-02-29", "2024-02-29"], "2024-02-29", "2024-02-29"),
+    ],
+)
+def test_ranges_on_new_years_day(date_range, first, last):
+    period = Declaration("any", [], ["clicks"], date_range).period(date(2025, 1, 1))
+
+    assert (str(period.first), str(period.last)) == (first, last)
+
+
+def test_a_declared_day_follows_daylight_saving_in_its_zone(land):
+    times = [datetime(2024, 3, day, hour, 30) for day in (30, 31) for hour in (20, 21, 22)]
+    events = land(ad_events=[event(number, "click", time) for number, time in enumerate(times)])["ad_events"]
+    report = Declaration("local", ["hour"], ["clicks"], ["2024-03-31"] * 2, time_zone="Europe/Kiev")
+
+    assert values_of(declared.run_report(events, report, RUN_DAY)) == [(0, 1), (23, 1)]
+
+
 def test_a_declared_report_is_exported_with_a_header(land, warehouse, tmp_path):
     countries = ["Côte d'Ivoire", "Côte d'Ivoire", "NA"]
     events = [event(number, "click", datetime(2024, 4, 9, 23), country=name) for number, name in enumerate(countries)]
@@ -80,6 +119,8 @@ def test_a_declared_report_is_exported_with_a_header(land, warehouse, tmp_path):
         {"filters": {"planet": ["Mars"]}},
         {"filters": {"network": "social"}},
         {"date_range": "last_year"},
+        {"date_range": ["2024-03-02", "2024-03-01"]},
+        {"date_range": ["2024-02-30", "2024-03-01"]},
     ],
 )
 def test_a_faulty_declaration_is_refused_before_anything_runs(fault):

@@ -9,7 +9,7 @@ import pytest
 
 from adloom.functions import codes, formats, report_text, text
 from adloom.functions.csv_text import csv_records
-from adloom.functions.dates import DateRange, epoch_minute, from_epoch_minute, week_of, weeks_holding
+from adloom.functions.dates import DateRange, epoch_minute, from_epoch_minute, week_of
 from adloom.functions.sql import literal, one_of, quoted
 from tests.builders import NO_DATA, RUN_DAY
 from tests.support import evaluate
@@ -134,4 +134,4 @@ def test_calendar_expressions_ignore_the_sessions_zone(spark):
     row = spark.range(1).selectExpr(minute, week_of(literal(date(2024, 3, 10)))).first()
 
     assert row[0] == datetime(2024, 3, 10, 2, 30)
-    assert {row[1]} == weeks_holding([date(2024, 3, 10)]) == {date(2024, 3, 4)}
+    assert row[1] == date(2024, 3, 4)
