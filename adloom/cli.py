@@ -21,24 +21,29 @@ from adloom.jobs import (
     maintenance,
 )
 from adloom.plans import declared
+from adloom.plans.insights import REFRESH_TABLES
 from adloom.queries.catalogue import named_queries
 from adloom.session import build_session
+from adloom.sinks.sql_access import run_sql
 from adloom.sinks.warehouse import Mode, Warehouse
 from adloom.sources import files
 from adloom.sources.landing import Landing
 from adloom.streaming import ads, attribution, campaigns, events, insights, links, mail
+from adloom.streaming.shards import DEFAULT_BUCKETS
 
 JOBS: dict[str, Callable[[Landing, Warehouse, date], object]] = {
     **{name: load.run for name, load in daily.LOADS.items()},
     "ads_keywords_job": ads_unload.run_keywords,
     "insights_import_job": lambda landing, out, _: insights_refresh.import_history(landing["stored_insights"], out),
     "insights_upsert_job": insights_refresh.merge_into_history,
+    "insights_catch_up_job": lambda landing, out, _: insights_refresh.catch_up_history(landing, out),
     "insights_window_job": insights_refresh.replace_recent_days,
     "insights_records_job": insights_refresh.stage_records,
     "insights_actions_job": insights_refresh.stage_actions,
     "insights_breakdown_job": insights_refresh.load_breakdowns,
     "insights_inference_job": insights_refresh.load_with_inferred_types,
     "mail_checks_job": mail_morning.check_reports,
+    "mail_geo_history_job": mail_morning.build_geo_history,
     "registry_job": dashboards.publish_registry,
     "download_csv_load_job": download_reports.run,
     "cross_channel_job": lambda _, out, run_day: dashboards.combine_channels(out, run_day),
@@ -48,9 +53,10 @@ JOBS: dict[str, Callable[[Landing, Warehouse, date], object]] = {
     "delivery_alerts_job": learning.find_anomalies,
 }
 
-STREAMS: dict[str, Callable[[Landing, Warehouse, date], DataStreamWriter]] = {
-    "ads": lambda landing, out, day: ads.unload_pages(landing.stream("ads_pages"), landing["ad_accounts"], out, day),
-    "insights": lambda landing, out, _: insights.upsert_lines(landing.stream("insight_lines"), out),
+# A stream takes the landing area, the warehouse and the number of buckets of its sharded tables.
+STREAMS: dict[str, Callable[[Landing, Warehouse, int], DataStreamWriter]] = {
+    "ads": lambda landing, out, _: ads.unload_pages(landing.stream("ads_pages"), landing["ad_accounts"], out),
+    "insights": lambda landing, out, n: insights.upsert_lines(landing.stream("insight_lines"), out, n),
     "mail": lambda landing, out, _: mail.ingest_reports(landing.stream("mail_messages"), landing, out),
     "mail_lateness": lambda landing, out, _: mail.watch_for_late_reports(
         landing.stream("mail_messages"), landing["report_registry"], out
@@ -59,9 +65,9 @@ STREAMS: dict[str, Callable[[Landing, Warehouse, date], DataStreamWriter]] = {
         landing.stream("report_files"), landing["report_registry"], landing["target_tables"], out
     ),
     "event_landing": lambda landing, out, _: events.land_events(landing.stream("ad_events"), out),
-    "daily_insights": lambda landing, out, _: campaigns.keep_daily_insights(landing.stream("ad_events"), out),
-    "hourly_delivery": lambda landing, out, _: campaigns.keep_hourly_delivery(landing.stream("ad_events"), out),
-    "attribution": lambda landing, out, _: attribution.keep_attribution(landing.stream("ad_events"), out),
+    "daily_insights": lambda landing, out, n: campaigns.keep_daily_insights(landing.stream("ad_events"), out, n),
+    "hourly_delivery": lambda landing, out, n: campaigns.keep_hourly_delivery(landing.stream("ad_events"), out, n),
+    "attribution": lambda landing, out, n: attribution.keep_attribution(landing.stream("ad_events"), out, n),
     "campaign_reach": lambda landing, out, _: campaigns.keep_campaign_reach(landing.stream("ad_events"), out),
 }
 
@@ -92,9 +98,14 @@ def _unload(arguments: argparse.Namespace) -> None:
         raise SystemExit(3)
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    """Refresh the four social tables: merge the day's pull into the chosen ones, and replace the others."""
+    insights_refresh.run(_landing(arguments), _warehouse(arguments), arguments.day, merge=arguments.merge)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Load the files that have landed since the stream last ran, once or at an interval."""
-    writer = STREAMS[arguments.name](_landing(arguments), _warehouse(arguments), arguments.day)
+    writer = STREAMS[arguments.name](_landing(arguments), _warehouse(arguments), arguments.buckets)
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -124,6 +135,11 @@ def _table(arguments: argparse.Namespace) -> None:
     _present(warehouse.read(arguments.name) if arguments.name else warehouse.load_log(), arguments)
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    """Answer a SQL query that names warehouse tables as dataset.table."""
+    _present(run_sql(_warehouse(arguments), arguments.statement), arguments)
+
+
 def _maintain(arguments: argparse.Namespace) -> None:
     """Create, empty, prune or compact a table, and list its folders that can be expired."""
     warehouse = _warehouse(arguments)
@@ -201,9 +217,12 @@ def _parser() -> argparse.ArgumentParser:
     unload.add_argument("--deadline", type=datetime.fromisoformat, help="leave pages fetched after this UTC time")
     unload.add_argument("--from-scratch", action="store_true", help="ignore saved tokens")
 
+    add(_refresh, loading).add_argument("--merge", nargs="+", choices=REFRESH_TABLES, default=[])
+
     stream = add(_stream, loading)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running, with an interval such as '5 minutes'")
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="shards per week; fixed by the first run")
 
     report = add(_report, loading)
     report.add_argument("declarations", type=Path)
@@ -223,6 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     table = add(_table, storing, showing)
     table.add_argument("name", nargs="?", help="dataset.table")
 
+    add(_sql, storing, showing).add_argument("statement")
+
     maintain = add(_maintain, storing)
     maintain.add_argument("name", help="dataset.table")
     action = maintain.add_mutually_exclusive_group()
