@@ -46,6 +46,8 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
