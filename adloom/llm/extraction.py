@@ -8,7 +8,6 @@ own content. See Arasu and Garcia-Molina, "Extracting Structured Data from Web P
 import json
 import uuid
 from collections import Counter, defaultdict
-from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -16,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import append_columns, map_pieces
-from adloom.llm.markup import CONTAINERS, ROOT, Element, Page
+from adloom.llm.markup import ROOT, Page
+from adloom.llm.slots import Slots
 from adloom.sinks.scratch import Scratch, materialise
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -82,7 +82,7 @@ def main_text(html: str, classes: list[dict]) -> str:
     roles = {element.role for element in page.elements}
     # Texts that merely travel together, such as the paragraphs of a copied story, hold no markup of their own.
     nested = nest(page.tokens, [one for one in classes if not roles.isdisjoint(one["token"])])
-    return _fill_slots(page, nested) or (_fill_slots(page, []) if nested else "")
+    return Slots(page, nested).main_text() or (Slots(page).main_text() if nested else "")
 
 
 def nest(tokens: list[int], classes: list[dict]) -> list[dict]:
@@ -112,81 +112,13 @@ def _first_invalid(tokens: list[int], classes: list[dict]) -> int | None:
     return unfinished[-1] if unfinished else None
 
 
-def _fill_slots(page: Page, classes: list[dict]) -> str:
-    class_of = {token: number for number, one in enumerate(classes) for token in one["token"]}
-    mean_weight = {token: weight for one in classes for token, weight in zip(one["token"], one["weight"])}
-    is_content = _content_flags(page)
-    own = _running_weights(page, is_content)
-    printed = _running_weights(page, [kept and block.token in class_of for kept, block in zip(is_content, page.blocks)])
-
-    def weight(element: Element) -> int:
-        total = mean_weight.get(element.role, own[element.end_block] - own[element.first_block])
-        return total - (printed[element.end_block] - printed[element.first_block])
-
-    slot = page.elements[0]
-    while slot.tag != "article" and (inner := _main_child(slot, weight, class_of)):
-        slot = inner
-    chosen = [number for number, block in enumerate(page.blocks) if is_content[number] and block.token not in class_of]
-    inside = [number for number in chosen if slot.first_block <= number < slot.end_block]
-    # A headline often stands above the slot, or in a header within it.
-    headlines = [
-        number
-        for number, block in enumerate(page.blocks[: slot.end_block])
-        if block.element.tag == "h1" and block.token not in class_of
-        if is_content[number] or _heads_article(block.element)
-    ]
-    return "\n".join(page.blocks[number].text for number in sorted({*inside, *headlines[-1:]}))
-
-
-def _main_child(slot: Element, weight, class_of: dict[int, int]) -> Element | None:
-    """The container in `slot` that holds its article, unless that runs over several or lies in the slot itself."""
-    containers = [child for child in slot.children if child.tag in CONTAINERS]
-    articles = [child for child in containers if child.tag in ("article", "main") and weight(child) > 0]
-    if len(articles) == 1:
-        return articles[0]
-    best = max(containers, key=weight, default=None)
-    if best is None or 2 * weight(best) <= weight(slot) or sum(map(weight, containers)) < 0.85 * weight(slot):
-        return None
-    # Like siblings are the columns of a layout if the template always prints them together, or else a list.
-    siblings = {class_of.get(child.role, child) for child in containers if child.kind == best.kind}
-    return best if len(siblings) == 1 else None
-
-
-def _heads_article(headline: Element) -> bool:
-    return headline.parent.parent is not None and headline.parent.parent.tag in ("article", "main")
-
-
-def _content_flags(page: Page) -> list[bool]:
-    """For each block, whether it is outside the furniture and outside containers of nothing but links.
-
-    A wrapper of the article isn't furniture, whatever it is called: some sites put a whole page in a form.
-    """
-    wrappers = set()
-    for element in page.elements:
-        if element.tag == "main" or element.tag == "h1" and element.parent.tag == "article":
-            while element is not None and element not in wrappers:
-                wrappers.add(element)
-                element = element.parent
-    weights, changes = _running_weights(page, [True] * len(page.blocks)), [0] * (len(page.blocks) + 1)
-    for element in page.elements:
-        only_links = element.tag == "div" and weights[element.first_block] == weights[element.end_block]
-        if (element.is_furniture or only_links) and element not in wrappers:
-            changes[element.first_block] += 1
-            changes[element.end_block] -= 1
-    return [depth == 0 for depth in accumulate(changes[:-1])]
-
-
-def _running_weights(page: Page, counted: list[bool]) -> list[int]:
-    return [0, *accumulate(block.weight * counts for block, counts in zip(page.blocks, counted))]
-
-
 def _occurrences(hosts: pa.Array, sources: pa.Array) -> list:
     owners, columns = [], ([], [], [], [])
     for number, source in enumerate(sources.to_pylist()):
         page, direction = Page(source), xxhash.xxh32_intdigest(source.encode()) % 2**24 - 2**23
-        running, weights = _running_weights(page, _content_flags(page)), defaultdict(int)
+        slots, weights = Slots(page), defaultdict(int)
         for element in page.elements:
-            weights[element.role] += running[element.end_block] - running[element.first_block]
+            weights[element.role] += slots.weight(element)
         counts = Counter(page.tokens)
         projections = (direction * count for count in counts.values())
         values = counts, projections, range(len(counts)), (weights[token] for token in counts)

@@ -44,6 +44,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+# Names such as 'has-sidebar' say what is around an element, not what it is.
+_STATES = re.compile(r"\b(?:has|no|with|without|tag|category)[-_][\w-]*")
 _HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none")
 
 
@@ -115,7 +117,7 @@ class Page:
             self._pop()
         parent, kind, is_furniture = self._open[-1], tag, tag in _FURNITURE_TAGS
         if attributes:
-            names = re.findall("[a-z]+", " ".join(_NAMES.findall(attributes)))
+            names = re.findall("[a-z][a-z0-9]*", _STATES.sub("", " ".join(_NAMES.findall(attributes))))
             is_furniture = is_furniture or not _FURNITURE_NAMES.isdisjoint(names) or bool(_HIDDEN.search(attributes))
             kind = ".".join([tag, *names])
         parent.kinds[kind] = parent.kinds.get(kind, 0) + 1
