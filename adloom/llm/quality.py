@@ -19,7 +19,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
+COUNTS = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
+    n_lines long, n_letter_words long, n_capital_words long"""
 BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
 
 # What a rule may compare with a threshold.
@@ -29,6 +30,8 @@ STATISTICS = {
     "symbols_per_word": "n_symbols / greatest(n_words, 1)",
     "repeated_word_share": "n_repeat_words / greatest(n_words, 1)",
     "repeated_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "letter_word_share": "n_letter_words / greatest(n_words, 1)",
+    "capital_word_share": "n_capital_words / greatest(n_words, 1)",
     "words_per_line": "n_words / greatest(n_lines, 1)",
 }
 
@@ -57,7 +60,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
     `word_chars` counts code points in words, `n_symbols` the characters of `SYMBOLS`, `n_lines` the
     lines with a word, `n_dup_lines` those equal to an earlier one, and `n_repeat_words` the words in
-    three-word windows that occur twice or more. `base_failed` marks texts too short or repetitive for
+    three-word windows that occur twice or more. `n_letter_words` hold nothing but letters, and
+    `n_capital_words` capitals but no small letters. `base_failed` marks texts too short or repetitive for
     any rule to save. Null and empty texts count zero of everything and so fail.
     """
     return append_columns(docs, F.col("text"), COUNTS, _count).withColumn("base_failed", F.expr(BASE_FAILED))
@@ -162,7 +166,9 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
     is_repeat = has_word.copy()
     is_repeat[np.unique(lines.owners() << 32 | lines.codes, return_index=True)[1]] = False
     word_chars, repeated = words.total(lengths[words.codes]), words.total(_in_repeated_window(words))
-    return [words.counts, word_chars, symbols, lines.total(is_repeat), repeated, lines.total(has_word)]
+    kinds = (test(words.spellings).to_numpy(zero_copy_only=False) for test in (pc.utf8_is_alpha, pc.utf8_is_upper))
+    of_kinds = [words.total(is_of_kind[words.codes]) for is_of_kind in kinds]
+    return [words.counts, word_chars, symbols, lines.total(is_repeat), repeated, lines.total(has_word), *of_kinds]
 
 
 def _in_repeated_window(words: Words, width: int = 3) -> np.ndarray:
