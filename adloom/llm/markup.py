@@ -87,7 +87,7 @@ class Page:
         position, in_link = 0, False
         for match in _MARKUP.finditer(source):
             if text := source[position : match.start()]:
-                self._text.append(html.unescape(text))
+                self._text.append(_unescape(text))
                 self._linked += len(text) * in_link
             position, tag = match.end(), (match["tag"] or "").lower()
             if tag in BLOCKS or tag == "hr":
@@ -101,7 +101,7 @@ class Page:
                 in_link = not match["end"] and "href" in match["attributes"].lower()
             elif tag == "br":
                 self._text.append(" ")
-        self._text.append(html.unescape(source[position:]))
+        self._text.append(_unescape(source[position:]))
         self._end_block()
         self._end("")
 
@@ -144,5 +144,10 @@ class Page:
         return element
 
 
+def _unescape(text: str) -> str:
+    """Decode character references. Python refuses to read very long numbers, so those are replaced first."""
+    return html.unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text)) if "&" in text else text
+
+
 def _token(text: str, role: int) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), role) >> 1

@@ -78,8 +78,9 @@ def test_copies_and_a_common_paragraph_are_not_taken_for_template(spark):
         ("<div><div>A much longer first paragraph</div><div>Then</div></div>", "A much longer first paragraph\nThen"),
         ("<div><a href=/>Home</a></div><aside>More</aside><footer>Fine print</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        ("&#" + "9" * 5000 + ";&#xD800;", "\ufffd\ufffd"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_without_template(source, text):
     assert extraction.main_text(source, []) == text
