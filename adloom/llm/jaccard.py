@@ -20,6 +20,7 @@ from adloom.llm.batches import append_columns, map_pieces
 from adloom.llm.components import connected_components
 from adloom.llm.selection import join_ids
 from adloom.llm.words import offsets, scramble, shingle_hashes, spaced_words
+from adloom.operators.keys import join_skewed
 from adloom.sinks.scratch import Scratch, materialise
 
 _SKETCH_BITS_PER_SHINGLE = 8
@@ -67,12 +68,12 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_
         others = scratch.stage(texts.select("doc_id").exceptAll(loners.select("doc_id")))
         others = scratch.stage(_sets(join_ids(texts, others, "doc_id", "left_semi"), similarity))
         sets, copies = _merge_copies(others, scratch)
-        members = scratch.stage(_neighbourhoods(sets, similarity))
+        members = scratch.stage(_neighbourhoods(sets, similarity, scratch))
 
         # A cheap first pass connects groups of near copies, so that the full pass needn't compare within them.
-        first = _verify(_first_tiles(members, tile_shingles), sets, similarity)
+        first = _verify(scratch.stage(_first_tiles(members, tile_shingles)), sets, similarity)
         roots = connected_components(first.union(copies), scratch)
-        rest = _verify(_remaining_tiles(members, roots, tile_shingles, scratch), sets, similarity)
+        rest = _verify(scratch.stage(_remaining_tiles(members, roots, tile_shingles, scratch)), sets, similarity)
         roots = connected_components(rest.union(roots), scratch)
 
         sizes = loners.union(others.select("doc_id", "size")).groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
@@ -147,7 +148,7 @@ def _merge_copies(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFra
     return join_ids(sets, firsts.select("set_id"), "set_id", "left_semi"), copies
 
 
-def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _neighbourhoods(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Rows (leader, set_id), such that any two sets that link are listed under a common leader.
 
     Sets that agree in one of their rarest cells form a bucket, and buckets with the same first set are merged.
@@ -168,11 +169,12 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return [np.concatenate(keys).view(np.int64), np.repeat(owners, counts), *np.repeat(spares, counts, axis=0).T]
 
     cells = map_pieces(sets.select("set_id", "shingles"), "cell long, set_id long, band long, spare long", cell_keys)
-    shared = cells.join(cells.groupBy("cell").count().where("count > 1").hint("shuffle_hash"), "cell")
+    shared = join_skewed(cells, cells.groupBy("cell").count().where("count > 1").hint("shuffle_hash"), ["cell"])
     commonest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("count"), "cell")
     rarest = shared.withColumn("rank", F.row_number().over(commonest_first)).where("rank > spare")
+    rarest = scratch.stage(rarest.select("cell", "set_id"))
     leaders = rarest.groupBy("cell").agg(F.min("set_id").alias("leader"), F.count("*").alias("sets")).where("sets > 1")
-    members = rarest.join(leaders, "cell").select("leader", "set_id").distinct()
+    members = join_skewed(rarest, leaders, ["cell"]).select("leader", "set_id").distinct()
     return members.join(sets.selectExpr("set_id", "doc_id", f"greatest(size, {_LEAST_WEIGHT}) AS weight"), "set_id")
 
 
@@ -180,10 +182,10 @@ def _first_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Put each set in its largest neighbourhood alone. A large one is dealt out twice, so that its tiles overlap."""
     totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
     home = F.max(F.struct("total", "leader")).alias("home")
-    largest = members.join(totals, "leader").groupBy("set_id", "doc_id").agg(home)
+    largest = join_skewed(members, totals, ["leader"]).groupBy("set_id", "doc_id").agg(home)
     blocks = f"ceil(home.total / {tile_shingles})"
     return largest.selectExpr("*", f"explode(sequence(1, least({blocks}, 2))) AS deal").selectExpr(
-        f"concat_ws('/', home.leader, deal, pmod(xxhash64(set_id, deal), {blocks})) AS tile",
+        f"xxhash64(home.leader, deal, pmod(xxhash64(set_id, deal), {blocks})) AS tile",
         "set_id",
         "doc_id AS component",
         "true AS is_left",
@@ -194,10 +196,14 @@ def _first_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
 def _remaining_tiles(members: DataFrame, roots: DataFrame, tile_shingles: int, scratch: Scratch) -> DataFrame:
     """Tiles in which any two neighbours of different components meet.
 
-    A neighbourhood is cut into blocks, those of its largest component last. Two of these never meet.
+    Neighbourhoods whose leaders are linked hold much the same sets, and become one. Each is cut into
+    blocks, those of its largest component last. Two of these never meet.
     """
     labelled = members.join(roots, F.col("doc_id") == F.col("node"), "left")
-    labelled = scratch.stage(labelled.selectExpr("leader", "set_id", "weight", "coalesce(root, doc_id) AS component"))
+    labelled = labelled.selectExpr("leader", "set_id", "weight", "coalesce(root, doc_id) AS component")
+    leaders = labelled.where("set_id = leader").selectExpr("leader", "component AS own")
+    merged = join_skewed(labelled, leaders, ["leader"])
+    labelled = scratch.stage(merged.selectExpr("own AS leader", "set_id", "weight", "component").distinct())
     parts = labelled.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
     core = F.max(F.struct("weight", "component")).alias("core")
     plans = parts.groupBy("leader").agg(core, F.sum("weight").alias("total"))
@@ -210,9 +216,9 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, tile_shingles: int, s
     block = """if(component = core AND core_blocks > 0,
                   outer_blocks + pmod(xxhash64(set_id), core_blocks), pmod(xxhash64(set_id), outer_blocks))"""
     partner = F.expr("explode(sequence(0, outer_blocks + if(block < outer_blocks, core_blocks, 0) - 1))")
-    placed = labelled.join(plans, "leader").withColumn("block", F.expr(block)).withColumn("partner", partner)
+    placed = join_skewed(labelled, plans, ["leader"]).withColumn("block", F.expr(block)).withColumn("partner", partner)
     return placed.selectExpr(
-        "concat_ws('/', leader, least(block, partner), greatest(block, partner)) AS tile",
+        "xxhash64(leader, least(block, partner), greatest(block, partner)) AS tile",
         "set_id",
         "component",
         "block <= partner AS is_left",
@@ -246,7 +252,7 @@ def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
                 others, allowed = others[is_apart], allowed[is_apart]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
-    filled = tiles.join(sets.select("set_id", "shingles"), "set_id").drop("set_id")
+    filled = join_ids(sets.select("set_id", "shingles"), tiles, "set_id").drop("set_id")
     return filled.groupBy("tile").applyInArrow(connect, "node long, root long")
 
 
