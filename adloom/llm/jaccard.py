@@ -60,27 +60,32 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_
     have no shingles and stay alone. Repeated rows give one row, and different texts under one id all
     link for that id. Rows without id are left out, other columns are ignored, and no rows give no rows.
     """
-    if similarity.width < 1 or not 0 < similarity.percent <= 100:
-        raise ValueError("a shingle needs a word, and similarity must be above 0 and at most 100 percent")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     with Scratch(docs.sparkSession) as scratch:
-        loners = scratch.stage(_loners(texts, similarity))
-        others = scratch.stage(texts.select("doc_id").exceptAll(loners.select("doc_id")))
-        others = scratch.stage(_sets(join_ids(texts, others, "doc_id", "left_semi"), similarity))
-        sets, copies = _merge_copies(others, scratch)
-        members = scratch.stage(_neighbourhoods(sets, similarity, scratch))
+        sizes, sets, copies, members = _candidates(docs, similarity, scratch)
 
         # A cheap first pass connects groups of near copies, so that the full pass needn't compare within them.
         first = _verify(scratch.stage(_first_tiles(members, tile_shingles)), sets, similarity)
-        roots = connected_components(first.union(copies), scratch)
+        roots = connected_components(first.drop("jaccard").union(copies), scratch)
         rest = _verify(scratch.stage(_remaining_tiles(members, roots, tile_shingles, scratch)), sets, similarity)
-        roots = connected_components(rest.union(roots), scratch)
+        roots = connected_components(rest.drop("jaccard").union(roots), scratch)
 
-        sizes = loners.union(others.select("doc_id", "size")).groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
         grouped = sizes.join(roots, F.col("doc_id") == F.col("node"), "left")
         return materialise(grouped.selectExpr("doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id"))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = 500_000) -> DataFrame:
+    """The links behind `similar_groups`, under the same rules: doc_id, the smaller `similar_to`, and their `jaccard`.
+
+    Documents with equal sets link only to the first of them, which stands for all in the other links.
+    Different sets that link are all listed, so a group of near copies gives rows by the square of its size.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        _, sets, copies, members = _candidates(docs, similarity, scratch)
+        tiles = scratch.stage(_remaining_tiles(members, copies.distinct(), tile_shingles, scratch))
+        links = _verify(tiles, sets, similarity, every_link=True).union(copies.withColumn("jaccard", F.lit(1.0)))
+        return materialise(links.distinct().toDF("doc_id", "similar_to", "jaccard"))
+
+
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` that have the smallest id of their group in `similar_groups`, or no id."""
     surplus = similar_groups(docs, similarity).where("doc_id != component_id").select("doc_id")
@@ -109,6 +114,19 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [hashes[start:stop][is_new[start:stop]] for start, stop in zip(bounds, bounds[1:])]
 
 
+def _candidates(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, ...]:
+    """Every document's size, the distinct sets that may link, links from their copies, and their neighbourhoods."""
+    if similarity.width < 1 or not 0 < similarity.percent <= 100:
+        raise ValueError("a shingle needs a word, and similarity must be above 0 and at most 100 percent")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    loners = scratch.stage(_loners(texts, similarity))
+    others = scratch.stage(texts.select("doc_id").exceptAll(loners.select("doc_id")))
+    others = scratch.stage(_sets(join_ids(texts, others, "doc_id", "left_semi"), similarity))
+    sizes = loners.union(others.select("doc_id", "size")).groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
+    sets, copies = _merge_copies(others, scratch)
+    return sizes, sets, copies, scratch.stage(_neighbourhoods(sets, similarity, scratch))
+
+
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Documents that can't link, because too many of their shingles occur nowhere else, with their sizes.
 
@@ -226,34 +244,36 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, tile_shingles: int, s
     )
 
 
-def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links (node, root) that connect whatever links within a tile: fewer than the tile has sets."""
-
-    def connect(tile: pa.Table) -> pa.Table:
-        shingles, components = _unpack(tile["shingles"]), tile["component"].to_numpy().copy()
-        sizes = np.array([len(one) for one in shingles])
-        cells = int(sizes.max()) * _SKETCH_BITS_PER_SHINGLE // 64 + 1
-        sketches = np.stack([parity_sketch(one, cells) for one in shingles])
-        waiting, links = tile["is_right"].to_numpy().copy(), []
-        for left in np.flatnonzero(tile["is_left"].to_numpy()):
-            waiting[left] = False
-            others = np.flatnonzero(waiting & (components != components[left]))
-            allowed = similarity.distance(sizes[left], sizes[others])
-            is_close = np.bitwise_count(sketches[others] ^ sketches[left]).sum(axis=1) <= allowed
-            others, allowed = others[is_close], allowed[is_close]
-            while len(others):
-                if len(np.setxor1d(shingles[left], shingles[others[0]], assume_unique=True)) > allowed[0]:
-                    others, allowed = others[1:], allowed[1:]
-                    continue
-                root, node = sorted((components[left], components[others[0]]))
-                links.append((node, root))
-                components[components == node] = root
-                is_apart = components[others] != root
-                others, allowed = others[is_apart], allowed[is_apart]
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
+def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool = False) -> DataFrame:
+    """The links (node, root, jaccard) within tiles. Unless `every_link`, just enough to connect what links."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        schema = pa.schema({"node": pa.int64(), "root": pa.int64(), "jaccard": pa.float64()})
+        return pa.Table.from_struct_array(pa.array(list(_links(tile, similarity, every_link)), pa.struct(schema)))
 
     filled = join_ids(sets.select("set_id", "shingles"), tiles, "set_id").drop("set_id")
-    return filled.groupBy("tile").applyInArrow(connect, "node long, root long")
+    return filled.groupBy("tile").applyInArrow(verify, "node long, root long, jaccard double")
+
+
+def _links(tile: pa.Table, similarity: Similarity, every_link: bool) -> Iterator[tuple[int, int, float]]:
+    shingles, components = _unpack(tile["shingles"]), tile["component"].to_numpy().copy()
+    sizes = np.array([len(one) for one in shingles])
+    cells = int(sizes.max()) * _SKETCH_BITS_PER_SHINGLE // 64 + 1
+    sketches = np.stack([parity_sketch(one, cells) for one in shingles])
+    waiting = tile["is_right"].to_numpy().copy()
+    for left in np.flatnonzero(tile["is_left"].to_numpy()):
+        waiting[left], allowed = False, similarity.distance(sizes[left], sizes)
+        close = np.flatnonzero(waiting & (components != components[left]) & (abs(sizes - sizes[left]) <= allowed))
+        close = close[np.bitwise_count(sketches[close] ^ sketches[left]).sum(axis=1) <= allowed[close]]
+        while len(close):
+            right, close = close[0], close[1:]
+            distance, both = len(np.setxor1d(shingles[left], shingles[right], True)), sizes[left] + sizes[right]
+            if distance <= allowed[right]:
+                root, node = sorted((components[left], components[right]))
+                yield node, root, (both - distance) / (both + distance)
+                if not every_link:
+                    components[components == node] = root
+                    close = close[components[close] != root]
 
 
 def _unpack(packed: pa.Array) -> list[np.ndarray]:
