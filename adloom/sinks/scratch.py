@@ -27,13 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch(Folder):
     """A new folder of one run, inside the shared folder.
 
-    Used in a `with` block it removes itself at the end. Otherwise it stays, for results that the
-    caller has yet to read.
+    Used in a `with` block it removes itself at the end. Otherwise it stays until Spark exits, for
+    results that the caller has yet to read.
     """
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark)}/adloom-{uuid.uuid4().hex}")
         self.spark = spark
+        self._files.mkdirs(self._hadoop_path(self.path))
+        self._files.deleteOnExit(self._hadoop_path(self.path))
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute `rows` once and return them read back, without their lineage.
@@ -55,8 +57,9 @@ class Scratch(Folder):
 
     def __exit__(self, *_) -> None:
         self._files.delete(self._hadoop_path(self.path), True)
+        self._files.cancelDeleteOnExit(self._hadoop_path(self.path))
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Stage `rows` in a scratch folder of their own, which stays."""
+    """Stage `rows` in a scratch folder of their own, which stays until Spark exits."""
     return Scratch(rows.sparkSession).stage(rows)
