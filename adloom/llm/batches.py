@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 PIECE_SIZE = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[slice]:
@@ -36,7 +37,9 @@ def append_columns(rows: DataFrame, source: Column, schema: str, compute: Callab
                 columns = zip(compute(batch[piece]), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        _release_memory()
 
+    _send_small_batches(rows.sparkSession)
     # The mark keeps Spark from running the function a second time for a filter on its result.
     function = F.arrow_udf(run, added).asNondeterministic()
     result = f"result_{uuid.uuid4().hex}"
@@ -53,5 +56,21 @@ def map_pieces(rows: DataFrame, schema: str, compute: Callable[..., Sequence]) -
             for piece in pieces(batch.columns[-1]):
                 columns = zip(compute(*batch[piece].columns), fields, strict=True)
                 yield pa.record_batch([pa.array(values, field.type) for values, field in columns], pa.schema(fields))
+        _release_memory()
 
+    _send_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, result)
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send about one piece at a time, unless the session chose a size.
+
+    By default it sends up to 64 MB, and both sides keep several buffers of that size outside the Java heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, PIECE_SIZE * 9 // 10)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would otherwise keep its peak size while later stages need the room."""
+    pa.default_memory_pool().release_unused()
