@@ -10,13 +10,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.sql import look_up
 from adloom.llm.batches import append_columns
 from adloom.llm.crf import Chains
-from adloom.llm.selection import keep_where
+from adloom.llm.selection import is_drawn, keep_where
 from adloom.llm.words import Words, offsets, plain_words, ranges, scramble
+from adloom.operators.frames import collect_bounded
 
 UNDETERMINED = "und"
 HASHED_FEATURES = 1 << 17
@@ -41,19 +43,18 @@ class LanguageModel(NamedTuple):
 def train(docs: DataFrame, max_examples: int = 4000, seed: int = 0) -> LanguageModel:
     """Fit the model to documents (text, lang) that are each mostly in one language.
 
-    The sample is bounded: `max_examples` documents, shared evenly among the languages, of which each
-    gives one excerpt of `EXCERPT_CHARS` from a random place. Excerpts are spliced into code-switched
-    sequences, whose words carry the language of their origin. Rows without language or letters teach
-    nothing; without any others, the model knows no language.
+    The sample is bounded: up to `max_examples` documents, shared evenly among the languages, of which
+    each gives one excerpt of `EXCERPT_CHARS` from a random place. Excerpts are spliced into code-switched
+    sequences, whose words carry the language of their origin. Copies count once, and rows without
+    language or letters teach nothing; without any others, the model knows no language.
     """
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = collect_bounded(docs.select("lang").dropna().groupBy("lang").count(), "languages")
+    shares = {language: max_examples / len(sizes) / size for language, size in sizes}
+    share = F.expr(look_up("lang", shares) if shares else "0")
     excerpt = f"substr(text, int(pmod(draw, greatest(1, length(text) - {EXCERPT_CHARS}))) + 1, {EXCERPT_CHARS})"
-    drawn = labelled.withColumn("draw", F.xxhash64("text", F.lit(seed))).withColumn("text", F.expr(excerpt))
-    # Spark applies a limit on a rank before the shuffle only up to 1,000, so larger samples are drawn in lots.
-    lots = -(-max_examples // 1000)
-    rank = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(lots))).orderBy("draw"))
-    ranked = drawn.withColumn("rank", rank).where(F.col("rank") <= -(-max_examples // lots))
-    sample = ranked.orderBy("rank", "lang", "draw").limit(max_examples).toArrow()
+    drawn = docs.select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
+    drawn = drawn.where(is_drawn(F.col("draw"), share)).withColumn("text", F.expr(excerpt)).distinct()
+    sample = drawn.where(F.col("text").rlike(r"\p{L}")).orderBy("draw", "lang").limit(max_examples).toArrow()
     return fit(sample["text"].combine_chunks(), sample["lang"].to_pylist(), seed)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adloom.llm.batches import append_columns
 from adloom.llm.licence_notices import GRANTS, LOOKALIKES, NOTICES, UNKNOWN_NOTICES
+from adloom.llm.selection import is_drawn
 from adloom.llm.words import Words, find, numbered, offsets, plain_words
 
 ORDINARY, UNKNOWN = "none", "unknown"
@@ -62,13 +63,14 @@ def train(
 ) -> LicenceModel:
     """Fit the classifier to variations of each family's `notices`, against ordinary paragraphs of `docs`.
 
-    The sample is bounded: one paragraph, of up to `EXAMPLE_CHARS`, from each of `max_examples` documents.
+    The sample is bounded: one paragraph, cut to `EXAMPLE_CHARS`, from up to `max_examples` documents.
     Some of those are licence lines themselves, so a first fit without them decides which are ordinary.
     A fifth of the examples is held out to calibrate the probabilities. Null texts and no rows are fine.
     """
     drawn = docs.where("text IS NOT NULL").selectExpr(f"xxhash64(text, {seed}) AS draw", r"split(text, '\n') AS lines")
+    drawn = drawn.where(is_drawn(F.col("draw"), max_examples / max(docs.count(), 1)))
     drawn = drawn.selectExpr("draw", f"left(lines[int(pmod(draw, size(lines)))], {EXAMPLE_CHARS}) AS line")
-    sample = [row["line"] for row in drawn.orderBy("draw").limit(max_examples).collect()]
+    sample = [row["line"] for row in drawn.distinct().orderBy("draw").limit(max_examples).collect()]
 
     classes, random = [ORDINARY, UNKNOWN, *notices], np.random.default_rng(seed)
     wordings = {family: _wordings(texts) for family, texts in {UNKNOWN: UNKNOWN_NOTICES, **notices}.items()}

@@ -15,8 +15,15 @@ def join_ids(rows: DataFrame, ids: DataFrame, key: str, how: str = "inner") -> D
 
 
 def sample_ids(rows: DataFrame, key: str, at_most: int) -> DataFrame:
-    """A repeatable random choice of `at_most` narrow rows, marked for broadcast."""
-    return F.broadcast(rows.orderBy(F.xxhash64(key), *rows.columns).limit(at_most))
+    """All of the narrow rows, or a repeatable random choice of `at_most` of them, marked for broadcast."""
+    if (count := rows.count()) > at_most:
+        rows = rows.where(is_drawn(F.xxhash64(key), at_most / count)).orderBy(*rows.columns).limit(at_most)
+    return F.broadcast(rows)
+
+
+def is_drawn(draw: Column, share: Column | float) -> Column:
+    """Whether a hash falls in a sample of that share. A limit alone would send its rows from every task to one."""
+    return F.pmod(draw, F.lit(2**48)) < share * 2**48
 
 
 def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
