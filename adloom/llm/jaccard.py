@@ -26,6 +26,8 @@ from adloom.sinks.scratch import Scratch, materialise
 _SKETCH_BITS_PER_SHINGLE = 8
 # Tiny sets count as this large, which bounds the number of sets in a tile as well as their bytes.
 _LEAST_WEIGHT = 500
+# The first pass only has to connect, which tiles so many times smaller do just as well, and on more tasks.
+_FIRST_PASS_SPLIT = 8
 
 
 class Similarity(NamedTuple):
@@ -158,12 +160,12 @@ def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _merge_copies(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """One of each run of equal sets, and links from the documents of the others to it."""
+    """One of each group of equal sets, and links from the documents of the others to it."""
     filled = sets.where("size > 0").select("digest", "doc_id", "set_id")
     firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("root"), F.min("set_id").alias("set_id"))
     firsts = scratch.stage(firsts)
     copies = filled.join(firsts, "digest").where("doc_id > root").selectExpr("doc_id AS node", "root")
-    return join_ids(sets, firsts.select("set_id"), "set_id", "left_semi"), copies
+    return join_ids(sets, firsts.select("set_id"), "set_id", "left_semi"), scratch.stage(copies)
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -201,7 +203,7 @@ def _first_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
     home = F.max(F.struct("total", "leader")).alias("home")
     largest = join_skewed(members, totals, ["leader"]).groupBy("set_id", "doc_id").agg(home)
-    blocks = f"ceil(home.total / {tile_shingles})"
+    blocks = f"ceil({_FIRST_PASS_SPLIT} * home.total / {tile_shingles})"
     return largest.selectExpr("*", f"explode(sequence(1, least({blocks}, 2))) AS deal").selectExpr(
         f"xxhash64(home.leader, deal, pmod(xxhash64(set_id, deal), {blocks})) AS tile",
         "set_id",
