@@ -5,8 +5,24 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.llm.selection import join_ids
 from adloom.sinks.scratch import materialise
 
+_JOINT_OUTLINE = """struct(
+    min(first_part) AS first_part, min(fork) AS fork,
+    max(has_chosen) AS has_chosen, max(chosen_answer) AS chosen_answer,
+    max(has_rejected) AS has_rejected, max(rejected_answer) AS rejected_answer)"""
+_STATUS = """CASE
+    WHEN NOT (has_chosen AND has_rejected) THEN 'unpaired'
+    WHEN fork IS NULL THEN 'identical'
+    WHEN (chosen_answer >= fork AND rejected_answer >= fork) IS NOT TRUE THEN 'no_answer'
+    WHEN fork.part = first_part AND fork.place = 1 THEN 'no_prompt'
+    ELSE 'ok' END"""
+_PROMPT_TURNS = """CASE
+    WHEN fork IS NULL OR part < fork.part THEN size(chosen)
+    WHEN part = fork.part THEN fork.place - 1
+    ELSE 0 END"""
+
 
 class ChatTemplate(NamedTuple):
     """A turn is written as `before_role`, its role, `after_role`, its text and `end`. The default is ChatML."""
@@ -43,30 +59,14 @@ def format_preferences(
         F.sort_array(F.collect_set(F.when(F.col("is_chosen"), turn))).alias("chosen"),
         F.sort_array(F.collect_set(F.when(~F.col("is_chosen"), turn))).alias("rejected"),
     )
-    agreements = "zip_with(chosen, rejected, (c, r) -> c.role <=> r.role AND c.text <=> r.text)"
-    parts = materialise(parts.withColumn("first_difference", F.expr(f"int(array_position({agreements}, false))")))
-
-    def last_answer(side: str) -> Column:
-        places = F.transform(side, lambda turn, place: F.when(turn["role"] == template.trained_role, place + 1))
-        place = F.array_max(places)
-        return F.max(F.when(place.isNotNull(), F.struct("part", place.alias("place")))).alias(f"{side}_answer")
-
-    pairs = parts.groupBy("conv_id").agg(
-        F.expr("min(if(first_difference > 0, named_struct('part', part, 'place', first_difference), NULL)) AS fork"),
-        F.expr("bool_and(size(chosen) = 0) OR bool_and(size(rejected) = 0) AS unpaired"),
-        F.min("part").alias("first_part"),
-        last_answer("chosen"),
-        last_answer("rejected"),
-    )
-    status = """CASE WHEN unpaired THEN 'unpaired'
-                     WHEN fork IS NULL THEN 'identical'
-                     WHEN (chosen_answer >= fork AND rejected_answer >= fork) IS NOT TRUE THEN 'no_answer'
-                     WHEN fork.part = first_part AND fork.place = 1 THEN 'no_prompt'
-                     ELSE 'ok' END AS status"""
-    shared = """CASE WHEN fork IS NULL OR part < fork.part THEN size(chosen)
-                     WHEN part = fork.part THEN fork.place - 1 ELSE 0 END"""
-    split = parts.join(pairs.selectExpr("conv_id", "fork", status), "conv_id")
-    split = split.withColumn("prompt_turns", F.expr(shared))
+    parts = materialise(parts.withColumn("own", _outline(template)))
+
+    # Only the few conversations of several parts need to hear from their other rows.
+    outlines = parts.select("conv_id", "own.*").groupBy("conv_id")
+    several = outlines.agg(F.count("*").alias("parts"), F.expr(_JOINT_OUTLINE).alias("joint"))
+    parts = join_ids(parts, materialise(several.where("parts > 1").drop("parts")), "conv_id", "left")
+    split = parts.withColumn("outline", F.coalesce("joint", "own")).select("*", "outline.*")
+    split = split.withColumns({"prompt_turns": F.expr(_PROMPT_TURNS), "status": F.expr(_STATUS)})
     completions = {side: F.expr(f"slice({side}, prompt_turns + 1, size({side}))") for side in ("chosen", "rejected")}
     return split.select(
         "conv_id",
@@ -89,6 +89,20 @@ def _turns(conversations: DataFrame, is_chosen: bool) -> DataFrame:
     )
 
 
+def _outline(template: ChatTemplate) -> Column:
+    """Where a part's sides first differ, and where each has its last turn to train on, as part and place from 1."""
+
+    def at(place: Column) -> Column:
+        return F.when(place > 0, F.struct("part", place.cast("int").alias("place")))
+
+    agreements = F.expr("zip_with(chosen, rejected, (c, r) -> c.role <=> r.role AND c.text <=> r.text)")
+    fields = [F.col("part").alias("first_part"), at(F.array_position(agreements, False)).alias("fork")]
+    for side in ("chosen", "rejected"):
+        answers = F.transform(side, lambda turn, place: F.when(turn["role"] == template.trained_role, place + 1))
+        fields += [(F.size(side) > 0).alias(f"has_{side}"), at(F.array_max(answers)).alias(f"{side}_answer")]
+    return F.struct(*fields)
+
+
 def _opening(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
 
