@@ -6,6 +6,7 @@ See Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Component
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.operators.keys import join_skewed
 from adloom.sinks.scratch import Scratch
 
 
@@ -18,9 +19,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     links = scratch.stage(links.distinct())
     while not _are_stars(links):
         both_ways = links.union(links.select("root", "node"))
-        large = links.join(_least_neighbours(both_ways).withColumnRenamed("node", "root"), "root")
+        large = join_skewed(links, _least_neighbours(both_ways).withColumnRenamed("node", "root"), ["root"])
         large = large.selectExpr("node", "least AS root")
-        small = large.join(_least_neighbours(large), "node")
+        small = join_skewed(large, _least_neighbours(large), ["node"])
         links = scratch.stage(small.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct())
     return links
 
