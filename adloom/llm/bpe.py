@@ -1,128 +1,19 @@
-"""Byte-level BPE through an automaton that accepts exactly the token sequences that the merges can produce.
-
-The construction follows Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (2024).
-"""
+"""Byte-level BPE: texts are split into words, and each word's tokens are its one path through an automaton."""
 
 import hashlib
 import json
-from array import array
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
-from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import append_columns
+from adloom.llm.bpe_automaton import Automaton, Walker, compile_merges
+from adloom.llm.bpe_words import split_words
 from adloom.llm.words import offsets
 
-# How byte-level tokenizers split text into words before merging.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_BYTES = 48 << 20
-_CACHE_ENTRY_BYTES = 150
-
-
-class Automaton(NamedTuple):
-    """A deterministic automaton over tokens, in which every state accepts.
-
-    All arcs of a token lead to one state, so a state is named by the token just read, and the start by
-    `START`. Most arcs exist; the table lists the missing ones, as ranges of the tokens' `columns`.
-    """
-
-    labels: list[bytes]
-    columns: array
-    rows: array
-    gaps: array
-    arcs: dict[bytes, int]
-    special: dict[str, int]
-
-    START = -1
-
-    def has_arc(self, state: int, token: int) -> bool:
-        """Whether `token` may be read in `state`."""
-        return not bisect_right(self.gaps, self.columns[token], self.rows[state + 1], self.rows[state + 2]) & 1
-
-    def path(self, word: bytes) -> list[int]:
-        """The only path whose labels spell `word`.
-
-        Longer labels are tried first. Only one path can spell a given beginning of the word, so no
-        position is reached twice, and the time is linear in the word's length.
-        """
-        arcs, has_arc, size = self.arcs, self.has_arc, len(word)
-        path, position, end = [self.START], 0, None
-        while position < size:
-            if end is None:
-                end = position + 1
-                while end < size and word[position : end + 1] in arcs:
-                    end += 1
-            token = arcs[word[position:end]]
-            if token >= 0 and has_arc(path[-1], token):
-                path.append(token)
-                position, end = end, None
-                continue
-            end -= 1
-            while end == position:
-                position, end = position - len(self.labels[path.pop()]), position - 1
-        return path[1:]
-
-
-def compile_merges(labels: list[bytes], merges: Sequence[tuple[int, int, int]], special: dict[str, int]) -> Automaton:
-    """Build the automaton from merges (left, right, merged), given in order of priority.
-
-    It starts as one state with a loop for every byte. The gadget of a merge adds an arc `merged` beside
-    every path `left right`, and redirects the arcs of `left` to a copy of their state that lacks `right`.
-    """
-    columns, widths = _arrange(len(labels), merges)
-    single_bytes = {token for token, label in enumerate(labels) if len(label) == 1} - set(special.values())
-    gaps_after = {token: array("i") for token in single_bytes}
-    if len(gaps_after) != 256:
-        raise ValueError("the vocabulary needs one token for each byte")
-    for (left, right, merged), width in zip(merges, widths):
-        if left in gaps_after and right in gaps_after and not bisect_right(gaps_after[left], columns[right]) & 1:
-            gaps_after[merged] = gaps_after[right]
-            gaps_after[left] = _with_gap(gaps_after[left], columns[right], columns[right] + width)
-
-    states = [array("i"), *(gaps_after.get(token, array("i")) for token in range(len(labels)))]
-    # A beginning of a label that is no label itself is listed as -1, so that a search knows to read on.
-    arcs = {labels[token][:size]: -1 for token in gaps_after for size in range(1, len(labels[token]))}
-    arcs.update((labels[token], token) for token in gaps_after)
-    rows = array("i", accumulate(map(len, states), initial=0))
-    return Automaton(labels, columns, rows, array("i", b"".join(states)), arcs, special)
-
-
-def _arrange(size: int, merges: Sequence[tuple[int, int, int]]) -> tuple[array, list[int]]:
-    """Order the table's columns so that each gadget removes a single range. Also give that range's width.
-
-    A state without the arc `right` never gains an arc that a later merge builds with `right` at its
-    start. So each token is followed by the tokens built upon it, the latest first. Where a token merges
-    with itself the range includes the result, because of three equal tokens the first two merge.
-    """
-    family, places, widths = [1] * size, {}, []
-    for left, right, merged in reversed(merges):
-        if merged in places or left in places or right in places:
-            raise ValueError("every merge must make a new token out of earlier ones")
-        places[merged] = family[left]
-        family[left] += family[merged]
-        widths.append(family[right])
-    columns, free = array("i", [0] * size), 0
-    for token in range(size):
-        if token not in places:
-            columns[token], free = free, free + family[token]
-    for left, _, merged in merges:
-        columns[merged] = columns[left] + places[merged]
-    return columns, widths[::-1]
-
-
-def _with_gap(gaps: array, start: int, stop: int) -> array:
-    """Unite a range with sorted, disjoint ranges, which are held as alternating starts and stops."""
-    low, high = bisect_left(gaps, start), bisect_right(gaps, stop)
-    return gaps[:low] + array("i", [start][low & 1 :] + [stop][high & 1 :]) + gaps[high:]
-
 
 def load_automaton(path: str) -> Automaton:
     """Compile a byte-level BPE file of the `tokenizers` library. Executors don't need the file.
@@ -151,38 +42,19 @@ def load_automaton(path: str) -> Automaton:
     return compile_merges([labels.get(number, b"") for number in range(max(labels) + 1)], merges, special)
 
 
-class Encoder(dict):
-    """Encodes texts within a task. As a mapping it holds the packed tokens of up to `CACHE_BYTES` of stretches."""
+class Encoder:
+    """Encodes texts within a task. Each distinct word of a batch walks the automaton once."""
 
     def __init__(self, automaton: Automaton):
-        if any(" " in text for text in automaton.special):
-            raise ValueError("a special token must not hold a space")
-        super().__init__()
-        self.automaton, self.used, self.split = automaton, 0, regex.compile(WORD_PATTERN).findall
-        special = "|".join(map(regex.escape, sorted(automaton.special, key=len, reverse=True))) or "(?!)"
-        self.cut_at_special = regex.compile(f"({special})").split
+        self.special, self.walker = automaton.special, Walker(automaton)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The tokens of each text."""
-        stretches, firsts = _stretches(texts)
-        packed = pa.array([self[stretch] for stretch in stretches.dictionary.to_numpy(False)], pa.binary())
-        joined = pc.binary_join(pa.ListArray.from_arrays(firsts, packed.take(stretches.indices)), b"").to_pylist()
-        tokens = np.frombuffer(b"".join(joined), np.int32)
-        return pa.ListArray.from_arrays(offsets([len(row) // tokens.itemsize for row in joined]), tokens)
-
-    def __missing__(self, text: str) -> bytes:
-        if text in self.automaton.special:
-            packed = array("i", [self.automaton.special[text]]).tobytes()
-        elif len(parts := self.cut_at_special(text)) > 1 or len(parts := self.split(text)) > 1:
-            packed = b"".join([self[part] for part in parts])
-        else:
-            packed = array("i", self.automaton.path(text.encode())).tobytes()
-        if self.used > CACHE_BYTES:
-            self.clear()
-            self.used = 0
-        self[text] = packed
-        self.used += len(text) + len(packed) + _CACHE_ENTRY_BYTES
-        return packed
+        words, firsts = split_words(texts, self.special)
+        words = pc.dictionary_encode(words)
+        tokens, bounds = self.walker.paths(words.dictionary)
+        per_word = pa.ListArray.from_arrays(bounds, tokens).take(words.indices)
+        return pa.ListArray.from_arrays(per_word.offsets.take(firsts), per_word.values)
 
 
 class Decoder:
@@ -200,22 +72,6 @@ class Decoder:
         return [text.decode(errors="replace") for text in pc.binary_join(grouped, b"").to_pylist()]
 
 
-def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space that touches a visible ASCII character, as no word spans that place.
-
-    Most stretches recur, so far less text meets the slow `WORD_PATTERN`. Also returns where each text starts.
-    """
-    parts = texts.fill_null("").cast(pa.binary()).to_pylist()
-    data, starts = np.frombuffer(b"".join(parts), np.uint8), offsets([len(part) for part in parts])
-    visible = (data > ord(" ")) & (data <= ord("~"))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-    is_cut[starts] = True
-    cuts = np.flatnonzero(is_cut)
-    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pc.dictionary_encode(stretches), np.searchsorted(cuts, starts)
-
-
 def encode(docs: DataFrame, automaton: Automaton, column: str = "text") -> DataFrame:
     """Add `token_ids` for the whole text in `column`, without truncation, padding or added tokens.
 

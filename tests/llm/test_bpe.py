@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import struct
+import sys
 from itertools import pairwise, product
 
 import pyarrow as pa
@@ -9,9 +10,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from adloom.llm import bpe, queries
+from adloom.llm.bpe_automaton import LONGEST_IN_STEP, Walker, compile_merges
+from adloom.llm.bpe_words import split_words
 from tests.llm.support import ODD_TEXTS, frame, in_order
 
 FRAGMENTS = [*" \n\t\r\x1c\x85 　aaeéß漢😀1²'s.!", "  ", "'ll", " the", "ing", "<|endoftext|>", "<|endof"]
+FRAGMENTS += [*"'''rvlmdtS\0", "text|>"]
 
 
 @pytest.fixture(scope="module")
@@ -36,10 +40,12 @@ def test_the_automaton_accepts_just_what_the_merges_produce(seed):
             tokens.append(len(labels))
             labels.append(labels[left] + labels[right])
 
-    automaton = bpe.compile_merges(labels, merges, {})
+    automaton = compile_merges(labels, merges, {})
 
-    for word in (bytes(word) for size in range(9) for word in product(b"ab", repeat=size)):
-        assert automaton.path(word) == merged_in_turn(list(word), merges)
+    words = [bytes(word) for size in range(9) for word in product(b"ab", repeat=size)]
+    together, bounds = Walker(automaton).paths(pa.array(words))
+    for word, (start, stop) in zip(words, pairwise(bounds), strict=True):
+        assert automaton.path(word) == together[start:stop].tolist() == merged_in_turn(list(word), merges)
     for pair in product([token for token in tokens if automaton.arcs.get(labels[token]) == token], repeat=2):
         spelled = [byte for token in pair for byte in labels[token]]
         assert automaton.has_arc(*pair) == (merged_in_turn(spelled, merges) == list(pair))
@@ -55,6 +61,29 @@ def test_random_texts_encode_like_the_library_and_come_back(automaton, library):
     assert bpe.Decoder(automaton).decode(lists) == texts
 
 
+def test_every_code_point_splits_like_the_library(library):
+    # The planes in between and above hold nothing but unassigned and private characters.
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), sys.maxunicode]
+    texts = ["".join(f"a{c}1{c}!{c}" for c in map(chr, points[start::500])) for start in range(500)]
+
+    words, _ = split_words(pa.array(texts), ())
+
+    spans = ((text, span) for text in texts for _, span in library.pre_tokenizer.pre_tokenize_str(text))
+    assert words.equals(pa.array([text[start:stop].encode() for text, (start, stop) in spans], words.type))
+
+
+def test_words_around_the_length_that_walks_alone(automaton, library):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("thein", k=LONGEST_IN_STEP + more)) for more in (-1, 0, 1, 1000)]
+
+    assert bpe.Encoder(automaton).encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["", None]])
+def test_a_batch_without_words(automaton, texts):
+    assert bpe.Encoder(automaton).encode(pa.array(texts, pa.string())).to_pylist() == [[] for _ in texts]
+
+
 def test_odd_texts_encode_like_the_library_and_come_back(documents, automaton, library):
     rows = in_order(bpe.decode(bpe.encode(documents(ODD_TEXTS), automaton), automaton))
 
