@@ -65,7 +65,24 @@ def format_preferences(
     outlines = parts.select("conv_id", "own.*").groupBy("conv_id")
     several = outlines.agg(F.count("*").alias("parts"), F.expr(_JOINT_OUTLINE).alias("joint"))
     parts = join_ids(parts, materialise(several.where("parts > 1").drop("parts")), "conv_id", "left")
-    split = parts.withColumn("outline", F.coalesce("joint", "own")).select("*", "outline.*")
+    return _split(parts.withColumn("outline", F.coalesce("joint", "own")), template)
+
+
+def format_turn_lists(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Like `format_preferences`, for rows (conv_id, chosen, rejected) that hold both lists of turns (role, text).
+
+    Each row is formatted where it is read, so nothing is shuffled and there is no `part`. A null list has
+    no turns, and a null turn has neither role nor text. Repeated rows and rows without id stay.
+    """
+    turn = "struct(coalesce(turn.role, 'unknown') AS role, coalesce(turn.text, '') AS text)"
+    sides = (f"transform(coalesce({side}, array()), turn -> {turn}) AS {side}" for side in ("chosen", "rejected"))
+    whole = pairs.selectExpr("conv_id", "0 AS part", *sides)
+    return _split(whole.withColumn("outline", _outline(template)), template).drop("part")
+
+
+def _split(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Cut the turns of each part at the fork in its `outline`, and render prompt and completions."""
+    split = parts.select("*", "outline.*")
     split = split.withColumns({"prompt_turns": F.expr(_PROMPT_TURNS), "status": F.expr(_STATUS)})
     completions = {side: F.expr(f"slice({side}, prompt_turns + 1, size({side}))") for side in ("chosen", "rejected")}
     return split.select(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from adloom.llm.preferences import ChatTemplate, format_preferences
+from adloom.llm.preferences import ChatTemplate, format_preferences, format_turn_lists
 from tests.llm.support import frame, in_order
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -74,5 +74,23 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert row == (1, 0, 3, "<unknown>;<u>a;<u>b;", "<a>;", "<a>no;", [(3, 4)], [(3, 6)], "ok")
 
 
+def test_lists_of_turns_are_formatted_without_a_shuffle(spark, capsys):
+    pair = 1, [("u", "x"), ("a", "y")], [("u", "x"), ("a", "no")]
+    rows = [pair, pair, (2, [None, ("a", None)], [(None, ""), ("a", "z")]), (None, [("u", "x")], None)]
+    said = "array<struct<role: string, text: string>>"
+    pairs = frame(spark, rows, f"conv_id long, chosen {said}, rejected {said}").withColumn("turn", F.lit(9))
+
+    formatted = format_turn_lists(pairs, SHORT)
+    formatted.explain()
+
+    assert in_order(formatted, "conv_id") == [
+        *[(1, 1, "<u>x;", "<a>y;", "<a>no;", [(3, 5)], [(3, 6)], "ok")] * 2,
+        (2, 1, "<unknown>;", "<a>;", "<a>z;", [(3, 4)], [(3, 5)], "ok"),
+        (None, 0, "", "<u>x;", "", [], [], "unpaired"),
+    ]
+    assert "Exchange" not in capsys.readouterr().out
+    assert format_turn_lists(pairs.limit(0)).collect() == []
+
+
 def test_no_turns(spark):
     assert format_preferences(turns(spark), turns(spark)).collect() == []
