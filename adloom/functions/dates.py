@@ -74,6 +74,11 @@ def week_of(day: str) -> str:
     return f"trunc({day}, 'week')"
 
 
+def epoch_second(moment: str) -> str:
+    """Whole seconds from 1970 to a timestamp without zone."""
+    return f"(({moment} - {midnight(date(1970, 1, 1))}) DIV INTERVAL 1 SECOND)"
+
+
 def epoch_minute(moment: str) -> str:
     """Whole minutes from 1970 to a timestamp without zone."""
     return f"(({moment} - {midnight(date(1970, 1, 1))}) DIV INTERVAL 1 MINUTE)"

@@ -1,8 +1,9 @@
 """Looking along each key's timeline, however many rows one key has.
 
 A window partitioned by user alone would sort a robot's whole history in one task. These operators
-cut every timeline into slices of fixed length. Rows are only ever sorted within their slice; between
-slices just a summary or the two outer rows of each are carried, and the calendar bounds those.
+cut every timeline into seconds, and group those into hours. Rows are only ever sorted within their
+second. An hour sees just a summary or the two outer rows of each of its seconds, and a key those of
+each of its hours, so a burst is spread as well as a long history.
 """
 
 from collections.abc import Sequence
@@ -10,53 +11,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import epoch_minute
+from adloom.functions.dates import epoch_second
 from adloom.operators.frames import aggregate, union_by_name, with_columns
 
-# Suits timelines of months, which it cuts into a few thousand slices. Shorter ones need shorter slices.
-SLICE_MINUTES = 60
+_SLICES = ("_hour", "_second")
 
 
-def as_of_join(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, slice_minutes: int = SLICE_MINUTES
-) -> DataFrame:
+def as_of_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each probe the greatest value of every mark column among its key's strictly earlier marks.
 
     `marks` has the keys, the time and the mark columns. A mark that is a struct starting with the
     time yields the latest one, with ties going to its next field. Null marks are skipped.
     """
     values = [name for name in marks.columns if name not in (*keys, time)]
-    timeline = _sliced(union_by_name([with_columns(probes, _is_probe="true"), marks]), time, slice_minutes)
-
-    slices = aggregate(timeline, [*keys, "_slice"], **{name: f"max({name})" for name in ("_is_probe", *values)})
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.withColumns({name: F.max(name).over(earlier_slices) for name in values})
-
-    # Carried rows have no time and so sort first; at equal times a probe comes before the marks.
-    own_slice = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(time), F.desc_nulls_last("_is_probe"))
-    so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        union_by_name([timeline, carried.where("_is_probe").drop("_is_probe")])
-        .withColumns({name: F.max(name).over(so_far) for name in values})
-        .where("_is_probe")
-        .select(*probes.columns, *values)
-    )
-
-
-def with_neighbours(
-    steps: DataFrame, keys: Sequence[str], time: str, tie_break: str, state: str, slice_minutes: int = SLICE_MINUTES
-) -> DataFrame:
+
+    def look_back(rows: DataFrame, slices: Sequence[str], order: str) -> DataFrame:
+        if slices:
+            summaries = aggregate(rows, [*keys, *slices], **{name: f"max({name})" for name in ("_is_probe", *values)})
+            rows = union_by_name([rows, look_back(summaries, slices[:-1], slices[-1]).drop("_is_probe")])
+        # What is carried into a slice has no time and so sorts first; at equal times a probe precedes the marks.
+        in_order = Window.partitionBy(*keys, *slices).orderBy(F.asc_nulls_first(order), F.desc_nulls_last("_is_probe"))
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: F.max(name).over(earlier) for name in values}).where("_is_probe")
+
+    timeline = _sliced(union_by_name([with_columns(probes, _is_probe="true"), marks]), time)
+    return look_back(timeline, _SLICES, time).select(*probes.columns, *values)
+
+
+def with_neighbours(steps: DataFrame, keys: Sequence[str], time: str, tie_break: str, state: str) -> DataFrame:
     """Add the `previous` and the `following` step's state, null at the ends of a key's timeline.
 
     `state` itself must never be null.
     """
-    in_order = Window.partitionBy(*keys, "_slice").orderBy(time, tie_break)
+    in_order = Window.partitionBy(*keys, *_SLICES).orderBy(time, tie_break)
     neighbours = {"previous": F.lag(state).over(in_order), "following": F.lead(state).over(in_order)}
-    linked = _sliced(steps, time, slice_minutes).withColumns(neighbours)
-    # The rows that still lack a neighbour meet per key; the others stay apart in their slices.
-    linked = with_columns(linked, _slice="if(previous IS NULL OR following IS NULL, NULL, _slice)")
-    return linked.withColumns({name: F.coalesce(name, value) for name, value in neighbours.items()}).drop("_slice")
+    linked = _sliced(steps, time).withColumns(neighbours)
+    for finest in reversed(_SLICES):
+        # The rows that still lack a neighbour meet in the next wider slice; the others stay apart.
+        linked = with_columns(linked, **{finest: f"if(previous IS NULL OR following IS NULL, NULL, {finest})"})
+        linked = linked.withColumns({name: F.coalesce(name, value) for name, value in neighbours.items()})
+    return linked.drop(*_SLICES)
 
 
-def _sliced(rows: DataFrame, time: str, minutes: int) -> DataFrame:
-    return with_columns(rows, _slice=f"{epoch_minute(time)} DIV {minutes:d}")
+def _sliced(rows: DataFrame, time: str) -> DataFrame:
+    return with_columns(rows, _hour=f"{epoch_second(time)} DIV 3600", _second=epoch_second(time))

@@ -7,7 +7,7 @@ from adloom.functions.dates import DateRange, day_of
 from adloom.functions.sql import first_that_applies
 from adloom.operators.frames import aggregate, stack, with_columns
 from adloom.operators.keys import join_skewed, present_in
-from adloom.operators.timelines import SLICE_MINUTES, as_of_join, with_neighbours
+from adloom.operators.timelines import as_of_join, with_neighbours
 
 LOOKBACK_HOURS = 24
 PERSON = ("account_id", "user_id")
@@ -27,7 +27,7 @@ def conversions_among(events: DataFrame) -> DataFrame:
     )
 
 
-def credit_conversions(conversions: DataFrame, events: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
+def credit_conversions(conversions: DataFrame, events: DataFrame) -> DataFrame:
     """Each of the conversions once, with its `attribution` and the touch among the events that wins it.
 
     Touches of people who don't convert are dropped first; the rest meet the conversions in an as-of
@@ -45,7 +45,7 @@ def credit_conversions(conversions: DataFrame, events: DataFrame, slice_minutes:
     def if_recent(mark: str) -> str:
         return f"if(event_time - {mark}.event_time <= INTERVAL {LOOKBACK_HOURS} HOURS, {mark}, NULL)"
 
-    latest = as_of_join(conversions.distinct(), marks, PERSON, "event_time", slice_minutes)
+    latest = as_of_join(conversions.distinct(), marks, PERSON, "event_time")
     kind = first_that_applies({"1d_click": "click IS NOT NULL", "1d_view": "view IS NOT NULL"}, otherwise="none")
     winner = [f"coalesce(click, view).{name} AS {name}" for name in ("touch_id", "campaign_id", "ad_group_id")]
     credited = with_columns(latest, click=if_recent("click"), view=if_recent("view"))

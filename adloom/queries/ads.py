@@ -4,7 +4,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.dates import epoch_minute
+from adloom.functions.dates import epoch_second
 from adloom.jobs import ads_unload
 from adloom.operators.frames import aggregate, union_by_name
 from adloom.plans import ads, ads_checks, ads_tokens
@@ -91,7 +91,7 @@ def ads_token_audit(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_
 def ads_stream_unload(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Stream the pages into the three tables across restarts, and show what each holds per day."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
-    arrival = f"{epoch_minute('fetched_at')} * 60 + second(fetched_at)"
+    arrival = epoch_second("fetched_at")
     replay(landing["ads_pages"], arrival, lambda pages: unload_pages(pages, landing["ad_accounts"], warehouse, run_day))
     return aggregate(
         _loaded_rows(warehouse),

@@ -21,9 +21,6 @@ CREDITS_SCHEMA = """conversion_id BIGINT, account_id BIGINT, user_id BIGINT, eve
     action_type STRING, action_value DOUBLE, attribution STRING, touch_id BIGINT, campaign_id BIGINT,
     ad_group_id BIGINT, date DATE, shard BIGINT"""
 
-# A batch looks at a few days only, so a robot's timeline must be cut finer than that of the whole log.
-SLICE_MINUTES = 5
-
 
 def keep_attribution(events: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
     """Store each conversion's last-touch credit once, and correct it when a better touch arrives later.
@@ -50,7 +47,7 @@ def keep_attribution(events: DataFrame, warehouse: Warehouse, buckets: int = DEF
 
         placed = sharded(with_calendar(conversions))
         earlier_touches = stored_days(warehouse, TOUCHES_TABLE, and_day(placed, -1), touches.schema)
-        credited = credit_conversions(conversions, touches.unionByName(earlier_touches), SLICE_MINUTES)
+        credited = credit_conversions(conversions, touches.unionByName(earlier_touches))
         stored_credits = warehouse.read(CREDITS_TABLE, partition_values(placed, SHARD), CREDITS_SCHEMA)
         unchanged = stored_credits.join(conversions, "conversion_id", "left_anti")
         credits = unchanged.unionByName(sharded(with_calendar(credited)).drop("week"))

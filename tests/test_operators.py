@@ -152,9 +152,9 @@ def test_subtree_totals_count_each_node_once_even_in_loops(spark, parents):
 
 
 def timeline(seed: int, size: int) -> list[tuple[int, int, datetime]]:
-    """Rows of id, user and time, with many equal times and many at the edge of an hour."""
+    """Rows of id, user and time, with many equal times and many at the edge of a second or an hour."""
     pick = random.Random(seed).choice
-    seconds = [3600 * hour + offset for hour in (0, 1, 2, 30) for offset in (0, 1, 1800, 3599)]
+    seconds = [3600 * hour + offset for hour in (0, 1, 2, 30) for offset in (0, 0.5, 1, 1800, 3599, 3599.9)]
     return [(number, pick(range(12)), datetime(2024, 1, 1) + timedelta(0, pick(seconds))) for number in range(size)]
 
 
@@ -182,3 +182,17 @@ def test_neighbours_match_sorting_each_timeline_whole(spark):
     linked = timelines.with_neighbours(rows, ["user"], "time", "id", "id")
 
     assert values_of(linked, "id", "previous", "following") == sorted(expected)
+
+
+def test_a_burst_of_one_key_within_minutes_is_spread_over_the_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    time = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 50 MILLISECONDS AS time"
+    burst = spark.range(4000).selectExpr("id", "7 AS user", time)
+
+    joined = timelines.as_of_join(burst, burst.withColumnRenamed("id", "previous"), ["user"], "time")
+    linked = timelines.with_neighbours(burst, ["user"], "time", "id", "id")
+
+    for result in (joined, linked):
+        rows = sorted(result.selectExpr("id", "previous", "spark_partition_id() AS task").collect())
+        assert [row.previous for row in rows] == [None, *range(3999)]
+        assert max(Counter(row.task for row in rows).values()) < 1000
