@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The daily folders of a quarter are listed faster directly than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # By default a task that meets more than 128 groups of sketches sorts all of its remaining rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A stream runs the same dozens of plans in every batch; these let it reuse their compiled code.
