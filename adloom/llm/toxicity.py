@@ -1,95 +1,77 @@
 """Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
-Both back off to a model of their pooled counts, so an expression that is rare in one class moves the
-score only as far as the shared evidence allows.
+Every word, stem and bigram of the examples is counted. Both models back off to their pooled counts, so an
+expression that is rare in one class moves the score only as far as the shared evidence allows.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import append_columns, map_pieces
-from adloom.llm.selection import join_ids, keep_where, sample_ids
-from adloom.llm.words import find, offsets, plain_words, shingle_hashes, spaced_words
-from adloom.sinks.scratch import Scratch
+from adloom.llm.selection import join_ids, keep_where
+from adloom.llm.term_sums import NO_TERM, Terms, sum_weights
+from adloom.llm.words import offsets, plain_words, scramble, shingle_hashes, spaced_words
+from adloom.operators.frames import empty_frame, union_by_name
+from adloom.sinks.scratch import Scratch, materialise
 
 DISCOUNT = 0.75
 # The least weight of the shared model, which bounds what a single word can prove.
 SHARED_WEIGHT = 0.1
 # A score is the belief that a text of this many words would earn at the same rate of evidence.
 TYPICAL_WORDS = 100
+# The odds, before any example is seen, that the two classes use an expression at different rates.
+DIFFERENCE_ODDS = 0.001
 
 STEM_LENGTHS = range(3, 9)
 WORD_END = "$"
-# A cue is at least so many times as frequent in toxic text, and its G-statistic is at least so high.
-MIN_RATE_RATIO = 10
-MIN_G = 20
-# A word of so many toxic examples is common enough for its contexts to be told apart.
-COMMON_IN = 2000
+
+_CLASSES = ("ordinary", "toxic")
+_COUNTS = "ordinary long, toxic long, ordinary_texts long, toxic_texts long"
+_START = 1
+_SPARK_HASH_SEED = 42
 
 
 class ToxicityModel(NamedTuple):
-    """Bigram counts per class over `symbols`, followed by one symbol for all other words and one for the start.
+    """Both models as a table of `terms`: key, uses in the examples, and a logarithm for ordinary and for toxic.
 
-    A symbol is a word with `WORD_END`, or a stem. They are ranked by evidence, and a word takes the first that fits.
+    The log-probability of a word after another is the sum of the terms that the table has for the word's
+    stems, the word, its history and the bigram. Keys are 64-bit hashes.
     """
 
-    symbols: pa.Array
-    bigrams: np.ndarray
-    ordinary: np.ndarray
-    toxic: np.ndarray
+    terms: DataFrame
     prior_log_odds: float
 
-    def probabilities(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The chance of each bigram's second symbol after its first, in ordinary and in toxic text."""
-        size = len(self.symbols) + 2
-        (history, word), (seen_history, seen_word) = np.divmod(bigrams, size), np.divmod(self.bigrams, size)
-        place = find(self.bigrams, bigrams)
-
-        def interpolate(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-            totals = np.bincount(seen_history, counts, size)[history]
-            kinds = np.bincount(seen_history, counts > 0, size)[history]
-            mass = np.maximum(np.append(counts, 0)[place] - DISCOUNT, 0) + DISCOUNT * kinds * backoff
-            return np.where(totals > 0, mass / np.maximum(totals, 1), backoff)
-
-        continuation = (np.bincount(seen_word, minlength=size)[word] + 1) / (len(self.bigrams) + size - 1)
-        shared = interpolate(self.ordinary + self.toxic, continuation)
-        ordinary, toxic = (interpolate(counts, shared) * (1 - SHARED_WEIGHT) for counts in (self.ordinary, self.toxic))
-        return ordinary + SHARED_WEIGHT * shared, toxic + SHARED_WEIGHT * shared
 
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Count both models in Spark, over the whole texts of all documents in `labels` (doc_id, toxic).
 
-def train(docs: DataFrame, labels: DataFrame, max_examples: int = 1_000_000, max_symbols: int = 2000) -> ToxicityModel:
-    """Count both models in Spark, over the whole texts of the documents in `labels` (doc_id, toxic).
-
-    At most `max_examples` labels are used. The vocabulary holds the `max_symbols` cues and common words
-    with most evidence, which bounds the collected counts by its square. Near copies mostly count once,
+    The model is a table in the shared folder, where it stays until Spark exits. Near copies mostly count once,
     or the innocent words of a much-copied toxic text would look toxic. Null ids, labels and texts teach
     nothing. Without examples of both classes, the model calls nothing toxic.
     """
-    texts = docs.select("doc_id", "text")
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     labelled = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    labelled = texts.join(sample_ids(labelled, "doc_id", max_examples), "doc_id").where("text IS NOT NULL")
+    labelled = join_ids(texts, labelled, "doc_id").where("text IS NOT NULL")
     families = append_columns(labelled, F.col("text"), "family long", _least_shingle)
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(spark) as scratch:
         chosen = scratch.stage(families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("family"))
         n_ordinary, n_toxic = chosen.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first()
         if not n_ordinary or not n_toxic:
-            return ToxicityModel(pa.array([], pa.string()), *np.zeros((3, 0), np.int64), -1.0)
+            return ToxicityModel(empty_frame(spark, "key long, uses long, ordinary double, toxic double"), -1.0)
         examples = join_ids(texts, chosen, "doc_id").select("toxic", "text")
-        frequencies = map_pieces(examples, "word string, ordinary long, toxic long", _document_frequencies)
-        symbols = _choose_symbols(scratch.stage(_summed(frequencies, "word")), max_symbols)
-
-        def count_bigrams(toxic: pa.Array, piece: pa.Array) -> list[np.ndarray]:
-            bigrams, owners = _bigrams(piece, symbols)
-            return [bigrams.dictionary, *_per_class(bigrams.indices.to_numpy(), toxic, owners, len(bigrams.dictionary))]
-
-        counts = _summed(map_pieces(examples, "bigram long, ordinary long, toxic long", count_bigrams), "bigram")
-        columns = [column.to_numpy() for column in counts.toArrow().sort_by("bigram").columns]
-    return ToxicityModel(symbols, *columns, float(np.log(n_toxic / n_ordinary)))
+        forms = scratch.stage(_summed(map_pieces(examples, f"form string, {_COUNTS}", _count_forms), "form"))
+        bigrams = map_pieces(examples, f"history long, word long, {_COUNTS}", _count_bigrams)
+        terms = _estimate(forms, scratch.stage(_summed(bigrams, "history", "word")), scratch)
+        return ToxicityModel(materialise(terms), math.log(n_toxic / n_ordinary))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -100,15 +82,11 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Each row is scored alone; repeated rows stay, and no rows give no rows.
     """
 
-    def compute(texts: pa.Array) -> list[np.ndarray]:
-        bigrams, owners = _bigrams(texts, model.symbols)
-        ordinary, toxic = model.probabilities(bigrams.dictionary.to_numpy())
-        evidence = np.bincount(owners, np.log(toxic / ordinary)[bigrams.indices.to_numpy()], len(texts))
-        lengths = np.bincount(owners, minlength=len(texts))
-        log_odds = (evidence + model.prior_log_odds) * TYPICAL_WORDS / np.maximum(lengths, TYPICAL_WORDS)
-        return [evidence / np.maximum(lengths, 1), np.exp(-np.logaddexp(0, -log_odds))]
+    def scores(evidence: Column, length: Column) -> dict[str, Column]:
+        log_odds = (evidence + model.prior_log_odds) * TYPICAL_WORDS / F.greatest(length, F.lit(TYPICAL_WORDS))
+        return {"log_ratio": evidence / F.greatest(length, F.lit(1)), "toxicity": _chance(log_odds)}
 
-    return append_columns(docs, F.col("text"), "log_ratio double, toxicity double", compute)
+    return sum_weights(docs, model.terms.selectExpr("key", "uses", "toxic - ordinary AS weight"), text_terms, scores)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -116,6 +94,101 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return keep_where(docs, lambda rows: score(rows, model), F.col("toxicity") < threshold)
 
 
+def text_terms(texts: pa.Array) -> Terms:
+    """The keys of the terms that add up to each word's log-probability."""
+    spellings, codes, owners = _sequence(texts)
+    kinds = [(_hashes(pa.array([""])), np.zeros_like(codes))]
+    kinds += [(np.append(_hashes(forms), NO_TERM), places[codes]) for forms, places in _forms(spellings)]
+    words = kinds[-1][0][:-1]
+    histories, before = _histories(words, codes, owners)
+    bigrams = pc.dictionary_encode(histories[before] ^ words[codes])
+    return Terms(owners, [*kinds, (histories, before), (bigrams.dictionary.to_numpy(), bigrams.indices.to_numpy())])
+
+
+def _estimate(forms: DataFrame, bigrams: DataFrame, scratch: Scratch) -> DataFrame:
+    """Interpolated Kneser-Ney for each class, over its part of every discounted count.
+
+    A bigram backs off to its word, counted once per history. What the words give up goes to their stems, for
+    unseen words. The classes share the backoff weights, so a word without a known stem proves nothing.
+    """
+    is_word, uses = F.col("form").endswith(WORD_END), (F.col("ordinary") + F.col("toxic")).alias("uses")
+    counts = F.array(*forms.drop("form").columns)
+    shared, toxic_part = _class_split(*(total or 1 for total in _summed(forms.where(is_word).drop("form")).first()))
+    parts = {"ordinary": 1 - F.col("part"), "toxic": F.col("part")}
+
+    lineage = F.explode(F.array_append(F.array_remove(_stems(), ""), F.col("form")))
+    steps = forms.where(is_word).select(F.col("form").alias("spelling"), lineage.alias("form")).join(forms, "form")
+    step = F.struct(F.length("form"), counts.alias("counts"))
+    part = F.aggregate(F.sort_array(F.collect_list(step)).counts, F.lit(shared), toxic_part)
+    words = steps.groupBy(F.col("spelling").alias("form")).agg(part.alias("part"), F.min(uses).alias("uses"))
+    words = scratch.stage(words.withColumn("word", F.xxhash64("form")).join(bigrams.groupBy("word").count(), "word"))
+
+    count, per_stem = F.col("count"), DISCOUNT / F.size(_stems())
+    sizes = [F.sum(parts[name] * (count - per_stem)) * F.sum(count) / F.sum(count - per_stem) for name in _CLASSES]
+    unknown, *sizes = (total or 1.0 for total in words.select(F.sum(per_stem) / F.sum(count), *sizes).first())
+
+    def chances(mass: Column) -> dict[str, Column]:
+        return {name: parts[name] * mass / size for name, size in zip(_CLASSES, sizes)}
+
+    seen = words.withColumns(chances(count - DISCOUNT))
+    unseen = words.withColumns(chances(per_stem)).select(F.explode(_stems()).alias("form"), "uses", *_CLASSES)
+    alike = {name: F.when(F.col("form") == "", unknown).otherwise(F.col(name)) for name in _CLASSES}
+    stems = scratch.stage(_summed(unseen, "form").withColumns(alike))
+    lower = [F.col(name).alias(f"lower_{name}") for name in _CLASSES]
+    unigrams = seen.select(*stems.columns).union(stems).withColumn("stem", F.try_element_at(_stems(), F.lit(-1)))
+    unigrams = unigrams.join(stems.select(F.col("form").alias("stem"), *lower), "stem", "left")
+
+    bigrams = bigrams.join(seen.select("word", "part", *lower), "word").select(
+        "history", "word", uses, toxic_part(F.col("part"), counts).alias("part"), "lower_ordinary", "lower_toxic"
+    )
+    bigrams, kept = scratch.stage(bigrams), {name: parts[name] * (F.col("uses") - DISCOUNT) for name in _CLASSES}
+    masses = [F.lit(DISCOUNT).alias("freed"), *(kept[name].alias(f"kept_{name}") for name in _CLASSES)]
+    histories = _summed(bigrams.select("history", "uses", *masses), "history")
+    histories = scratch.stage(histories.withColumn("backoff", F.expr("freed / uses")).drop("freed"))
+
+    def gain(name: str) -> Column:
+        return 1 + kept[name] * F.expr(f"(1 - backoff) / kept_{name} / (backoff * lower_{name})")
+
+    return union_by_name(
+        rows.select(key.alias("key"), "uses", *(F.log(factor(name)).alias(name) for name in _CLASSES))
+        for rows, key, factor in [
+            (unigrams, F.xxhash64("form"), lambda name: F.expr(f"{name} / coalesce(lower_{name}, 1)")),
+            (histories, F.col("history"), lambda name: F.col("backoff")),
+            (bigrams.join(histories.drop("uses"), "history"), F.expr("history ^ word"), gain),
+        ]
+    )
+
+
+def _class_split(ordinary: int, toxic: int, ordinary_texts: int, toxic_texts: int) -> tuple[float, Callable]:
+    """From the counts of all words: the toxic part of them, and a function that smooths that of one expression.
+
+    A bigram leans on its word's part, a word on its stem's, and the shortest stem on that of all words. Its own
+    counts weigh as much as the chance that they differ from that, by the Bayesian information criterion. This
+    chance goes by texts, since one text may say a word any number of times.
+    """
+    shared, odds_by_texts = toxic / (toxic + ordinary), toxic_texts / ordinary_texts * ordinary / toxic
+
+    def toxic_part(backoff: Column, counts: Column) -> Column:
+        odds, texts = odds_by_texts * backoff / (1 - backoff), counts[2] + counts[3]
+        classes = (counts[2], texts / (1 + odds)), (counts[3], texts * odds / (1 + odds))
+        fit = sum(count * F.log(F.greatest(count, F.lit(1)) / expected) for count, expected in classes)
+        own = (1 - SHARED_WEIGHT) * counts[1] / (counts[0] + counts[1]) + SHARED_WEIGHT * shared
+        return backoff + (own - backoff) * _chance(fit - F.log(texts) / 2 + math.log(DIFFERENCE_ODDS))
+
+    return shared, toxic_part
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _stems() -> Column:
+    """The stems that are shorter than `form`, from the empty one up."""
+    lengths = 0, *STEM_LENGTHS
+    shorter = sum((F.length("form") > length).cast("int") for length in lengths)
+    return F.slice(F.array(*(F.substring("form", 1, length) for length in lengths)), 1, shorter)
+
+
 def _least_shingle(texts: pa.Array) -> list[np.ndarray]:
     hashes, counts = shingle_hashes(spaced_words(texts), 5)
     least = np.zeros(len(texts), np.int64)
@@ -123,45 +196,62 @@ def _least_shingle(texts: pa.Array) -> list[np.ndarray]:
     return [least]
 
 
-def _per_class(codes: np.ndarray, toxic: pa.Array, owners: np.ndarray, size: int) -> list[np.ndarray]:
-    is_toxic = toxic.to_numpy(zero_copy_only=False)[owners]
-    return [np.bincount(codes[~is_toxic], minlength=size), np.bincount(codes[is_toxic], minlength=size)]
+def _per_class(codes: np.ndarray, toxic: pa.Array, owners: np.ndarray, size: int) -> np.ndarray:
+    """For each code, its uses in ordinary and in toxic texts, and the number of texts of each class that use it."""
+    is_toxic, pairs = toxic.to_numpy(zero_copy_only=False), pc.unique(owners << 32 | codes).to_numpy()
+    counted = (codes, is_toxic[owners]), (pairs & 0xFFFFFFFF, is_toxic[pairs >> 32])
+    return np.array([np.bincount(used[mask], minlength=size) for used, of in counted for mask in (~of, of)])
+
+
+def _count_forms(toxic: pa.Array, texts: pa.Array) -> list:
+    spellings, codes, owners = _sequence(texts)
+    kinds = list(_forms(spellings))
+    counts = [_per_class(places[codes], toxic, owners, len(forms) + 1)[:, :-1] for forms, places in kinds]
+    return [pa.concat_arrays([forms for forms, _ in kinds]), *np.hstack(counts)]
+
+
+def _count_bigrams(toxic: pa.Array, texts: pa.Array) -> list[np.ndarray]:
+    spellings, codes, owners = _sequence(texts)
+    words = _hashes(_ended(spellings))
+    histories, before = _histories(words, codes, owners)
+    bigrams = pc.dictionary_encode(before << 32 | codes)
+    pairs = bigrams.dictionary.to_numpy()
+    counts = _per_class(bigrams.indices.to_numpy(), toxic, owners, len(pairs))
+    return [histories[pairs >> 32], words[pairs & 0xFFFFFFFF], *counts]
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
 
 
-def _document_frequencies(toxic: pa.Array, texts: pa.Array) -> list:
+def _sequence(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The spellings, and each word's place among them and its text. A word said again at once counts once."""
     words = plain_words(texts)
-    pairs = pc.unique(words.owners() << 32 | words.codes).to_numpy()
-    return [words.spellings, *_per_class(pairs & 0xFFFFFFFF, toxic, pairs >> 32, len(words.spellings))]
-
-
-def _summed(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-
-
-def _choose_symbols(frequencies: DataFrame, max_symbols: int) -> pa.Array:
-    """The words and stems worth telling apart. Any other word would only add noise to the ratio."""
-    all_ordinary, all_toxic = (total or 1 for total in frequencies.selectExpr("sum(ordinary)", "sum(toxic)").first())
-    share = all_toxic / (all_toxic + all_ordinary)
-    stems = [F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in STEM_LENGTHS]
-    forms = frequencies.withColumn("symbol", F.explode(F.array(F.concat("word", F.lit(WORD_END)), *stems))).dropna()
-    toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    classes = (toxic, share), (ordinary, 1 - share)
-    g = 2 * sum(F.zeroifnull(count * F.log(count / (toxic + ordinary) / expected)) for count, expected in classes)
-    is_cue = (g >= MIN_G) & (toxic / all_toxic >= MIN_RATE_RATIO * ordinary / all_ordinary)
-    chosen = _summed(forms, "symbol").where(is_cue | F.col("symbol").endswith(WORD_END) & (toxic >= COMMON_IN))
-    best = chosen.orderBy(is_cue.desc(), g.desc(), "symbol").limit(max_symbols)
-    return pa.array([row["symbol"] for row in best.collect()], pa.string())
-
-
-def _bigrams(texts: pa.Array, symbols: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Each word's symbol paired with the one before it, and its text. A word said again at once counts once."""
-    words, other, start = plain_words(texts), len(symbols), len(symbols) + 1
-    forms = [pc.binary_join_element_wise(words.spellings, WORD_END, "")]
-    forms += [pc.utf8_slice_codeunits(words.spellings, 0, length) for length in STEM_LENGTHS]
-    symbol_of = pc.min_element_wise(*(pc.index_in(form, symbols) for form in forms)).fill_null(other).to_numpy()
     owners = words.owners()
-    is_first = np.diff(owners, prepend=-1) != 0
-    counted = is_first | (np.diff(words.codes, prepend=-1) != 0)
-    sequence = symbol_of[words.codes[counted]].astype(np.int64)
-    history = np.where(is_first[counted], start, np.roll(sequence, 1))
-    return pc.dictionary_encode(history * (start + 1) + sequence), owners[counted]
+    counted = (np.diff(owners, prepend=-1) != 0) | (np.diff(words.codes, prepend=-1) != 0)
+    return words.spellings, words.codes[counted].astype(np.int64), owners[counted]
+
+
+def _forms(spellings: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The stems of each length and then the words, with each spelling's place among them, or past them if too short."""
+    lengths = pc.utf8_length(spellings).to_numpy()
+    for length in STEM_LENGTHS:
+        stems = pc.dictionary_encode(pc.if_else(lengths >= length, pc.utf8_slice_codeunits(spellings, 0, length), None))
+        yield stems.dictionary, stems.indices.fill_null(len(stems.dictionary)).to_numpy()
+    yield _ended(spellings), np.arange(len(spellings))
+
+
+def _ended(spellings: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(spellings, WORD_END, "")
+
+
+def _histories(words: np.ndarray, codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of `words` as histories and of a text's start, and which of them precedes each word."""
+    keys = scramble(np.append(words, _START).view(np.uint64)).view(np.int64)
+    return keys, np.where(np.diff(owners, prepend=-1) != 0, len(words), np.roll(codes, 1))
+
+
+def _hashes(forms: pa.Array) -> np.ndarray:
+    """What Spark's `xxhash64` gives for each string."""
+    encoded = forms.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_SPARK_HASH_SEED)), np.uint64).view(np.int64)

@@ -1,6 +1,5 @@
 """What all operators that judge one row at a time promise."""
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -10,17 +9,20 @@ from adloom.llm.batches import pieces
 from tests.llm.support import frame
 from tests.support import rows_of
 
-NO_TOXICITY = toxicity.ToxicityModel(pa.array([], pa.string()), *np.zeros((3, 0), np.int64), -1.0)
+
+@pytest.fixture(scope="module")
+def no_toxicity(spark, documents) -> toxicity.ToxicityModel:
+    return toxicity.train(documents([]), frame(spark, [], "doc_id long, toxic int"))
 
 
 @pytest.fixture(params=["bpe", "language", "licences", "quality", "toxicity"])
-def operator(request, documents, automaton):
+def operator(request, documents, automaton, no_toxicity):
     apply, build = {
         "bpe": (bpe.round_trip, lambda: automaton),
         "language": (language.identify, lambda: language.fit(pa.array(["some words"]), ["en"])),
         "licences": (licences.scan, lambda: licences.train(documents([]))),
         "quality": (quality.apply_rules, list),
-        "toxicity": (toxicity.score, lambda: NO_TOXICITY),
+        "toxicity": (toxicity.score, lambda: no_toxicity),
     }[request.param]
     model = build()
     return lambda docs: apply(docs, model)
@@ -37,10 +39,10 @@ def test_repeats_null_ids_clashing_columns_and_no_rows(spark, documents, operato
     assert operator(documents([])).collect() == []
 
 
-def test_a_filter_leaves_clashing_columns_as_they_were(documents):
+def test_a_filter_leaves_clashing_columns_as_they_were(documents, no_toxicity):
     docs = documents(["some words"]).withColumns({name: F.lit("old") for name in ("toxicity", "row", "a.b")})
 
-    assert toxicity.drop_toxic(docs, NO_TOXICITY).collect() == docs.collect()
+    assert toxicity.drop_toxic(docs, no_toxicity).collect() == docs.collect()
 
 
 def test_pieces_cover_every_value_once_and_never_cut_one():

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adloom.llm import queries, toxicity
@@ -25,11 +26,37 @@ def model(spark, documents) -> toxicity.ToxicityModel:
     return toxicity.train(documents(texts), frame(spark, [(n, int(n < 70)) for n in range(len(texts))], LABELS))
 
 
-def test_both_models_are_distributions_after_every_history(model):
-    size = len(model.symbols) + 2
+def trained(spark, documents, toxic: list[str], ordinary: list[str]) -> toxicity.ToxicityModel:
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + ordinary))]
+    return toxicity.train(documents(toxic + ordinary), frame(spark, labels, LABELS))
+
 
-    for chances in model.probabilities(np.arange(size * size)):
-        np.testing.assert_allclose(chances.reshape(size, size)[:, :-1].sum(axis=1), 1)
+def test_both_models_are_distributions_after_every_history(model):
+    seen = [*WORDS, *(f"grump{word}" for word in WORDS), "grumpy", "teapot"]
+    unseen = {f"{word[:length]}z" for word in seen for length in (0, *toxicity.STEM_LENGTHS)}
+    terms = {row.key: (row.ordinary, row.toxic) for row in model.terms.collect()}
+
+    for history in ["", "unheard", *seen]:
+        owners, kinds = toxicity.text_terms(pa.array([*seen, *unseen]))
+        keys = [keys[codes] for keys, codes in kinds[:-2]]
+        histories, before = toxicity.text_terms(pa.array([f"{history} next"])).kinds[-2]
+        keys += [np.full(len(owners), histories[before[-1]]), histories[before[-1]] ^ keys[-1]]
+        logs = np.array([[terms.get(key, (0, 0)) for key in kind] for kind in keys])
+        np.testing.assert_allclose(np.exp(logs.sum(axis=0)).sum(axis=0), 1)
+
+
+def test_rare_words_and_phrases_count_by_their_evidence(spark, documents):
+    rare = ["zonk", *["quib"] * 2, *["wump"] * 3, *["go away"] * 4]
+    toxic = [prose(seed, extra) for seed, extra in enumerate([*rare, *["grumpy"] * 10])]
+    ordinary = [f"away {prose(seed)} go {prose(-seed, size=3)}" for seed in range(100, 400)]
+    base = prose(1000, size=20)
+    texts = [f"{extra} {base} {extra}" for extra in ("unheard", "zonk", "quib", "wump", "go away", "away go")]
+
+    rows = in_order(toxicity.score(documents(texts), trained(spark, documents, toxic, ordinary)))
+
+    never, once, twice, thrice, phrase, reversed_phrase = (row.toxicity for row in rows)
+    assert never < once < twice < thrice
+    assert max(never, reversed_phrase) < 0.5 <= min(thrice, phrase)
 
 
 def test_unseen_forms_of_a_stem_count_and_words_of_a_copied_text_do_not(documents, model):
