@@ -1,7 +1,8 @@
-"""Summing, for each text, the weights that a table gives to its terms."""
+"""Summing, for each text, the weights that a table of any size gives to its terms."""
 
 import uuid
 from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -9,9 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.llm.batches import append_columns
+from adloom.llm.batches import append_columns, map_pieces
+from adloom.llm.selection import join_ids
 from adloom.llm.words import find
+from adloom.sinks.scratch import materialise
 
+# Pairs of a key and a weight; so many take 32 MB in each Python worker. Any further ones are joined.
+MAX_BROADCAST_WEIGHTS = 2_000_000
 NO_TERM = 0
 
 # Multiples of a power of two add up exactly, so that a sum doesn't depend on the order of its parts.
@@ -33,10 +38,12 @@ def sum_weights(
 ) -> DataFrame:
     """Add the `results` of each `text`'s summed weights and number of words, in place of any namesakes.
 
-    `weights` (key, uses, weight) is a stored table, and a term that it lacks weighs nothing.
+    `weights` (key, uses, weight) is a stored table, and a term that it lacks weighs nothing. The most used
+    weights are broadcast, which keeps hot keys out of the shuffle. If there are others, each text's remaining
+    terms are counted and joined to them, and `docs` is read twice. The sums are the same either way.
     """
     weights = weights.select("key", (F.rint(F.col("weight") / _STEP) * _STEP).alias("weight"), "uses")
-    common = weights.drop("uses")
+    common, others = _split_by_use(weights)
     lookup = docs.sparkSession.sparkContext.broadcast([one.to_numpy() for one in common.toArrow().sort_by("key")])
     text_id, total, length = (f"{name}_{uuid.uuid4().hex}" for name in ("text", "total", "length"))
 
@@ -50,6 +57,36 @@ def sum_weights(
             left.append((np.where(places < 0, keys, NO_TERM), codes))
         return np.bincount(owners, per_word, len(texts)), np.bincount(owners, minlength=len(texts)), Terms(owners, left)
 
-    summed = append_columns(docs, F.col("text"), f"{total} double, {length} long", lambda texts: look_up(texts)[:2])
+    def summands(ids: pa.Array, texts: pa.Array) -> list[np.ndarray]:
+        """A row per text with its sum so far, taken no times, and a row for each of its remaining terms."""
+        ids, (sums, lengths, left) = ids.to_numpy(), look_up(texts)
+        rows = [(ids, ids, np.zeros_like(ids))]
+        for keys, codes in left.kinds:
+            wanted = (keys != NO_TERM)[codes]
+            pairs, times = np.unique(left.owners[wanted] << 32 | codes[wanted], return_counts=True)
+            rows.append((ids[pairs >> 32], keys[pairs & 0xFFFFFFFF], times))
+        columns = np.hstack(rows)
+        return [*columns, *(np.pad(values, (0, columns.shape[1] - len(ids))) for values in (sums, lengths))]
+
+    if others is None:
+        summed = append_columns(docs, F.col("text"), f"{total} double, {length} long", lambda texts: look_up(texts)[:2])
+    else:
+        schema = f"{text_id} long, key long, times long, known double, words long"
+        rows = map_pieces(docs.select(F.xxhash64("text"), "text"), schema, summands).join(others, "key", "left")
+        copies = F.count_if(F.col("times") == 0)
+        per_text = rows.groupBy(text_id).agg(
+            (F.expr("sum(known + times * zeroifnull(weight))") / copies).alias(total), F.max("words").alias(length)
+        )
+        summed = join_ids(docs.withColumn(text_id, F.xxhash64("text")), materialise(per_text), text_id, "left")
     added = results(F.col(total), F.col(length))
     return summed.drop(*added).withColumns(added).drop(text_id, total, length)
+
+
+def _split_by_use(weights: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The most used keys and weights, as far as they may be broadcast, and the others if there are any."""
+    magnitude = F.floor(F.log2("uses"))
+    sizes = sorted(weights.groupBy(magnitude).count().collect(), reverse=True)
+    for (least, _), size in zip(sizes, accumulate(count for _, count in sizes)):
+        if size > MAX_BROADCAST_WEIGHTS:
+            return weights.where(magnitude > least).drop("uses"), weights.where(magnitude <= least).drop("uses")
+    return weights.drop("uses"), None

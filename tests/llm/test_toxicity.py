@@ -1,10 +1,11 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from adloom.llm import queries, toxicity
+from adloom.llm import queries, selection, term_sums, toxicity
 from tests.llm.support import ODD_TEXTS, frame, in_order
 
 LABELS = "doc_id long, toxic int"
@@ -59,6 +60,30 @@ def test_rare_words_and_phrases_count_by_their_evidence(spark, documents):
     assert max(never, reversed_phrase) < 0.5 <= min(thrice, phrase)
 
 
+def test_thousands_of_different_insults_all_count(spark, documents):
+    insults = ["".join(letters) for letters in product("cdfghjlpqrtvwx", repeat=3)]
+    toxic = [prose(seed, *insults[seed % 28 :: 28]) for seed in range(28 * 8)]
+    polite = ["".join(pair) for pair in product(WORDS, repeat=2)]
+    model = trained(spark, documents, toxic, [prose(seed, *polite[seed % 2 :: 2]) for seed in range(1000, 2000)])
+    texts = [prose(5000, *polite[::2]), *(f"{insult} bala {insult}" for insult in insults)]
+
+    assert [row.doc_id for row in toxicity.drop_toxic(documents(texts), model).collect()] == [0]
+
+
+@pytest.mark.parametrize("bound", [0, 300])
+def test_joined_weights_score_exactly_like_broadcast_ones(spark, model, monkeypatch, bound):
+    rude = prose(1000, "grumpy", "grumpoid")
+    rows = [*enumerate([*ODD_TEXTS, prose(1001), rude]), (50, rude), (50, rude), (None, "teapot")]
+    docs = frame(spark, [(*row, 7, 7) for row in rows], "doc_id long, text string, `a.b` int, toxicity int")
+    expected = in_order(toxicity.score(docs, model))
+    monkeypatch.setattr(term_sums, "MAX_BROADCAST_WEIGHTS", bound)
+    monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", bound)
+
+    assert model.terms.count() > bound
+    assert in_order(toxicity.score(docs, model)) == expected
+    assert toxicity.drop_toxic(docs.limit(0), model).collect() == []
+
+
 def test_unseen_forms_of_a_stem_count_and_words_of_a_copied_text_do_not(documents, model):
     texts = [prose(1000, "Grumpish!", "grumpoid"), prose(1001, "teapot", "teapot"), prose(1002)]
 
