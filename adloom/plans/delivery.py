@@ -12,7 +12,7 @@ from adloom.functions.text import normalise_keyword
 from adloom.operators.frames import stack, with_columns, with_costly_column
 from adloom.operators.keys import join_skewed
 from adloom.plans.accounts import active_accounts, of_active_accounts
-from adloom.plans.metrics import QUARTILES, event_facts, measure, summarise
+from adloom.plans.metrics import QUARTILES, event_facts, measure, person_facts, summarise
 
 MAIN_METRICS = (
     "impressions",
@@ -57,7 +57,7 @@ def main_daily(events: DataFrame, accounts: DataFrame, period: DateRange) -> Dat
 
 def insights_levels(events: DataFrame, period: DateRange) -> DataFrame:
     """Reach, frequency, clicks and spend at all four levels. Reach doesn't add up, so each counts its own."""
-    facts = event_facts(during(events, period, "campaign_id"), AD_GROUP_DAY, INSIGHT_METRICS)
+    facts = person_facts(during(events, period, "campaign_id"), AD_GROUP_DAY, INSIGHT_METRICS, ["campaign_id"])
     levels = [{"target": literal(level), "ad_group_id": group, "date": day} for level, (group, day) in LEVELS.items()]
     stacked = stack(facts, levels).where("ad_group_id IS NOT NULL OR startswith(target, 'campaign')")
     return summarise(stacked, ["target", *AD_GROUP_DAY], INSIGHT_METRICS)

@@ -9,7 +9,7 @@ from adloom.functions.sql import literal, one_of
 from adloom.operators.frames import aggregate, stack, with_columns
 from adloom.operators.keys import absent_from, join_skewed
 from adloom.plans.delivery import during
-from adloom.plans.metrics import event_facts, summarise
+from adloom.plans.metrics import person_facts, summarise
 
 SOCIAL_VENDORS = ("social", "social_reseller")
 RECENT_DAYS = 90
@@ -40,7 +40,8 @@ def line_reach(plan: DataFrame, insights: DataFrame, events: DataFrame, run_day:
     campaign = ["account_id", "campaign_id"]
     lines = line_campaigns(plan, insights, run_day)
     recent = during(events, DateRange.trailing(RECENT_DAYS, run_day))
-    facts = join_skewed(event_facts(recent, [*campaign, "date"], LINE_METRICS), lines, campaign)
+    booked = join_skewed(recent, lines, campaign)
+    facts = person_facts(booked, [*LINE, "campaign_id", "date"], LINE_METRICS, LINE, recent.count())
     grains = stack(facts, [{"grain": "'daily'", "date": "date"}, {"grain": "'total'", "date": "date(NULL)"}])
     return summarise(grains, [*LINE, "grain", "date"], LINE_METRICS)
 

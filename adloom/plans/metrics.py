@@ -1,19 +1,22 @@
 """The dimensions and metrics of the delivery log, defined once for every report.
 
-A report is computed in up to three steps, each with a partial aggregate before its shuffle: drop
-redelivered events, add up per person if people are to be counted, add up per group. No step
-gathers an account's, a campaign's or a user's events in one task.
+A report is computed in up to three steps: drop redelivered events, add up per person if people are to
+be counted, add up per group. Sums are taken before each shuffle, so no step gathers an account's, a
+campaign's or a user's events in one task.
 """
 
 import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adloom.functions.dates import day_of
-from adloom.operators.frames import aggregate
+from adloom.operators.frames import aggregate, with_columns
 
 QUARTILES = (25, 50, 75, 100)
+# A task that counts people holds an entry for each of them in each group, which is several per event.
+EVENTS_PER_TASK = 200_000
 
 DIMENSIONS = {
     "date": day_of("event_time"),
@@ -70,6 +73,9 @@ METRICS = (*TOTALS, *AUDIENCES, *FORMULAS)
 
 def measure(events: DataFrame, dimensions: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row of metrics per group with any event. A dimension is one of `DIMENSIONS` or any column."""
+    _, audiences = _ingredients(metrics)
+    if audiences:
+        return summarise(person_facts(events, dimensions, metrics, dimensions), dimensions, metrics)
     return summarise(event_facts(events, dimensions, metrics), dimensions, metrics)
 
 
@@ -84,11 +90,29 @@ def event_facts(events: DataFrame, dimensions: Iterable[str], metrics: Iterable[
     ).distinct()
 
 
+def person_facts(
+    events: DataFrame, dimensions: Sequence[str], metrics: Sequence[str], within: Sequence[str], size: int | None = None
+) -> DataFrame:
+    """Sums of `event_facts`, dealt out so that `summarise` finds each person of a group in one task.
+
+    `within` names the dimensions that are among the keys of every group. There are as many tasks as the events
+    need, whatever the session's partitions; for that they are counted, unless their `size` is given. Events
+    without a user stay spread out, by their `_lot`.
+    """
+    size = events.count() if size is None else size
+    tasks = max(size // EVENTS_PER_TASK + 1, events.sparkSession.sparkContext.defaultParallelism)
+    lots = with_columns(events, _lot=f"int(pmod(xxhash64(event_id), {tasks}))").repartitionById(tasks, F.col("_lot"))
+    totals = {name: f"sum({name})" for name in _ingredients(metrics)[0]}
+    sums = aggregate(event_facts(lots, [*dimensions, "_lot"], metrics), [*dimensions, "_lot", "user_id"], **totals)
+    return with_columns(sums, _lot="if(user_id IS NULL, _lot, 0)").repartition(tasks, *within, "user_id", "_lot")
+
+
 def summarise(facts: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """The metrics per key, from `event_facts` or, if no people are counted, from finer totals."""
+    """The metrics per key, from `person_facts` or, if no people are counted, from `event_facts` or finer totals."""
     totals, audiences = _ingredients(metrics)
     if audiences:
-        facts = aggregate(facts, [*keys, "user_id"], **{name: f"sum({name})" for name in totals})
+        person = ["user_id", "_lot"] if "_lot" in facts.columns else ["user_id"]
+        facts = aggregate(facts, [*keys, *person], **{name: f"sum({name})" for name in totals})
     groups = aggregate(
         facts,
         keys,
