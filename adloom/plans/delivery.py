@@ -67,7 +67,7 @@ def breakdowns(events: DataFrame, period: DateRange) -> DataFrame:
     """Each campaign's delivery by gender and age, by device, and by country and region."""
     metrics = ("impressions", "reach", "clicks", "spend")
     segments = [name for pair in BREAKDOWNS.values() for name in pair if name != "NULL"]
-    facts = event_facts(during(events, period, "campaign_id"), ["campaign_id", *segments], metrics)
+    facts = person_facts(during(events, period, "campaign_id"), ["campaign_id", *segments], metrics, ["campaign_id"])
     variants = [
         {"breakdown": literal(breakdown), "segment_1": first, "segment_2": second}
         for breakdown, (first, second) in BREAKDOWNS.items()

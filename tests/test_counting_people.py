@@ -49,3 +49,14 @@ def test_any_report_of_reach_is_spread_in_the_same_way(events, capsys, dimension
 
     assert fewest_tasks_for_people(report, capsys) >= 30
     assert report.select("impressions", "reach").collect() == [(300, 101)]
+
+
+def test_breakdowns_count_each_person_once_over_many_tasks(events, capsys):
+    report = delivery.breakdowns(events, MARCH)
+
+    assert fewest_tasks_for_people(report, capsys) >= 30
+    assert sorted(report.select("breakdown", "impressions", "reach", "spend").collect()) == [
+        ("demography", 300, 101, 3.0),
+        *[("device", 150, 51, 1.5)] * 2,
+        ("geo", 300, 101, 3.0),
+    ]
