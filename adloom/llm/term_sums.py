@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -11,16 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import append_columns, map_pieces
+from adloom.llm.passes import count_buckets, count_passes, shares
 from adloom.llm.selection import join_ids
 from adloom.llm.words import find
-from adloom.sinks.scratch import materialise
+from adloom.operators.frames import aggregate, union_by_name
+from adloom.sinks.scratch import Scratch, short_lived_shuffles
 
 # Pairs of a key and a weight; so many take 32 MB in each Python worker. Any further ones are joined.
 MAX_BROADCAST_WEIGHTS = 2_000_000
+# Weights and terms take more room than the texts, so they are shuffled in up to this many shares, one at a time.
+MAX_PASSES = 8
 NO_TERM = 0
 
 # Multiples of a power of two add up exactly, so that a sum doesn't depend on the order of its parts.
 _STEP = 2.0**-26
+# Roughly the bytes that are shuffled for a weight, and for a byte of text.
+_PER_WEIGHT, _PER_TEXT_BYTE = 60, 2
 
 
 class Terms(NamedTuple):
@@ -35,58 +42,86 @@ def sum_weights(
     weights: DataFrame,
     terms_of: Callable[[pa.Array], Terms],
     results: Callable[[Column, Column], dict[str, Column]],
+    size: int | None = None,
 ) -> DataFrame:
     """Add the `results` of each `text`'s summed weights and number of words, in place of any namesakes.
 
-    `weights` (key, uses, weight) is a stored table, and a term that it lacks weighs nothing. The most used
-    weights are broadcast, which keeps hot keys out of the shuffle. If there are others, each text's remaining
-    terms are counted and joined to them, and `docs` is read twice. The sums are the same either way.
+    `weights` (key, uses, weight) is counted unless its `size` is given, and a term that it lacks weighs nothing.
+    The most used weights are broadcast, which keeps hot keys out of the shuffle. If there are others, each text's
+    remaining terms are counted and joined to them, and `docs` is read several times. The sums are the same either way.
     """
     weights = weights.select("key", (F.rint(F.col("weight") / _STEP) * _STEP).alias("weight"), "uses")
-    common, others = _split_by_use(weights)
-    lookup = docs.sparkSession.sparkContext.broadcast([one.to_numpy() for one in common.toArrow().sort_by("key")])
+    size = weights.count() if size is None else size
     text_id, total, length = (f"{name}_{uuid.uuid4().hex}" for name in ("text", "total", "length"))
+    if size <= MAX_BROADCAST_WEIGHTS:
+        look_up = _broadcast_lookup(weights, terms_of)
+        summed = append_columns(docs, F.col("text"), f"{total} double, {length} long", lambda texts: look_up(texts)[:2])
+    else:
+        per_text = _joined_sums(docs, weights, size, terms_of).toDF(text_id, total, length)
+        summed = join_ids(docs.withColumn(text_id, F.xxhash64("text")), per_text, text_id, "left")
+    added = results(F.col(total), F.col(length))
+    return summed.drop(*added).withColumns(added).drop(text_id, total, length)
+
+
+def _broadcast_lookup(weights: DataFrame, terms_of: Callable[[pa.Array], Terms]) -> Callable:
+    """A function that gives each text's sum of `weights`, its number of words, and the terms that are not in them."""
+    table = weights.select("key", "weight").toArrow().sort_by("key")
+    lookup = weights.sparkSession.sparkContext.broadcast([one.to_numpy() for one in table])
 
     def look_up(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Terms]:
         (known, values), (owners, kinds) = lookup.value, terms_of(texts)
         per_word, left = np.zeros(len(owners)), []
         for keys, codes in kinds:
-            places, found = find(known, keys), np.zeros(len(keys))
+            # Searching in order stays within the processor's cache.
+            order, places, found = np.argsort(keys), np.empty(len(keys), np.int64), np.zeros(len(keys))
+            places[order] = find(known, keys[order])
             found[places >= 0] = values[places[places >= 0]]
             per_word += found[codes]
             left.append((np.where(places < 0, keys, NO_TERM), codes))
         return np.bincount(owners, per_word, len(texts)), np.bincount(owners, minlength=len(texts)), Terms(owners, left)
 
-    def summands(ids: pa.Array, texts: pa.Array) -> list[np.ndarray]:
-        """A row per text with its sum so far, taken no times, and a row for each of its remaining terms."""
-        ids, (sums, lengths, left) = ids.to_numpy(), look_up(texts)
-        rows = [(ids, ids, np.zeros_like(ids))]
-        for keys, codes in left.kinds:
-            wanted = (keys != NO_TERM)[codes]
-            pairs, times = np.unique(left.owners[wanted] << 32 | codes[wanted], return_counts=True)
-            rows.append((ids[pairs >> 32], keys[pairs & 0xFFFFFFFF], times))
-        columns = np.hstack(rows)
-        return [*columns, *(np.pad(values, (0, columns.shape[1] - len(ids))) for values in (sums, lengths))]
-
-    if others is None:
-        summed = append_columns(docs, F.col("text"), f"{total} double, {length} long", lambda texts: look_up(texts)[:2])
-    else:
-        schema = f"{text_id} long, key long, times long, known double, words long"
-        rows = map_pieces(docs.select(F.xxhash64("text"), "text"), schema, summands).join(others, "key", "left")
-        copies = F.count_if(F.col("times") == 0)
-        per_text = rows.groupBy(text_id).agg(
-            (F.expr("sum(known + times * zeroifnull(weight))") / copies).alias(total), F.max("words").alias(length)
-        )
-        summed = join_ids(docs.withColumn(text_id, F.xxhash64("text")), materialise(per_text), text_id, "left")
-    added = results(F.col(total), F.col(length))
-    return summed.drop(*added).withColumns(added).drop(text_id, total, length)
+    return look_up
+
 
+def _joined_sums(docs: DataFrame, weights: DataFrame, size: int, terms_of: Callable[[pa.Array], Terms]) -> DataFrame:
+    """A stored table of each distinct text's hash, summed weights and number of words.
 
-def _split_by_use(weights: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The most used keys and weights, as far as they may be broadcast, and the others if there are any."""
+    The weights are bucketed once, so a pass shuffles only the terms of its own share of the texts.
+    """
+    spark, texts = docs.sparkSession, docs.select(F.xxhash64("text").alias("text_id"), "text")
+    (text_bytes,) = texts.selectExpr("zeroifnull(sum(octet_length(text)))").first()
+    weight_shares = shares(weights, "key", count_passes(_PER_WEIGHT * size, MAX_PASSES))
+    text_shares = shares(texts, "text_id", count_passes(_PER_TEXT_BYTE * text_bytes, MAX_PASSES))
+    with short_lived_shuffles(spark), Scratch(spark) as scratch:
+        common, others = _split_by_use(scratch.stage_bucketed(weight_shares, "key", count_buckets(spark, size)))
+        summands = partial(_summands, _broadcast_lookup(common, terms_of))
+
+        def sums(share: DataFrame) -> DataFrame:
+            rows = map_pieces(share, "text_id long, key long, times long, known double, words long", summands)
+            rows = rows.join(others.hint("shuffle_hash"), "key", "left").where("times = 0 OR weight IS NOT NULL")
+            per_copy = "sum(known + times * zeroifnull(weight)) / count_if(times = 0)"
+            return aggregate(rows, ["text_id"], total=per_copy, words="max(words)")
+
+        store = Scratch(spark)
+        return union_by_name(store.stage(sums(share)) for share in text_shares)
+
+
+def _summands(look_up: Callable, ids: pa.Array, texts: pa.Array) -> list[np.ndarray]:
+    """A row per text with its sum so far, taken no times, and a row for each of its remaining terms."""
+    ids, (sums, lengths, left) = ids.to_numpy(), look_up(texts)
+    rows = [(ids, ids, np.zeros_like(ids))]
+    for keys, codes in left.kinds:
+        wanted = (keys != NO_TERM)[codes]
+        pairs, times = np.unique(left.owners[wanted] << 32 | codes[wanted], return_counts=True)
+        rows.append((ids[pairs >> 32], keys[pairs & 0xFFFFFFFF], times))
+    columns = np.hstack(rows)
+    return [*columns, *(np.pad(values, (0, columns.shape[1] - len(ids))) for values in (sums, lengths))]
+
+
+def _split_by_use(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The most used keys and weights, as far as they may be broadcast, and the others."""
     magnitude = F.floor(F.log2("uses"))
     sizes = sorted(weights.groupBy(magnitude).count().collect(), reverse=True)
-    for (least, _), size in zip(sizes, accumulate(count for _, count in sizes)):
-        if size > MAX_BROADCAST_WEIGHTS:
-            return weights.where(magnitude > least).drop("uses"), weights.where(magnitude <= least).drop("uses")
-    return weights.drop("uses"), None
+    totals = zip(sizes, accumulate(count for _, count in sizes))
+    least = next((least for (least, _), size in totals if size > MAX_BROADCAST_WEIGHTS), -1)
+    return weights.where(magnitude > least).drop("uses"), weights.where(magnitude <= least).drop("uses")

@@ -6,6 +6,7 @@ expression that is rare in one class moves the score only as far as the shared e
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import repeat
 from typing import NamedTuple
 
@@ -17,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import append_columns, map_pieces
+from adloom.llm.passes import count_buckets, count_passes
 from adloom.llm.selection import join_ids, keep_where
 from adloom.llm.term_sums import NO_TERM, Terms, sum_weights
 from adloom.llm.words import offsets, plain_words, scramble, shingle_hashes, spaced_words
 from adloom.operators.frames import empty_frame, union_by_name
-from adloom.sinks.scratch import Scratch, materialise
+from adloom.sinks.scratch import Scratch, short_lived_shuffles
 
 DISCOUNT = 0.75
 # The least weight of the shared model, which bounds what a single word can prove.
@@ -33,9 +35,12 @@ DIFFERENCE_ODDS = 0.001
 
 STEM_LENGTHS = range(3, 9)
 WORD_END = "$"
+# Bigrams take more room than their texts, so they are shuffled in up to this many shares, one at a time.
+MAX_COUNTING_PASSES = 3
 
 _CLASSES = ("ordinary", "toxic")
 _COUNTS = "ordinary long, toxic long, ordinary_texts long, toxic_texts long"
+_SHUFFLED_BYTES_PER_WORD = 25
 _START = 1
 _SPARK_HASH_SEED = 42
 
@@ -44,17 +49,19 @@ class ToxicityModel(NamedTuple):
     """Both models as a table of `terms`: key, uses in the examples, and a logarithm for ordinary and for toxic.
 
     The log-probability of a word after another is the sum of the terms that the table has for the word's
-    stems, the word, its history and the bigram. Keys are 64-bit hashes.
+    stems, the word, its history and the bigram. Keys are 64-bit hashes. The terms of bigrams are derived from
+    their stored counts when read, since those take far less room; `size` is the number of all terms.
     """
 
     terms: DataFrame
     prior_log_odds: float
+    size: int | None = None
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Count both models in Spark, over the whole texts of all documents in `labels` (doc_id, toxic).
 
-    The model is a table in the shared folder, where it stays until Spark exits. Near copies mostly count once,
+    The model is stored in the shared folder, where it stays until Spark exits. Near copies mostly count once,
     or the innocent words of a much-copied toxic text would look toxic. Null ids, labels and texts teach
     nothing. Without examples of both classes, the model calls nothing toxic.
     """
@@ -62,16 +69,17 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labelled = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     labelled = join_ids(texts, labelled, "doc_id").where("text IS NOT NULL")
     families = append_columns(labelled, F.col("text"), "family long", _least_shingle)
-    with Scratch(spark) as scratch:
+    with short_lived_shuffles(spark), Scratch(spark) as scratch:
         chosen = scratch.stage(families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("family"))
         n_ordinary, n_toxic = chosen.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first()
         if not n_ordinary or not n_toxic:
-            return ToxicityModel(empty_frame(spark, "key long, uses long, ordinary double, toxic double"), -1.0)
+            return ToxicityModel(empty_frame(spark, "key long, uses long, ordinary double, toxic double"), -1.0, 0)
         examples = join_ids(texts, chosen, "doc_id").select("toxic", "text")
         forms = scratch.stage(_summed(map_pieces(examples, f"form string, {_COUNTS}", _count_forms), "form"))
-        bigrams = map_pieces(examples, f"history long, word long, {_COUNTS}", _count_bigrams)
-        terms = _estimate(forms, scratch.stage(_summed(bigrams, "history", "word")), scratch)
-        return ToxicityModel(materialise(terms), math.log(n_toxic / n_ordinary))
+        store, buckets = Scratch(spark), count_buckets(spark, forms.count())
+        bigrams = store.stage_bucketed(_bigram_shares(examples, forms), "word", buckets)
+        terms, size = _estimate(forms, bigrams, buckets, scratch, store)
+        return ToxicityModel(terms, math.log(n_toxic / n_ordinary), size)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -86,7 +94,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         log_odds = (evidence + model.prior_log_odds) * TYPICAL_WORDS / F.greatest(length, F.lit(TYPICAL_WORDS))
         return {"log_ratio": evidence / F.greatest(length, F.lit(1)), "toxicity": _chance(log_odds)}
 
-    return sum_weights(docs, model.terms.selectExpr("key", "uses", "toxic - ordinary AS weight"), text_terms, scores)
+    weights = model.terms.selectExpr("key", "uses", "toxic - ordinary AS weight")
+    return sum_weights(docs, weights, text_terms, scores, model.size)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -105,22 +114,38 @@ def text_terms(texts: pa.Array) -> Terms:
     return Terms(owners, [*kinds, (histories, before), (bigrams.dictionary.to_numpy(), bigrams.indices.to_numpy())])
 
 
-def _estimate(forms: DataFrame, bigrams: DataFrame, scratch: Scratch) -> DataFrame:
+def _bigram_shares(examples: DataFrame, forms: DataFrame) -> Iterator[DataFrame]:
+    """The counts of all bigrams, each in exactly one of the shares."""
+    (n_words,) = forms.where(F.col("form").endswith(WORD_END)).selectExpr("zeroifnull(sum(ordinary + toxic))").first()
+    passes = count_passes(_SHUFFLED_BYTES_PER_WORD * n_words, MAX_COUNTING_PASSES)
+    for share in range(passes):
+        counts = map_pieces(examples, f"history long, word long, {_COUNTS}", partial(_count_bigrams, share, passes))
+        yield _summed(counts, "history", "word")
+
+
+def _estimate(
+    forms: DataFrame, bigrams: DataFrame, buckets: int, scratch: Scratch, store: Scratch
+) -> tuple[DataFrame, int]:
     """Interpolated Kneser-Ney for each class, over its part of every discounted count.
 
     A bigram backs off to its word, counted once per history. What the words give up goes to their stems, for
     unseen words. The classes share the backoff weights, so a word without a known stem proves nothing.
+    Gives the terms, which read only `bigrams` and tables in `store`, and their number.
     """
     is_word, uses = F.col("form").endswith(WORD_END), (F.col("ordinary") + F.col("toxic")).alias("uses")
-    counts = F.array(*forms.drop("form").columns)
+    counts = [F.col(name) for name in forms.drop("form").columns]
     shared, toxic_part = _class_split(*(total or 1 for total in _summed(forms.where(is_word).drop("form")).first()))
     parts = {"ordinary": 1 - F.col("part"), "toxic": F.col("part")}
 
-    lineage = F.explode(F.array_append(F.array_remove(_stems(), ""), F.col("form")))
-    steps = forms.where(is_word).select(F.col("form").alias("spelling"), lineage.alias("form")).join(forms, "form")
-    step = F.struct(F.length("form"), counts.alias("counts"))
-    part = F.aggregate(F.sort_array(F.collect_list(step)).counts, F.lit(shared), toxic_part)
-    words = steps.groupBy(F.col("spelling").alias("form")).agg(part.alias("part"), F.min(uses).alias("uses"))
+    def smoothed(rows: DataFrame, shorter: DataFrame) -> DataFrame:
+        rows = rows.withColumn("stem", F.element_at(_stems(), -1)).join(shorter.toDF("stem", "backoff"), "stem", "left")
+        return rows.withColumn("part", toxic_part(F.coalesce("backoff", F.lit(shared)), counts))
+
+    levels = [empty_frame(forms.sparkSession, "form string, part double")]
+    for length in STEM_LENGTHS:
+        level = smoothed(forms.where(~is_word & (F.length("form") == length)), levels[-1])
+        levels.append(scratch.stage(level.select("form", "part")))
+    words = smoothed(forms.where(is_word), union_by_name(levels)).select("form", "part", uses)
     words = scratch.stage(words.withColumn("word", F.xxhash64("form")).join(bigrams.groupBy("word").count(), "word"))
 
     count, per_stem = F.col("count"), DISCOUNT / F.size(_stems())
@@ -137,26 +162,28 @@ def _estimate(forms: DataFrame, bigrams: DataFrame, scratch: Scratch) -> DataFra
     lower = [F.col(name).alias(f"lower_{name}") for name in _CLASSES]
     unigrams = seen.select(*stems.columns).union(stems).withColumn("stem", F.try_element_at(_stems(), F.lit(-1)))
     unigrams = unigrams.join(stems.select(F.col("form").alias("stem"), *lower), "stem", "left")
+    unigrams = store.stage(_terms(unigrams, "xxhash64(form)", lambda name: F.expr(f"{name} / nvl(lower_{name}, 1)")))
 
-    bigrams = bigrams.join(seen.select("word", "part", *lower), "word").select(
+    by_word = store.stage_bucketed([seen.select("word", "part", *lower)], "word", buckets)
+    pairs = bigrams.join(by_word.hint("shuffle_hash"), "word").select(
         "history", "word", uses, toxic_part(F.col("part"), counts).alias("part"), "lower_ordinary", "lower_toxic"
     )
-    bigrams, kept = scratch.stage(bigrams), {name: parts[name] * (F.col("uses") - DISCOUNT) for name in _CLASSES}
+    kept = {name: parts[name] * (F.col("uses") - DISCOUNT) for name in _CLASSES}
     masses = [F.lit(DISCOUNT).alias("freed"), *(kept[name].alias(f"kept_{name}") for name in _CLASSES)]
-    histories = _summed(bigrams.select("history", "uses", *masses), "history")
-    histories = scratch.stage(histories.withColumn("backoff", F.expr("freed / uses")).drop("freed"))
+    histories = _summed(pairs.select("history", "uses", *masses), "history")
+    histories = histories.withColumn("backoff", F.expr("freed / uses")).drop("freed")
+    histories = store.stage_bucketed([histories], "history", buckets)
 
     def gain(name: str) -> Column:
         return 1 + kept[name] * F.expr(f"(1 - backoff) / kept_{name} / (backoff * lower_{name})")
 
-    return union_by_name(
-        rows.select(key.alias("key"), "uses", *(F.log(factor(name)).alias(name) for name in _CLASSES))
-        for rows, key, factor in [
-            (unigrams, F.xxhash64("form"), lambda name: F.expr(f"{name} / coalesce(lower_{name}, 1)")),
-            (histories, F.col("history"), lambda name: F.col("backoff")),
-            (bigrams.join(histories.drop("uses"), "history"), F.expr("history ^ word"), gain),
-        ]
-    )
+    backoffs = _terms(histories, "history", lambda name: F.col("backoff"))
+    gains = _terms(pairs.join(histories.drop("uses").hint("shuffle_hash"), "history"), "history ^ word", gain)
+    return union_by_name([unigrams, backoffs, gains]), sum(rows.count() for rows in (unigrams, histories, bigrams))
+
+
+def _terms(rows: DataFrame, key: str, factor: Callable[[str], Column]) -> DataFrame:
+    return rows.select(F.expr(key).alias("key"), "uses", *(F.log(factor(name)).alias(name) for name in _CLASSES))
 
 
 def _class_split(ordinary: int, toxic: int, ordinary_texts: int, toxic_texts: int) -> tuple[float, Callable]:
@@ -168,7 +195,7 @@ def _class_split(ordinary: int, toxic: int, ordinary_texts: int, toxic_texts: in
     """
     shared, odds_by_texts = toxic / (toxic + ordinary), toxic_texts / ordinary_texts * ordinary / toxic
 
-    def toxic_part(backoff: Column, counts: Column) -> Column:
+    def toxic_part(backoff: Column, counts: list[Column]) -> Column:
         odds, texts = odds_by_texts * backoff / (1 - backoff), counts[2] + counts[3]
         classes = (counts[2], texts / (1 + odds)), (counts[3], texts * odds / (1 + odds))
         fit = sum(count * F.log(F.greatest(count, F.lit(1)) / expected) for count, expected in classes)
@@ -210,13 +237,15 @@ def _count_forms(toxic: pa.Array, texts: pa.Array) -> list:
     return [pa.concat_arrays([forms for forms, _ in kinds]), *np.hstack(counts)]
 
 
-def _count_bigrams(toxic: pa.Array, texts: pa.Array) -> list[np.ndarray]:
+def _count_bigrams(share: int, passes: int, toxic: pa.Array, texts: pa.Array) -> list[np.ndarray]:
+    """The counts of the bigrams whose word falls in that `share` of the `passes`."""
     spellings, codes, owners = _sequence(texts)
     words = _hashes(_ended(spellings))
     histories, before = _histories(words, codes, owners)
-    bigrams = pc.dictionary_encode(before << 32 | codes)
+    wanted = (words % passes == share)[codes]
+    bigrams = pc.dictionary_encode(before[wanted] << 32 | codes[wanted])
     pairs = bigrams.dictionary.to_numpy()
-    counts = _per_class(bigrams.indices.to_numpy(), toxic, owners, len(pairs))
+    counts = _per_class(bigrams.indices.to_numpy(), toxic, owners[wanted], len(pairs))
     return [histories[pairs >> 32], words[pairs & 0xFFFFFFFF], *counts]
 
 

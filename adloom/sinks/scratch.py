@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from adloom.sinks.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +54,20 @@ class Scratch(Folder):
         staged = self.stage(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
         return staged, observation.get["matches"]
 
+    def stage_bucketed(self, parts: Iterable[DataFrame], key: str, buckets: int) -> DataFrame:
+        """Like `stage`, for one or more parts in turn. Joining or grouping the result by `key` doesn't shuffle it.
+
+        Spark writes buckets only under a table name. That is given up at once; the files stay.
+        """
+        name = f"adloom_{uuid.uuid4().hex}"
+        try:
+            for rows in parts:
+                writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+                writer.saveAsTable(name, "parquet", "append", path=f"{self.path}/{name}", compression="zstd")
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def __enter__(self) -> "Scratch":
         return self
 
@@ -63,3 +79,15 @@ class Scratch(Folder):
 def materialise(rows: DataFrame) -> DataFrame:
     """Stage `rows` in a scratch folder of their own, which stays until Spark exits."""
     return Scratch(rows.sparkSession).stage(rows)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

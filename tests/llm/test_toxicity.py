@@ -5,9 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adloom.llm import queries, selection, term_sums, toxicity
+from adloom.llm import passes, queries, selection, term_sums, toxicity
+from adloom.sinks.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, frame, in_order
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 LABELS = "doc_id long, toxic int"
 WORDS = [first + second for first in ("ba", "ke", "mi", "no", "su") for second in ("la", "re", "ti", "vo", "pu")]
 
@@ -84,6 +86,31 @@ def test_joined_weights_score_exactly_like_broadcast_ones(spark, model, monkeypa
     assert toxicity.drop_toxic(docs.limit(0), model).collect() == []
 
 
+def test_work_in_shares_scores_the_same_and_leaves_nothing_behind(spark, documents, monkeypatch):
+    texts = [*(prose(seed, "grumpy") for seed in range(20)), *map(prose, range(100, 280))]
+    expected = in_order(toxicity.score(documents(texts), trained(spark, documents, texts[:20], texts[20:])))
+    tables, stage, scored = spark.catalog.listTables(), Scratch.stage, []
+
+    def record(scratch, rows):
+        assert spark.conf.get(CLEANUP) == "true"
+        stored = stage(scratch, rows)
+        if "text_id" in rows.columns:
+            scored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "stage", record)
+    monkeypatch.setattr(passes, "PASS_BYTES", 1)
+    monkeypatch.setattr(term_sums, "MAX_BROADCAST_WEIGHTS", 100)
+
+    model = trained(spark, documents, texts[:20], texts[20:])
+    rows = in_order(toxicity.score(documents(texts), model))
+
+    assert [row.log_ratio for row in rows] == pytest.approx([row.log_ratio for row in expected], abs=1e-9)
+    assert sum(scored) == 200 and max(scored) < 50
+    assert model.size == model.terms.count()
+    assert spark.conf.get(CLEANUP) == "false" and spark.catalog.listTables() == tables
+
+
 def test_unseen_forms_of_a_stem_count_and_words_of_a_copied_text_do_not(documents, model):
     texts = [prose(1000, "Grumpish!", "grumpoid"), prose(1001, "teapot", "teapot"), prose(1002)]
 
