@@ -19,6 +19,11 @@ def count_buckets(spark: SparkSession, keys: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), keys // KEYS_PER_BUCKET + 1)
 
 
+def count_tasks(spark: SparkSession, keys: int) -> int:
+    """As few tasks as keep the cores busy and each fit in memory, since every pass pays again for starting them."""
+    return max(spark.sparkContext.defaultParallelism, keys // KEYS_PER_BUCKET + 1)
+
+
 def shares(rows: DataFrame, hashed: str, count: int) -> list[DataFrame]:
     """Cut `rows` by a column of hashes, so that every row is in exactly one share."""
     return [rows.where(F.pmod(hashed, F.lit(count)) == share) for share in range(count)]

@@ -1,20 +1,21 @@
 """Summing, for each text, the weights that a table of any size gives to its terms."""
 
 import uuid
-from collections.abc import Callable
-from functools import partial
-from itertools import accumulate
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
+from itertools import accumulate, groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import append_columns, map_pieces
-from adloom.llm.passes import count_buckets, count_passes, shares
+from adloom.llm.blocks import block_schema, from_blocks, to_blocks
+from adloom.llm.passes import count_passes, count_tasks, shares
 from adloom.llm.selection import join_ids
-from adloom.llm.words import find
 from adloom.operators.frames import aggregate, union_by_name
 from adloom.sinks.scratch import Scratch, short_lived_shuffles
 
@@ -28,6 +29,15 @@ NO_TERM = 0
 _STEP = 2.0**-26
 # Roughly the bytes that are shuffled for a weight, and for a byte of text.
 _PER_WEIGHT, _PER_TEXT_BYTE = 60, 2
+# Roughly the bytes of text for each term that is not broadcast.
+_TEXT_PER_TERM = 10
+# One Arrow batch of weights would give each bucket only a few.
+_BATCHES_AT_ONCE = 25
+
+_WEIGHT = {"key": np.int64, "weight": np.float64, "magnitude": np.int8}
+_TERM = {"owner": np.int64, "key": np.int64, "times": np.int32}
+_TEXT = {"text_id": np.int64, "total": np.float64, "words": np.int64, "copies": np.int64}
+_RUN = "bucket int, magnitude long, size long, gaps binary, weights binary"
 
 
 class Terms(NamedTuple):
@@ -37,6 +47,36 @@ class Terms(NamedTuple):
     kinds: list[tuple[np.ndarray, np.ndarray]]
 
 
+class _Weights:
+    """Weights in memory, in the order of their keys."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.values = keys[order], values[order]
+        self._bits = len(keys).bit_length()
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's weight or 0, and whether it has one."""
+        if not len(self.keys):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
+        places = self._starts[self._slots(keys)].astype(np.int64)
+        behind = np.flatnonzero(self.keys.take(places, mode="clip") < keys)
+        for _ in range(2):
+            places[behind] += 1
+            behind = behind[self.keys.take(places[behind], mode="clip") < keys[behind]]
+        places[behind] = np.searchsorted(self.keys, keys[behind])
+        found = self.keys.take(places, mode="clip") == keys
+        return np.where(found, self.values.take(places * found), 0), found
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        """Hashes are spread evenly, so that most lie within a step or two of the first with the same leading bits."""
+        return np.bincount(self._slots(self.keys) + 1, minlength=1 << self._bits).cumsum(dtype=np.int32)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> (64 - self._bits)) + (1 << (self._bits - 1))
+
+
 def sum_weights(
     docs: DataFrame,
     weights: DataFrame,
@@ -54,7 +94,8 @@ def sum_weights(
     size = weights.count() if size is None else size
     text_id, total, length = (f"{name}_{uuid.uuid4().hex}" for name in ("text", "total", "length"))
     if size <= MAX_BROADCAST_WEIGHTS:
-        look_up = _broadcast_lookup(weights, terms_of)
+        table = _Weights(*(column.to_numpy() for column in weights.select("key", "weight").toArrow()))
+        look_up = _broadcast_lookup(docs.sparkSession, table, terms_of)
         summed = append_columns(docs, F.col("text"), f"{total} double, {length} long", lambda texts: look_up(texts)[:2])
     else:
         per_text = _joined_sums(docs, weights, size, terms_of).toDF(text_id, total, length)
@@ -63,21 +104,17 @@ def sum_weights(
     return summed.drop(*added).withColumns(added).drop(text_id, total, length)
 
 
-def _broadcast_lookup(weights: DataFrame, terms_of: Callable[[pa.Array], Terms]) -> Callable:
+def _broadcast_lookup(spark: SparkSession, weights: _Weights, terms_of: Callable[[pa.Array], Terms]) -> Callable:
     """A function that gives each text's sum of `weights`, its number of words, and the terms that are not in them."""
-    table = weights.select("key", "weight").toArrow().sort_by("key")
-    lookup = weights.sparkSession.sparkContext.broadcast([one.to_numpy() for one in table])
+    table = spark.sparkContext.broadcast(weights)
 
     def look_up(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Terms]:
-        (known, values), (owners, kinds) = lookup.value, terms_of(texts)
+        owners, kinds = terms_of(texts)
         per_word, left = np.zeros(len(owners)), []
         for keys, codes in kinds:
-            # Searching in order stays within the processor's cache.
-            order, places, found = np.argsort(keys), np.empty(len(keys), np.int64), np.zeros(len(keys))
-            places[order] = find(known, keys[order])
-            found[places >= 0] = values[places[places >= 0]]
-            per_word += found[codes]
-            left.append((np.where(places < 0, keys, NO_TERM), codes))
+            values, found = table.value.look_up(keys)
+            per_word += values[codes]
+            left.append((np.where(found, NO_TERM, keys), codes))
         return np.bincount(owners, per_word, len(texts)), np.bincount(owners, minlength=len(texts)), Terms(owners, left)
 
     return look_up
@@ -86,42 +123,109 @@ def _broadcast_lookup(weights: DataFrame, terms_of: Callable[[pa.Array], Terms])
 def _joined_sums(docs: DataFrame, weights: DataFrame, size: int, terms_of: Callable[[pa.Array], Terms]) -> DataFrame:
     """A stored table of each distinct text's hash, summed weights and number of words.
 
-    The weights are bucketed once, so a pass shuffles only the terms of its own share of the texts.
+    The weights are bucketed once, so a pass shuffles only the terms of its own share of the texts, in blocks.
+    A task holds the weights of one bucket while its terms stream past, however many those are.
     """
     spark, texts = docs.sparkSession, docs.select(F.xxhash64("text").alias("text_id"), "text")
     (text_bytes,) = texts.selectExpr("zeroifnull(sum(octet_length(text)))").first()
     weight_shares = shares(weights, "key", count_passes(_PER_WEIGHT * size, MAX_PASSES))
     text_shares = shares(texts, "text_id", count_passes(_PER_TEXT_BYTE * text_bytes, MAX_PASSES))
+    buckets, tasks = count_tasks(spark, size), count_tasks(spark, text_bytes // _TEXT_PER_TERM // len(text_shares))
     with short_lived_shuffles(spark), Scratch(spark) as scratch:
-        common, others = _split_by_use(scratch.stage_bucketed(weight_shares, "key", count_buckets(spark, size)))
-        summands = partial(_summands, _broadcast_lookup(common, terms_of))
+        runs = scratch.stage_bucketed((_runs(share, buckets) for share in weight_shares), "bucket", buckets)
+        common, others = _split_by_use(runs)
+        summands = partial(_summands, _broadcast_lookup(spark, _from_runs(common.toArrow()), terms_of), buckets)
+        # Only one further row per bucket is joined to the weights, or each block would carry a copy of them.
+        leaders = spark.range(buckets, numPartitions=1).selectExpr("int(id) AS bucket", "true AS leads")
+        others = others.withColumnRenamed("bucket", "stored_in").hint("shuffle_hash")
 
         def sums(share: DataFrame) -> DataFrame:
-            rows = map_pieces(share, "text_id long, key long, times long, known double, words long", summands)
-            rows = rows.join(others.hint("shuffle_hash"), "key", "left").where("times = 0 OR weight IS NOT NULL")
-            per_copy = "sum(known + times * zeroifnull(weight)) / count_if(times = 0)"
-            return aggregate(rows, ["text_id"], total=per_copy, words="max(words)")
+            rows = union_by_name([map_pieces(share.coalesce(tasks), block_schema(_TERM | _TEXT), summands), leaders])
+            rows = rows.repartition(buckets, "bucket").join(others, F.expr("bucket = stored_in AND leads"), "left")
+            rows = rows.sortWithinPartitions("bucket", F.desc_nulls_last("leads"))
+            rows = rows.mapInArrow(_add_up, "text_id long, total double, words long, copies long")
+            return aggregate(rows, ["text_id"], total="sum(total) / sum(copies)", words="max(words)")
 
         store = Scratch(spark)
         return union_by_name(store.stage(sums(share)) for share in text_shares)
 
 
-def _summands(look_up: Callable, ids: pa.Array, texts: pa.Array) -> list[np.ndarray]:
-    """A row per text with its sum so far, taken no times, and a row for each of its remaining terms."""
-    ids, (sums, lengths, left) = ids.to_numpy(), look_up(texts)
-    rows = [(ids, ids, np.zeros_like(ids))]
+def _summands(look_up: Callable, buckets: int, ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    """Blocks of each text's remaining terms, and blocks of the texts' sums so far."""
+    ids, (sums, lengths, left), kinds = ids.to_numpy(), look_up(texts), []
     for keys, codes in left.kinds:
-        wanted = (keys != NO_TERM)[codes]
+        wanted = np.flatnonzero((keys != NO_TERM)[codes])
         pairs, times = np.unique(left.owners[wanted] << 32 | codes[wanted], return_counts=True)
-        rows.append((ids[pairs >> 32], keys[pairs & 0xFFFFFFFF], times))
-    columns = np.hstack(rows)
-    return [*columns, *(np.pad(values, (0, columns.shape[1] - len(ids))) for values in (sums, lengths))]
-
-
-def _split_by_use(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The most used keys and weights, as far as they may be broadcast, and the others."""
-    magnitude = F.floor(F.log2("uses"))
-    sizes = sorted(weights.groupBy(magnitude).count().collect(), reverse=True)
+        kinds.append((ids[pairs >> 32], keys[pairs & 0xFFFFFFFF], times))
+    owners, keys, times = map(np.concatenate, zip(*kinds))
+    terms = pa.table(to_blocks(_TERM, [owners, keys, times], keys, buckets), ["bucket", *_TERM])
+    so_far = pa.table(to_blocks(_TEXT, [ids, sums, lengths, np.ones_like(ids)], ids, buckets), ["bucket", *_TEXT])
+    return [column.combine_chunks() for column in pa.concat_tables([terms, so_far], promote_options="default")]
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial sums per text. The rows come bucket by bucket, and a bucket's runs of weights before its blocks."""
+    for _, parts in groupby(_cut_by_bucket(batches), lambda part: part["bucket"][0]):
+        runs, weights = [], None
+        for part in parts:
+            if part["gaps"].null_count < len(part):
+                runs.append(part)
+            yield pa.record_batch(from_blocks(_TEXT, part), list(_TEXT))
+            owners, keys, times = from_blocks(_TERM, part)
+            if len(keys):
+                weights, runs = weights or _from_runs(*runs), []
+                values, found = weights.look_up(keys)
+                found = np.flatnonzero(found)
+                texts = pc.dictionary_encode(owners[found])
+                totals = np.bincount(texts.indices.to_numpy(), times[found] * values[found]).astype(np.float64)
+                none = np.zeros(len(totals), np.int64)
+                yield pa.record_batch([texts.dictionary, totals, none, none], list(_TEXT))
+
+
+def _cut_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch["bucket"].to_numpy(), prepend=-1, append=-1))
+        yield from (batch[start:stop] for start, stop in pairwise(cuts.tolist()))
+
+
+def _runs(weights: DataFrame, buckets: int) -> DataFrame:
+    """A row for each bucket and magnitude of uses, with all its keys and weights in a form that compresses well."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(some)]
+            yield pa.record_batch(to_blocks(_WEIGHT, columns, columns[0], buckets), ["bucket", *_WEIGHT])
+
+    rows = weights.select("key", "weight", F.floor(F.log2("uses")).alias("magnitude")).coalesce(buckets)
+    return rows.mapInArrow(deal, block_schema(_WEIGHT)).groupBy("bucket").applyInArrow(_to_runs, _RUN)
+
+
+def _to_runs(bucket: pa.Table) -> pa.Table:
+    """Gaps between ordered keys and rounded weights both have bytes of zeros, which are put side by side."""
+    (keys, weights, magnitudes), runs = from_blocks(_WEIGHT, bucket), []
+    order = np.argsort(keys)
+    keys, weights, magnitudes = keys[order], weights[order], magnitudes[order]
+    for magnitude in np.unique(magnitudes).tolist():
+        run = np.flatnonzero(magnitudes == magnitude)
+        numbers = {"gaps": np.diff(keys[run], prepend=0), "weights": weights[run]}
+        packed = {name: values.view(np.uint8).reshape(-1, 8).T.tobytes() for name, values in numbers.items()}
+        runs.append({"magnitude": magnitude, "size": len(run)} | packed)
+    return pa.Table.from_pylist(runs).add_column(0, "bucket", pa.repeat(bucket["bucket"][0], len(runs)))
+
+
+def _from_runs(*runs: pa.Table | pa.RecordBatch) -> _Weights:
+    def numbers(name: str, kind: type) -> Iterator[np.ndarray]:
+        yield np.empty(0, kind)
+        for packed in (value.as_buffer() for some in runs for value in some[name] if value.is_valid):
+            yield np.column_stack(np.frombuffer(packed, np.uint8).reshape(8, -1)).view(kind).ravel()
+
+    keys = np.concatenate([np.cumsum(gaps) for gaps in numbers("gaps", np.int64)])
+    return _Weights(keys, np.concatenate(list(numbers("weights", np.float64))))
+
+
+def _split_by_use(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs of the most used weights, as far as they may be broadcast, and the others."""
+    sizes = sorted(runs.groupBy("magnitude").sum("size").collect(), reverse=True)
     totals = zip(sizes, accumulate(count for _, count in sizes))
     least = next((least for (least, _), size in totals if size > MAX_BROADCAST_WEIGHTS), -1)
-    return weights.where(magnitude > least).drop("uses"), weights.where(magnitude <= least).drop("uses")
+    return runs.where(F.col("magnitude") > least), runs.where(F.col("magnitude") <= least)

@@ -5,23 +5,22 @@ expression that is rare in one class moves the score only as far as the shared e
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import append_columns, map_pieces
-from adloom.llm.passes import count_buckets, count_passes
+from adloom.llm.blocks import block_schema, sum_blocks, to_blocks
+from adloom.llm.passes import count_buckets, count_passes, count_tasks
 from adloom.llm.selection import join_ids, keep_where
 from adloom.llm.term_sums import NO_TERM, Terms, sum_weights
-from adloom.llm.words import offsets, plain_words, scramble, shingle_hashes, spaced_words
+from adloom.llm.words import offsets, plain_words, ranges, scramble, shingle_hashes, spaced_words
 from adloom.operators.frames import empty_frame, union_by_name
 from adloom.sinks.scratch import Scratch, short_lived_shuffles
 
@@ -34,15 +33,17 @@ TYPICAL_WORDS = 100
 DIFFERENCE_ODDS = 0.001
 
 STEM_LENGTHS = range(3, 9)
-WORD_END = "$"
 # Bigrams take more room than their texts, so they are shuffled in up to this many shares, one at a time.
 MAX_COUNTING_PASSES = 3
 
 _CLASSES = ("ordinary", "toxic")
-_COUNTS = "ordinary long, toxic long, ordinary_texts long, toxic_texts long"
+_COUNTS = dict.fromkeys(("ordinary", "toxic", "ordinary_texts", "toxic_texts"), np.int32)
+# A form is a word or a stem. It has `depth` shorter stems, from the empty one up to `stem`.
+_FORM = {"stem": np.int64, "form": np.int64, "depth": np.int8, "is_word": np.bool_}
+_BIGRAM = {"word": np.int64, "history": np.int64}
 _SHUFFLED_BYTES_PER_WORD = 25
-_START = 1
-_SPARK_HASH_SEED = 42
+_TEXT_BYTES_PER_FORM = 4
+_START, _EMPTY_STEM, _WORD_END = 1, 2, 0x1E3779B97F4A7C15
 
 
 class ToxicityModel(NamedTuple):
@@ -75,7 +76,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         if not n_ordinary or not n_toxic:
             return ToxicityModel(empty_frame(spark, "key long, uses long, ordinary double, toxic double"), -1.0, 0)
         examples = join_ids(texts, chosen, "doc_id").select("toxic", "text")
-        forms = scratch.stage(_summed(map_pieces(examples, f"form string, {_COUNTS}", _count_forms), "form"))
+        forms = scratch.stage(_form_counts(examples))
         store, buckets = Scratch(spark), count_buckets(spark, forms.count())
         bigrams = store.stage_bucketed(_bigram_shares(examples, forms), "word", buckets)
         terms, size = _estimate(forms, bigrams, buckets, scratch, store)
@@ -106,21 +107,26 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def text_terms(texts: pa.Array) -> Terms:
     """The keys of the terms that add up to each word's log-probability."""
     spellings, codes, owners = _sequence(texts)
-    kinds = [(_hashes(pa.array([""])), np.zeros_like(codes))]
-    kinds += [(np.append(_hashes(forms), NO_TERM), places[codes]) for forms, places in _forms(spellings)]
-    words = kinds[-1][0][:-1]
+    *stems, words = _form_keys(spellings)
+    kinds = [(np.array([_EMPTY_STEM]), np.zeros_like(codes)), *((keys, codes) for keys in (*stems, words))]
     histories, before = _histories(words, codes, owners)
-    bigrams = pc.dictionary_encode(histories[before] ^ words[codes])
-    return Terms(owners, [*kinds, (histories, before), (bigrams.dictionary.to_numpy(), bigrams.indices.to_numpy())])
+    return Terms(owners, [*kinds, (histories, before), (histories[before] ^ words[codes], np.arange(len(codes)))])
+
+
+def _form_counts(examples: DataFrame) -> DataFrame:
+    """The counts of all words and stems."""
+    (text_bytes,) = examples.selectExpr("zeroifnull(sum(octet_length(text)))").first()
+    count = partial(_count_forms, count_tasks(examples.sparkSession, text_bytes // _TEXT_BYTES_PER_FORM))
+    return sum_blocks(map_pieces(examples, block_schema(_FORM | _COUNTS), count), _FORM, _COUNTS)
 
 
 def _bigram_shares(examples: DataFrame, forms: DataFrame) -> Iterator[DataFrame]:
     """The counts of all bigrams, each in exactly one of the shares."""
-    (n_words,) = forms.where(F.col("form").endswith(WORD_END)).selectExpr("zeroifnull(sum(ordinary + toxic))").first()
+    (n_words,) = forms.where("is_word").selectExpr("zeroifnull(sum(ordinary + toxic))").first()
     passes = count_passes(_SHUFFLED_BYTES_PER_WORD * n_words, MAX_COUNTING_PASSES)
     for share in range(passes):
-        counts = map_pieces(examples, f"history long, word long, {_COUNTS}", partial(_count_bigrams, share, passes))
-        yield _summed(counts, "history", "word")
+        count = partial(_count_bigrams, share, passes, count_tasks(examples.sparkSession, n_words // passes))
+        yield sum_blocks(map_pieces(examples, block_schema(_BIGRAM | _COUNTS), count), _BIGRAM, _COUNTS)
 
 
 def _estimate(
@@ -132,23 +138,24 @@ def _estimate(
     unseen words. The classes share the backoff weights, so a word without a known stem proves nothing.
     Gives the terms, which read only `bigrams` and tables in `store`, and their number.
     """
-    is_word, uses = F.col("form").endswith(WORD_END), (F.col("ordinary") + F.col("toxic")).alias("uses")
-    counts = [F.col(name) for name in forms.drop("form").columns]
-    shared, toxic_part = _class_split(*(total or 1 for total in _summed(forms.where(is_word).drop("form")).first()))
+    is_word, uses = F.col("is_word"), (F.col("ordinary") + F.col("toxic")).alias("uses")
+    counts = [F.col(name) for name in _COUNTS]
+    shared, toxic_part = _class_split(*(total or 1 for total in _summed(forms.where(is_word).select(counts)).first()))
     parts = {"ordinary": 1 - F.col("part"), "toxic": F.col("part")}
 
     def smoothed(rows: DataFrame, shorter: DataFrame) -> DataFrame:
-        rows = rows.withColumn("stem", F.element_at(_stems(), -1)).join(shorter.toDF("stem", "backoff"), "stem", "left")
-        return rows.withColumn("part", toxic_part(F.coalesce("backoff", F.lit(shared)), counts))
-
-    levels = [empty_frame(forms.sparkSession, "form string, part double")]
-    for length in STEM_LENGTHS:
-        level = smoothed(forms.where(~is_word & (F.length("form") == length)), levels[-1])
-        levels.append(scratch.stage(level.select("form", "part")))
-    words = smoothed(forms.where(is_word), union_by_name(levels)).select("form", "part", uses)
-    words = scratch.stage(words.withColumn("word", F.xxhash64("form")).join(bigrams.groupBy("word").count(), "word"))
-
-    count, per_stem = F.col("count"), DISCOUNT / F.size(_stems())
+        rows = rows.join(shorter.toDF("stem", "backoff", "stems"), "stem", "left")
+        part = toxic_part(F.coalesce("backoff", F.lit(shared)), counts)
+        return rows.withColumns({"part": part, "stems": F.coalesce("stems", F.array(F.lit(_EMPTY_STEM)))})
+
+    levels = [empty_frame(forms.sparkSession, "form long, part double, stems array<long>")]
+    for depth, _ in enumerate(STEM_LENGTHS, 1):
+        level = smoothed(forms.where(~is_word & (F.col("depth") == depth)), levels[-1])
+        levels.append(scratch.stage(level.select("form", "part", F.concat("stems", F.array("form")).alias("stems"))))
+    words = smoothed(forms.where(is_word), union_by_name(levels)).select("form", "stem", "stems", "depth", "part", uses)
+    words = scratch.stage(words.withColumn("word", F.col("form")).join(bigrams.groupBy("word").count(), "word"))
+
+    count, per_stem = F.col("count"), DISCOUNT / F.col("depth")
     sizes = [F.sum(parts[name] * (count - per_stem)) * F.sum(count) / F.sum(count - per_stem) for name in _CLASSES]
     unknown, *sizes = (total or 1.0 for total in words.select(F.sum(per_stem) / F.sum(count), *sizes).first())
 
@@ -156,18 +163,21 @@ def _estimate(
         return {name: parts[name] * mass / size for name, size in zip(_CLASSES, sizes)}
 
     seen = words.withColumns(chances(count - DISCOUNT))
-    unseen = words.withColumns(chances(per_stem)).select(F.explode(_stems()).alias("form"), "uses", *_CLASSES)
-    alike = {name: F.when(F.col("form") == "", unknown).otherwise(F.col(name)) for name in _CLASSES}
-    stems = scratch.stage(_summed(unseen, "form").withColumns(alike))
+    unseen = words.withColumns(chances(per_stem)).select("stems", "uses", *_CLASSES)
+    unseen = unseen.select("*", F.posexplode("stems").alias("depth", "form"))
+    unseen = unseen.selectExpr("form", "get(stems, depth - 1) AS stem", "uses", *_CLASSES)
+    alike = {name: F.when(F.col("form") == _EMPTY_STEM, unknown).otherwise(F.col(name)) for name in _CLASSES}
+    stems = scratch.stage(_summed(unseen, "form", "stem").withColumns(alike))
     lower = [F.col(name).alias(f"lower_{name}") for name in _CLASSES]
-    unigrams = seen.select(*stems.columns).union(stems).withColumn("stem", F.try_element_at(_stems(), F.lit(-1)))
+    unigrams = seen.select(*stems.columns).union(stems)
     unigrams = unigrams.join(stems.select(F.col("form").alias("stem"), *lower), "stem", "left")
-    unigrams = store.stage(_terms(unigrams, "xxhash64(form)", lambda name: F.expr(f"{name} / nvl(lower_{name}, 1)")))
+    unigrams = store.stage(_terms(unigrams, "form", lambda name: F.expr(f"{name} / nvl(lower_{name}, 1)")))
 
     by_word = store.stage_bucketed([seen.select("word", "part", *lower)], "word", buckets)
     pairs = bigrams.join(by_word.hint("shuffle_hash"), "word").select(
         "history", "word", uses, toxic_part(F.col("part"), counts).alias("part"), "lower_ordinary", "lower_toxic"
     )
+    pairs = pairs.coalesce(count_tasks(forms.sparkSession, forms.count()))
     kept = {name: parts[name] * (F.col("uses") - DISCOUNT) for name in _CLASSES}
     masses = [F.lit(DISCOUNT).alias("freed"), *(kept[name].alias(f"kept_{name}") for name in _CLASSES)]
     histories = _summed(pairs.select("history", "uses", *masses), "history")
@@ -209,13 +219,6 @@ def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _stems() -> Column:
-    """The stems that are shorter than `form`, from the empty one up."""
-    lengths = 0, *STEM_LENGTHS
-    shorter = sum((F.length("form") > length).cast("int") for length in lengths)
-    return F.slice(F.array(*(F.substring("form", 1, length) for length in lengths)), 1, shorter)
-
-
 def _least_shingle(texts: pa.Array) -> list[np.ndarray]:
     hashes, counts = shingle_hashes(spaced_words(texts), 5)
     least = np.zeros(len(texts), np.int64)
@@ -225,28 +228,41 @@ def _least_shingle(texts: pa.Array) -> list[np.ndarray]:
 
 def _per_class(codes: np.ndarray, toxic: pa.Array, owners: np.ndarray, size: int) -> np.ndarray:
     """For each code, its uses in ordinary and in toxic texts, and the number of texts of each class that use it."""
-    is_toxic, pairs = toxic.to_numpy(zero_copy_only=False), pc.unique(owners << 32 | codes).to_numpy()
-    counted = (codes, is_toxic[owners]), (pairs & 0xFFFFFFFF, is_toxic[pairs >> 32])
-    return np.array([np.bincount(used[mask], minlength=size) for used, of in counted for mask in (~of, of)])
+    classed = codes.astype(np.int64) * 2 + toxic.to_numpy(zero_copy_only=False)[owners]
+    pairs = np.sort(owners << 32 | classed)
+    once = pairs[np.diff(pairs, prepend=-1) != 0] & 0xFFFFFFFF
+    return np.vstack([np.bincount(used, minlength=2 * size).reshape(-1, 2).T for used in (classed, once)])
 
 
-def _count_forms(toxic: pa.Array, texts: pa.Array) -> list:
+def _count_forms(buckets: int, toxic: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    """Blocks with the counts of the words and stems."""
     spellings, codes, owners = _sequence(texts)
-    kinds = list(_forms(spellings))
-    counts = [_per_class(places[codes], toxic, owners, len(forms) + 1)[:, :-1] for forms, places in kinds]
-    return [pa.concat_arrays([forms for forms, _ in kinds]), *np.hstack(counts)]
-
-
-def _count_bigrams(share: int, passes: int, toxic: pa.Array, texts: pa.Array) -> list[np.ndarray]:
-    """The counts of the bigrams whose word falls in that `share` of the `passes`."""
+    stems, depths, kinds = np.full(len(spellings), _EMPTY_STEM), np.ones(len(spellings), np.int8), []
+    for level, keys in enumerate(_form_keys(spellings)):
+        forms, reached = pc.dictionary_encode(keys), keys != NO_TERM
+        places, examples = forms.indices.to_numpy(), np.empty(len(forms.dictionary), np.int64)
+        examples[places] = np.arange(len(keys))
+        wanted = np.flatnonzero(reached[codes])
+        counts = _per_class(places[codes[wanted]], toxic, owners[wanted], len(examples))[:, reached[examples]]
+        examples = examples[reached[examples]]
+        is_word = np.full(len(examples), level == len(STEM_LENGTHS))
+        kinds.append((stems[examples], keys[examples], depths[examples], is_word, *counts))
+        stems, depths = np.where(reached, keys, stems), depths + reached
+    columns = list(map(np.concatenate, zip(*kinds)))
+    return to_blocks(_FORM | _COUNTS, columns, columns[1], buckets)
+
+
+def _count_bigrams(share: int, passes: int, buckets: int, toxic: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    """Blocks with the counts of the bigrams whose word falls in that `share` of the `passes`."""
     spellings, codes, owners = _sequence(texts)
-    words = _hashes(_ended(spellings))
+    (words,) = _form_keys(spellings, ())
     histories, before = _histories(words, codes, owners)
-    wanted = (words % passes == share)[codes]
+    wanted = np.flatnonzero((words % passes == share)[codes])
     bigrams = pc.dictionary_encode(before[wanted] << 32 | codes[wanted])
     pairs = bigrams.dictionary.to_numpy()
     counts = _per_class(bigrams.indices.to_numpy(), toxic, owners[wanted], len(pairs))
-    return [histories[pairs >> 32], words[pairs & 0xFFFFFFFF], *counts]
+    words, histories = words[pairs & 0xFFFFFFFF], histories[pairs >> 32]
+    return to_blocks(_BIGRAM | _COUNTS, [words, histories, *counts], histories ^ words, buckets)
 
 
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:
@@ -261,26 +277,23 @@ def _sequence(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.spellings, words.codes[counted].astype(np.int64), owners[counted]
 
 
-def _forms(spellings: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The stems of each length and then the words, with each spelling's place among them, or past them if too short."""
-    lengths = pc.utf8_length(spellings).to_numpy()
-    for length in STEM_LENGTHS:
-        stems = pc.dictionary_encode(pc.if_else(lengths >= length, pc.utf8_slice_codeunits(spellings, 0, length), None))
-        yield stems.dictionary, stems.indices.fill_null(len(stems.dictionary)).to_numpy()
-    yield _ended(spellings), np.arange(len(spellings))
-
+def _form_keys(spellings: pa.Array, stem_lengths: Sequence[int] = STEM_LENGTHS) -> list[np.ndarray]:
+    """For each spelling, the keys of its stems of each length, or `NO_TERM` if it is too short, and then its own.
 
-def _ended(spellings: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(spellings, WORD_END, "")
+    A key is the sum of a hash of each byte and its position, so one running sum gives those of all stems.
+    """
+    sizes, lengths = pc.binary_length(spellings).to_numpy(), pc.utf8_length(spellings).to_numpy()
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(spellings)], spellings), pa.scalar("", spellings.type))
+    data = np.frombuffer(joined[0].as_buffer(), np.uint8)
+    running = offsets(scramble((ranges(np.ones_like(sizes), sizes) << 8 | data).view(np.uint64)).view(np.int64))
+    # In UTF-8, every byte but those of the form 10xxxxxx starts a character.
+    running, starts = running[np.append(data & 0xC0 != 0x80, True)], offsets(lengths)[:-1]
+    before = running[starts]
+    stems = (np.where(lengths >= n, running.take(starts + n, mode="clip") - before, NO_TERM) for n in stem_lengths)
+    return [*stems, running[starts + lengths] - before + _WORD_END]
 
 
 def _histories(words: np.ndarray, codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of `words` as histories and of a text's start, and which of them precedes each word."""
     keys = scramble(np.append(words, _START).view(np.uint64)).view(np.int64)
     return keys, np.where(np.diff(owners, prepend=-1) != 0, len(words), np.roll(codes, 1))
-
-
-def _hashes(forms: pa.Array) -> np.ndarray:
-    """What Spark's `xxhash64` gives for each string."""
-    encoded = forms.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_SPARK_HASH_SEED)), np.uint64).view(np.int64)

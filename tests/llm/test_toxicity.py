@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from adloom.llm import passes, queries, selection, term_sums, toxicity
+from adloom.llm.batches import map_pieces
 from adloom.sinks.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, frame, in_order
 
@@ -111,6 +112,57 @@ def test_work_in_shares_scores_the_same_and_leaves_nothing_behind(spark, documen
     assert spark.conf.get(CLEANUP) == "false" and spark.catalog.listTables() == tables
 
 
+def test_counts_and_terms_are_shuffled_in_few_rows_and_may_arrive_in_any_batches(
+    spark, documents, monkeypatch, settings
+):
+    docs = documents([*(prose(seed, "grumpy") for seed in range(20)), *map(prose, range(100, 280))]).coalesce(1)
+    shuffled = []
+
+    def record(*arguments):
+        rows = map_pieces(*arguments)
+        shuffled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(toxicity, "map_pieces", record)
+    monkeypatch.setattr(term_sums, "map_pieces", record)
+    model = toxicity.train(docs, frame(spark, [(n, int(n < 20)) for n in range(200)], LABELS))
+    expected = in_order(toxicity.score(docs, model))
+    monkeypatch.setattr(term_sums, "MAX_BROADCAST_WEIGHTS", 0)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+
+    assert in_order(toxicity.score(docs, model)) == expected
+    forms, bigrams, terms = shuffled
+    buckets, batches = spark.sparkContext.defaultParallelism, 200 // 3 + 1
+    assert max(forms, bigrams) <= buckets and terms <= batches * buckets + 200
+
+
+def test_words_and_stems_share_a_key_only_if_they_have_the_same_letters():
+    words = ["ab", "abc", "cba", "abcd", "abcdefgh", "abcdefghi", "abcdefghj", "éèêë", "éèêé", "éèé", "日本語", "日本語版"]
+
+    kinds = toxicity.text_terms(pa.array(words)).kinds[1:-2]
+
+    forms = [word[:n] if len(word) >= n else None for n in toxicity.STEM_LENGTHS for word in words]
+    forms += [f"{word}$" for word in words]
+    keys = np.concatenate([keys[codes] for keys, codes in kinds]).tolist()
+    assert len(set(forms)) == len(set(keys)) == len(set(zip(forms, keys, strict=True)))
+    assert keys[forms.index(None)] == term_sums.NO_TERM
+
+
+@pytest.mark.parametrize("bound", [0, 100])
+def test_weights_are_found_under_crowded_and_extreme_keys(spark, documents, monkeypatch, bound):
+    known = {key: float(n) for n, key in enumerate([-(2**63), *range(-19, 20, 2), 2**63 - 2], 1)}
+    asked = [*known, 1 - 2**63, -20, 2, 20, 2**63 - 1]
+    weights = frame(spark, [(key, 1, weight) for key, weight in known.items()], "key long, uses long, weight double")
+    monkeypatch.setattr(term_sums, "MAX_BROADCAST_WEIGHTS", bound)
+
+    def terms_of(texts):
+        return term_sums.Terms(np.arange(len(texts)), [(texts.cast(pa.int64()).to_numpy(), np.arange(len(texts)))])
+
+    rows = term_sums.sum_weights(documents(list(map(str, asked))), weights, terms_of, lambda total, _: {"total": total})
+
+    assert [row.total for row in in_order(rows)] == [known.get(key, 0) for key in asked]
+
+
 def test_unseen_forms_of_a_stem_count_and_words_of_a_copied_text_do_not(documents, model):
     texts = [prose(1000, "Grumpish!", "grumpoid"), prose(1001, "teapot", "teapot"), prose(1002)]
 
