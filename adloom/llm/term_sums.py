@@ -16,7 +16,7 @@ from adloom.llm.batches import append_columns, map_pieces
 from adloom.llm.blocks import block_schema, from_blocks, to_blocks
 from adloom.llm.passes import count_passes, count_tasks, shares
 from adloom.llm.selection import join_ids
-from adloom.operators.frames import aggregate, union_by_name
+from adloom.operators.frames import union_by_name
 from adloom.sinks.scratch import Scratch, short_lived_shuffles
 
 # Pairs of a key and a weight; so many take 32 MB in each Python worker. Any further ones are joined.
@@ -33,11 +33,14 @@ _PER_WEIGHT, _PER_TEXT_BYTE = 60, 2
 _TEXT_PER_TERM = 10
 # One Arrow batch of weights would give each bucket only a few.
 _BATCHES_AT_ONCE = 25
+# Partial sums that a task gathers before it merges them; so many take 16 MB.
+_SUMS_AT_ONCE = 500_000
 
 _WEIGHT = {"key": np.int64, "weight": np.float64, "magnitude": np.int8}
 _TERM = {"owner": np.int64, "key": np.int64, "times": np.int32}
 _TEXT = {"text_id": np.int64, "total": np.float64, "words": np.int64, "copies": np.int64}
 _RUN = "bucket int, magnitude long, size long, gaps binary, weights binary"
+_SUM = "text_id long, total double, words long"
 
 
 class Terms(NamedTuple):
@@ -125,12 +128,15 @@ def _joined_sums(docs: DataFrame, weights: DataFrame, size: int, terms_of: Calla
 
     The weights are bucketed once, so a pass shuffles only the terms of its own share of the texts, in blocks.
     A task holds the weights of one bucket while its terms stream past, however many those are.
+    A text gets a partial sum from each bucket that knows any of its terms, so at most one per term. These travel in
+    blocks too, to a task that keeps one running sum for each of its texts.
     """
     spark, texts = docs.sparkSession, docs.select(F.xxhash64("text").alias("text_id"), "text")
-    (text_bytes,) = texts.selectExpr("zeroifnull(sum(octet_length(text)))").first()
+    n_texts, text_bytes = texts.selectExpr("count(*)", "zeroifnull(sum(octet_length(text)))").first()
     weight_shares = shares(weights, "key", count_passes(_PER_WEIGHT * size, MAX_PASSES))
     text_shares = shares(texts, "text_id", count_passes(_PER_TEXT_BYTE * text_bytes, MAX_PASSES))
     buckets, tasks = count_tasks(spark, size), count_tasks(spark, text_bytes // _TEXT_PER_TERM // len(text_shares))
+    text_buckets = count_tasks(spark, n_texts // len(text_shares))
     with short_lived_shuffles(spark), Scratch(spark) as scratch:
         runs = scratch.stage_bucketed((_runs(share, buckets) for share in weight_shares), "bucket", buckets)
         common, others = _split_by_use(runs)
@@ -143,8 +149,8 @@ def _joined_sums(docs: DataFrame, weights: DataFrame, size: int, terms_of: Calla
             rows = union_by_name([map_pieces(share.coalesce(tasks), block_schema(_TERM | _TEXT), summands), leaders])
             rows = rows.repartition(buckets, "bucket").join(others, F.expr("bucket = stored_in AND leads"), "left")
             rows = rows.sortWithinPartitions("bucket", F.desc_nulls_last("leads"))
-            rows = rows.mapInArrow(_add_up, "text_id long, total double, words long, copies long")
-            return aggregate(rows, ["text_id"], total="sum(total) / sum(copies)", words="max(words)")
+            rows = rows.mapInArrow(partial(_deal_by_text, text_buckets), block_schema(_TEXT))
+            return rows.repartition(text_buckets, "bucket").mapInArrow(_add_up, _SUM)
 
         store = Scratch(spark)
         return union_by_name(store.stage(sums(share)) for share in text_shares)
@@ -163,7 +169,42 @@ def _summands(look_up: Callable, buckets: int, ids: pa.Array, texts: pa.Array) -
     return [column.combine_chunks() for column in pa.concat_tables([terms, so_far], promote_options="default")]
 
 
+def _deal_by_text(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of a task's partial sums, in which those of one text share their bucket."""
+    for sums in _gathered(_partial_sums(batches)):
+        columns = [column.to_numpy() for column in _merged(sums)]
+        yield pa.record_batch(to_blocks(_TEXT, columns, columns[0], buckets), ["bucket", *_TEXT])
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text, from blocks with all its partial sums. Every copy of a text has added to them."""
+    running = []
+    for sums in _gathered(pa.record_batch(from_blocks(_TEXT, blocks), list(_TEXT)) for blocks in batches):
+        running = _merged(running + sums).to_batches()
+    for sums in running:
+        total = pc.divide(sums["total"], sums["copies"])
+        yield pa.record_batch({"text_id": sums["text_id"], "total": total, "words": sums["words"]})
+
+
+def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    held, size = [], 0
+    for part in filter(len, parts):
+        held.append(part)
+        size += len(part)
+        if size >= _SUMS_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _merged(sums: list[pa.RecordBatch]) -> pa.Table:
+    per_text = pa.Table.from_batches(sums).group_by("text_id", use_threads=False)
+    per_text = per_text.aggregate([("total", "sum"), ("words", "max"), ("copies", "sum")])
+    return per_text.select(["text_id", "total_sum", "words_max", "copies_sum"]).rename_columns(list(_TEXT))
+
+
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial sums per text. The rows come bucket by bucket, and a bucket's runs of weights before its blocks."""
     for _, parts in groupby(_cut_by_bucket(batches), lambda part: part["bucket"][0]):
         runs, weights = [], None

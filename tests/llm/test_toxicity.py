@@ -3,10 +3,12 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from adloom.llm import passes, queries, selection, term_sums, toxicity
 from adloom.llm.batches import map_pieces
+from adloom.llm.blocks import to_blocks
 from adloom.sinks.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, frame, in_order
 
@@ -136,6 +138,51 @@ def test_counts_and_terms_are_shuffled_in_few_rows_and_may_arrive_in_any_batches
     assert max(forms, bigrams) <= buckets and terms <= batches * buckets + 200
 
 
+@pytest.mark.parametrize("buckets", [10, 50])
+def test_a_text_takes_one_row_however_many_buckets_hold_its_weights(spark, documents, monkeypatch, buckets):
+    draw, map_in_arrow, steps = random.Random(0), type(spark.range(0)).mapInArrow, []
+    known = {draw.getrandbits(63): n / 8 for n in range(10 * buckets)}
+    texts = [draw.choices(list(known), k=60) for _ in range(2000)]
+    texts += texts[:3] * 20
+    weights = frame(spark, [(key, 1, weight) for key, weight in known.items()], "key long, uses long, weight double")
+    docs = documents([" ".join(map(str, keys)) for keys in texts]).coalesce(1)
+
+    def terms_of(texts):
+        words = pc.split_pattern(texts, " ")
+        keys = words.flatten().cast(pa.int64()).to_numpy()
+        return term_sums.Terms(pc.list_parent_indices(words).to_numpy(), [(keys, np.arange(len(keys)))])
+
+    def record(*arguments):
+        rows = map_in_arrow(*arguments)
+        steps.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(type(docs), "mapInArrow", record)
+    monkeypatch.setattr(term_sums, "MAX_BROADCAST_WEIGHTS", 0)
+    monkeypatch.setattr(term_sums, "count_tasks", lambda _, keys: buckets if keys == len(known) else 4)
+
+    rows = term_sums.sum_weights(docs, weights, terms_of, lambda total, words: {"total": total, "words": words})
+
+    assert [(row.total, row.words) for row in in_order(rows)] == [(sum(map(known.get, keys)), 60) for keys in texts]
+    assert max(steps) == 2000
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 1000])
+def test_running_sums_are_the_same_however_often_they_are_merged(monkeypatch, at_once):
+    def blocks(*records):
+        columns = list(map(np.array, zip(*records)))
+        return pa.record_batch(to_blocks(term_sums._TEXT, columns, columns[0], 3), ["bucket", *term_sums._TEXT])
+
+    parts = [blocks((-1, 0.5, 0, 0), (2, 0.25, 0, 0))] * 10
+    parts.insert(4, blocks((-1, 1.0, 9, 1), (-1, 1.0, 9, 1), (2, -3.0, 5, 1), (3, 0.0, 0, 1)))
+    monkeypatch.setattr(term_sums, "_SUMS_AT_ONCE", at_once)
+
+    rows = [tuple(row.values()) for batch in term_sums._add_up(iter(parts)) for row in batch.to_pylist()]
+
+    assert sorted(rows) == [(-1, 3.5, 9), (2, -0.5, 5), (3, 0.0, 0)]
+    assert list(term_sums._add_up(iter([]))) == []
+
+
 def test_words_and_stems_share_a_key_only_if_they_have_the_same_letters():
     words = ["ab", "abc", "cba", "abcd", "abcdefgh", "abcdefghi", "abcdefghj", "éèêë", "éèêé", "éèé", "日本語", "日本語版"]
 
