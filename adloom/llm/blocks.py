@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from adloom.llm.words import offsets
 
-Fields = dict[str, type[np.generic]]
+Fields = dict[str, type[np.generic] | np.dtype]
 
 
 def block_schema(fields: Fields) -> str:
@@ -39,15 +39,20 @@ def from_blocks(fields: Fields, blocks: pa.Table | pa.RecordBatch) -> list[np.nd
     return [np.frombuffer(b"".join(filter(None, blocks[name].to_pylist())), kind) for name, kind in fields.items()]
 
 
+def sum_records(blocks: pa.Table, keys: Fields, counts: Fields) -> pa.Table:
+    """Each value of `keys` among the records of `blocks`, with its summed `counts`."""
+    records = pa.table(from_blocks(keys | counts, blocks), list(keys | counts))
+    sums = records.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in counts])
+    return sums.select([*keys, *(f"{name}_sum" for name in counts)]).rename_columns(records.column_names)
+
+
 def sum_blocks(blocks: DataFrame, keys: Fields, counts: Fields) -> DataFrame:
     """An ordinary row for each value of `keys`, with its summed `counts`. A bucket's records must fit in a task."""
     kinds = keys | dict.fromkeys(counts, np.int64)
     schema = pa.schema((name, pa.from_numpy_dtype(kind)) for name, kind in kinds.items())
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        records = pa.table(from_blocks(keys | counts, bucket), schema.names)
-        sums = records.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in counts])
-        sums = sums.select([*keys, *(f"{name}_sum" for name in counts)]).rename_columns(schema.names)
+        sums = sum_records(bucket, keys, counts)
         # Ordered runs make a later sort by the first key cheap.
         return sums.take(np.argsort(sums[0].to_numpy()))
 

@@ -138,7 +138,7 @@ def _joined_sums(docs: DataFrame, weights: DataFrame, size: int, terms_of: Calla
     buckets, tasks = count_tasks(spark, size), count_tasks(spark, text_bytes // _TEXT_PER_TERM // len(text_shares))
     text_buckets = count_tasks(spark, n_texts // len(text_shares))
     with short_lived_shuffles(spark), Scratch(spark) as scratch:
-        runs = scratch.stage_bucketed((_runs(share, buckets) for share in weight_shares), "bucket", buckets)
+        runs = scratch.stage_bucketed((_runs(share, buckets) for share in weight_shares), "bucket", buckets, dealt=True)
         common, others = _split_by_use(runs)
         summands = partial(_summands, _broadcast_lookup(spark, _from_runs(common.toArrow()), terms_of), buckets)
         # Only one further row per bucket is joined to the weights, or each block would carry a copy of them.
@@ -230,7 +230,10 @@ def _cut_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _runs(weights: DataFrame, buckets: int) -> DataFrame:
-    """A row for each bucket and magnitude of uses, with all its keys and weights in a form that compresses well."""
+    """A row for each bucket and magnitude of uses, with all its keys and weights in a form that compresses well.
+
+    All rows of a bucket come from one task.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, _BATCHES_AT_ONCE)):
@@ -238,7 +241,8 @@ def _runs(weights: DataFrame, buckets: int) -> DataFrame:
             yield pa.record_batch(to_blocks(_WEIGHT, columns, columns[0], buckets), ["bucket", *_WEIGHT])
 
     rows = weights.select("key", "weight", F.floor(F.log2("uses")).alias("magnitude")).coalesce(buckets)
-    return rows.mapInArrow(deal, block_schema(_WEIGHT)).groupBy("bucket").applyInArrow(_to_runs, _RUN)
+    blocks = rows.mapInArrow(deal, block_schema(_WEIGHT)).repartition(buckets, "bucket")
+    return blocks.groupBy("bucket").applyInArrow(_to_runs, _RUN)
 
 
 def _to_runs(bucket: pa.Table) -> pa.Table:

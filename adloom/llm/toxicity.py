@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import append_columns, map_pieces
-from adloom.llm.blocks import block_schema, sum_blocks, to_blocks
+from adloom.llm.blocks import block_schema, sum_blocks, sum_records, to_blocks
 from adloom.llm.passes import count_buckets, count_passes, count_tasks
 from adloom.llm.selection import join_ids, keep_where
 from adloom.llm.term_sums import NO_TERM, Terms, sum_weights
@@ -38,9 +38,12 @@ MAX_COUNTING_PASSES = 3
 
 _CLASSES = ("ordinary", "toxic")
 _COUNTS = dict.fromkeys(("ordinary", "toxic", "ordinary_texts", "toxic_texts"), np.int32)
+_TOTALS = dict.fromkeys(_COUNTS, np.int64)
 # A form is a word or a stem. It has `depth` shorter stems, from the empty one up to `stem`.
 _FORM = {"stem": np.int64, "form": np.int64, "depth": np.int8, "is_word": np.bool_}
 _BIGRAM = {"word": np.int64, "history": np.int64}
+# A form's first letters in UTF-8, which spell all its stems, and what any further letters add to its key.
+_SPELLING = {"head": np.dtype((np.bytes_, 4 * max(STEM_LENGTHS))), "tail": np.int64, "is_word": np.bool_}
 _SHUFFLED_BYTES_PER_WORD = 25
 _TEXT_BYTES_PER_FORM = 4
 _START, _EMPTY_STEM, _WORD_END = 1, 2, 0x1E3779B97F4A7C15
@@ -114,10 +117,15 @@ def text_terms(texts: pa.Array) -> Terms:
 
 
 def _form_counts(examples: DataFrame) -> DataFrame:
-    """The counts of all words and stems."""
+    """The counts of all words and stems.
+
+    Words are summed first. Their stems, which outnumber them, are then derived once for the whole vocabulary.
+    """
     (text_bytes,) = examples.selectExpr("zeroifnull(sum(octet_length(text)))").first()
-    count = partial(_count_forms, count_tasks(examples.sparkSession, text_bytes // _TEXT_BYTES_PER_FORM))
-    return sum_blocks(map_pieces(examples, block_schema(_FORM | _COUNTS), count), _FORM, _COUNTS)
+    tasks = count_tasks(examples.sparkSession, text_bytes // _TEXT_BYTES_PER_FORM)
+    words = map_pieces(examples, block_schema(_SPELLING | _COUNTS), partial(_count_words, tasks))
+    forms = words.groupBy("bucket").applyInArrow(lambda some: _count_forms(tasks, some), block_schema(_FORM | _TOTALS))
+    return sum_blocks(forms, _FORM, _TOTALS)
 
 
 def _bigram_shares(examples: DataFrame, forms: DataFrame) -> Iterator[DataFrame]:
@@ -152,8 +160,10 @@ def _estimate(
     for depth, _ in enumerate(STEM_LENGTHS, 1):
         level = smoothed(forms.where(~is_word & (F.col("depth") == depth)), levels[-1])
         levels.append(scratch.stage(level.select("form", "part", F.concat("stems", F.array("form")).alias("stems"))))
-    words = smoothed(forms.where(is_word), union_by_name(levels)).select("form", "stem", "stems", "depth", "part", uses)
-    words = scratch.stage(words.withColumn("word", F.col("form")).join(bigrams.groupBy("word").count(), "word"))
+    # Words meet their bigrams first, while they don't carry their lists of stems yet.
+    words = forms.where(is_word).join(bigrams.groupBy("word").count().toDF("form", "count"), "form")
+    words = smoothed(words, union_by_name(levels)).select("form", "stem", "stems", "depth", "part", "count", uses)
+    words = scratch.stage(words).withColumn("word", F.col("form"))
 
     count, per_stem = F.col("count"), DISCOUNT / F.col("depth")
     sizes = [F.sum(parts[name] * (count - per_stem)) * F.sum(count) / F.sum(count - per_stem) for name in _CLASSES]
@@ -234,22 +244,63 @@ def _per_class(codes: np.ndarray, toxic: pa.Array, owners: np.ndarray, size: int
     return np.vstack([np.bincount(used, minlength=2 * size).reshape(-1, 2).T for used in (classed, once)])
 
 
-def _count_forms(buckets: int, toxic: pa.Array, texts: pa.Array) -> list[pa.Array]:
-    """Blocks with the counts of the words and stems."""
+def _count_words(buckets: int, toxic: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    """Blocks with the counts of the words, and with corrections for their stems.
+
+    A stem has the summed counts of its words, except that a text with several of them is only one text. What such
+    texts would add too much is given as negative counts of the stem.
+    """
     spellings, codes, owners = _sequence(texts)
-    stems, depths, kinds = np.full(len(spellings), _EMPTY_STEM), np.ones(len(spellings), np.int8), []
-    for level, keys in enumerate(_form_keys(spellings)):
-        forms, reached = pc.dictionary_encode(keys), keys != NO_TERM
-        places, examples = forms.indices.to_numpy(), np.empty(len(forms.dictionary), np.int64)
-        examples[places] = np.arange(len(keys))
-        wanted = np.flatnonzero(reached[codes])
-        counts = _per_class(places[codes[wanted]], toxic, owners[wanted], len(examples))[:, reached[examples]]
-        examples = examples[reached[examples]]
-        is_word = np.full(len(examples), level == len(STEM_LENGTHS))
-        kinds.append((stems[examples], keys[examples], depths[examples], is_word, *counts))
+    *stems, words = _form_keys(spellings)
+    counts = _per_class(codes, toxic, owners, len(words))
+    tails = np.where(stems[-1] == NO_TERM, 0, words - stems[-1] - _WORD_END)
+    kinds = [(words, _first_letters(spellings, max(STEM_LENGTHS)), tails, np.ones_like(tails), *counts)]
+    for length, keys in zip(STEM_LENGTHS, stems):
+        places, examples = _groups(keys)
+        wanted = np.flatnonzero((keys != NO_TERM)[codes])
+        exact = _per_class(places[codes[wanted]], toxic, owners[wanted], len(examples))
+        corrections = exact - _per_group(counts, places)
+        needed = np.flatnonzero(corrections.any(axis=0) & (keys[examples] != NO_TERM))
+        heads, none = _first_letters(spellings.take(examples[needed]), length), np.zeros_like(needed)
+        kinds.append((keys[examples[needed]], heads, none, none, *corrections[:, needed]))
+    keys, *columns = map(np.concatenate, zip(*kinds))
+    return to_blocks(_SPELLING | _COUNTS, columns, keys, buckets)
+
+
+def _count_forms(buckets: int, blocks: pa.Table) -> pa.Table:
+    """Blocks in which a word counts for itself and for each of its stems, and a correction for its own stem alone."""
+    heads, *numbers = sum_records(blocks, _SPELLING, _COUNTS)
+    tails, is_word, *counts = (column.to_numpy() for column in numbers)
+    heads, counts = heads.combine_chunks().cast(pa.string()), np.array(counts)
+    lengths, forms = pc.utf8_length(heads).to_numpy(), _form_keys(heads)
+    forms[-1] += tails
+    counted = [*(np.where(is_word, lengths >= n, lengths == n) for n in STEM_LENGTHS), is_word]
+    stems, depths, kinds = np.full(len(heads), _EMPTY_STEM), np.ones(len(heads), np.int8), []
+    for level, keys in enumerate(forms):
+        wanted, reached = np.flatnonzero(counted[level]), keys != NO_TERM
+        places, examples = _groups(keys[wanted])
+        examples, are_words = wanted[examples], np.full(len(examples), level == len(STEM_LENGTHS))
+        sums = _per_group(counts[:, wanted], places)
+        kinds.append((stems[examples], keys[examples], depths[examples], are_words, *sums))
         stems, depths = np.where(reached, keys, stems), depths + reached
     columns = list(map(np.concatenate, zip(*kinds)))
-    return to_blocks(_FORM | _COUNTS, columns, columns[1], buckets)
+    return pa.table(to_blocks(_FORM | _TOTALS, columns, columns[1], buckets), ["bucket", *_FORM, *_TOTALS])
+
+
+def _first_letters(spellings: pa.Array, length: int) -> np.ndarray:
+    return pc.utf8_slice_codeunits(spellings, 0, length).cast(pa.binary()).to_numpy(zero_copy_only=False)
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each key among the distinct ones, and for each of those a place where it stands."""
+    encoded = pc.dictionary_encode(keys)
+    places, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    examples[places] = np.arange(len(keys))
+    return places, examples
+
+
+def _per_group(counts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(places, row) for row in counts], np.int64)
 
 
 def _count_bigrams(share: int, passes: int, buckets: int, toxic: pa.Array, texts: pa.Array) -> list[pa.Array]:

@@ -54,15 +54,16 @@ class Scratch(Folder):
         staged = self.stage(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
         return staged, observation.get["matches"]
 
-    def stage_bucketed(self, parts: Iterable[DataFrame], key: str, buckets: int) -> DataFrame:
+    def stage_bucketed(self, parts: Iterable[DataFrame], key: str, buckets: int, dealt: bool = False) -> DataFrame:
         """Like `stage`, for one or more parts in turn. Joining or grouping the result by `key` doesn't shuffle it.
 
+        Parts that are `dealt` have each bucket's rows in one task already, and are written from there.
         Spark writes buckets only under a table name. That is given up at once; the files stay.
         """
         name = f"adloom_{uuid.uuid4().hex}"
         try:
             for rows in parts:
-                writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+                writer = (rows if dealt else rows.repartition(buckets, key)).write.bucketBy(buckets, key).sortBy(key)
                 writer.saveAsTable(name, "parquet", "append", path=f"{self.path}/{name}", compression="zstd")
             return self.spark.table(name)
         finally:

@@ -1,10 +1,13 @@
 import random
-from itertools import product
+import re
+from collections import Counter, defaultdict
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adloom.llm import passes, queries, selection, term_sums, toxicity
 from adloom.llm.batches import map_pieces
@@ -183,6 +186,53 @@ def test_running_sums_are_the_same_however_often_they_are_merged(monkeypatch, at
     assert list(term_sums._add_up(iter([]))) == []
 
 
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_words_and_stems_have_the_counts_of_a_plain_tally(spark, partitions):
+    related = "abc abcd ab abcd abcd abcdefgh abcdefghi abcdefghj abc"
+    texts = [None, "", "12", related, related, "abcdefghi", "éèêë éèêé 日本語 日本語版", "𐐨" * 8 + " " + "𐐨" * 5000]
+    rows = [(n % 3 == 0, text) for n, text in enumerate(texts * 2)]
+    expected = defaultdict(lambda: [0] * 4)
+    for toxic, text in rows:
+        forms = Counter()
+        for word, _ in groupby(re.findall(r"[^\d ]+", text or "")):
+            keys = [toxicity._EMPTY_STEM, *(int(key) for (key,) in toxicity._form_keys(pa.array([word])) if key)]
+            forms.update((keys[n - 1], keys[n], n, n == len(keys) - 1) for n in range(1, len(keys)))
+        for form, uses in forms.items():
+            expected[form][toxic] += uses
+            expected[form][2 + toxic] += 1
+
+    counted = toxicity._form_counts(frame(spark, rows, "toxic boolean, text string").repartition(partitions))
+
+    assert sorted(counted.collect()) == sorted((*form, *counts) for form, counts in expected.items())
+
+
+def test_a_stem_leaves_its_texts_only_if_one_of_them_has_it_in_several_words():
+    texts = pa.array(["watermelon pineapple", "watermelons pint", "pinch pine"])
+
+    _, heads, *_ = toxicity._count_words(1, pa.array([True, False, False]), texts)
+
+    sent = np.frombuffer(heads[0].as_py(), toxicity._SPELLING["head"])
+    assert sorted(sent) == [b"pin", b"pinch", b"pine", b"pineappl", b"pint", b"watermel", b"watermel"]
+
+
+def test_weights_reach_their_stored_buckets_in_one_shuffle(spark, documents, monkeypatch, capsys):
+    weights = spark.range(1, 1000).selectExpr("xxhash64(id) AS key", "id AS uses", "double(id) AS weight")
+    save, files = DataFrameWriter.saveAsTable, []
+
+    def record(writer, name, *arguments, **options):
+        writer._df.explain()
+        save(writer, name, *arguments, **options)
+        files.extend(spark.table(name).inputFiles())
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", record)
+    monkeypatch.setattr(term_sums, "MAX_BROADCAST_WEIGHTS", 0)
+
+    term_sums.sum_weights(documents(["a b"]), weights, toxicity.text_terms, lambda total, _: {"total": total})
+
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert 0 < len(files) <= spark.sparkContext.defaultParallelism
+
+
 def test_words_and_stems_share_a_key_only_if_they_have_the_same_letters():
     words = ["ab", "abc", "cba", "abcd", "abcdefgh", "abcdefghi", "abcdefghj", "éèêë", "éèêé", "éèé", "日本語", "日本語版"]
 
