Drop copies and count people in one shuffle

Symptom: report_breakdowns shuffled 189 MB for 0.05 GB of events.
Evidence: Events moved once by id to drop copies (89 MB) and again by campaign and user (64 MB); the sums in between removed only a tenth of the rows.
Fix: Copies share their user, so deal events by campaign and user and drop copies there. The existing count now also finds very busy users, whose events are still added up first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 406 -> 391 s, shuffle 2.19 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.53 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 197 -> 153 MB; at 6 GB of input CPU 1944 -> 1428 s, shuffle 14.19 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 3.18 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 447 -> 377 s, shuffle 2.21 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.52 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 201 -> 153 MB.

@@ -1,22 +1,26 @@
 """The dimensions and metrics of the delivery log, defined once for every report.
 
 A report is computed in up to three steps: drop redelivered events, add up per person if people are to
-be counted, add up per group. Sums are taken before each shuffle, so no step gathers an account's, a
-campaign's or a user's events in one task.
+be counted, add up per group. No step gathers an account's, a campaign's or a very busy user's events in
+one task; only their sums meet.
 """
 
 import re
 from collections.abc import Iterable, Sequence
+from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import day_of
 from adloom.operators.frames import aggregate, with_columns
+from adloom.operators.keys import first_per_key
 
 QUARTILES = (25, 50, 75, 100)
 # A task that counts people holds an entry for each of them in each group, which is several per event.
 EVENTS_PER_TASK = 200_000
+# To find very busy people without listing everyone, events are counted in so many slots, by a hash of the person.
+_SLOTS = 4096
 
 DIMENSIONS = {
     "date": day_of("event_time"),
@@ -79,32 +83,55 @@ def measure(events: DataFrame, dimensions: Sequence[str], metrics: Sequence[str]
     return summarise(event_facts(events, dimensions, metrics), dimensions, metrics)
 
 
-def event_facts(events: DataFrame, dimensions: Iterable[str], metrics: Iterable[str]) -> DataFrame:
-    """Each event once, narrowed before the shuffle to its dimensions and its share in the metrics."""
+def event_facts(events: DataFrame, dimensions: Iterable[str], metrics: Iterable[str], dealt: bool = False) -> DataFrame:
+    """Each event once, narrowed before the shuffle to its dimensions and its share in the metrics.
+
+    Events that are `dealt` have their copies in one task already, where a sort drops them with less memory.
+    """
     totals, audiences = _ingredients(metrics)
-    return events.selectExpr(
+    facts = events.selectExpr(
         "event_id",
         *(["user_id"] if audiences else []),
         *[f"{DIMENSIONS.get(name, name)} AS {name}" for name in dimensions],
         *[f"{TOTALS[name]} AS {name}" for name in totals],
-    ).distinct()
+    )
+    return first_per_key(facts, facts.columns, "event_id") if dealt else facts.distinct()
 
 
 def person_facts(
     events: DataFrame, dimensions: Sequence[str], metrics: Sequence[str], within: Sequence[str], size: int | None = None
 ) -> DataFrame:
-    """Sums of `event_facts`, dealt out so that `summarise` finds each person of a group in one task.
+    """`event_facts` or sums of them, dealt out so that `summarise` finds each person of a group in one task.
 
     `within` names the dimensions that are among the keys of every group. There are as many tasks as the events
     need, whatever the session's partitions; for that they are counted, unless their `size` is given. Events
     without a user stay spread out, by their `_lot`.
+
+    Copies of an event belong to one person, so one shuffle serves to drop them and to count people. Events among
+    which the count finds a very busy person, and any that are not counted, are first added up in lots.
     """
-    size = events.count() if size is None else size
-    tasks = max(size // EVENTS_PER_TASK + 1, events.sparkSession.sparkContext.defaultParallelism)
-    lots = with_columns(events, _lot=f"int(pmod(xxhash64(event_id), {tasks}))").repartitionById(tasks, F.col("_lot"))
-    totals = {name: f"sum({name})" for name in _ingredients(metrics)[0]}
-    sums = aggregate(event_facts(lots, [*dimensions, "_lot"], metrics), [*dimensions, "_lot", "user_id"], **totals)
-    return with_columns(sums, _lot="if(user_id IS NULL, _lot, 0)").repartition(tasks, *within, "user_id", "_lot")
+    person = [*(F.expr(DIMENSIONS.get(name, name)) for name in within), F.col("user_id")]
+    slot = F.when(F.col("user_id").isNotNull(), F.pmod(F.xxhash64(*person), _SLOTS)).otherwise(-1)
+    size, crowded = _size_and_crowded_slots(events, slot) if size is None else (size, None)
+
+    def count_tasks(load: int) -> int:
+        return max(load // EVENTS_PER_TASK + 1, events.sparkSession.sparkContext.defaultParallelism)
+
+    def summed_in_lots(rows: DataFrame, tasks: int) -> DataFrame:
+        lots = count_tasks(size)
+        rows = with_columns(rows, _lot=f"int(pmod(xxhash64(event_id), {lots}))").repartitionById(lots, F.col("_lot"))
+        totals = {name: f"sum({name})" for name in _ingredients(metrics)[0]}
+        sums = aggregate(event_facts(rows, [*dimensions, "_lot"], metrics), [*dimensions, "_lot", "user_id"], **totals)
+        return with_columns(sums, _lot="if(user_id IS NULL, _lot, 0)").repartition(tasks, *within, "user_id", "_lot")
+
+    if crowded is None:
+        return summed_in_lots(events, count_tasks(size))
+    # A task that drops copies and also counts people holds each event twice, so it gets half as many.
+    tasks, is_crowded = count_tasks(2 * size), slot.isin(crowded)
+    others = with_columns(events.where(~is_crowded), _lot="if(user_id IS NULL, hash(event_id), 0)")
+    others = others.repartition(tasks, *person, "_lot")
+    facts = event_facts(others, [*dimensions, "_lot"], metrics, dealt=True).drop("event_id")
+    return facts.unionByName(summed_in_lots(events.where(is_crowded), tasks)) if crowded else facts
 
 
 def summarise(facts: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -122,6 +149,14 @@ def summarise(facts: DataFrame, keys: Sequence[str], metrics: Sequence[str]) ->
     return groups.selectExpr(*keys, *[f"{FORMULAS.get(name, name)} AS {name}" for name in metrics])
 
 
+def _size_and_crowded_slots(events: DataFrame, slot: Column) -> tuple[int, list[int]]:
+    """The number of events, and the slots with so many more than usual that one person might swell a task."""
+    counts = dict(events.groupBy(slot).count().collect())
+    loads = [counts.get(number, 0) for number in range(_SLOTS)]
+    most = median(loads) + EVENTS_PER_TASK / 10
+    return sum(counts.values()), [number for number, load in enumerate(loads) if load > most]
+
+
 def _ingredients(metrics: Iterable[str]) -> tuple[list[str], list[str]]:
     """The totals and audiences that the metrics are, or mention in their formulas."""
     mentioned = {word for name in metrics for word in re.findall(r"\w+", FORMULAS.get(name, name))}

@@ -5,9 +5,11 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adloom.functions.dates import DateRange
 from adloom.plans import delivery, metrics
+from adloom.sinks.scratch import materialise
 from tests.builders import event
 
 MARCH = DateRange(date(2024, 3, 1), date(2024, 3, 31))
@@ -60,3 +62,43 @@ def test_breakdowns_count_each_person_once_over_many_tasks(events, capsys):
         *[("device", 150, 51, 1.5)] * 2,
         ("geo", 300, 101, 3.0),
     ]
+
+
+def test_breakdowns_shuffle_events_once_and_keep_their_odd_rows(land, capsys):
+    day, place = datetime(2024, 3, 1), {"device_platform": "mobile", "campaign_id": 7}
+    rows = [
+        *[event(1, "impression", day, user_id=1, cost_micros=2_000_000) | place] * 2,
+        # The same id with other values is not a copy.
+        event(1, "impression", day, user_id=2, cost_micros=None) | place,
+        *[event(2, "impression", day, user_id=None, cost_micros=-500_000) | place] * 3,
+        event(3, "impression", day, user_id=1, cost_micros=None) | place,
+        event(4, "click", day, user_id=3, cost_micros=None) | place | {"device_platform": None},
+        event(5, "impression", day, user_id=4) | place | {"campaign_id": None},
+    ]
+    log = land(ad_events=rows)["ad_events"]
+
+    report = delivery.breakdowns(log, MARCH)
+
+    report.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert report.where("breakdown = 'device'").orderBy("segment_1").collect() == [
+        ("device", 7, None, None, 0, 0, 1, 0.0),
+        ("device", 7, "mobile", None, 4, 2, 0, 1.5),
+    ]
+    assert delivery.breakdowns(log.limit(0), MARCH).collect() == []
+
+
+@pytest.mark.parametrize(("user", "reach"), [("NULL", 16_000), ("-1", 16_001)])
+def test_a_fifth_of_the_events_with_one_user_or_none_never_meet_in_a_task(spark, monkeypatch, user, reach):
+    monkeypatch.setattr(metrics, "EVENTS_PER_TASK", 2_000)
+    log = spark.range(20_000).selectExpr(
+        "id AS event_id",
+        "'impression' AS event_type",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-03-01') AS event_time",
+        f"if(id % 5 = 0, {user}, id) AS user_id",
+    )
+
+    facts = metrics.person_facts(materialise(log), ["date"], ["reach"], ["date"])
+
+    assert max(row["count"] for row in facts.groupBy(F.spark_partition_id()).count().collect()) < 2_000
+    assert metrics.summarise(facts, ["date"], ["impressions", "reach"]).collect() == [(MARCH.first, 20_000, reach)]
