Read each batch of the attribution stream once

Symptom: stream_attribution read 17.6 million rows for a log of 2.05 million.
Evidence: Every use of a micro-batch read all its rows and columns from the source again: 19 scans for three batches, even to find the few late events.
Fix: Stage each batch once, split into touches, conversions and late events, so that later steps read only their own rows and columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 572 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.87 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1912 -> 1861 s, shuffle 8.00 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 23.32 -> 11.29 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 674 -> 649 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 1.85 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from adloom.operators.frames import partition_values
+from adloom.functions.sql import first_that_applies
+from adloom.operators.frames import partition_values, with_columns
 from adloom.operators.keys import present_in
-from adloom.plans.attribution import IS_TOUCH, PERSON, conversions_among, credit_conversions
+from adloom.plans.attribution import IS_CONVERSION, IS_TOUCH, PERSON, conversions_among, credit_conversions
 from adloom.sinks.scratch import Scratch
 from adloom.sinks.warehouse import Mode, Warehouse, Write
 from adloom.streaming.events import EVENT_HEADER, IS_LATE, append_once, stored_days, with_calendar
@@ -20,6 +21,9 @@ INPUT = (*EVENT_HEADER, *PERSON, "campaign_id", "ad_group_id", "action_type", "a
 CREDITS_SCHEMA = """conversion_id BIGINT, account_id BIGINT, user_id BIGINT, event_time TIMESTAMP_NTZ,
     action_type STRING, action_value DOUBLE, attribution STRING, touch_id BIGINT, campaign_id BIGINT,
     ad_group_id BIGINT, date DATE, shard BIGINT"""
+_KIND = first_that_applies(
+    {"late": IS_LATE, "touch": f"NOT {IS_LATE} AND {IS_TOUCH}", "conversion": f"NOT {IS_LATE} AND {IS_CONVERSION}"}
+)
 
 
 def keep_attribution(events: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
@@ -38,9 +42,14 @@ def keep_attribution(events: DataFrame, warehouse: Warehouse, buckets: int = DEF
         return sharded(rows.selectExpr("account_id", f"explode(array(date, date_add(date, {offset}))) AS date"))
 
     def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        timely = batch.where(f"NOT {IS_LATE}")
-        touches = sharded(timely.where(IS_TOUCH).drop("received_at", "action_type", "action_value", "week"))
-        new = conversions_among(timely)
+        # Every use of the batch itself would read all its rows and columns from the source again.
+        staged = scratch.stage(with_columns(batch, kind=_KIND).where("kind IS NOT NULL"), partition_by=["kind"])
+
+        def of_kind(kind: str) -> DataFrame:
+            return staged.where(staged.kind == kind).drop("kind")
+
+        touches = sharded(of_kind("touch").drop("received_at", "action_type", "action_value", "week"))
+        new = conversions_among(of_kind("conversion"))
         open_credits = stored_days(warehouse, CREDITS_TABLE, and_day(touches, 1), CREDITS_SCHEMA)
         reopened = present_in(open_credits, touches, PERSON)
         conversions = scratch.stage(new.unionByName(reopened.select(*new.columns)).distinct())
@@ -54,7 +63,7 @@ def keep_attribution(events: DataFrame, warehouse: Warehouse, buckets: int = DEF
         return [
             Write(TOUCHES_TABLE, touches, Mode.APPEND, SHARD),
             Write(CREDITS_TABLE, credits, Mode.REPLACE_PARTITIONS, SHARD),
-            append_once(batch.where(IS_LATE), warehouse, SET_ASIDE_TABLE, "week"),
+            append_once(of_kind("late"), warehouse, SET_ASIDE_TABLE, "week"),
         ]
 
     return load_each_batch(with_calendar(events.select(*INPUT)), warehouse, "attribution_stream", writes_for)

@@ -263,6 +263,30 @@ def test_a_click_that_arrives_after_the_conversion_takes_over_its_credit(feed, w
     assert values_of(warehouse.read(attribution.SET_ASIDE_TABLE), "event_id") == [5]
 
 
+def test_attribution_reads_a_batch_of_odd_rows_once(spark, warehouse, tmp_path):
+    rows = [
+        event(1, "impression", SUNDAY_NIGHT, campaign_id=None),
+        event(2, "conversion", SUNDAY_NIGHT + HOUR),
+        event(3, "conversion", SUNDAY_NIGHT + HOUR, user_id=None),
+        event(4, "click", SUNDAY_NIGHT, user_id=None),
+        event(5, "video_play", SUNDAY_NIGHT),
+        event(6, "video_play", SUNDAY_NIGHT, 25 * HOUR, user_id=None),
+    ] * 2
+
+    def rows_read(name: str, landed: list[dict]) -> int:
+        write_parquet(tmp_path / f"ad_events.parquet/{name}.parquet", SCHEMAS["ad_events"], landed)
+        log = Landing(spark, str(tmp_path)).stream("ad_events")
+        query = attribution.keep_attribution(log, warehouse).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    assert rows_read("odd", rows) == len(rows)
+    assert rows_read("irrelevant", [event(7, "rank_lost", SUNDAY_NIGHT)]) <= 1
+    credits = values_of(warehouse.read(attribution.CREDITS_TABLE), "conversion_id", "attribution", "touch_id")
+    assert credits == [(2, "1d_view", 1), (3, "none", None)]
+    assert values_of(warehouse.read(attribution.SET_ASIDE_TABLE), "event_id") == [6]
+
+
 def test_running_reach_counts_a_user_once_across_batches_and_restarts(feed, warehouse, tmp_path):
     def seen_by(*users: int) -> list[dict]:
         return [event(user, "impression", SUNDAY_NIGHT, user_id=user, campaign_id=user % 3) for user in users]
